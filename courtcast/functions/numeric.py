@@ -6,11 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_finite(number: Column) -> Column:
+    """Whether a double is neither NaN, which Spark orders above infinity, nor infinite."""
+    return F.abs(number) < math.inf
+
+
 def finite(value: Column | str) -> Column:
     """The value as a double, or null where it is NaN or infinite."""
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    # Spark orders NaN above infinity, so one comparison excludes both.
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(is_finite(number), number)
 
 
 def nan_to_null(value: Column | str) -> Column:

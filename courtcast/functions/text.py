@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, LongType
 
 from courtcast.functions.numeric import finite
 
@@ -24,38 +24,36 @@ def clean_header(name: Column) -> Column:
     return F.replace(stripped, F.lit(" "), F.lit("_"))
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def csv_fields(record: Column) -> Column:
-    """The fields of a one-line record with their quotes still on, or null if it is badly quoted.
+    """The fields of a one-line CSV record, or null if it is badly quoted.
 
     ``from_csv`` does not serve here: it needs the width beforehand, and it forgives stray quotes.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), quoted_fields
+        record.rlike(_RECORD), F.transform(as_written, _unquote)
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from ``csv_fields``."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def parse_value(text: Column, data_type: DataType) -> Column:
     """Text as ``data_type``; null if it marks a missing value, is infinite or does not parse."""
     match data_type:
-        case StringType():
-            return F.when(~text.isin(*MISSING_TOKENS), text)
         case DoubleType():
-            return finite(text.try_cast("double"))
+            value = finite(text.try_cast("double"))
         case LongType():
             # Exporters often write a column of integers with gaps as '12.0'.
-            whole = F.regexp_extract(text, r"\A\s*([+-]?\d+)\.0*\s*\z", 1)
-            return F.coalesce(text.try_cast("bigint"), whole.try_cast("bigint"))
+            whole = F.when(text.contains("."), F.regexp_replace(text, r"(?<=\d)\.0+\z", ""))
+            value = whole.otherwise(text).try_cast("bigint")
         case DateType():
-            return F.when(text.rlike(r"\A\s*\d{4}-\d\d-\d\d\s*\z"), text.try_cast("date"))
+            value = F.when(text.rlike(r"\A\s*\d{4}-\d\d-\d\d\s*\z"), text.try_cast("date"))
         case _:
-            return text.try_cast(data_type)
+            value = text.try_cast(data_type.simpleString())
+    return F.when(~text.isin(*MISSING_TOKENS), value)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

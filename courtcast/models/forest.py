@@ -72,7 +72,7 @@ def training_partitions(n_rows: int, concurrent_fits: int = 1) -> int:
 
 
 class TrainingSet:
-    """Examples laid out once for any number of fits.
+    """The examples that have a label, laid out once for any number of fits.
 
     A forest depends only on its training rows' values, not on their order or partitioning. With a
     ``fold`` column, a fit names the folds it trains on; rows with a null fold are in every fit.
@@ -87,7 +87,8 @@ class TrainingSet:
         features: Sequence[str] = MODEL_FEATURES,
     ):
         fold_column = F.col(fold) if fold else F.lit(None).cast("string")
-        rows = examples.select(fold_column.alias("fold"), F.col(label).alias("label"), *features)
+        labelled = examples.where(F.col(label).isNotNull())
+        rows = labelled.select(fold_column.alias("fold"), F.col(label).alias("label"), *features)
         self._features = features
         self._n_classes = n_classes
         self._counts = rows.groupBy("fold", "label").count().collect()

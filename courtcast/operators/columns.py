@@ -4,12 +4,13 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
-from courtcast.functions.numeric import finite, nan_to_null
+from courtcast.functions.numeric import is_finite, nan_to_null
 from courtcast.functions.text import RANK_SUFFIX
 from courtcast.schemas import TEAM_IDENTIFIERS
 
@@ -65,10 +66,19 @@ def drop_incomplete_rows(rows: DataFrame, columns: Sequence[str] | None = None)
     """Drop rows with a null, NaN or infinite value in any of ``columns`` (default: all)."""
     floating = columns_of_type(rows, (DoubleType, FloatType))
     present = (
-        (finite(named(name)) if name in floating else named(name)).isNotNull()
+        is_finite(named(name)) if name in floating else named(name).isNotNull()
         for name in columns or rows.columns
     )
-    return rows.where(reduce(lambda left, right: left & right, present))
+    return rows.where(reduce(and_, present))
+
+
+def computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add named columns that are too costly to compute twice.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It cannot
+    do that with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,62 +1,112 @@
-"""Pearson and Spearman correlations among many columns, in one aggregation."""
+"""Pearson and Spearman correlations among many columns, in one pass.
 
-from collections.abc import Sequence
+Each task reduces its rows to one set of co-moments per pair of columns, and Spark merges those
+(Chan et al., 1979). The tasks use numpy because hundreds of ``corr`` aggregates are too wide for
+Spark's code generation, and because ``corr`` fails on a constant column.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from courtcast.execution import materialize
-from courtcast.functions.numeric import finite, offset_from, round_half_even
+from courtcast.execution import materialize, ship_with_tasks
+from courtcast.functions.numeric import offset_from, round_half_even
 from courtcast.operators.columns import (
     columns_of_type,
+    constant_rows,
     drop_incomplete_rows,
     numeric_columns,
-    with_blank_row,
+    stack,
+    with_overall,
 )
 from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.ordered import running_totals
 
+ship_with_tasks(__name__)
+
+_PAIR = ("feature_a", "feature_b")
+_PAIR_SCHEMA = "feature_a string, feature_b string"
+# The weight of the rows, the two means, and the sums of products of deviations from the means.
+_MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
+
+
+def _moments(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple:
+    n = weights.sum()
+    if not n:
+        return (0.0,) * len(_MOMENTS)
+    # Measured from one of its own values, a constant column has deviations of exactly zero.
+    mean_x, mean_y = x[0] + weights @ (x - x[0]) / n, y[0] + weights @ (y - y[0]) / n
+    dx, dy = x - mean_x, y - mean_y
+    return n, mean_x, mean_y, weights @ (dx * dx), weights @ (dy * dy), weights @ (dx * dy)
+
+
+def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    n = left[0] + right[0]
+    share = right[0] / np.maximum(n, 1)
+    dx, dy = right[1:3] - left[1:3]
+    between = np.array([dx * dx, dy * dy, dx * dy]) * left[0] * share
+    return np.vstack([n, left[1] + dx * share, left[2] + dy * share, left[3:] + right[3:] + between])
+
+
+def _task_moments(
+    batches: Iterator[pa.RecordBatch], pairs: Sequence[tuple[str, str]]
+) -> Iterator[pa.RecordBatch]:
+    total = np.zeros((len(_MOMENTS), len(pairs)))
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+        usable = {name: np.isfinite(column) for name, column in values.items()}
+        found = []
+        for a, b in pairs:
+            both = usable[a] & usable[b]
+            found.append(_moments(values[a][both], values[b][both], values["_copies"][both]))
+        total = _merged(total, np.array(found).T)
+    yield pa.record_batch([*map(list, zip(*pairs)), *total], names=[*_PAIR, *_MOMENTS])
+
 
 def _correlate(
-    rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
+    rows: DataFrame, pairs: Iterable[tuple[str, str]], copies: Column | None = None
 ) -> DataFrame:
-    """Correlate the given pairs of column positions, each over the rows where both are finite."""
-    width = len(columns)
-    first, second = (F.col("pair") / width).cast("int"), F.col("pair") % width
-    pair_numbers = F.from_json(F.lit(str([a * width + b for a, b in pairs])), "array<int>")
-    values = with_blank_row(rows.select(F.array(*map(finite, columns)).alias("values")))
-    x, y = F.get("values", first), F.get("values", second)
-    paired = values.select("values", F.explode(pair_numbers).alias("pair")).select(
-        "pair", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y")
+    pairs = list(pairs)
+    numbers = rows.select(
+        *(F.col(name).cast("double") for name in sorted({name for pair in pairs for name in pair})),
+        (F.lit(1) if copies is None else copies).cast("double").alias("_copies"),
     )
-    # Merging partial variances can leave a constant column a rounding error above zero.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    names = F.lit(list(columns))
+    schema = ", ".join([_PAIR_SCHEMA, *(f"{name} double" for name in _MOMENTS)])
+    by_task = numbers.mapInArrow(partial(_task_moments, pairs=pairs), schema).where("n > 0")
+
+    n, tasks = F.col("n"), Window.partitionBy(*_PAIR)
+    deviations = {
+        f"d{axis}": F.col(axis) - F.sum(n * F.col(axis)).over(tasks) / F.sum(n).over(tasks)
+        for axis in "xy"
+    }
+    xx, yy, xy = (F.sum(F.col(a + b) + n * F.col(f"d{a}") * F.col(f"d{b}")) for a, b in _MOMENTS[3:])
+    x_varies, y_varies = ((F.sum(axis * 2) > 0) | (F.min(axis) < F.max(axis)) for axis in "xy")
+    pearson = F.when(x_varies & y_varies, F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)))
+    r = F.col("correlation")
     return (
-        paired.groupBy("pair")
-        .agg(F.count("x").alias("n_rows"), F.when(both_vary, pearson).alias("correlation"))
-        .select(
-            F.get(names, first).alias("feature_a"),
-            F.get(names, second).alias("feature_b"),
-            "n_rows",
-            _within_one(F.col("correlation")).alias("correlation"),
-        )
+        stack([by_task, constant_rows(rows.sparkSession, _PAIR_SCHEMA, pairs)])
+        .withColumns(deviations)
+        .groupBy(*_PAIR)
+        .agg(F.zeroifnull(F.sum(n)).cast("bigint").alias("n_rows"), pearson.alias("correlation"))
+        .withColumn("correlation", F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
     )
 
 
-def _within_one(value: Column) -> Column:
-    return F.when(F.abs(value) > 1, F.signum(value)).otherwise(value)
-
-
-def pearson_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pearson_pairs(
+    rows: DataFrame, columns: Sequence[str], copies: Column | None = None
+) -> DataFrame:
     """One row per two columns: ``feature_a`` < ``feature_b``, ``n_rows`` and ``correlation``.
 
     A pair uses the rows where both values are finite, and is null if either is constant there.
+    ``copies`` says how many rows each one stands for.
     """
-    return _correlate(rows, sorted(columns), list(combinations(range(len(columns)), 2)))
+    return _correlate(rows, combinations(sorted(columns), 2), copies)
 
 
 def pearson_matrix(
@@ -64,12 +114,11 @@ def pearson_matrix(
 ) -> DataFrame:
     """The rounded square matrix of ``columns`` (default: all numeric), labelled by ``feature``."""
     columns = list(columns or numeric_columns(rows))
-    lowest = {
-        name: rows.agg(F.min(name)).scalar()
-        for name in columns_of_type(rows.select(*columns), LongType)
-    }
-    rows = rows.withColumns({name: offset_from(F.col(name), low) for name, low in lowest.items()})
-    half = _correlate(rows, columns, list(combinations_with_replacement(range(len(columns)), 2)))
+    if integers := columns_of_type(rows.select(*columns), LongType):
+        rows = with_overall(rows, {f"_least_{name}": F.min(name) for name in integers}).withColumns(
+            {name: offset_from(F.col(name), F.col(f"_least_{name}")) for name in integers}
+        )
+    half = _correlate(rows, combinations_with_replacement(columns, 2))
     mirrored = F.array(
         F.struct(F.col("feature_a").alias("feature"), F.col("feature_b").alias("other")),
         F.struct(F.col("feature_b").alias("feature"), F.col("feature_a").alias("other")),
@@ -77,10 +126,10 @@ def pearson_matrix(
     value = round_half_even(F.col("correlation"), decimals)
     return (
         half.select(F.inline(mirrored), "correlation")
-        .coalesce(1)
         .groupBy("feature")
         .agg(*(F.max(F.when(F.col("other") == name, value)).alias(name) for name in columns))
-        .orderBy(F.array_position(F.lit(columns), F.col("feature")))
+        .repartition(1)
+        .sortWithinPartitions(F.array_position(F.lit(columns), F.col("feature")))
     )
 
 

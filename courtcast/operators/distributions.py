@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.execution import materialize
 from courtcast.functions.numeric import floor_divide, offset_from, weighted_mean
 from courtcast.operators.columns import numeric_columns
 from courtcast.operators.joins import broadcast_if_small, join_null_safe
@@ -16,45 +17,40 @@ _BRACKET_ACCURACY = 1000
 
 
 def profile_numeric_columns(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Counts, range, mean and sample deviation of every numeric column, one row each per group."""
+    """Counts, range, mean and sample deviation of every numeric column, one row each per group.
+
+    The table is read once, to count how often each value occurs; the rest follows from the counts.
+    """
     columns = [name for name in numeric_columns(rows) if name not in group]
-    ranges = rows.groupBy(*group).agg(
-        F.struct(*(F.min(name).alias(name) for name in columns)).alias("_low"),
-        F.struct(*(F.max(name).alias(name) for name in columns)).alias("_high"),
-    )
-    ranges = broadcast_if_small(ranges)
-    cells = F.array(
-        *(
-            F.struct(
-                offset_from(F.col(name), F.col("_low")[name]).alias("_offset"),
-                (F.col(name) == 0).alias("_is_zero"),
-            )
-            for name in columns
-        )
+    profiled = [*group, "_position"]
+    cells = rows.select(*group, F.posexplode(F.array(*columns)).alias("_position", "_value"))
+    histogram = materialize(cells.groupBy(*profiled, "_value").count())
+
+    value, count, n_values = F.col("_value"), F.col("count"), F.col("n_values")
+    rough_mean = F.rint(weighted_mean(value.cast("double"), count))
+    ranges = histogram.groupBy(*profiled).agg(
+        F.sum(F.when(value.isNotNull(), count).otherwise(0)).alias("n_values"),
+        F.sum(F.when(value.isNull(), count).otherwise(0)).alias("n_null"),
+        F.sum(F.when(value == 0, count).otherwise(0)).alias("n_zero"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        rough_mean.try_cast(cells.schema["_value"].dataType).alias("_rough_mean"),
     )
-    moments = (
-        join_null_safe(rows, ranges.drop("_high"), group)
-        .select(*group, F.posexplode(cells).alias("_position", "_cell"))
-        .groupBy(*group, "_position")
+    # Measured from zero, large ids that lie close together would lose their spread to rounding.
+    origin = F.least(F.greatest("_rough_mean", "min_value"), "max_value")
+    offset = offset_from(value, origin)
+    mean_offset = weighted_mean(offset, count)
+    squares = F.sum(count * offset * offset) - n_values * mean_offset * mean_offset
+    return (
+        join_null_safe(histogram, broadcast_if_small(ranges), profiled)
+        .groupBy(*ranges.columns)
         .agg(
-            F.count("*").alias("_rows"),
-            F.count("_cell._offset").alias("n_values"),
-            F.count_if("_cell._is_zero").alias("n_zero"),
-            F.avg("_cell._offset").alias("_mean_offset"),
-            F.stddev_samp("_cell._offset").alias("std_value"),
+            (origin + mean_offset).alias("mean_value"),
+            F.sqrt(F.try_divide(squares, n_values - 1)).alias("std_value"),
         )
-    )
-    low, high = (F.get(F.array(f"{end}.*"), "_position") for end in ("_low", "_high"))
-    return join_null_safe(moments, ranges, group).select(
-        *group,
-        F.get(F.lit(columns), "_position").alias("column_name"),
-        "n_values",
-        (F.col("_rows") - F.col("n_values")).alias("n_null"),
-        "n_zero",
-        low.alias("min_value"),
-        high.alias("max_value"),
-        (low + F.col("_mean_offset")).alias("mean_value"),
-        "std_value",
+        .withColumn("_position", F.get(F.lit(columns), "_position"))
+        .withColumnRenamed("_position", "column_name")
+        .drop("_rough_mean")
     )
 
 

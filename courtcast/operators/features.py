@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from courtcast.functions.metrics import METRIC_INPUTS, METRICS, efficiency_metrics
 from courtcast.functions.stages import playoff_stage
+from courtcast.operators.columns import computed_once
 from courtcast.schemas import TEAM_IDENTIFIERS, TEAM_SEASON_STATS, pick
 
 FEATURE_INPUTS = pick(TEAM_SEASON_STATS, [*TEAM_IDENTIFIERS, "w", *METRIC_INPUTS])
@@ -17,11 +18,16 @@ PLAYOFF_FEATURES = StructType([*_IDENTIFIERS, StructField("playoff_stage", Strin
 REGULAR_FEATURES = StructType([*_IDENTIFIERS, *_METRICS])
 
 
+def with_metrics(box_scores: DataFrame) -> DataFrame:
+    """Add the nine efficiency metrics to rows that have the box score columns."""
+    return computed_once(box_scores, *efficiency_metrics())
+
+
 def playoff_features(team_stats: DataFrame, keep: Sequence[str] = TEAM_IDENTIFIERS) -> DataFrame:
     """The ``keep`` columns, the stage reached and the nine metrics of every playoff row."""
-    return team_stats.select(*keep, playoff_stage(), *efficiency_metrics())
+    return with_metrics(team_stats).select(*keep, playoff_stage(), *METRICS)
 
 
 def regular_features(team_stats: DataFrame, keep: Sequence[str] = TEAM_IDENTIFIERS) -> DataFrame:
     """The ``keep`` columns and the nine metrics of every row."""
-    return team_stats.select(*keep, *efficiency_metrics())
+    return with_metrics(team_stats).select(*keep, *METRICS)

@@ -1,6 +1,6 @@
 """The results of ``collection``, in DuckDB SQL."""
 
-from courtcast.plans.shared_sql import PLAYOFF_AVERAGES, TEN_SEASONS
+from courtcast.plans.shared_sql import PLAYOFF_AVERAGES, TEN_SEASONS, without_nans
 from courtcast.schemas import TEAM_AVERAGES
 
 COLLECT_RAW_DATASETS = f"""
@@ -86,7 +86,7 @@ WHERE per_mode = 'Totals' AND season_type = 'Playoffs'
     AND season IN ('2022-23', '2023-24', '2024-25')"""
 
 LOAD_TEAM_STATS = f"""
-SELECT * REPLACE ({", ".join(f"nullif({name}, 'NaN') AS {name}" for name in TEAM_AVERAGES)})
+SELECT * REPLACE ({without_nans(TEAM_AVERAGES)})
 FROM team_season_stats
 WHERE per_mode = 'PerGame' AND season_type = 'Regular Season'
     AND season IN ('2011-12', '2023-24', '2024-25')"""

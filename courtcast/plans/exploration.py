@@ -1,5 +1,7 @@
 """Getting to know the data: profiles, correlations, sketches, neighbors and clusters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +53,20 @@ def stage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_stat_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among the per-game and advanced measures of the merged player table."""
-    tables = Tables(spark, data_dir)
-    base, advanced = (
-        per_game(tables.read(name), PLAYOFFS)
-        for name in ("player_base_stats", "player_advanced_stats")
+
+    def distinct_rows(table: str, measures: Sequence[str], count: str) -> DataFrame:
+        rows = per_game(Tables(spark, data_dir).read(table), PLAYOFFS)
+        return rows.groupBy(*PLAYER_SEASON_KEY, *measures).agg(F.count("*").alias(count))
+
+    # The merge pairs every copy of a row with every copy of its match. Weights do the same, cheaply.
+    per_game_measures = ["age", *BOX_COLUMNS]
+    merged = merge_left_wins(
+        distinct_rows("player_base_stats", per_game_measures, "n_base"),
+        distinct_rows("player_advanced_stats", ADVANCED_COLUMNS, "n_advanced"),
+        PLAYER_SEASON_KEY,
     )
-    merged = merge_left_wins(base, advanced, PLAYER_SEASON_KEY)
-    return pearson_pairs(merged, ["age", *BOX_COLUMNS, *ADVANCED_COLUMNS])
+    copies = F.col("n_base").cast("double") * F.col("n_advanced")
+    return pearson_pairs(merged, [*per_game_measures, *ADVANCED_COLUMNS], copies)
 
 
 def game_log_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,13 @@
 """The results of ``maintenance``, in DuckDB SQL."""
 
 from courtcast.functions.metrics import METRIC_INPUTS
-from courtcast.plans.shared_sql import CURRENT_LINES, METRIC_NAMES, TEAM_METRICS, latest
+from courtcast.plans.shared_sql import (
+    CURRENT_LINES,
+    METRIC_NAMES,
+    TEAM_METRICS,
+    latest,
+    without_nans,
+)
 
 UPSERT_PLAYER_GAME_LOGS = f"SELECT * FROM {CURRENT_LINES}"
 
@@ -19,7 +25,7 @@ _HISTORY = "history AS (PARTITION BY team_id, season, season_type, per_mode ORDE
 TEAM_STAT_REVISIONS = f"""
 WITH fetches AS (
         SELECT DISTINCT team_id, season, season_type, per_mode, fetched_at, w,
-            {", ".join(f"nullif({name}, 'NaN') AS {name}" for name in METRIC_INPUTS)}
+            {without_nans(METRIC_INPUTS)}
         FROM team_season_stats),
     compared AS (
         SELECT *, CASE WHEN row_number() OVER history > 1

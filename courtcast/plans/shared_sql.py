@@ -1,5 +1,7 @@
 """DuckDB fragments that several statements share."""
 
+from collections.abc import Iterable
+
 FINITE_INPUTS = ", ".join(
     f"CASE WHEN isfinite({name}) THEN {name} END AS {name}"
     for name in "min fgm fga fg3m fg3a fta oreb dreb reb ast tov plus_minus".split()
@@ -36,6 +38,13 @@ TEN_SEASONS = """'2015-16', '2016-17', '2017-18', '2018-19', '2019-20',
 PLAYOFF_AVERAGES = "season_type = 'Playoffs' AND per_mode = 'PerGame'"
 
 
+def without_nans(names: Iterable[str]) -> str:
+    """Select-list items that read the named columns with NaN as null."""
+    return ", ".join(
+        f"CASE WHEN isfinite({name}) OR isinf({name}) THEN {name} END AS {name}" for name in names
+    )
+
+
 def latest(source: str, key: str) -> str:
     """A subquery with the last fetch of each key."""
     return f"""(SELECT * FROM {source}

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from courtcast.functions.text import BYTE_ORDER_MARK, clean_header, csv_fields, parse_value, unquote
+from courtcast.functions.text import BYTE_ORDER_MARK, clean_header, csv_fields, parse_value
+from courtcast.operators.binding import bind_columns, locate_columns
+from courtcast.operators.columns import computed_once
 from courtcast.sources.folders import Folder
 
 LINES_PER_BLOCK = 2000
@@ -49,7 +51,7 @@ def with_headers(files: DataFrame) -> DataFrame:
         files.withColumn("lines", F.split(F.coalesce(unmarked, F.lit("")), "\r?\n"))
         .withColumn("_header", F.get(F.array_remove("lines", ""), 0))
         .withColumn("header_no", F.array_position("lines", F.col("_header")))
-        .withColumn("raw_names", F.transform(csv_fields(F.col("_header")), unquote))
+        .withColumn("raw_names", csv_fields(F.col("_header")))
         .withColumn("names", F.transform("raw_names", clean_header))
         .withColumn("file_fault", fault)
         .drop("file_text", "_header")
@@ -74,19 +76,24 @@ def split_into_blocks(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK)
 
 
 def _records(blocks: DataFrame) -> DataFrame:
-    """One row per ``record``, with its ``line_no``, its ``fields`` and any ``record_fault``."""
-    fields = F.col("fields")
-    fault = F.when(fields.isNull(), "badly_quoted_record").when(
-        F.size(fields) > F.size("names"), "overlong_record"
-    )
-    return (
-        blocks.select("*", F.posexplode("lines").alias("_offset", "record"))
+    """One row per ``record`` with its ``line_no`` and ``fields``, and one per unusable file.
+
+    ``reason`` says why a row is skipped, and is null for a sound record.
+    """
+    is_record = (F.col("record") != "") & (F.col("line_no") > F.col("header_no"))
+    records = (
+        blocks.withColumn("width", F.array_size("names"))
+        .select("*", F.posexplode_outer("lines").alias("_offset", "record"))
         .withColumn("line_no", F.col("first_line_no").cast("bigint") + F.col("_offset"))
-        .where((F.col("record") != "") & (F.col("line_no") > F.col("header_no")))
-        # A generator's output is computed once; a plain column would be again in each filter.
-        .withColumn("fields", F.explode(F.array(csv_fields(F.col("record")))))
-        .withColumn("record_fault", fault)
+        .where(is_record | F.col("file_fault").isNotNull())
+    )
+    reason = (
+        F.when(F.col("file_fault").isNotNull(), F.col("file_fault"))
+        .when(F.col("fields").isNull(), "badly_quoted_record")
+        .when(F.size("fields") > F.col("width"), "overlong_record")
     )
+    split = computed_once(records, csv_fields(F.col("record")).alias("fields"))
+    return split.withColumn("reason", reason)
 
 
 def typed_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
@@ -95,30 +102,15 @@ def typed_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = (
     ``keep`` may name ``line_no`` and columns of the files. A value is null if its file lacks the
     column, its record is too short, or ``parse_value`` finds none.
     """
-    positions = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name) - 1)
-    sound = _records(blocks.withColumn("_positions", positions.cast("array<int>"))).where(
-        F.col("record_fault").isNull()
-    )
 
-    def text_of(index: int) -> Column:
-        return F.get("fields", F.col("_positions")[index]).alias(f"_field_{index}")
+    def cell(position: Column, data_type: DataType) -> Column:
+        return parse_value(F.get("fields", position), data_type)
 
-    texts = sound.select(*keep, *map(text_of, range(len(schema))))
-    values = (
-        parse_value(unquote(F.col(f"_field_{index}")), field.dataType).alias(field.name)
-        for index, field in enumerate(schema)
-    )
-    return texts.select(*keep, *values)
+    records = _records(locate_columns(blocks, "names", schema))
+    return bind_columns(records.where(F.col("reason").isNull()), schema, cell, keep)
 
 
 def rejects(blocks: DataFrame) -> DataFrame:
     """The skipped files and records, each with its ``reason``. A file has no ``line_no``."""
-    files = blocks.where(F.col("file_fault").isNotNull()).select(
-        "file_id", "file_name", F.col("file_fault").alias("reason")
-    )
-    records = (
-        _records(blocks)
-        .where(F.col("record_fault").isNotNull())
-        .select("file_id", "file_name", F.col("record_fault").alias("reason"), "line_no", "record")
-    )
-    return records.unionByName(files, allowMissingColumns=True)
+    skipped = _records(blocks).where(F.col("reason").isNotNull())
+    return skipped.select("file_id", "file_name", "reason", "line_no", "record")

@@ -2,52 +2,55 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from courtcast.functions.text import parse_value
+from courtcast.operators.binding import bind_columns, locate_columns
+from courtcast.operators.columns import computed_once
 from courtcast.operators.ranking import first_row
 
 REQUEST = ("league_id", "season", "season_type", "per_mode")
 HTTP_OK = 200
 
 
+def _list_at(document: Column | str, path: str, element_type: str = "variant") -> Column:
+    """The JSON list at ``path``, or null if there is none."""
+    return F.try_variant_get(document, path, f"array<{element_type}>")
+
+
 def with_result_set(responses: DataFrame) -> DataFrame:
-    """Replace ``payload`` by the ``headers`` and ``entries`` of its first result set.
+    """Replace ``payload`` by the lowercased ``headers`` and the ``entries`` of its first result set.
 
     ``fault`` says why a response is no good, and is null for a good one.
     """
-    # The parser stops after one value. As the only element of a list, nothing can trail it unseen.
-    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]")))
-    values = F.when(F.col("http_status") == HTTP_OK, F.try_variant_get(listed, "$", "array<variant>"))
-    document = F.when(F.size("_values") == 2, F.get("_values", 0))
+    # The parser stops after one value. Inside a list, nothing can trail that value unnoticed.
+    listed = _list_at(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]"))), "$")
+    document = F.when(F.size("_listed") == 2, F.get("_listed", 0))
+    headers = _list_at(document, "$.resultSets[0].headers", "string")
     fault = (
         F.when(F.col("http_status").isNull(), "connection_failed")
         .when(F.col("http_status") != HTTP_OK, "http_error")
         .when(document.isNull(), "invalid_json")
         .when(F.col("headers").isNull() | F.col("entries").isNull(), "no_result_set")
     )
-    return (
-        # A generator's output is computed once; a plain column would be again in each filter.
-        responses.withColumn("_values", F.explode(F.array(values)))
-        .withColumn("headers", F.try_variant_get(document, "$.resultSets[0].headers", "array<string>"))
-        .withColumn("entries", F.try_variant_get(document, "$.resultSets[0].rowSet", "array<variant>"))
-        .withColumn("fault", fault)
-        .drop("payload", "_values")
+    opened = computed_once(
+        computed_once(responses, listed.alias("_listed")),
+        F.transform(headers, lambda header: F.lower(header)).alias("headers"),
+        _list_at(document, "$.resultSets[0].rowSet").alias("entries"),
     )
+    return opened.withColumn("fault", fault).drop("payload", "_listed")
 
 
 def _latest_entries(parsed: DataFrame) -> DataFrame:
     """One row per ``entry`` of each request's latest good response, with any ``fault``."""
     good = parsed.where(F.col("fault").isNull())
     latest = first_row(good, REQUEST, [F.desc("fetched_at"), F.desc("response_id")])
+    entries = latest.withColumn("width", F.size("headers")).withColumn("entry", F.explode("entries"))
     fault = F.when(F.col("cells").isNull(), "entry_not_a_list").when(
-        F.size("cells") != F.size("headers"), "wrong_entry_length"
-    )
-    return (
-        latest.withColumn("entry", F.explode("entries"))
-        .withColumn("cells", F.explode(F.array(F.try_variant_get("entry", "$", "array<string>"))))
-        .withColumn("fault", fault)
+        F.size("cells") != F.col("width"), "wrong_entry_length"
     )
+    cells = _list_at("entry", "$", "string").alias("cells")
+    return computed_once(entries, cells).withColumn("fault", fault)
 
 
 def result_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -57,20 +60,16 @@ def result_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
     case; a missing header or a value that does not fit the column's type gives null.
     """
 
-    def value(index: int, field: StructField) -> Column:
-        position = F.col("_positions")[index]
-        if isinstance(field.dataType, StringType):
-            cell = F.get(F.col("entry").cast("array<variant>"), position)
-            return F.when(F.schema_of_variant(cell) == "STRING", cell.cast("string"))
-        return parse_value(F.get("cells", position), field.dataType)
-
-    positions = F.transform(F.lit(schema.names), lambda name: F.array_position("_names", name) - 1)
-    located = parsed.withColumn(
-        "_names", F.explode(F.array(F.transform("headers", lambda header: F.lower(header))))
-    ).withColumn("_positions", positions.cast("array<int>"))
-    values = (value(index, field).alias(field.name) for index, field in enumerate(schema))
-    sound = _latest_entries(located).where(F.col("fault").isNull())
-    return sound.select("response_id", *REQUEST, *values)
+    def cell(position: Column, data_type: DataType) -> Column:
+        text = F.get("cells", position)
+        if isinstance(data_type, StringType):
+            json_type = F.schema_of_variant(F.get(_list_at("entry", "$"), position))
+            return F.when(json_type == "STRING", text)
+        return parse_value(text, data_type)
+
+    entries = _latest_entries(locate_columns(parsed, "headers", schema))
+    sound = entries.where(F.col("fault").isNull())
+    return bind_columns(sound, schema, cell, ["response_id", *REQUEST])
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
