@@ -11,7 +11,7 @@ from courtcast.functions.numeric import finite
 # The spellings of a missing value in delivered files.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 RANK_SUFFIX = "_rank"
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'

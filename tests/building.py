@@ -26,6 +26,28 @@ def team_season(team_id: int, **changes) -> dict:
     return {**_BOX, **_REQUEST, **row, **changes}
 
 
+def league_history(league_id: int) -> list[dict]:
+    """Four seasons of forty teams, in which the ten with the best point differential go deep.
+
+    The other statistics are noise, except for the rebounds, which are constant.
+    """
+    random = np.random.default_rng(league_id)
+    return [
+        team_season(
+            league_id * 100 + rank,
+            league_id=league_id,
+            season=season,
+            season_type=season_type,
+            w=8 + rank % 9 if rank >= 30 else rank % 8,
+            plus_minus=rank - 20 + random.normal(),
+            **{name: _BOX[name] + random.normal() for name in ("fgm", "fta", "ast", "tov")},
+        )
+        for season in ("2021-22", "2022-23", "2023-24", "2024-25")
+        for rank in range(40)
+        for season_type in ("Playoffs", "Regular Season")
+    ]
+
+
 def player_season(player_id: int, team_id: int | None, **changes) -> dict:
     row = dict(player_id=player_id, team_id=team_id, gp=4, fetched_at=moment(0), net_rating=1.0)
     return {**_BOX, **_REQUEST, **row, **changes}

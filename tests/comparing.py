@@ -64,3 +64,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by all chosen columns with nulls first."""
     chosen = result.select(*columns) if columns else result
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
+def read_report(output_dir: Path, name: str) -> pd.DataFrame:
+    """A CSV report of the results folder, with its files in order."""
+    parts = sorted((output_dir / "results" / f"{name}.csv").glob("part-*"))
+    return pd.concat([pd.read_csv(part, keep_default_na=False) for part in parts], ignore_index=True)
