@@ -52,7 +52,8 @@ def playoff_examples(playoff_stats: DataFrame) -> DataFrame:
 
 def baseline_scores(playoff_stats: DataFrame) -> DataFrame:
     """The playoff rows that have a stage, with the point differential as their ``score``."""
-    scored = playoff_stats.select(*_IDENTIFIERS, playoff_stage(), finite("plus_minus").alias("score"))
+    score = finite("plus_minus").alias("score")
+    scored = playoff_stats.select(*_IDENTIFIERS, playoff_stage(), score)
     return label_complete_rows(scored, ["playoff_stage", "score"])
 
 

@@ -26,6 +26,23 @@ _TASKS_FOR_SMALL_DATA = 8
 _WEIGHT_GRID = 2.0**16
 
 
+class _LightForest(Forest):
+    """Spark's model, except that it wraps its trees for Python only on request.
+
+    PySpark evaluates the cached property ``trees`` whenever it lists a new model's parameters,
+    which takes thousands of calls to the JVM: longer than a small fit.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Learner(RandomForestClassifier):
+    def _create_model(self, java_model) -> Forest:
+        return _LightForest(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """How a forest is grown.
@@ -131,7 +148,7 @@ class TrainingSet:
             F.col("label").cast("double").alias("label", metadata=classes),
             weight_of("label", weights).alias("weight"),
         )
-        learner = RandomForestClassifier(
+        learner = _Learner(
             numTrees=settings.num_trees,
             seed=settings.seed,
             maxDepth=settings.max_depth,
@@ -142,6 +159,10 @@ class TrainingSet:
         )
         return learner.fit(rows)
 
+    def fit_if_possible(self, settings: ForestSettings, folds: Collection = ()) -> Forest | None:
+        """``fit``, or None if the rows lack a class."""
+        return self.fit(settings, folds) if self.has_contrast(folds) else None
+
 
 def with_class_probabilities(
     forest: Forest, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES
@@ -151,11 +172,13 @@ def with_class_probabilities(
     return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
 
 
-def score(forest: Forest | None, rows: DataFrame) -> DataFrame:
+def score(
+    forest: Forest | None, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
     """Add ``predicted_probability`` of label 1; it is null if there is no forest."""
     if forest is None:
         return rows.withColumn("predicted_probability", F.lit(None).cast("double"))
-    return with_class_probabilities(forest, rows).select(
+    return with_class_probabilities(forest, rows, features).select(
         *rows.columns, F.col("probabilities")[1].alias("predicted_probability")
     )
 

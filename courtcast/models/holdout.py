@@ -1,17 +1,23 @@
 """The latest season held out, and everything else to train on."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtcast.models.forest import Forest, ForestSettings, TrainingSet
-from courtcast.operators.seasons import holdout_split, target_season
+from courtcast.operators.seasons import in_season, is_auxiliary, max_season
 
 
 def split_latest_season(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the held-out rows. Fails if no season can be held out."""
-    season = target_season(examples)
+    """The training rows and the held-out rows. Fails if no season can be held out.
+
+    Among examples that have a stage, the auxiliary ones always train.
+    """
+    testable = ~is_auxiliary() if "playoff_stage" in examples.columns else F.lit(True)
+    season = max_season(examples.where(testable))
     if season is None:
         raise ValueError("There is no season with complete rows to hold out.")
-    return holdout_split(examples, season)
+    held_out = testable & in_season(season)
+    return examples.where(~held_out), examples.where(held_out)
 
 
 def fit_for_latest_season(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtcast.execution import concurrently, ship_with_tasks
 from courtcast.functions.metrics import MODEL_FEATURES
+from courtcast.functions.numeric import bigint
 from courtcast.models import forest
 from courtcast.models.forest import ForestSettings, TrainingSet, features_per_split, score
 from courtcast.operators.skew import by_group_size, spread_groups
@@ -62,6 +63,7 @@ def _grow_and_score(
     bins = (np.vstack([train, test])[:, None, :] > cuts).sum(axis=1)
 
     draws = random.multinomial(n_train, np.full(n_train, 1 / n_train), settings.num_trees)
+    # One entry per tree and row in it: the rows of its bootstrap sample, and all test rows.
     tree, row = np.nonzero(np.pad(draws, [(0, 0), (0, len(test))], constant_values=1))
     copies = np.pad(draws, [(0, 0), (0, len(test))])[tree, row]
     label = np.pad(labels, (0, len(test)))[row]
@@ -75,7 +77,9 @@ def _grow_and_score(
             (node[:, None], np.arange(n_candidates), values, label[:, None]), shape
         )
         counts = np.bincount(cell.ravel(), copies.repeat(n_candidates), np.prod(shape))
-        chosen, last_bin = _best_splits(counts.reshape(shape), class_weights, settings.min_leaf_rows)
+        chosen, last_bin = _best_splits(
+            counts.reshape(shape), class_weights, settings.min_leaf_rows
+        )
         goes_right = values[np.arange(len(node)), chosen[node]] > last_bin[node]
         node = np.unique(2 * node + goes_right, return_inverse=True)[1]
 
@@ -92,9 +96,8 @@ def _forecast_in_tasks(examples: DataFrame, settings: ForestSettings) -> DataFra
         test = league[league["held_out"]]
         probability = np.nan
         if len(test) and train["actual"].nunique() == 2:
-            probability = _grow_and_score(
-                train[features].to_numpy(), train["actual"].to_numpy(), test[features].to_numpy(), settings
-            )
+            arrays = map(np.asarray, (train[features], train["actual"], test[features]))
+            probability = _grow_and_score(*arrays, settings)
         teams = test[["league_id", "team_id", "season", "actual"]]
         return teams.assign(n_train=len(train), predicted_probability=probability)
 
@@ -110,9 +113,9 @@ def _forecast_across_tasks(examples: DataFrame, settings: ForestSettings) -> Dat
     def forecast(number: int, league_id: int) -> None:
         league = examples.where(F.col("league_id") == league_id)
         training = TrainingSet(league.where(~F.col("held_out")))
-        fitted = training.fit(settings) if training.has_contrast() else None
-        n_train = F.lit(training.class_counts().total()).cast("bigint")
-        forecasts.write(score(fitted, league.where("held_out")).withColumn("n_train", n_train), number)
+        scores = score(training.fit_if_possible(settings), league.where("held_out"))
+        n_train = training.class_counts().total()
+        forecasts.write(scores.withColumn("n_train", bigint(n_train)), number)
 
     leagues = enumerate(examples.select("league_id").distinct().toLocalIterator())
     concurrently(examples.sparkSession, (partial(forecast, n, *league) for n, league in leagues))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from courtcast.execution import ship_with_tasks
 from courtcast.functions.metrics import MODEL_FEATURES
-from courtcast.models.forest import feature_vector, load_forest
+from courtcast.models.forest import Forest, feature_vector
 from courtcast.operators.joins import broadcast_if_small
 from courtcast.sources.folders import Folder
 
@@ -27,10 +27,11 @@ def _trace_paths(tree: pd.DataFrame) -> pd.DataFrame:
     parent, depth = np.full(len(tree), np.nan), np.zeros(len(tree), "int32")
     shifts = np.zeros((len(tree), len(MODEL_FEATURES)))
     for split in tree[~tree["is_leaf"]].itertuples():
+        feature = MODEL_FEATURES.index(split.feature)
         for child in (int(split.left_no), int(split.right_no)):
             parent[child], depth[child] = split.node_no, depth[split.node_no] + 1
             shifts[child] = shifts[split.node_no]
-            shifts[child, MODEL_FEATURES.index(split.feature)] += probability[child] - split.probability
+            shifts[child, feature] += probability[child] - split.probability
     return tree.assign(
         parent_no=parent,
         depth=depth,
@@ -68,20 +69,18 @@ def read_nodes(stored_forest: Folder) -> DataFrame:
     return nodes.groupBy("tree_no").applyInPandas(_trace_paths, traced)
 
 
-def feature_contributions(stored_forest: Folder, rows: DataFrame) -> DataFrame:
+def feature_contributions(forest: Forest, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per model ``feature`` for each of the distinct ``rows``, with its ``contribution``.
 
     Each split on a row's path moves the probability, and the move is credited to the split's
     feature (Saabas, 2014). ``base_probability`` and the contributions of a row add up to its
     ``predicted_probability``. Paths are summed once per leaf, so a row only looks up its leaves.
     """
-    forest = load_forest(stored_forest).setLeafCol("_leaves")
-    leaves = (
-        read_nodes(stored_forest)
-        .where(F.col("is_leaf") & F.col("probability").isNotNull())
-        .select("tree_no", "leaf_no", "root_probability", "probability", "shifts")
+    leaves = nodes.where(F.col("is_leaf") & F.col("probability").isNotNull()).select(
+        "tree_no", "leaf_no", "root_probability", "probability", "shifts"
     )
-    reached = forest.transform(rows.select("*", feature_vector())).select(
+    routed = forest.transform(rows.select("*", feature_vector()), {forest.leafCol: "_leaves"})
+    reached = routed.select(
         *rows.columns,
         F.posexplode(vector_to_array("_leaves").cast("array<int>")).alias("tree_no", "leaf_no"),
     )

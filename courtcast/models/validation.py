@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtcast.execution import concurrently, materialize
 from courtcast.functions.metrics import MODEL_FEATURES
+from courtcast.functions.numeric import bigint
 from courtcast.models.forest import ForestSettings, TrainingSet, score, training_partitions
 from courtcast.operators.columns import stack
 from courtcast.operators.skew import deal_evenly
@@ -43,14 +44,14 @@ def score_trials(
     """
 
     def tagged(scores: DataFrame, trial_no: int, n_train: int) -> DataFrame:
-        return scores.withColumns({"trial_no": F.lit(trial_no), "n_train": F.lit(n_train).cast("bigint")})
+        return scores.withColumns({"trial_no": F.lit(trial_no), "n_train": bigint(n_train)})
 
     def run(trial_no: int, trial: Trial) -> DataFrame:
-        learnable = training.has_contrast(trial.trained_on)
-        forest = training.fit(trial.settings, trial.trained_on) if learnable else None
+        forest = training.fit_if_possible(trial.settings, trial.trained_on)
         scores = score(forest, examples.where(F.col(fold) == trial.tested))
+        n_train = training.class_counts(trial.trained_on).total()
         # Storing the scores here keeps later tasks from carrying every trial's forest.
-        return materialize(tagged(scores, trial_no, training.class_counts(trial.trained_on).total()))
+        return materialize(tagged(scores, trial_no, n_train))
 
     runs = (partial(run, trial_no, trial) for trial_no, trial in enumerate(trials))
     no_scores = tagged(score(None, examples.limit(0)), 0, 0)

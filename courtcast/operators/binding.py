@@ -7,24 +7,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from courtcast.functions.text import parse_value
+
+CellReader = Callable[[Column, DataType], Column]
+
 _POSITIONS = "_positions"
 
 
+def text_cells(fields: str) -> CellReader:
+    """Reads the value at a position in the list of texts ``fields``."""
+    return lambda position, data_type: parse_value(F.get(fields, position), data_type)
+
+
 def locate_columns(sources: DataFrame, headers: str, schema: StructType) -> DataFrame:
     """Look up, once per source, where the list ``headers`` first has each column of ``schema``."""
     positions = F.transform(F.lit(schema.names), lambda name: F.array_position(headers, name) - 1)
     return sources.withColumn(_POSITIONS, positions.cast("array<int>"))
 
 
-def bind_columns(
-    records: DataFrame,
-    schema: StructType,
-    cell: Callable[[Column, DataType], Column],
-    keep: Sequence[str] = (),
+def typed_columns(
+    records: DataFrame, schema: StructType, cell: CellReader, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``keep`` columns and those of ``schema``, for records whose sources were located.
+    """The ``keep`` columns, then the n-th column of ``schema`` as ``cell(n, its type)``.
 
-    ``cell(position, data_type)`` reads one value; a column without a header has position -1.
     Columns of one type are read in a loop, since an expression for each adds up to a generated
     method that is too long for the JVM to compile.
     """
@@ -33,8 +38,7 @@ def bind_columns(
         by_type[field.dataType].append(index)
 
     def all_of(data_type: DataType) -> Column:
-        indexes = F.lit(by_type[data_type])
-        return F.transform(indexes, lambda index: cell(F.get(_POSITIONS, index), data_type))
+        return F.transform(F.lit(by_type[data_type]), lambda index: cell(index, data_type))
 
     lists = {data_type: f"_values_{number}" for number, data_type in enumerate(by_type)}
     columns = (
@@ -43,3 +47,12 @@ def bind_columns(
     )
     typed = records.select(*keep, *(all_of(kind).alias(name) for kind, name in lists.items()))
     return typed.select(*keep, *columns)
+
+
+def bind_columns(
+    records: DataFrame, schema: StructType, cell: CellReader, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``typed_columns`` at the positions that ``locate_columns`` found; -1 if it found none."""
+    return typed_columns(
+        records, schema, lambda index, data_type: cell(F.get(_POSITIONS, index), data_type), keep
+    )

@@ -47,11 +47,12 @@ def _moments(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple:
 
 
 def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together; each array has a row per moment."""
     n = left[0] + right[0]
     share = right[0] / np.maximum(n, 1)
-    dx, dy = right[1:3] - left[1:3]
+    dx, dy = gaps = right[1:3] - left[1:3]
     between = np.array([dx * dx, dy * dy, dx * dy]) * left[0] * share
-    return np.vstack([n, left[1] + dx * share, left[2] + dy * share, left[3:] + right[3:] + between])
+    return np.vstack([n, left[1:3] + gaps * share, left[3:] + right[3:] + between])
 
 
 def _task_moments(
@@ -85,8 +86,12 @@ def _correlate(
         f"d{axis}": F.col(axis) - F.sum(n * F.col(axis)).over(tasks) / F.sum(n).over(tasks)
         for axis in "xy"
     }
-    xx, yy, xy = (F.sum(F.col(a + b) + n * F.col(f"d{a}") * F.col(f"d{b}")) for a, b in _MOMENTS[3:])
-    x_varies, y_varies = ((F.sum(axis * 2) > 0) | (F.min(axis) < F.max(axis)) for axis in "xy")
+    dx, dy = F.col("dx"), F.col("dy")
+    xx = F.sum(F.col("xx") + n * dx * dx)
+    yy = F.sum(F.col("yy") + n * dy * dy)
+    xy = F.sum(F.col("xy") + n * dx * dy)
+    x_varies = (F.sum("xx") > 0) | (F.min("x") < F.max("x"))
+    y_varies = (F.sum("yy") > 0) | (F.min("y") < F.max("y"))
     pearson = F.when(x_varies & y_varies, F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)))
     r = F.col("correlation")
     return (
@@ -135,7 +140,8 @@ def pearson_matrix(
 
 def mid_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each value by its rank in its column; tied values share the mean of their ranks."""
-    counts = rows.unpivot([], list(columns), "_column", "_value").groupBy("_column", "_value").count()
+    cells = rows.unpivot([], list(columns), "_column", "_value")
+    counts = cells.groupBy("_column", "_value").count()
     rank = F.col("count_so_far") - (F.col("count") - 1) / 2
     ranks = broadcast_if_small(
         running_totals(counts, ["_column"], ["_value"], ["count"]).select(

@@ -123,7 +123,8 @@ def compare_samples(
         F.count_if(present & in_first).alias("first"),
         F.count_if(present & ~in_first).alias("second"),
     )
-    gap = F.try_divide("first_so_far", "first_total") - F.try_divide("second_so_far", "second_total")
+    first_share = F.try_divide("first_so_far", "first_total")
+    second_share = F.try_divide("second_so_far", "second_total")
     return (
         running_totals(counts, group, [value], ["first", "second"])
         .groupBy(*group)
@@ -132,6 +133,6 @@ def compare_samples(
             F.sum("second").alias("n_second"),
             weighted_mean(F.col(value), F.col("first")).alias("mean_first"),
             weighted_mean(F.col(value), F.col("second")).alias("mean_second"),
-            F.max(F.abs(gap)).alias("ks_distance"),
+            F.max(F.abs(first_share - second_share)).alias("ks_distance"),
         )
     )

@@ -61,7 +61,7 @@ def _replay_whole(games: DataFrame) -> DataFrame:
 
 
 def _pools(games: DataFrame) -> DataFrame:
-    """For each team ``a`` of a league, its ``pool``: the least id that a chain of games leads to."""
+    """Each team ``a`` with its ``pool``: the least id that a chain of league games leads to."""
     meetings = games.select("league_id", "a", "b")
     links = materialize(meetings.union(meetings.select("league_id", "b", "a")).distinct())
     pools = materialize(links.groupBy("league_id", "a").agg(F.min(F.least("a", "b")).alias("pool")))
@@ -83,16 +83,17 @@ def _replay_in_stretches(games: DataFrame, max_games: int) -> DataFrame:
     games = materialize(games)
     placed = with_places(games.join(_pools(games), ["league_id", "a"]), _POOL, _PLAY_ORDER)
     stretch = floor_divide(F.col("place") - 1, max_games).alias("stretch")
-    games = write_parquet(placed.select(*games.columns, "pool", stretch), scratch / "games", ["stretch"])
+    numbered = placed.select(*games.columns, "pool", stretch)
+    games = write_parquet(numbered, scratch / "games", ["stretch"])
 
     phases = BatchTable(scratch / "phases", _PHASES)
     ratings = phases.read()
+    team, newest_first = [*_POOL, "team_id"], [F.desc(BatchTable.BATCH), F.desc("last_turn")]
     for number in range(games.agg(F.zeroifnull(F.max("stretch"))).first()[0] + 1):
         due = games.where(F.col("stretch") == number)
         both = spread_groups(due, _POOL).groupBy(*_POOL).cogroup(ratings.groupBy(*_POOL))
         played = phases.write(both.applyInPandas(_play, _PHASES), number)
-        newest_first = [F.desc(BatchTable.BATCH), F.desc("last_turn")]
-        ratings = materialize(first_row(stack([ratings, played]), [*_POOL, "team_id"], newest_first))
+        ratings = materialize(first_row(stack([ratings, played]), team, newest_first))
     return (
         phases.read()
         .groupBy("league_id", "team_id", "season", "season_type")

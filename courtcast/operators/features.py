@@ -14,7 +14,8 @@ FEATURE_INPUTS = pick(TEAM_SEASON_STATS, [*TEAM_IDENTIFIERS, "w", *METRIC_INPUTS
 
 _IDENTIFIERS = pick(TEAM_SEASON_STATS, TEAM_IDENTIFIERS).fields
 _METRICS = [StructField(name, DoubleType()) for name in METRICS]
-PLAYOFF_FEATURES = StructType([*_IDENTIFIERS, StructField("playoff_stage", StringType()), *_METRICS])
+_STAGE = StructField("playoff_stage", StringType())
+PLAYOFF_FEATURES = StructType([*_IDENTIFIERS, _STAGE, *_METRICS])
 REGULAR_FEATURES = StructType([*_IDENTIFIERS, *_METRICS])
 
 

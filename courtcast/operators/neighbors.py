@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
-from courtcast.functions.numeric import floor_divide
+from courtcast.functions.numeric import bigint, floor_divide
 from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.ordered import with_places
 from courtcast.operators.ranking import first_rows
@@ -50,7 +50,7 @@ def _coordinate(feature: str) -> Column:
 
 def _tile(points: DataFrame, n_points: int, cuts: Sequence[_Cut], key: list[Column]) -> DataFrame:
     """Number the ``_tile`` of every point. Ties are cut too, so no tile can be oversized."""
-    points = points.withColumn("_tile", F.lit(0).cast("bigint"))
+    points = points.withColumn("_tile", bigint(0))
     for cut in cuts:
         sliced = cut.tiles == 1 or n_points / cut.tiles > MAX_GROUP_ROWS
         placed = with_places(points, ["_tile"], [_coordinate(cut.feature), *key], sliced)
@@ -81,7 +81,9 @@ def _parts_by_tile(points: DataFrame, cuts: Sequence[_Cut]) -> list[DataFrame]:
         .agg(F.collect_list(F.struct("part", "low", "high")).alias("_parts"))
     )
     return [
-        broadcast_if_small(tiles.where(F.col("level") == level), cut.tiles * cut.parts).drop("level")
+        broadcast_if_small(
+            tiles.where(F.col("level") == level).drop("level"), cut.tiles * cut.parts
+        )
         for level, cut in enumerate(cuts)
     ]
 
@@ -119,12 +121,13 @@ def nearest_neighbors(
     cuts = _plan_cuts(features, n_points // max(points_per_cell, count))
     points = _tile(points, n_points, cuts, point_key)
     levels = list(zip(cuts, _parts_by_tile(points, cuts)))
+    points = broadcast_if_small(points, n_points)
     n_cells = math.prod(cut.parts for cut in cuts)
 
     gaps = [F.col(name) - _coordinate(name) for name in features]
     squared = sum(gap * gap for gap in gaps)
     # The checkpoint keeps the root tile a join key, where a literal would be folded away.
-    root = F.lit(0).cast("bigint").alias("_root")
+    root = bigint(0).alias("_root")
     homing = materialize(queries.select(*key, *features, root)).withColumn("_tile", F.col("_root"))
     for cut, parts in levels:
         homing = homing.join(parts, "_tile").withColumn("_tile", _closest_part(cut.feature))
@@ -132,8 +135,8 @@ def nearest_neighbors(
     closest_at_home = F.slice(F.sort_array(F.collect_list(squared)), 1, count)
     visits = (
         homing.join(points, "_tile")
-        .groupBy(*key, *features, "_root", F.col("_tile").alias("_home"))
-        .agg(F.array_max(closest_at_home).alias("_radius"))
+        .groupBy(*key, *features, "_root")
+        .agg(F.min("_tile").alias("_home"), F.array_max(closest_at_home).alias("_radius"))
         .withColumns({"_tile": F.col("_root"), "_gap": F.lit(0.0)})
     )
 

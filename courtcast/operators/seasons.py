@@ -13,6 +13,11 @@ def max_season(rows: DataFrame) -> str | None:
     return rows.agg(F.max("season")).first()[0]
 
 
+def distinct_seasons(rows: DataFrame) -> list[str]:
+    """The seasons that occur, in order."""
+    return rows.agg(F.sort_array(F.collect_set("season"))).first()[0]
+
+
 def target_season(rows: DataFrame) -> str | None:
     """The season to forecast: the greatest that is not marked as auxiliary."""
     return max_season(rows.where(~F.col("season").contains(AUXILIARY_SUFFIX)))
@@ -42,6 +47,10 @@ def mark_auxiliary_rows(regular: DataFrame) -> DataFrame:
     )
 
 
+def is_auxiliary() -> Column:
+    return F.col("playoff_stage") == UNKNOWN_STAGE
+
+
 def append_latest_regular(playoffs: DataFrame, regular: DataFrame) -> DataFrame:
     """The playoff rows, and the latest regular season's as auxiliary rows."""
     return playoffs.unionByName(mark_auxiliary_rows(latest_season_rows(regular)))

@@ -66,7 +66,8 @@ def _solve_in_tasks(matchups: DataFrame) -> DataFrame:
 
 def _solve_across_tasks(matchups: DataFrame) -> DataFrame:
     matchups = materialize(matchups)
-    strength, residual, direction, image = map(F.col, ("strength", "residual", "direction", "image"))
+    strength, residual = F.col("strength"), F.col("residual")
+    direction, image = F.col("direction"), F.col("image")
 
     def with_opponents(teams: DataFrame, value: str) -> DataFrame:
         """Add ``opponents``: the sum of ``value`` over a team's opponents, once per game."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
 from courtcast.functions.metrics import METRICS, MODEL_FEATURES, efficiency_metrics
-from courtcast.functions.numeric import finite, without_noise
+from courtcast.functions.numeric import bigint, finite, without_noise
 from courtcast.functions.stages import playoff_stage
 from courtcast.models.examples import baseline_scores, label_complete_rows, playoff_examples
 from courtcast.models.forest import count_classes
@@ -51,7 +51,7 @@ def top_contenders(
 def actual_deep_run_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the latest deep-run teams stand among all that season's teams by point differential."""
     teams = baseline_scores(Tables(spark, data_dir).current_team_seasons(PLAYOFFS))
-    latest = teams.where(in_season(target_season(teams))).select(*TEAM_IDENTIFIERS, "score", "actual")
+    latest = teams.where(in_season(target_season(teams))).drop("league_id", "playoff_stage")
     return (
         with_places(latest, [], best_team_first("score"))
         .where(F.col("actual") == 1)
@@ -123,11 +123,11 @@ def approx_game_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Odds ratios of a deep run per standard deviation of each feature, from the earlier seasons."""
+    """Odds ratios of a deep run per standard deviation of each feature, from earlier seasons."""
     examples = playoff_examples(Tables(spark, data_dir).current_team_seasons(PLAYOFFS))
     examples = materialize(examples.select("season", "actual", *MODEL_FEATURES))
     train, _ = holdout_split(examples, max_season(examples))
     class_counts = count_classes(train)
     ratios = odds_ratios(train, class_counts)
     terms = constant_rows(spark, "term string, odds_ratio double", ratios.items())
-    return terms.withColumn("n_train", F.lit(sum(class_counts.values())).cast("bigint"))
+    return terms.withColumn("n_train", bigint(sum(class_counts.values())))

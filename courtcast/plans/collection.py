@@ -58,13 +58,13 @@ def collect_raw_datasets(
     """Cut the five raw datasets out of the landed tables, and sum up what was written by season."""
     written = write_raw_datasets(Tables(spark, data_dir), Workspace(spark, output_dir).raw, seasons)
     rows = stack(
-        rows.select(F.lit(dataset).alias("dataset"), "season", "team_id", finite("min").alias("min"))
+        rows.select(F.lit(dataset).alias("dataset"), "season", "team_id", "min")
         for dataset, rows in written.items()
     )
     return rows.groupBy("dataset", "season").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("team_id").alias("n_teams"),
-        F.sum("min").alias("total_min"),
+        F.sum(finite("min")).alias("total_min"),
     )
 
 

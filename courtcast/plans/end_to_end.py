@@ -4,9 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.models.examples import combine_datasets
 from courtcast.models.forest import ForestSettings
+from courtcast.operators.columns import stack
 from courtcast.operators.features import PLAYOFF_FEATURES, REGULAR_FEATURES
 from courtcast.plans.collection import write_raw_datasets
 from courtcast.plans.features import PLAYOFF_DATASET, REGULAR_DATASET, write_feature_layer
@@ -75,7 +77,7 @@ def raw_files_to_forecast(
     output_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """From delivered team files to ranked predictions, as a run up to the features and a restart."""
+    """From delivered team files to ranked predictions, restarting once after the features."""
     process = partial(process_team_files, Tables(spark, data_dir))
     stages = {"process": process, **_modeling_stages(settings)}
     workspace = Workspace(spark, output_dir)
@@ -84,6 +86,25 @@ def raw_files_to_forecast(
     return _stored_ranking(workspace)
 
 
+def process_collected_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seasons: Sequence[str] = SEASONS,
+) -> DataFrame:
+    """Collect the raw CSV datasets and process them from disk. Returns each table's shape."""
+    workspace = Workspace(spark, output_dir)
+    write_raw_datasets(Tables(spark, data_dir), workspace.raw, seasons)
+    return stack(
+        rows.agg(
+            F.lit(dataset).alias("dataset"),
+            F.count("*").alias("n_rows"),
+            F.lit(len(rows.columns)).alias("n_columns"),
+        )
+        for dataset, rows in process_raw_layer(workspace).items()
+    )
+
+
 def landed_tables_to_forecast(
     spark: SparkSession,
     data_dir: str,

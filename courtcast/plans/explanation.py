@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
 from courtcast.functions.metrics import MODEL_FEATURES
+from courtcast.functions.numeric import bigint
 from courtcast.models.examples import forecast_examples
 from courtcast.models.forest import ForestSettings, TrainingSet, save_forest, score
 from courtcast.models.holdout import fit_for_latest_season, split_latest_season
@@ -27,8 +28,8 @@ def feature_importances(
     train, _ = split_latest_season(forecast_examples(Tables(spark, data_dir)))
     training = TrainingSet(train)
     shares = training.require_contrast().fit(settings).featureImportances.toArray().tolist()
-    features = constant_rows(spark, "feature string, importance double", zip(MODEL_FEATURES, shares))
-    return features.withColumn("n_train", F.lit(training.class_counts().total()).cast("bigint"))
+    report = constant_rows(spark, "feature string, importance double", zip(MODEL_FEATURES, shares))
+    return report.withColumn("n_train", bigint(training.class_counts().total()))
 
 
 def permutation_importances(
@@ -39,8 +40,7 @@ def permutation_importances(
 ) -> DataFrame:
     """How much held-out ROC-AUC is lost, on average, when one feature is shuffled among teams."""
     train, held_out = split_latest_season(forecast_examples(Tables(spark, data_dir)))
-    training = TrainingSet(train)
-    forest = training.fit(settings) if training.has_contrast() else None
+    forest = TrainingSet(train).fit_if_possible(settings)
     held_out = materialize(held_out.select("actual", *MODEL_FEATURES))
     n_test = held_out.count()
 
@@ -51,7 +51,7 @@ def permutation_importances(
     return (
         with_overall(means, {"auc": F.max(F.when(unshuffled, F.col("shuffled_auc")))})
         .where(~unshuffled)
-        .select("feature", F.lit(n_test).cast("bigint").alias("n_test"), "auc", "shuffled_auc")
+        .select("feature", bigint(n_test).alias("n_test"), "auc", "shuffled_auc")
         .withColumn("importance", F.col("auc") - F.col("shuffled_auc"))
     )
 
@@ -84,4 +84,4 @@ def explain_forecast(
     forest, held_out = fit_for_latest_season(examples, settings)
     save_forest(forest, stored)
     teams = latest_per_key(held_out, TEAM_SEASON_KEY).select(*TEAM_IDENTIFIERS, *MODEL_FEATURES)
-    return feature_contributions(stored, teams)
+    return feature_contributions(forest, read_nodes(stored), teams)

@@ -58,7 +58,7 @@ def player_stat_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = per_game(Tables(spark, data_dir).read(table), PLAYOFFS)
         return rows.groupBy(*PLAYER_SEASON_KEY, *measures).agg(F.count("*").alias(count))
 
-    # The merge pairs every copy of a row with every copy of its match. Weights do the same, cheaply.
+    # The merge pairs every copy of a row with every copy of its match. Weights stand in for that.
     per_game_measures = ["age", *BOX_COLUMNS]
     merged = merge_left_wins(
         distinct_rows("player_base_stats", per_game_measures, "n_base"),
@@ -141,6 +141,8 @@ def similar_team_seasons(spark: SparkSession, data_dir: str, count: int = 5) ->
 def team_style_clusters(spark: SparkSession, data_dir: str, n_styles: int = 4) -> DataFrame:
     """Group regular-season teams into playing styles, each measured against its own season."""
     teams = Tables(spark, data_dir).current_team_seasons(REGULAR_SEASON)
-    profiles = drop_incomplete_rows(teams.select(*TEAM_SEASON_KEY, *efficiency_metrics(STYLE_FEATURES)))
+    profiles = drop_incomplete_rows(
+        teams.select(*TEAM_SEASON_KEY, *efficiency_metrics(STYLE_FEATURES))
+    )
     scaled = standardize(profiles, STYLE_FEATURES, ["season"]).fillna(0.0, list(STYLE_FEATURES))
     return k_means(scaled, TEAM_SEASON_KEY, STYLE_FEATURES, n_styles)

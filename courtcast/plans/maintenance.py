@@ -30,7 +30,8 @@ def upsert_player_game_logs(
 ) -> DataFrame:
     """Merge batches of box score lines into a stored table that keeps each line's latest fetch."""
     lines = Tables(spark, data_dir).read("player_game_logs")
-    table = KeyedTable(Workspace(spark, output_dir).tables / "current_lines", lines.schema, LINE_KEY)
+    folder = Workspace(spark, output_dir).tables / "current_lines"
+    table = KeyedTable(folder, lines.schema, LINE_KEY)
     for first_day, last_day in delivery_days:
         table.merge_newer(lines.where(F.dayofmonth("fetched_at").between(first_day, last_day)))
     return table.read()

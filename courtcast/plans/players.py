@@ -152,7 +152,7 @@ def prior_playoff_experience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age and ratings of each playoff roster weighted by minutes, and its reliance on three players."""
+    """Each playoff roster's age and ratings weighted by minutes, and its top three's share."""
     tables = Tables(spark, data_dir)
     key, team = list(PLAYER_SEASON_KEY), list(TEAM_SEASON_KEY)
     base, advanced = (

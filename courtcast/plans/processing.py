@@ -47,7 +47,7 @@ def write_processed(cleaned: Mapping[str, DataFrame], processed: Layer) -> dict[
 
 
 def _dataset_columns(blocks: DataFrame) -> DataFrame:
-    """The kept ``columns`` of each dataset that has any, in the order its files mostly have them."""
+    """The kept ``columns`` of each dataset that has any, in the usual order of its files."""
     return (
         blocks.where((F.col("first_line_no") == 1) & F.col("file_fault").isNull())
         .select("dataset", F.posexplode("names").alias("position", "name"))

@@ -39,7 +39,8 @@ WHERE kept
 
 SCAN_GAME_LOG_CSV = f"""
 WITH {CSV_FILES}
-SELECT file_id, line_no, {csv_values("BIGINT", "player_id")}, {csv_values("VARCHAR", "player_name")},
+SELECT file_id, line_no, {csv_values("BIGINT", "player_id")},
+    {csv_values("VARCHAR", "player_name")},
     {csv_values("BIGINT", "team_id")}, {csv_values("VARCHAR", "game_id")},
     {csv_values("DATE", "game_date")}, {csv_values("VARCHAR", "wl")},
     {csv_values("BIGINT", " ".join(BOX_COLUMNS))}, {csv_values("VARCHAR", "season")}

@@ -57,8 +57,8 @@ def auc_by(group: str, scored: str) -> str:
     SELECT {group},
         count(score) FILTER (actual = 1) AS n_positive,
         count(score) FILTER (actual = 0) AS n_negative,
-        (sum(mid_rank) FILTER (actual = 1 AND score IS NOT NULL) - n_positive * (n_positive + 1) / 2)
-            / nullif(n_positive * n_negative, 0) AS auc
+        (sum(mid_rank) FILTER (actual = 1 AND score IS NOT NULL)
+            - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
     FROM (
         SELECT *, rank() OVER (PARTITION BY {group} ORDER BY score NULLS LAST)
             + (count(*) OVER (PARTITION BY {group}, score) - 1) / 2 AS mid_rank
@@ -124,7 +124,8 @@ CSV_FILES = rf"""
     headers AS (
         SELECT file_id, file_name, dataset, fields AS raw_names,
             list_transform(fields, lambda f:
-                replace(regexp_replace(lower(f), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), ' ', '_')) AS names,
+                replace(regexp_replace(lower(f), '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), ' ', '_'))
+                AS names,
             coalesce(list_unique(names) = len(names), false) AS accepted
         FROM files LEFT JOIN (SELECT * FROM split_lines WHERE is_header) USING (file_id)),
     records AS (
@@ -149,6 +150,7 @@ def csv_values(sql_type: str, names: str) -> str:
 def delivered_teams(dataset: str) -> str:
     """A subquery of ``records``: what the metrics need of one team dataset."""
     return f"""(
-    SELECT file_id, {csv_values("BIGINT", "team_id w")}, {csv_values("VARCHAR", "team_name season")},
+    SELECT file_id, {csv_values("BIGINT", "team_id w")},
+        {csv_values("VARCHAR", "team_name season")},
         {csv_values("DOUBLE", "min fgm fga fg3m fg3a fta oreb dreb reb ast tov plus_minus")}
     FROM records WHERE kept AND file_name = '{dataset}_2015_2025.csv')"""

@@ -19,7 +19,8 @@ DEFENSIVE_RATING_SPLITS = f"""
 WITH sides AS (
         SELECT * FROM {CURRENT_TEAM_GAMES} QUALIFY count(*) OVER (PARTITION BY game_id) = 2),
     allowed AS (
-        SELECT t.team_id, t.season, t.season_type, o.pts, o.fgm, o.fga, o.fg3m, o.fta, o.oreb, o.tov,
+        SELECT t.team_id, t.season, t.season_type,
+            o.pts, o.fgm, o.fga, o.fg3m, o.fta, o.oreb, o.tov,
             CASE WHEN contains(t.matchup, ' vs. ') THEN 'home'
                 WHEN contains(t.matchup, ' @ ') THEN 'away' ELSE 'unknown' END AS place
         FROM sides t JOIN sides o ON t.game_id = o.game_id AND t.team_id <> o.team_id)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
 from courtcast.functions.metrics import MODEL_FEATURES
-from courtcast.functions.stages import UNKNOWN_STAGE
 from courtcast.models.examples import forecast_examples, playoff_examples, regular_season_examples
 from courtcast.models.forest import ForestSettings, TrainingSet, score
 from courtcast.models.holdout import fit_for_latest_season
 from courtcast.models.validation import Trial, leave_each_out, score_trials, walk_forward
 from courtcast.operators.columns import constant_rows, stack, with_overall
 from courtcast.operators.roc import roc_auc
+from courtcast.operators.seasons import distinct_seasons, is_auxiliary
 from courtcast.schemas import PLAYOFFS, TEAM_IDENTIFIERS
 from courtcast.sources.parquet import store_for_reuse
 from courtcast.sources.tables import Tables
@@ -24,7 +24,7 @@ from courtcast.sources.workspace import Workspace
 
 def _playoff_season() -> Column:
     """A row's fold when seasons are held out. Auxiliary rows have none, and always train."""
-    return F.when(F.col("playoff_stage") != UNKNOWN_STAGE, F.col("season"))
+    return F.when(~is_auxiliary(), F.col("season"))
 
 
 def _score_seasons(
@@ -80,9 +80,8 @@ def leave_one_season_out(
     Folds also learn from later seasons, which ``walk_forward_backtest`` does not allow.
     """
     examples = forecast_examples(Tables(spark, data_dir))
-    scores = Workspace(spark, output_dir).scores.write(
-        "held_out_season_scores", _score_seasons(examples, _playoff_season(), leave_each_out, settings)
-    )
+    scores = _score_seasons(examples, _playoff_season(), leave_each_out, settings)
+    scores = Workspace(spark, output_dir).scores.write("held_out_season_scores", scores)
     aucs = roc_auc(scores, ["season"], "predicted_probability").select("season", "auc")
     seasons = materialize(_season_sizes(scores).join(aucs, "season"))
     return with_overall(seasons, {"mean_auc": F.avg("auc"), "n_folds": F.count("auc")})
@@ -99,9 +98,8 @@ def walk_forward_backtest(
     ``baseline_auc`` is what the point differential alone achieves on the same teams.
     """
     examples = regular_season_examples(Tables(spark, data_dir)).where(F.col("actual").isNotNull())
-    scores = Workspace(spark, output_dir).scores.write(
-        "walk_forward_scores", _score_seasons(examples, F.col("season"), walk_forward, settings)
-    )
+    scores = _score_seasons(examples, F.col("season"), walk_forward, settings)
+    scores = Workspace(spark, output_dir).scores.write("walk_forward_scores", scores)
     scorers = {"auc": "predicted_probability", "baseline_auc": "net_rating_proxy"}
     scored = scores.where(F.col("predicted_probability").isNotNull()).unpivot(
         ["season", "actual"], list(scorers.values()), "scorer", "score"
@@ -128,7 +126,7 @@ def tune_forest(
     """
     examples = playoff_examples(Tables(spark, data_dir).current_team_seasons(PLAYOFFS))
     examples = store_for_reuse(examples.select("season", "actual", *MODEL_FEATURES))
-    seasons = examples.agg(F.sort_array(F.collect_set("season"))).first()[0][:-1]
+    seasons = distinct_seasons(examples)[:-1]
     position = F.array_position(F.lit(seasons).cast("array<string>"), F.col("season"))
     folded = examples.where(position > 0).withColumn("fold", (position - 1) % n_folds)
     training = TrainingSet(folded, fold="fold")
@@ -181,4 +179,5 @@ def forecast_calibration(
             F.avg("actual").alias("observed_rate"),
         )
     )
-    return with_overall(bins, {"total_rows": F.sum("n_rows"), "total_positive": F.sum("n_positive")})
+    totals = {"total_rows": F.sum("n_rows"), "total_positive": F.sum("n_positive")}
+    return with_overall(bins, totals)

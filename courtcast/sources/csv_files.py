@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from courtcast.functions.text import BYTE_ORDER_MARK, parse_value
+from courtcast.operators.binding import text_cells, typed_columns
 from courtcast.operators.columns import drop_rank_columns, named, normalize_column_names
 from courtcast.sources.folders import Folder
 
@@ -21,6 +22,8 @@ _WRITING = {
     "lineSep": "\n",
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # A file whose fields may hold line breaks cannot be split between readers.
+    "maxRecordsPerFile": 1_000_000,
 }
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -73,4 +76,6 @@ def read_clean_csv(source: Folder, declared: StructType | None = None) -> DataFr
 
     types = {field.name: field.dataType for field in declared or ()}
     types |= _infer_types(texts, [name for name in texts.columns if name not in types])
-    return texts.select(*(parse_value(named(name), types[name]).alias(name) for name in texts.columns))
+    schema = StructType([StructField(name, types[name]) for name in texts.columns])
+    records = texts.select(F.array(*map(named, texts.columns)).alias("fields"))
+    return typed_columns(records, schema, text_cells("fields"))

@@ -78,7 +78,8 @@ class ExtractStore:
         self, seasons: Sequence[str], per_mode: str = PER_GAME, season_type: str = PLAYOFFS
     ) -> DataFrame:
         """Team seasons, with NaN as null."""
-        return nans_to_nulls(self._teams().load(seasons, per_mode=per_mode, season_type=season_type))
+        teams = self._teams().load(seasons, per_mode=per_mode, season_type=season_type)
+        return nans_to_nulls(teams)
 
     def game_logs(
         self, seasons: Sequence[str], level: str = "P", season_type: str = PLAYOFFS

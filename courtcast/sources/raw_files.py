@@ -7,12 +7,12 @@ header with them; a block can then be checked and bound by name anywhere.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from courtcast.functions.text import BYTE_ORDER_MARK, clean_header, csv_fields, parse_value
-from courtcast.operators.binding import bind_columns, locate_columns
+from courtcast.functions.text import BYTE_ORDER_MARK, clean_header, csv_fields
+from courtcast.operators.binding import bind_columns, locate_columns, text_cells
 from courtcast.operators.columns import computed_once
 from courtcast.sources.folders import Folder
 
@@ -102,12 +102,8 @@ def typed_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = (
     ``keep`` may name ``line_no`` and columns of the files. A value is null if its file lacks the
     column, its record is too short, or ``parse_value`` finds none.
     """
-
-    def cell(position: Column, data_type: DataType) -> Column:
-        return parse_value(F.get("fields", position), data_type)
-
     records = _records(locate_columns(blocks, "names", schema))
-    return bind_columns(records.where(F.col("reason").isNull()), schema, cell, keep)
+    return bind_columns(records.where(F.col("reason").isNull()), schema, text_cells("fields"), keep)
 
 
 def rejects(blocks: DataFrame) -> DataFrame:

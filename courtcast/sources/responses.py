@@ -19,7 +19,7 @@ def _list_at(document: Column | str, path: str, element_type: str = "variant") -
 
 
 def with_result_set(responses: DataFrame) -> DataFrame:
-    """Replace ``payload`` by the lowercased ``headers`` and the ``entries`` of its first result set.
+    """Replace ``payload`` by its first result set's ``headers``, in lower case, and ``entries``.
 
     ``fault`` says why a response is no good, and is null for a good one.
     """
@@ -45,7 +45,8 @@ def _latest_entries(parsed: DataFrame) -> DataFrame:
     """One row per ``entry`` of each request's latest good response, with any ``fault``."""
     good = parsed.where(F.col("fault").isNull())
     latest = first_row(good, REQUEST, [F.desc("fetched_at"), F.desc("response_id")])
-    entries = latest.withColumn("width", F.size("headers")).withColumn("entry", F.explode("entries"))
+    sized = latest.withColumn("width", F.size("headers"))
+    entries = sized.withColumn("entry", F.explode("entries"))
     fault = F.when(F.col("cells").isNull(), "entry_not_a_list").when(
         F.size("cells") != F.col("width"), "wrong_entry_length"
     )

@@ -41,7 +41,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, as_csv: bool = False):
         self.spark = spark
-        self.root = Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark, "output")
+        self.root = Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark, "run")
         self.extracts = self.root / "extracts"
         self.raw = self.root / "raw"
         self.processed = Layer(self.root / "processed", as_csv)

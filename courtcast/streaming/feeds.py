@@ -82,7 +82,9 @@ def latest_merged_players(base: DataFrame, advanced: DataFrame) -> DataFrame:
     )
 
 
-def merged_players_writer(base: DataFrame, advanced: DataFrame, table: KeyedTable) -> DataStreamWriter:
+def merged_players_writer(
+    base: DataFrame, advanced: DataFrame, table: KeyedTable
+) -> DataStreamWriter:
     return upsert_writer(latest_merged_players(base, advanced), table)
 
 

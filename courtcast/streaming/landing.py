@@ -68,16 +68,17 @@ def file_features_table(folder: Folder) -> BatchTable:
 def file_features_writer(
     files: DataFrame, table: BatchTable, quarantine: BatchTable
 ) -> DataStreamWriter:
-    """Append the metrics of each arriving regular-season file, and quarantine what is unreadable."""
+    """Append the metrics of each arriving regular-season file; quarantine what is unreadable."""
 
     def append(batch: DataFrame, number: int) -> None:
         blocks = split_into_blocks(batch)
         records = typed_records(blocks, FEATURE_INPUTS, ["file_id"])
         features = regular_features(records, ["file_id", *TEAM_IDENTIFIERS])
-        concurrently(
-            batch.sparkSession,
-            [partial(table.write, features, number), partial(quarantine.write, rejects(blocks), number)],
-        )
+        writes = [
+            partial(table.write, features, number),
+            partial(quarantine.write, rejects(blocks), number),
+        ]
+        concurrently(batch.sparkSession, writes)
 
     return datasets.files_of(files, datasets.REGULAR_TEAMS).writeStream.foreachBatch(append)
 

@@ -18,7 +18,6 @@ from courtcast.models.forest import (
 from courtcast.operators.seasons import in_season, max_season
 from courtcast.schemas import PLAYOFFS
 from courtcast.sources.folders import Folder
-from courtcast.sources.parquet import read_parquet
 from courtcast.sources.tables import Tables, per_game
 from courtcast.sources.workspace import Workspace
 from courtcast.streaming.replay import DELIVERIES, replay
@@ -27,7 +26,7 @@ _IDENTIFIERS = ("team_id", "season", "fetched_at")
 
 
 def score_team_stats(forest: Forest, team_stats: DataFrame) -> DataFrame:
-    """A ``predicted_probability`` for every row, or null and a false ``is_scored`` if incomplete."""
+    """Every row's ``predicted_probability``; null, with ``is_scored`` false, if incomplete."""
     is_scored = F.least(*(finite(name).isNotNull() for name in MODEL_FEATURES))
     features = (
         team_stats.select(*_IDENTIFIERS, *efficiency_metrics(MODEL_FEATURES))
@@ -40,9 +39,9 @@ def score_team_stats(forest: Forest, team_stats: DataFrame) -> DataFrame:
     )
 
 
-def team_scores_writer(team_stats: DataFrame, stored_forest: Folder, table: Folder) -> DataStreamWriter:
+def team_scores_writer(team_stats: DataFrame, forest: Forest, table: Folder) -> DataStreamWriter:
     """Append scores through Spark's file sink, whose own log makes that exactly-once."""
-    scores = score_team_stats(load_forest(stored_forest), team_stats)
+    scores = score_team_stats(forest, team_stats)
     return scores.writeStream.format("parquet").option("path", table.path)
 
 
@@ -58,11 +57,13 @@ def stream_score_teams(
     stored_forest, table = workspace.models / "live_forest", workspace.tables / "live_scores"
     playoffs = tables.team_seasons(PLAYOFFS)
     is_latest = in_season(max_season(playoffs))
-    forest = TrainingSet(playoff_examples(playoffs.where(~is_latest))).require_contrast().fit(settings)
-    save_forest(forest, stored_forest)
+    training = TrainingSet(playoff_examples(playoffs.where(~is_latest)))
+    save_forest(training.require_contrast().fit(settings), stored_forest)
+    forest = load_forest(stored_forest)
 
     def writer(arrivals: DataFrame) -> DataStreamWriter:
-        return team_scores_writer(per_game(arrivals, PLAYOFFS).where(is_latest), stored_forest, table)
+        return team_scores_writer(per_game(arrivals, PLAYOFFS).where(is_latest), forest, table)
 
-    replay([tables.read("team_season_stats")], writer, workspace.streams / "live_scores", deliveries)
-    return read_parquet(table, score_team_stats(forest, playoffs).schema)
+    feed = tables.read("team_season_stats")
+    replay([feed], writer, workspace.streams / "live_scores", deliveries)
+    return spark.read.parquet(table.path)

@@ -87,14 +87,15 @@ def stage_alerts_table(folder: Folder) -> KeyedTable:
 
 def advancing_wins(wins: DataFrame) -> DataFrame:
     """Of each team's playoff wins in a season, those that take it to a new stage."""
-    numbered = first_rows(wins, TEAM_SEASON_KEY, ["game_date", "game_id"], max(_ADVANCING_WINS), "w")
+    in_order = ["game_date", "game_id"]
+    numbered = first_rows(wins, TEAM_SEASON_KEY, in_order, max(_ADVANCING_WINS), "w")
     return numbered.where(F.col("w").isin(_ADVANCING_WINS)).select(
         *TEAM_SEASON_KEY, playoff_stage(), "game_id", "game_date"
     )
 
 
 def stage_alerts_writer(games: DataFrame, table: KeyedTable, state: Folder) -> DataStreamWriter:
-    """Recount the teams whose wins a batch changes, and store the alerts that differ as a result."""
+    """Recount the teams whose wins a batch changes, and store the alerts that now differ."""
     ledger = GameLedger(state, ["season", "season_type", "wl", "game_date"])
     team = list(TEAM_SEASON_KEY)
     is_win = (

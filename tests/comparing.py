@@ -69,4 +69,5 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def read_report(output_dir: Path, name: str) -> pd.DataFrame:
     """A CSV report of the results folder, with its files in order."""
     parts = sorted((output_dir / "results" / f"{name}.csv").glob("part-*"))
-    return pd.concat([pd.read_csv(part, keep_default_na=False) for part in parts], ignore_index=True)
+    frames = [pd.read_csv(part, keep_default_na=False) for part in parts]
+    return pd.concat(frames, ignore_index=True)

@@ -20,11 +20,15 @@ def auc_of(scores: pd.DataFrame, column: str = "predicted_probability") -> float
     return pairwise_auc(scores[column], scores["actual"])
 
 
+def labelled_teams(rows: pd.DataFrame) -> list[tuple]:
+    return sorted(zip(rows["team_id"], rows["season"], rows["actual"]))
+
+
 def test_latest_season_forecast_and_its_reports(spark, medium_dir, tmp_path):
     held_out = sql_frame(f"FROM {FORECAST_EXAMPLES} WHERE season = '{LATEST}'", medium_dir)
     scores = forecasts.forecast_latest_season(spark, medium_dir, tmp_path).toPandas()
 
-    assert sorted(zip(scores.team_id, scores.actual)) == sorted(zip(held_out.team_id, held_out.actual))
+    assert labelled_teams(scores) == labelled_teams(held_out)
     assert scores["predicted_probability"].between(0, 1).all()
     assert scores["predicted_probability"].is_monotonic_decreasing
     assert auc_of(scores) >= auc_of(held_out, "plus_minus") - 0.06
@@ -71,7 +75,8 @@ def test_regular_season_forecast_scores_leagues_whose_playoffs_are_to_come(spark
 
 def test_stage_probabilities_add_up_and_skip_unseen_stages(spark, tmp_path):
     history = [{**row, "w": min(row["w"], 12)} for row in league_history(1)]
-    stages = forecasts.predict_playoff_stage(spark, land(tmp_path, team_season_stats=history)).toPandas()
+    data_dir = land(tmp_path, team_season_stats=history)
+    stages = forecasts.predict_playoff_stage(spark, data_dir).toPandas()
     teams = stages.groupby("team_id")
     assert set(teams.size()) == {5} and set(teams["is_actual"].sum()) == {1}
     assert np.allclose(teams["predicted_probability"].sum(), 1)
@@ -87,7 +92,7 @@ def test_league_forests_are_accurate_on_landed_leagues(spark, medium_dir):
         QUALIFY season = max(season) OVER (PARTITION BY league_id)""",
         medium_dir,
     )
-    assert sorted(zip(scores.team_id, scores.season)) == sorted(zip(held_out.team_id, held_out.season))
+    assert labelled_teams(scores) == labelled_teams(held_out)
     assert auc_of(scores) >= auc_of(held_out, "plus_minus") - 0.1
 
 
@@ -126,7 +131,7 @@ def test_forecast_from_delivered_files(spark, medium_dir, tmp_path):
     held_out = dataset[dataset["season"] == dataset["season"].max()]
     held_out = held_out.assign(actual=held_out["playoff_stage"].isin(DEEP_STAGES))
 
-    assert rows_of(scores, "team_id", "actual") == sorted(zip(held_out.team_id, held_out.actual))
+    assert labelled_teams(scores.toPandas()) == labelled_teams(held_out)
     assert auc_of(scores.toPandas()) >= auc_of(held_out, "net_rating_proxy") - 0.15
     assert_same_rows(end_to_end.raw_files_to_forecast(spark, "no tables needed", tmp_path), scores)
 

@@ -29,6 +29,7 @@ ROWS_WITHOUT_DATA = {
     "logistic_baseline": 7,
     "metric_auc_screen": 18,
     "player_stat_correlations": 325,
+    "process_collected_csv": 6,
     "tune_forest": 4,
 }
 NEED_A_FOREST = {

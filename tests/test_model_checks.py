@@ -30,7 +30,7 @@ def test_balanced_weights_give_each_class_the_same_total():
 
 def test_a_fit_counts_only_its_own_folds(spark):
     values = [("a", 1), ("a", 0), ("b", 1), ("b", 1), (None, 0), ("b", None)]
-    rows = spark.createDataFrame([(*row, 0.0) for row in values], "fold string, actual int, x double")
+    rows = spark.createDataFrame([(*row, 0.0) for row in values], ["fold", "actual", "x"])
     training = TrainingSet(rows, fold="fold", features=["x"])
     assert training.folds == ["a", "b"]
     assert training.class_counts(["b"]) == {0: 1, 1: 2}
@@ -40,7 +40,8 @@ def test_a_fit_counts_only_its_own_folds(spark):
 def test_leave_one_season_out_follows_from_its_stored_scores(spark, tmp_path):
     no_deep_run = [{**row, "season": "2011-12", "w": 0} for row in league_history(1)[:10]]
     data_dir = land(tmp_path, team_season_stats=league_history(1) + no_deep_run)
-    folds = validation.leave_one_season_out(spark, data_dir, tmp_path, QUICK).orderBy("season").toPandas()
+    folds = validation.leave_one_season_out(spark, data_dir, tmp_path, QUICK)
+    folds = folds.orderBy("season").toPandas()
     scores = pd.read_parquet(tmp_path / "results/held_out_season_scores")
     aucs = auc_by_season(scores[scores["season"] != "2011-12"])
 
@@ -55,7 +56,8 @@ def test_held_out_labels_cannot_be_learned_from_noise(spark, tmp_path):
     random = np.random.default_rng(0)
     noise = [{**row, "plus_minus": random.normal()} for row in league_history(1)]
     overfitting = ForestSettings(num_trees=20, max_depth=10)
-    folds = validation.leave_one_season_out(spark, land(tmp_path, team_season_stats=noise), None, overfitting)
+    data_dir = land(tmp_path, team_season_stats=noise)
+    folds = validation.leave_one_season_out(spark, data_dir, settings=overfitting)
     assert folds.first().mean_auc < 0.7
 
 
@@ -88,7 +90,8 @@ def forecast(spark, history_dir) -> pd.DataFrame:
 
 
 def test_calibration_bins_the_forecast(spark, history_dir, forecast):
-    bins = validation.forecast_calibration(spark, history_dir, settings=QUICK).orderBy("bin_no").toPandas()
+    bins = validation.forecast_calibration(spark, history_dir, settings=QUICK)
+    bins = bins.orderBy("bin_no").toPandas()
     binned = forecast.groupby(np.minimum(9, forecast["predicted_probability"] * 10).astype(int))
     expected = binned[["predicted_probability", "actual"]].mean().reindex(range(10))
     assert bins["n_rows"].tolist() == binned.size().reindex(range(10), fill_value=0).tolist()

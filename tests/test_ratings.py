@@ -12,7 +12,7 @@ from tests.comparing import rows_of, sql_frame
 
 @pytest.fixture(scope="module")
 def games_dir(tmp_path_factory):
-    """A large league of two pools, one of them a chain; a small league; and games that don't count."""
+    """A league of two pools, one of them a chain; a small league; and games that don't count."""
     random = np.random.default_rng(1)
     pairings = [(1, *random.choice(6, 2, replace=False).tolist()) for _ in range(60)]
     pairings += [(1, 2**40 + team, 2**40 + team + 1) for team in range(4)] * 2 + [(2, 0, 1)] * 2
@@ -25,7 +25,8 @@ def games_dir(tmp_path_factory):
             season_type=["Regular Season", "Playoffs"][game % 5 == 0],
             game_date=date(2020, 1 + game // 12, 28 - game % 3),
         )
-        rows += [team_game(game, team, pts=int(random.integers(95, 101)), **context) for team in teams]
+        points = random.integers(95, 101, 2).tolist()
+        rows += [team_game(game, team, pts=pts, **context) for team, pts in zip(teams, points)]
     rows += [rows[0], {**rows[2], "pts": 150, "fetched_at": moment(9)}]
     rows += [team_game(900, 0), *(team_game(901, team) for team in range(3))]
     rows += [team_game(902, 0, pts=None), team_game(902, 1)]
@@ -46,9 +47,10 @@ def replay_elo(data_dir: str) -> list[tuple]:
         for own, other in ((0, 1), (1, 0)):
             side = sides[own]
             result = (np.sign(side.pts - sides[other].pts) + 1) / 2
-            after = before[own] + 20 * (result - 1 / (1 + 10 ** ((before[other] - before[own]) / 400)))
-            ratings[side.league_id, side.team_id] = after
-            history[side.league_id, side.team_id, side.season, side.season_type] += [before[own], after]
+            expected = 1 / (1 + 10 ** ((before[other] - before[own]) / 400))
+            team = side.league_id, side.team_id
+            ratings[team] = before[own] + 20 * (result - expected)
+            history[*team, side.season, side.season_type] += [before[own], ratings[team]]
     return sorted((*key, len(steps) // 2, steps[0], steps[-1]) for key, steps in history.items())
 
 
@@ -62,7 +64,8 @@ def solve_ratings(data_dir: str) -> list[tuple]:
         margins[[a, b]] += np.array([1, -1]) * (sides[0].pts - sides[1].pts)
     played = met.sum(axis=1)
     ratings = 100 + np.linalg.solve(np.diag(played + 1) - met, margins)
-    return [(*team, *figures) for team, *figures in zip(teams, played, ratings, met @ ratings / played)]
+    schedules = met @ ratings / played
+    return [(*team, *figures) for team, *figures in zip(teams, played, ratings, schedules)]
 
 
 def assert_close(found, expected: list[tuple]) -> None:
@@ -85,4 +88,5 @@ def test_adjusted_ratings_on_landed_games(spark, small_dir):
 
 @pytest.mark.parametrize("max_matchups", [1000, 10], ids=["in tasks", "across tasks"])
 def test_adjusted_ratings_on_odd_games(spark, games_dir, max_matchups):
-    assert_close(opponent_adjusted_ratings(spark, games_dir, max_matchups), solve_ratings(games_dir))
+    ratings = opponent_adjusted_ratings(spark, games_dir, max_matchups)
+    assert_close(ratings, solve_ratings(games_dir))

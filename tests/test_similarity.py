@@ -1,5 +1,4 @@
 import numpy as np
-import pandas as pd
 import pytest
 
 from courtcast.functions.metrics import MODEL_FEATURES
@@ -63,7 +62,8 @@ def least_cost(points: np.ndarray, n_clusters: int) -> float:
 def test_styles_are_tight_settled_and_repeatable(spark, medium_dir):
     features = list(STYLE_FEATURES)
     teams = sql_frame(f"FROM {CURRENT_REGULAR_TEAMS}", medium_dir).dropna(subset=features)
-    teams[features] = teams.groupby("season")[features].transform(lambda x: (x - x.mean()) / x.std())
+    by_season = teams.groupby("season")[features]
+    teams[features] = by_season.transform(lambda x: (x - x.mean()) / x.std())
     clusters = team_style_clusters(spark, medium_dir)
     found = teams.merge(clusters.toPandas(), validate="1:1")
     to_means = distances(found[features], found.groupby("cluster_no")[features].mean())

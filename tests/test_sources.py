@@ -19,11 +19,12 @@ from tests.building import land, line, moment, raw_file, response
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 LOGS = "game_logs_2015_2025.csv"
+MARK = "\N{BYTE ORDER MARK}"
 
 
 def test_game_log_files_bind_by_name_and_quarantine_the_rest(spark, tmp_path):
     texts = [
-        '\N{BYTE ORDER MARK}\r\n Game Id ,PLAYER_NAME,"PTS",Pts Rank\r\n007," A, ""B"" ",12,1\r\n\r\n008,NA\r\n',
+        MARK + '\r\n Game Id ,PLAYER_NAME,"PTS",W Rank\r\n007," A, ""B"" ",12,1\r\n\r\n008,NA\r\n',
         'pts,season\ntbd,2011-12\n1,2,3\n"open,x\n  ',
         "PTS, pts\n1,2",
         '"pts\n1',
@@ -65,7 +66,7 @@ def test_a_long_file_is_read_in_blocks_without_losing_count(spark, tmp_path):
 
 def test_processing_stores_every_dataset_inside_the_processed_folder(spark, tmp_path):
     delivered = [
-        ("player_per_game_playoffs.csv", "PLAYER_ID,TEAM_ID,SEASON,MIN\n1,,2011-12,30\n2,5,2011-12,9"),
+        ("player_per_game_playoffs.csv", "PLAYER_ID,TEAM_ID,SEASON,MIN\n1,,2011-12,30\n2,5,x,9"),
         ("player_advanced_playoffs.csv", "SEASON,TEAM_ID,PLAYER_ID,MIN,PACE\n2011-12,NA,1,31,99"),
         ("arenas_2015_2025.csv", "Name,Noise Rank\nHall,1"),
         ("arenas.csv", "Seats (a.k.a. `size`),name,\n10,Dome,x"),
@@ -95,12 +96,12 @@ def payload(headers, entries, *further_sets) -> str:
 
 def test_responses_bind_by_header_and_quarantine_the_rest(spark, tmp_path):
     headers = ["w", "Team_Name", "EXTRA", "TEAM_ID", "W", "MIN"]
-    entries = [[4, " NA ", {}, 2**60, 9, 48], [4.5, "NA", 0, True, 9, [1]], [None, 7, 0, "x", 9, 0.1]]
-    entries += [[1, "", 0, 1, 9, 1e-320]] * 2
+    entries = [[4, " NA ", {}, 2**60, 9, 48], [4.5, "NA", 0, True, 9, [1]]]
+    entries += [[None, 7, 0, "x", 9, 0.1]] + [[1, "", 0, 1, 9, 1e-320]] * 2 + [[1], "text", None]
     other_set = {"headers": ["W"], "rowSet": [[1]]}
     landed = [
         response(1, payload(["W"], [[1]]), fetched_at=moment(1)),
-        response(2, payload(headers, [*entries, [1], "text", None], other_set), fetched_at=moment(1)),
+        response(2, payload(headers, entries, other_set), fetched_at=moment(1)),
         response(3, payload(["W"], [[3]])),
         response(4, payload(["W"], [[4]])[:-2], fetched_at=moment(2)),
         response(5, payload(["W"], [[5]]) + " {}", fetched_at=moment(2)),
@@ -154,7 +155,7 @@ def test_coverage_tells_the_five_outcomes_apart(spark, tmp_path):
 
 def test_export_is_standard_csv_and_loses_nothing(spark, tmp_path):
     names = [" padded ", 'a, "b"', '""', '"', "back\\", '\\"', "NA", "#", "Žé", " ", "", None]
-    names += ["line\nbreak", "line\r\nbreak", "line\rbreak", "\n", "\N{BYTE ORDER MARK}mark", "\t", "x" * 70_000]
+    names += ["line\nbreak", "line\r\nbreak", "line\rbreak", "\n", MARK, "\t", "x" * 70_000]
     fetched_at = datetime(2021, 3, 14, 2, 30, 0, 1)
     lines = [line(1, 1, n, player_name=name, fetched_at=fetched_at) for n, name in enumerate(names)]
     data_dir = land(tmp_path, player_game_logs=lines)
@@ -174,7 +175,7 @@ def test_reading_fails_on_a_header_that_does_not_match(spark, tmp_path):
 
 
 def test_foreign_csv_has_declared_types_and_infers_the_rest(spark, tmp_path):
-    text = "\N{BYTE ORDER MARK}SEASON,Game Id,PTS,W RANK,Seats,Share,Note\r\n2011-12,007,NA,1,5,0.5,5\r\n"
+    text = MARK + "SEASON,Game Id,PTS,W RANK,Seats,Share,Note\r\n2011-12,007,NA,1,5,0.5,5\r\n"
     (tmp_path / "a.csv").write_bytes((text + "2010-11,008,3,2,N/A,1,x\r\n").encode())
     rows = read_clean_csv(Folder(spark, str(tmp_path)) / "a.csv", PLAYER_GAME_LOGS)
     assert rows.dtypes == [
@@ -185,7 +186,10 @@ def test_foreign_csv_has_declared_types_and_infers_the_rest(spark, tmp_path):
         ("share", "double"),
         ("note", "string"),
     ]
-    assert rows_of(rows) == [("2010-11", "008", 3, None, 1.0, "x"), ("2011-12", "007", None, 5, 0.5, "5")]
+    assert rows_of(rows) == [
+        ("2010-11", "008", 3, None, 1.0, "x"),
+        ("2011-12", "007", None, 5, 0.5, "5"),
+    ]
 
 
 def test_a_folder_on_disk_as_catalog_and_as_delivered_files(spark, tmp_path):

@@ -110,7 +110,8 @@ def test_spearman_with_ties(spark):
 def test_median_is_exact_for_groups_of_every_size(spark):
     random = np.random.default_rng(5)
     sizes = [*range(1, 12), 99, 100, 200, 201, 400, 1000, 1001, 120_000]
-    frame = pd.DataFrame({"size": np.repeat(sizes, sizes), "value": random.lognormal(size=sum(sizes))})
+    frame = pd.DataFrame({"size": np.repeat(sizes, sizes)})
+    frame["value"] = random.lognormal(size=len(frame))
     described = describe_exactly(spark.createDataFrame(frame).repartition(5), ["size"], "value")
     expected = frame.groupby("size")["value"].median().to_dict()
     assert dict(rows_of(described, "size", "median_value")) == pytest.approx(expected, rel=1e-12)
@@ -132,8 +133,8 @@ def test_profile_of_huge_ids_constants_and_gaps(spark):
 
 
 def test_z_scores_are_null_without_two_different_values(spark):
-    values = [("varied", 1.0), ("varied", 3.0), ("varied", None), ("one", 1.0)] + [("same", 0.1)] * 7
-    rows = spark.createDataFrame(values, "season string, x double")
+    values = [("varied", 1.0), ("varied", 3.0), ("varied", None), ("one", 1.0)]
+    rows = spark.createDataFrame(values + [("same", 0.1)] * 7, "season string, x double")
     assert rows_of(standardize(rows, ["x"], ["season"]).dropna()) == [
         ("varied", pytest.approx(-math.sqrt(0.5))),
         ("varied", pytest.approx(math.sqrt(0.5))),

@@ -150,8 +150,8 @@ def test_refresh_touches_only_slices_that_received_rows(spark, folder, tmp_path)
 
 def test_storing_an_extract_again_replaces_only_its_request(spark, folder, tmp_path):
     store = ExtractStore(folder / "extracts")
-    deliveries = [[team_season(1, season="a"), team_season(1, season="b")], [team_season(2, season="b")]]
-    for number, rows in enumerate(deliveries):
+    first = [team_season(1, season="a"), team_season(1, season="b")]
+    for number, rows in enumerate([first, [team_season(2, season="b")]]):
         data_dir = land(tmp_path / str(number), team_season_stats=rows)
         store.store_team_stats(Tables(spark, data_dir).read("team_season_stats"))
     assert rows_of(store.team_stats(["a", "b", "c"]), "season", "team_id") == [("a", 1), ("b", 2)]

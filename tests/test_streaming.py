@@ -58,7 +58,8 @@ def crash_after_writing(monkeypatch, table: BatchTable):
 
 def test_lines_land_once_despite_late_copies_and_a_crash(inbox, monkeypatch):
     table = landing.landed_lines_table(inbox.folder / "table")
-    deliver = partial(inbox.deliver, landing.landed_lines_writer(inbox.stream("player_game_logs"), table))
+    writer = landing.landed_lines_writer(inbox.stream("player_game_logs"), table)
+    deliver = partial(inbox.deliver, writer)
     first, refetch = line(1, 1, 1, pts=1), line(1, 1, 1, pts=2, fetched_at=moment(900))
     deliver(player_game_logs=[first, first])
     with crash_after_writing(monkeypatch, table):
@@ -81,7 +82,8 @@ def test_streamed_files_are_appended_or_quarantined(inbox):
 
 def test_team_features_follow_corrections(inbox, monkeypatch):
     table = standings.team_features_table(inbox.folder / "table")
-    writer = standings.team_features_writer(inbox.stream("team_game_logs"), table, inbox.folder / "ledger")
+    feed = inbox.stream("team_game_logs")
+    writer = standings.team_features_writer(feed, table, inbox.folder / "ledger")
 
     def standing():
         return rows_of(table.read(), "team_id", "season", "playoff_stage", "net_rating_proxy")
@@ -99,7 +101,8 @@ def test_team_features_follow_corrections(inbox, monkeypatch):
 
 def test_alerts_are_announced_moved_and_withdrawn(inbox):
     table = standings.stage_alerts_table(inbox.folder / "table")
-    writer = standings.stage_alerts_writer(inbox.stream("team_game_logs"), table, inbox.folder / "ledger")
+    feed = inbox.stream("team_game_logs")
+    writer = standings.stage_alerts_writer(feed, table, inbox.folder / "ledger")
     overturned = [team_game(game, 1, wl="L", fetched_at=moment(1)) for game in (1, 2, 3)]
     batches = [
         ([team_game(game, 1) for game in (1, 2, 3, 9)], [("Second Round", "00009")]),
@@ -145,7 +148,8 @@ def test_players_merge_once_both_sides_are_in(inbox):
 
 def test_streamed_scores_equal_batch_scores_and_a_second_replay_adds_none(spark, tmp_path):
     history = league_history(1)
-    latest = [row for row in history if (row["season"], row["season_type"]) == ("2024-25", "Playoffs")]
+    playoffs = [row for row in history if row["season_type"] == "Playoffs"]
+    latest = [row for row in playoffs if row["season"] == "2024-25"]
     data_dir = land(tmp_path, team_season_stats=[*history, latest[0], {**latest[0], "fga": 0.0}])
     scores = scoring.stream_score_teams(spark, data_dir, tmp_path / "out").toArrow()
 
