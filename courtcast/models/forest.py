@@ -18,9 +18,11 @@ from courtcast.sources.folders import Folder
 Forest = RandomForestClassificationModel
 
 # Every row is visited once per tree and level, so a task is full long before its bytes say so.
-_MAX_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 100_000
 _MIN_ROWS_PER_TASK = 1_000
 _TASKS_FOR_SMALL_DATA = 8
+# Each task sends split statistics to every other, which limits how many are worth having.
+_MAX_TASKS = 10_000
 
 # Weights on a binary grid add up exactly, so the order in which tasks finish cannot tip a split.
 _WEIGHT_GRID = 2.0**16
@@ -85,7 +87,8 @@ def count_classes(examples: DataFrame, label: str = "actual") -> dict[int, int]:
 def training_partitions(n_rows: int, concurrent_fits: int = 1) -> int:
     """How many tasks to train in. The cluster's size plays no part, so results don't vary by it."""
     for_speed = min(_TASKS_FOR_SMALL_DATA / concurrent_fits, n_rows / _MIN_ROWS_PER_TASK)
-    return max(1, math.ceil(for_speed), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    for_size = min(_MAX_TASKS, n_rows / _ROWS_PER_TASK)
+    return math.ceil(max(1, for_speed, for_size))
 
 
 class TrainingSet:

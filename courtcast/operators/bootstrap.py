@@ -16,6 +16,7 @@ from courtcast.functions.numeric import floor_divide
 from courtcast.operators.joins import join_null_safe
 from courtcast.operators.ordered import running_totals
 from courtcast.operators.roc import auc_summary, score_counts
+from courtcast.operators.skew import spread_groups
 from courtcast.schemas import pick
 
 SCORES_PER_BLOCK = 4096
@@ -45,7 +46,7 @@ def _resample_blocks(
 
     schema = pick(blocks.schema, key).add("resample", "long").add("won_inside", "double")
     return (
-        blocks.withColumn("block_hash", F.xxhash64(*key))
+        spread_groups(blocks.withColumn("block_hash", F.xxhash64(*key)), key)
         .groupBy(*key)
         .applyInPandas(draw, schema.add("positives", "long").add("negatives", "long"))
     )

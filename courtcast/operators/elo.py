@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtcast.execution import materialize, ship_with_tasks
 from courtcast.functions.numeric import floor_divide
 from courtcast.operators.columns import stack
+from courtcast.operators.joins import matching_rows
 from courtcast.operators.ordered import with_places
 from courtcast.operators.ranking import first_row
 from courtcast.operators.skew import by_group_size, spread_groups
@@ -91,7 +92,9 @@ def _replay_in_stretches(games: DataFrame, max_games: int) -> DataFrame:
     team, newest_first = [*_POOL, "team_id"], [F.desc(BatchTable.BATCH), F.desc("last_turn")]
     for number in range(games.agg(F.zeroifnull(F.max("stretch"))).first()[0] + 1):
         due = games.where(F.col("stretch") == number)
-        both = spread_groups(due, _POOL).groupBy(*_POOL).cogroup(ratings.groupBy(*_POOL))
+        playing = due.select(*_POOL, F.explode(F.array("a", "b")).alias("team_id"))
+        carried = matching_rows(ratings, playing, team)
+        both = spread_groups(due, _POOL).groupBy(*_POOL).cogroup(carried.groupBy(*_POOL))
         played = phases.write(both.applyInPandas(_play, _PHASES), number)
         ratings = materialize(first_row(stack([ratings, played]), team, newest_first))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.operators.columns import stack
-from courtcast.operators.joins import join_null_safe
+from courtcast.operators.joins import matching_rows
 
 
 def first_rows(
@@ -36,15 +36,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str = "fetched_
 
 
 def unseen_rows(
-    arrived: DataFrame, stored: DataFrame, key: Sequence[str], version: str | None = None
+    arrived: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    version: str | None = None,
+    skip_by: str | None = None,
 ) -> DataFrame:
     """One arrived row for each key that ``stored`` lacks, or has only in an earlier ``version``.
 
-    An anti-join would shuffle all of ``stored``. Narrowing it to the arrived keys first lets Spark
-    filter it during the scan whenever those are few.
+    An anti-join would shuffle all of ``stored``; this shuffles only its ``matching_rows``.
     """
     versions = [version] if version else []
-    known = join_null_safe(stored, arrived.select(*key).distinct(), key, "left_semi")
+    known = matching_rows(stored, arrived, key, skip_by)
     contenders = stack([arrived, known.select(*key, *versions, F.lit(True).alias("_stored"))])
     winners = first_row(contenders, key, [F.desc(name) for name in (*versions, "_stored")])
     return winners.where(F.col("_stored").isNull()).drop("_stored")

@@ -33,7 +33,8 @@ def upsert_player_game_logs(
     folder = Workspace(spark, output_dir).tables / "current_lines"
     table = KeyedTable(folder, lines.schema, LINE_KEY)
     for first_day, last_day in delivery_days:
-        table.merge_newer(lines.where(F.dayofmonth("fetched_at").between(first_day, last_day)))
+        batch = lines.where(F.dayofmonth("fetched_at").between(first_day, last_day))
+        table.merge_newer(batch, skip_by="game_id")
     return table.read()
 
 

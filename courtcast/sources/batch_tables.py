@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast.operators.columns import conform
-from courtcast.operators.joins import join_null_safe
+from courtcast.operators.joins import matching_rows
 from courtcast.operators.ranking import latest_per_key, unseen_rows
 from courtcast.sources.folders import Folder
 from courtcast.sources.parquet import restore_empty_text, write_parquet
@@ -84,7 +84,7 @@ class KeyedTable:
         """
         versions = self._versions(before)
         if matching is not None:
-            versions = join_null_safe(versions, matching.distinct(), matching.columns, "left_semi")
+            versions = matching_rows(versions, matching, matching.columns)
         latest = latest_per_key(versions, self.key, BatchTable.BATCH)
         return latest.where(~F.col(self.WITHDRAWN)).select(*self.schema.names)
 
@@ -96,10 +96,15 @@ class KeyedTable:
         if (batch + 1) % self.snapshot_every == 0:
             self.snapshots.write(self.read(batch + 1).withColumns(standing), batch)
 
-    def merge_newer(self, rows: DataFrame, version: str = "fetched_at") -> None:
-        """As the next batch, store the rows whose ``version`` is the latest yet for their key."""
+    def merge_newer(
+        self, rows: DataFrame, version: str = "fetched_at", skip_by: str | None = None
+    ) -> None:
+        """As the next batch, store the rows whose ``version`` is the latest yet for their key.
+
+        ``skip_by`` speeds up the lookup of stored keys, as in ``matching_rows``.
+        """
         batch = max(self.changes.batches(), default=-1) + 1
-        self.upsert(unseen_rows(rows, self._versions(batch), self.key, version), batch)
+        self.upsert(unseen_rows(rows, self._versions(batch), self.key, version, skip_by), batch)
 
     def _versions(self, before: int | None) -> DataFrame:
         """The last snapshot and all changes since."""

@@ -59,13 +59,19 @@ def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, DataType]:
     return {name: types[width] for name, width in zip(names, texts.agg(*widths).first())}
 
 
-def read_clean_csv(source: Folder, declared: StructType | None = None) -> DataFrame:
+def read_clean_csv(
+    source: Folder, declared: StructType | None = None, max_unsplit_bytes: int = 2**30
+) -> DataFrame:
     """Read a well-formed CSV file of any origin, or a folder of such files with one header.
 
     Names are cleaned and rank columns dropped. Columns take their ``declared`` type, which keeps
     seasons and padded ids as text; only the types of the others are inferred.
+
+    Files above ``max_unsplit_bytes`` are split between tasks at line ends, so reading them fails if
+    a field holds a line break.
     """
-    reader = source.spark.read.options(**_READING)
+    unsplit = source.largest_file_bytes() <= max_unsplit_bytes
+    reader = source.spark.read.options(**_READING).option("multiLine", unsplit)
     header = reader.csv(source.path, header=False).first()
     if header is None:
         raise ValueError(f"No CSV header in {source.path}")

@@ -30,12 +30,11 @@ def landed_lines_writer(lines: DataFrame, table: BatchTable) -> DataStreamWriter
     The table itself is the memory of what has landed, so no state grows beside it. Copies share
     their fetch time, which lets the lookup skip stored files from outside the batch's time span.
     """
+    fetch = [*LINE_KEY, "fetched_at"]
 
     def land(batch: DataFrame, number: int) -> None:
-        span = batch.agg(F.min("fetched_at").cast("string"), F.max("fetched_at").cast("string"))
-        first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span.first())
-        stored = table.read(before=number).where(F.col("fetched_at").between(first, last))
-        table.write(unseen_rows(batch, stored, [*LINE_KEY, "fetched_at"]), number)
+        stored = table.read(before=number)
+        table.write(unseen_rows(batch, stored, fetch, skip_by="fetched_at"), number)
 
     return lines.writeStream.foreachBatch(land)
 

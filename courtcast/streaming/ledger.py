@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.columns import stack
+from courtcast.operators.joins import matching_rows
 from courtcast.schemas import TEAM_GAME_KEY, TEAM_GAME_LOGS, pick
 from courtcast.sources.batch_tables import BatchTable
 from courtcast.sources.folders import Folder
@@ -27,11 +28,8 @@ class GameLedger:
     def post(self, fetches: DataFrame, batch: int) -> DataFrame:
         """Store and return the entries that a batch of fetches calls for."""
         key = list(TEAM_GAME_KEY)
-        entered = (
-            self.entries.read(before=batch)
-            .where(F.col("sign") == 1)
-            .join(fetches.select(*key).distinct(), key, "left_semi")
-        )
+        counted = self.entries.read(before=batch).where(F.col("sign") == 1)
+        entered = matching_rows(counted, fetches, key, skip_by="game_id")
         values = F.struct(*self._values)
         former, latest = F.col("former"), F.col("latest")
         signed = F.array(latest.withField("sign", F.lit(1)), former.withField("sign", F.lit(-1)))

@@ -13,6 +13,7 @@ from courtcast.functions.stages import (
     playoff_stage,
     stage_if_playoffs,
 )
+from courtcast.operators.joins import matching_rows
 from courtcast.operators.ranking import first_rows
 from courtcast.schemas import PLAYOFFS, TEAM_GAME_LOGS, TEAM_PHASE_KEY, TEAM_SEASON_KEY, pick
 from courtcast.sources.batch_tables import KeyedTable
@@ -104,11 +105,10 @@ def stage_alerts_writer(games: DataFrame, table: KeyedTable, state: Folder) -> D
     game = F.struct("game_id", "game_date")
 
     def update(batch: DataFrame, number: int) -> None:
-        affected = ledger.post(batch, number).where(is_win).select(*team).distinct()
+        affected = ledger.post(batch, number).where(is_win).select(*team)
+        all_wins = ledger.entries.read(before=number + 1).where(is_win)
         wins = (
-            ledger.entries.read(before=number + 1)
-            .where(is_win)
-            .join(affected, team, "left_semi")
+            matching_rows(all_wins, affected, team, skip_by="season")
             .groupBy(*team, "game_id", "game_date")
             .agg(F.sum("sign").alias("counts"))
             .where(F.col("counts") > 0)

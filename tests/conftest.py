@@ -12,8 +12,6 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # The tests run many short queries, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

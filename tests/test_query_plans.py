@@ -6,6 +6,7 @@ import pytest
 
 from courtcast.cli import jobs
 from courtcast.operators.features import playoff_features
+from courtcast.operators.joins import matching_rows
 from courtcast.sources.tables import Tables
 
 
@@ -32,6 +33,18 @@ def test_loading_a_request_prunes_folders(spark, small_dir, capsys):
     assert all(value in pruning for value in ("PerGame", "Regular Season", "2011-12"))
 
 
+def test_a_lookup_skips_stored_files_from_other_times(spark, tmp_path):
+    spark.range(100_000, numPartitions=10).write.parquet(str(tmp_path / "stored"))
+    stored = spark.read.parquet(str(tmp_path / "stored"))
+    found = matching_rows(stored, spark.range(99_990, 100_010), ["id"], skip_by="id")
+    assert len(found.collect()) == 10
+
+    final_plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    scan = final_plan.collectLeaves().head()
+    assert "parquet" in scan.nodeName()
+    assert scan.metrics().apply("numOutputRows").value() <= 10_000
+
+
 @pytest.mark.parametrize(
     "name",
     ["defensive_rating_splits", "fold_class_weights", "roc_curve", "similar_team_seasons"],

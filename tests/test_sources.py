@@ -174,10 +174,12 @@ def test_reading_fails_on_a_header_that_does_not_match(spark, tmp_path):
         read_csv(folder, StructType.fromDDL("b int, a int")).collect()
 
 
-def test_foreign_csv_has_declared_types_and_infers_the_rest(spark, tmp_path):
+@pytest.mark.parametrize("max_unsplit_bytes", [1, 1000], ids=["split", "whole"])
+def test_foreign_csv_has_declared_types_and_infers_the_rest(spark, tmp_path, max_unsplit_bytes):
     text = MARK + "SEASON,Game Id,PTS,W RANK,Seats,Share,Note\r\n2011-12,007,NA,1,5,0.5,5\r\n"
     (tmp_path / "a.csv").write_bytes((text + "2010-11,008,3,2,N/A,1,x\r\n").encode())
-    rows = read_clean_csv(Folder(spark, str(tmp_path)) / "a.csv", PLAYER_GAME_LOGS)
+    source = Folder(spark, str(tmp_path)) / "a.csv"
+    rows = read_clean_csv(source, PLAYER_GAME_LOGS, max_unsplit_bytes)
     assert rows.dtypes == [
         ("season", "string"),
         ("game_id", "string"),
