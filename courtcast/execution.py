@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
+_MAX_TASKS_PER_SPLIT = 6
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +36,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def use_idle_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan with few splits ahead of work that costs much more per row than a shuffle.
+
+    A scan that keeps half the cores busy by itself, as any large one does, is left alone.
+    """
+    splits = scanned.rdd.getNumPartitions()
+    tasks = min(scanned.sparkSession.sparkContext.defaultParallelism, splits * _MAX_TASKS_PER_SPLIT)
+    return scanned.repartition(tasks) if tasks > 2 * splits else scanned
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bigint(value: int) -> Column:
-    """A literal that has the type of a count, however small it is."""
-    return F.lit(value).cast("bigint")
-
-
 def is_finite(number: Column) -> Column:
     """Whether a double is neither NaN, which Spark orders above infinity, nor infinite."""
     return F.abs(number) < math.inf

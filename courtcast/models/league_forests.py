@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import concurrently, ship_with_tasks
+from courtcast.functions.literals import bigint
 from courtcast.functions.metrics import MODEL_FEATURES
-from courtcast.functions.numeric import bigint
 from courtcast.models import forest
 from courtcast.models.forest import ForestSettings, TrainingSet, features_per_split, score
 from courtcast.operators.skew import by_group_size, spread_groups

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast.execution import ship_with_tasks
+from courtcast.functions.literals import constant_list
 from courtcast.functions.metrics import MODEL_FEATURES
 from courtcast.models.forest import Forest, feature_vector
 from courtcast.operators.joins import broadcast_if_small
@@ -51,7 +52,7 @@ def read_nodes(stored_forest: Folder) -> DataFrame:
     stored = stored_forest.spark.read.parquet((stored_forest / "data").path)
     splits = F.col("leftChild") >= 0
     weights = F.col("impurityStats")
-    feature = F.get(F.lit(list(MODEL_FEATURES)), F.col("split.featureIndex"))
+    feature = F.get(constant_list(MODEL_FEATURES), F.col("split.featureIndex"))
     nodes = stored.select("treeID", "nodeData.*").select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),

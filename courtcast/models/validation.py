@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.execution import concurrently, materialize
+from courtcast.functions.literals import bigint, constant_list
 from courtcast.functions.metrics import MODEL_FEATURES
-from courtcast.functions.numeric import bigint
 from courtcast.models.forest import ForestSettings, TrainingSet, score, training_partitions
 from courtcast.operators.columns import stack
 from courtcast.operators.skew import deal_evenly
@@ -87,7 +87,7 @@ def shuffle_each_feature(
     }
     return (
         seated.withColumn("_neighbor", neighbor)
-        .withColumn("feature", F.explode(F.lit(list(features))))
+        .withColumn("feature", F.explode(constant_list(features)))
         .withColumns(swapped)
         .select("feature", "repeat", *rows.columns)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from courtcast.functions.literals import constant_list
 from courtcast.functions.text import parse_value
 
 CellReader = Callable[[Column, DataType], Column]
@@ -21,7 +22,8 @@ def text_cells(fields: str) -> CellReader:
 
 def locate_columns(sources: DataFrame, headers: str, schema: StructType) -> DataFrame:
     """Look up, once per source, where the list ``headers`` first has each column of ``schema``."""
-    positions = F.transform(F.lit(schema.names), lambda name: F.array_position(headers, name) - 1)
+    wanted = constant_list(schema.names)
+    positions = F.transform(wanted, lambda name: F.array_position(headers, name) - 1)
     return sources.withColumn(_POSITIONS, positions.cast("array<int>"))
 
 
@@ -38,11 +40,12 @@ def typed_columns(
         by_type[field.dataType].append(index)
 
     def all_of(data_type: DataType) -> Column:
-        return F.transform(F.lit(by_type[data_type]), lambda index: cell(index, data_type))
+        indexes = constant_list(by_type[data_type], "int")
+        return F.transform(indexes, lambda index: cell(index, data_type))
 
     lists = {data_type: f"_values_{number}" for number, data_type in enumerate(by_type)}
     columns = (
-        F.col(lists[field.dataType])[by_type[field.dataType].index(index)].alias(field.name)
+        F.get(lists[field.dataType], by_type[field.dataType].index(index)).alias(field.name)
         for index, field in enumerate(schema)
     )
     typed = records.select(*keep, *(all_of(kind).alias(name) for kind, name in lists.items()))

@@ -1,6 +1,5 @@
 """Operators that rename, choose, align and reshape columns."""
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
+from courtcast.functions.literals import constant_list
 from courtcast.functions.numeric import is_finite, nan_to_null
 from courtcast.functions.text import RANK_SUFFIX
 from courtcast.schemas import TEAM_IDENTIFIERS
@@ -102,9 +102,9 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def constant_rows(spark: SparkSession, columns: str, values: Iterable[Sequence]) -> DataFrame:
     """A table of a few given rows, such as the labels of a report, built without Python tasks."""
     schema = StructType.fromDDL(columns)
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in values])
-    parsed = F.from_json(F.lit(text), f"array<{schema.simpleString()}>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    records = (dict(zip(schema.names, row, strict=True)) for row in values)
+    listed = constant_list(records, schema.simpleString())
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:

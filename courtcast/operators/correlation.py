@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from courtcast.execution import materialize, ship_with_tasks
+from courtcast.functions.literals import constant_list
 from courtcast.functions.numeric import offset_from, round_half_even
 from courtcast.operators.columns import (
     columns_of_type,
@@ -134,7 +135,7 @@ def pearson_matrix(
         .groupBy("feature")
         .agg(*(F.max(F.when(F.col("other") == name, value)).alias(name) for name in columns))
         .repartition(1)
-        .sortWithinPartitions(F.array_position(F.lit(columns), F.col("feature")))
+        .sortWithinPartitions(F.array_position(constant_list(columns), F.col("feature")))
     )
 
 

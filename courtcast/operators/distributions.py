@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
+from courtcast.functions.literals import constant_list
 from courtcast.functions.numeric import floor_divide, offset_from, weighted_mean
 from courtcast.operators.columns import numeric_columns
 from courtcast.operators.joins import broadcast_if_small, join_null_safe
@@ -48,7 +49,7 @@ def profile_numeric_columns(rows: DataFrame, group: Sequence[str]) -> DataFrame:
             (origin + mean_offset).alias("mean_value"),
             F.sqrt(F.try_divide(squares, n_values - 1)).alias("std_value"),
         )
-        .withColumn("_position", F.get(F.lit(columns), "_position"))
+        .withColumn("_position", F.get(constant_list(columns), "_position"))
         .withColumnRenamed("_position", "column_name")
         .drop("_rough_mean")
     )

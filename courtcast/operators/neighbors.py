@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
-from courtcast.functions.numeric import bigint, floor_divide
+from courtcast.functions.literals import bigint
+from courtcast.functions.numeric import floor_divide
 from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.ordered import with_places
 from courtcast.operators.ranking import first_rows

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
+from courtcast.functions.literals import bigint
 from courtcast.functions.metrics import METRICS, MODEL_FEATURES, efficiency_metrics
-from courtcast.functions.numeric import bigint, finite, without_noise
+from courtcast.functions.numeric import finite, without_noise
 from courtcast.functions.stages import playoff_stage
 from courtcast.models.examples import baseline_scores, label_complete_rows, playoff_examples
 from courtcast.models.forest import count_classes

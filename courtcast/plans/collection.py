@@ -7,7 +7,8 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.execution import concurrently
+from courtcast.execution import concurrently, use_idle_cores
+from courtcast.functions.literals import constant_list
 from courtcast.functions.numeric import finite
 from courtcast.operators.columns import constant_rows, stack
 from courtcast.schemas import PER_GAME, PLAYOFFS, REGULAR_SEASON, SEASONS, TEAM_STATISTICS, TOTALS
@@ -43,7 +44,7 @@ def write_raw_datasets(
     def write(dataset: str) -> DataFrame:
         table, request = _RAW_DATASETS[dataset]
         rows = select_request(tables.read(table), seasons, **request)
-        return write_csv(rows, raw / datasets.raw_file_name(dataset))
+        return write_csv(use_idle_cores(rows), raw / datasets.raw_file_name(dataset))
 
     written = concurrently(tables.spark, (partial(write, dataset) for dataset in _RAW_DATASETS))
     return dict(zip(_RAW_DATASETS, written))
@@ -157,7 +158,7 @@ def collection_coverage(
     expected = (
         landed.select("league_id")
         .distinct()
-        .withColumn("season", F.explode(F.lit(list(seasons))))
+        .withColumn("season", F.explode(constant_list(seasons)))
         .withColumn("season_type", F.explode(F.lit([PLAYOFFS, REGULAR_SEASON])))
     )
 
@@ -238,5 +239,5 @@ def export_game_logs_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export all player game logs as standard CSV, and return them as read back."""
-    lines = Tables(spark, data_dir).read("player_game_logs")
+    lines = use_idle_cores(Tables(spark, data_dir).read("player_game_logs"))
     return write_csv(lines, Workspace(spark, output_dir).root / "exports" / "player_game_logs.csv")

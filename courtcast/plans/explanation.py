@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
+from courtcast.functions.literals import bigint
 from courtcast.functions.metrics import MODEL_FEATURES
-from courtcast.functions.numeric import bigint
 from courtcast.models.examples import forecast_examples
 from courtcast.models.forest import ForestSettings, TrainingSet, save_forest, score
 from courtcast.models.holdout import fit_for_latest_season, split_latest_season

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.execution import materialize
+from courtcast.execution import materialize, use_idle_cores
+from courtcast.functions.literals import constant_list
 from courtcast.functions.metrics import METRICS, MODEL_FEATURES, efficiency_metrics
 from courtcast.models.clustering import k_means
 from courtcast.models.examples import playoff_examples
@@ -43,7 +44,7 @@ _SKETCH_SIZE = 14
 def stage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and spread of each metric by season and stage; a null one means all."""
     teams = playoff_features(Tables(spark, data_dir).current_team_seasons(PLAYOFFS), ["season"])
-    cube = materialize(teams.where(F.col("playoff_stage").isNotNull()))
+    cube = use_idle_cores(materialize(teams.where(F.col("playoff_stage").isNotNull())))
     dimensions = ["season", "playoff_stage"]
     for name in dimensions:
         cube = cube.withColumn(name, F.explode(F.array(name, F.lit(None))))
@@ -93,7 +94,7 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.array(*sketches).alias("sketches"))
         .select("season", F.inline("sketches"))
         .select("*", F.posexplode("quantiles").alias("position", "quantile_value"))
-        .withColumn("pct", F.get(F.lit(list(PERCENTILES)), F.col("position")))
+        .withColumn("pct", F.get(constant_list(PERCENTILES, "int"), F.col("position")))
         .select("season", "metric", "pct", "n_values", "quantile_value")
     )
 

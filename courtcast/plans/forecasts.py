@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.execution import concurrently, materialize
+from courtcast.functions.literals import constant_list
 from courtcast.functions.metrics import MODEL_FEATURES
 from courtcast.functions.stages import STAGES
 from courtcast.models.examples import (
@@ -160,7 +161,7 @@ def predict_playoff_stage(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """The probability of each of the five stages for every team of the latest playoffs."""
-    stages = F.lit(list(STAGES))
+    stages = constant_list(STAGES)
     stage_no = (F.array_position(stages, F.col("playoff_stage")) - 1).alias("stage_no")
     examples = playoff_examples(Tables(spark, data_dir).current_team_seasons(PLAYOFFS))
     train, held_out = split_latest_season(

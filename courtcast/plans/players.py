@@ -54,20 +54,20 @@ def team_features_from_player_logs(spark: SparkSession, data_dir: str) -> DataFr
 
 def player_career_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine metrics of each player's average playoff line, under the latest name on record."""
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("fetched_at")
-    named = F.when(F.col("player_name").isNotNull(), F.struct(age.alias("age"), "player_name"))
     stints = (
         _playoff_lines(spark, data_dir)
-        .groupBy("player_id", "team_id", "season")
+        .groupBy("player_id", "team_id", "season", "player_name")
         .agg(
-            F.min(named).alias("newest_name"),
+            F.max("fetched_at").alias("last_fetched_at"),
             F.count("*").alias("n_lines"),
             *(F.sum(name).alias(name) for name in METRIC_INPUTS),
             *(F.count(name).alias(f"n_{name}") for name in METRIC_INPUTS),
         )
     )
+    newest_first = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("last_fetched_at")
+    name_order = F.when(F.col("player_name").isNotNull(), F.struct(newest_first, "player_name"))
     return stints.groupBy("player_id").agg(
-        F.min("newest_name")["player_name"].alias("player_name"),
+        F.min_by("player_name", name_order).alias("player_name"),
         F.sum("n_lines").alias("n_lines"),
         F.size(F.collect_set("season")).cast("bigint").alias("n_seasons"),
         F.count_distinct("team_id").alias("n_teams"),

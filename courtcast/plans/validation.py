@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
+from courtcast.functions.literals import bigint, constant_list
 from courtcast.functions.metrics import MODEL_FEATURES
 from courtcast.models.examples import forecast_examples, playoff_examples, regular_season_examples
 from courtcast.models.forest import ForestSettings, TrainingSet, score
@@ -127,7 +128,7 @@ def tune_forest(
     examples = playoff_examples(Tables(spark, data_dir).current_team_seasons(PLAYOFFS))
     examples = store_for_reuse(examples.select("season", "actual", *MODEL_FEATURES))
     seasons = distinct_seasons(examples)[:-1]
-    position = F.array_position(F.lit(seasons).cast("array<string>"), F.col("season"))
+    position = F.array_position(constant_list(seasons), F.col("season"))
     folded = examples.where(position > 0).withColumn("fold", (position - 1) % n_folds)
     training = TrainingSet(folded, fold="fold")
 
@@ -149,7 +150,7 @@ def tune_forest(
         tried.join(roc_auc(scores, ["trial_no"], "predicted_probability"), "trial_no", "left")
         .groupBy("max_depth", "min_leaf_rows")
         .agg(
-            F.lit(training.class_counts(training.folds).total()).cast("bigint").alias("n_rows"),
+            bigint(training.class_counts(training.folds).total()).alias("n_rows"),
             F.count("auc").cast("int").alias("n_folds"),
             F.avg("auc").alias("mean_auc"),
         )

@@ -6,7 +6,12 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 
 from courtcast.functions.text import BYTE_ORDER_MARK, parse_value
 from courtcast.operators.binding import text_cells, typed_columns
-from courtcast.operators.columns import drop_rank_columns, named, normalize_column_names
+from courtcast.operators.columns import (
+    computed_once,
+    drop_rank_columns,
+    named,
+    normalize_column_names,
+)
 from courtcast.sources.folders import Folder
 
 # Quoting as in RFC 4180, and text exactly as it is. Spark's defaults trim and use backslashes.
@@ -83,5 +88,6 @@ def read_clean_csv(
     types = {field.name: field.dataType for field in declared or ()}
     types |= _infer_types(texts, [name for name in texts.columns if name not in types])
     schema = StructType([StructField(name, types[name]) for name in texts.columns])
-    records = texts.select(F.array(*map(named, texts.columns)).alias("fields"))
-    return typed_columns(records, schema, text_cells("fields"))
+    # No cleaned name holds a space, so this one is free.
+    records = computed_once(texts, F.array(*map(named, texts.columns)).alias("all fields"))
+    return typed_columns(records, schema, text_cells("all fields"))
