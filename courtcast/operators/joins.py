@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
-from courtcast.operators.columns import named
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -25,7 +24,7 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which a null key equals a null key. The left columns come first."""
+    """A join in which a null key equals a null key. It keeps the left keys, in their places."""
     renamed = {name: f"_right_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -46,18 +45,3 @@ def matching_rows(
         least, greatest = (F.lit(end).cast(stored.schema[skip_by].dataType) for end in ends)
         stored = stored.where(F.col(skip_by).between(least, greatest))
     return join_null_safe(stored, arrived.select(*key).distinct(), key, "left_semi")
-
-
-def drop_overlapping_columns(right: DataFrame, left: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the columns of ``right`` that are keys or that ``left`` lacks."""
-    shared = set(left.columns) - set(key)
-    return right.select(*(named(name) for name in right.columns if name not in shared))
-
-
-def merge_left_wins(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Match two tables on ``key``, taking every shared column from the left.
-
-    Unmatched rows drop out, and a key that repeats gives one row per match. Adaptive execution
-    splits the partitions of a hot key.
-    """
-    return join_null_safe(left, drop_overlapping_columns(right, left, key), key)

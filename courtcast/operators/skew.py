@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
+from courtcast.operators.columns import named
 from courtcast.operators.joins import broadcast_if_small, join_null_safe
 
 MAX_GROUP_ROWS = 250_000
@@ -41,7 +42,7 @@ def deal_evenly(rows: DataFrame, partitions: int) -> DataFrame:
     rows travel as counted chunks, so even a huge number of them spreads over all partitions.
     Column ``copy_no`` tells them apart.
     """
-    columns = rows.columns
+    columns = [named(name) for name in rows.columns]
     copies, first = F.col("_copies"), F.col("_first_copy")
     chunks = (
         rows.groupBy(*columns)
@@ -56,10 +57,13 @@ def deal_evenly(rows: DataFrame, partitions: int) -> DataFrame:
     )
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Partition by ``group`` for work that is heavy for its bytes.
 
     Adaptive execution sizes tasks by bytes alone, and would run many such groups one after another.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *group)
+    return rows.repartition(shuffle_partitions(rows), *group)

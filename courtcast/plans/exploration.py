@@ -14,7 +14,7 @@ from courtcast.operators.columns import drop_incomplete_rows
 from courtcast.operators.correlation import pearson_pairs, spearman_pairs
 from courtcast.operators.distributions import describe_exactly, standardize
 from courtcast.operators.features import playoff_features
-from courtcast.operators.joins import merge_left_wins
+from courtcast.operators.merge import merge_left_wins
 from courtcast.operators.neighbors import nearest_neighbors
 from courtcast.operators.seasons import holdout_split, max_season
 from courtcast.schemas import (

@@ -11,7 +11,7 @@ from courtcast.functions.metrics import (
 )
 from courtcast.functions.numeric import finite, weighted_mean
 from courtcast.functions.stages import stage_if_playoffs
-from courtcast.operators.joins import drop_overlapping_columns
+from courtcast.operators.merge import drop_overlapping_columns
 from courtcast.operators.ordered import look_back, slice_hot_groups
 from courtcast.operators.ranking import first_rows, latest_per_key
 from courtcast.operators.skew import MAX_GROUP_ROWS

@@ -13,7 +13,7 @@ from courtcast import schemas
 from courtcast.execution import concurrently
 from courtcast.functions.text import RANK_SUFFIX
 from courtcast.operators.columns import drop_rank_columns
-from courtcast.operators.joins import merge_left_wins
+from courtcast.operators.merge import merge_left_wins
 from courtcast.schemas import PLAYER_SEASON_KEY, PLAYOFFS
 from courtcast.sources import datasets
 from courtcast.sources.folders import scratch_folder

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast.operators import columns, seasons
-from courtcast.operators.joins import merge_left_wins
+from courtcast.operators.merge import merge_left_wins
 from courtcast.operators.ranking import best_team_first, first_rows, latest_per_key, unseen_rows
 from courtcast.operators.skew import deal_evenly
 from courtcast.sources.extracts import stack_seasons
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def with_columns(spark, *names):
@@ -73,6 +73,18 @@ def test_merge_prefers_left_matches_nulls_and_multiplies(spark):
     assert rows_of(merged) == [(None, 1, 10), ("left", None, 20)] + [("twice", 2, 30)] * 4
 
 
+def test_merge_spreads_the_matches_of_hot_keys_without_changing_them(spark):
+    def side(n_rows: int, hot_rows: int, name: str):
+        key = F.when(F.col("id") >= hot_rows, F.col("id") % 50).alias("key")
+        return spark.range(n_rows).select(key, (F.col("id") % 3).alias(name))
+
+    left, right = side(500, 400, "a.b"), side(360, 300, "c")
+    tiled = merge_left_wins(left, right, ["key"], max_matches=900)
+    assert_same_rows(tiled, merge_left_wins(left, right, ["key"]))
+    rows_per_task = [n for _, n in tiled.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(rows_per_task) < sum(rows_per_task) / 4
+
+
 def test_latest_row_wins_whole_even_with_nulls(spark):
     fetches = [(1, 1, "old"), (1, 2, None), (1, 2, None), (None, 1, "a"), (None, 3, "b")]
     rows = spark.createDataFrame(fetches, "key int, fetched_at int, value string")
