@@ -142,6 +142,9 @@ def csv_values(sql_type: str, names: str) -> str:
         if sql_type == "VARCHAR":
             return f"CASE WHEN {text} NOT IN ('', 'NA', 'N/A', 'NaN', 'null') THEN {text} END"
         typed = f"try_cast({text} AS {sql_type})"
+        if sql_type == "BIGINT":
+            # DuckDB would round a fraction, which is no integer.
+            return rf"CASE WHEN trim({text}) SIMILAR TO '[+-]?\d+(\.0+)?' THEN {typed} END"
         return f"CASE WHEN isfinite({typed}) THEN {typed} END"
 
     return ", ".join(f"{value(name)} AS {name}" for name in names.split())

@@ -1,5 +1,6 @@
 """Small landed tables for tests. All names and figures here are made up."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -17,6 +18,17 @@ _BOX = dict(
 _REQUEST = dict(league_id=1, season="2020-21", season_type="Playoffs", per_mode="PerGame")
 
 
+@contextmanager
+def uncoalesced(spark):
+    """Keep small shuffles in several partitions, as large ones are."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def moment(day: int) -> datetime:
     return datetime(2021, 5, 1) + timedelta(days=day)
 

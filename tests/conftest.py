@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from courtcast.session import build_session
+from tests.building import uncoalesced
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -11,7 +12,8 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -22,11 +24,8 @@ def spark():
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small shuffles in several partitions, as large ones are."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with uncoalesced(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

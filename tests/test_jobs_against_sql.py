@@ -2,12 +2,13 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 import courtcast
 from courtcast.cli import jobs
-from tests.building import land, roughen
+from tests.building import land, roughen, uncoalesced
 from tests.comparing import assert_same_rows, run_sql
 
 JOBS = jobs()
@@ -52,24 +53,41 @@ def rough_dir(small_dir, tmp_path_factory):
     return roughen(small_dir, tmp_path_factory.mktemp("rough"))
 
 
+def run_side_by_side(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the jobs of all selected tests that use this fixture. One small job leaves cores idle."""
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
+            for name in names
+        }
+
+
+@pytest.fixture(scope="module")
+def on_rough_tables(request, spark, rough_dir):
+    with uncoalesced(spark):
+        return run_side_by_side(request, spark, rough_dir)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, spark, tmp_path_factory):
+    return run_side_by_side(request, spark, land(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_its_sql_on_rough_tables(spark, many_partitions, rough_dir, name):
+def test_job_matches_its_sql_on_rough_tables(on_rough_tables, rough_dir, name):
     expected = run_sql(STATEMENTS[name], rough_dir)
     assert expected.num_rows
-    assert_same_rows(JOBS[name](spark, rough_dir), expected)
+    assert_same_rows(on_rough_tables[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - NEED_A_FOREST))
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_copes_with_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_A_FOREST))
-def test_forecast_without_data_says_so(spark, empty_dir, name):
+def test_forecast_without_data_says_so(on_empty_tables, name):
     with pytest.raises(ValueError, match="no season|Training needs"):
-        JOBS[name](spark, empty_dir)
+        on_empty_tables[name].result()

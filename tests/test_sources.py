@@ -162,9 +162,12 @@ def test_export_is_standard_csv_and_loses_nothing(spark, tmp_path):
 
     exported = collection.export_game_logs_csv(spark, data_dir, tmp_path / "out")
     assert_same_rows(exported, run_sql(collection_sql.EXPORT_GAME_LOGS_CSV, data_dir))
-    (part,) = (tmp_path / "out/exports/player_game_logs.csv").glob("part-*")
-    with part.open(newline="", encoding="utf-8") as text:
-        assert [row["player_name"] for row in csv.DictReader(text)] == [n or "" for n in names]
+    read_elsewhere = []
+    for part in (tmp_path / "out/exports/player_game_logs.csv").glob("part-*"):
+        with part.open(newline="", encoding="utf-8") as text:
+            read_elsewhere += csv.DictReader(text)
+    read_elsewhere.sort(key=lambda row: int(row["player_id"]))
+    assert [row["player_name"] for row in read_elsewhere] == [name or "" for name in names]
 
 
 def test_reading_fails_on_a_header_that_does_not_match(spark, tmp_path):
