@@ -100,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and print the first rows of its results."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, job in sorted(jobs().items()):

@@ -18,11 +18,11 @@ from courtcast.sources.folders import Folder
 Forest = RandomForestClassificationModel
 
 # Every row is visited once per tree and level, so a task is full long before its bytes say so.
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 200_000
 _MIN_ROWS_PER_TASK = 1_000
 _TASKS_FOR_SMALL_DATA = 8
 # Each task sends split statistics to every other, which limits how many are worth having.
-_MAX_TASKS = 10_000
+_MAX_TASKS = 8192
 
 # Weights on a binary grid add up exactly, so the order in which tasks finish cannot tip a split.
 _WEIGHT_GRID = 2.0**16
@@ -65,6 +65,7 @@ def features_per_split(n_features: int) -> int:
 
 
 def feature_vector(features: Sequence[str] = MODEL_FEATURES) -> Column:
+    """The features as the vector column that Spark ML expects, unscaled."""
     return array_to_vector(F.array(*features)).alias("features")
 
 
@@ -81,6 +82,7 @@ def weight_of(label: str, weights: Mapping[int, float]) -> Column:
 
 
 def count_classes(examples: DataFrame, label: str = "actual") -> dict[int, int]:
+    """The number of rows with each label."""
     return dict(examples.groupBy(label).count().collect())
 
 
@@ -88,7 +90,8 @@ def training_partitions(n_rows: int, concurrent_fits: int = 1) -> int:
     """How many tasks to train in. The cluster's size plays no part, so results don't vary by it."""
     for_speed = min(_TASKS_FOR_SMALL_DATA / concurrent_fits, n_rows / _MIN_ROWS_PER_TASK)
     for_size = min(_MAX_TASKS, n_rows / _ROWS_PER_TASK)
-    return math.ceil(max(1, for_speed, for_size))
+    # A power of two fills the usual numbers of cores in whole waves.
+    return 2 ** math.ceil(math.log2(max(1, for_speed, for_size)))
 
 
 class TrainingSet:
@@ -192,4 +195,5 @@ def save_forest(forest: Forest, folder: Folder) -> None:
 
 
 def load_forest(folder: Folder) -> Forest:
+    """Read a forest that ``save_forest`` stored."""
     return Forest.load(folder.path)

@@ -36,19 +36,23 @@ _FORECASTS = (
 def _best_splits(
     counts: np.ndarray, class_weights: np.ndarray, min_leaf_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For row counts by node, candidate feature, bin and class: each node's best split by Gini.
+    """For row counts by class, node, candidate feature and bin: each node's best split by Gini.
 
-    Returns the candidate and the last bin to go left. If no split is allowed, all bins go left.
+    Returns the candidate and the last bin to go left. In a node that has only one class, or no
+    split with enough rows on both sides, all bins go left.
     """
-    left = counts.cumsum(axis=2)
-    purity = np.zeros(left.shape[:3])
-    for side in (left, left[:, :, -1:] - left):
-        weight = side @ class_weights
-        purity += np.square(side) @ np.square(class_weights) / np.where(weight > 0, weight, 1)
-        purity[side[..., 0] + side[..., 1] < min_leaf_rows] = -np.inf
-    purity = purity.reshape(len(counts), -1)
-    candidate, last_bin = np.divmod(purity.argmax(axis=1), counts.shape[2])
-    return candidate, np.where(purity.max(axis=1) > 0, last_bin, counts.shape[2])
+
+    def purity(side: np.ndarray) -> np.ndarray:
+        negative, positive = side[0] * class_weights[0], side[1] * class_weights[1]
+        allowed, ruled_out = side[0] + side[1] >= min_leaf_rows, np.full(negative.shape, -np.inf)
+        return np.divide(negative**2 + positive**2, negative + positive, ruled_out, where=allowed)
+
+    _, n_nodes, _, n_bins = counts.shape
+    left = counts.cumsum(axis=3)
+    merit = (purity(left) + purity(left[..., -1:] - left)).reshape(n_nodes, -1)
+    candidate, last_bin = np.divmod(merit.argmax(axis=1), n_bins)
+    is_mixed = left[:, :, 0, -1].all(axis=0)
+    return candidate, np.where(is_mixed & (merit.max(axis=1) > 0), last_bin, n_bins)
 
 
 def _grow_and_score(
@@ -70,18 +74,17 @@ def _grow_and_score(
 
     node = tree
     for _ in range(settings.max_depth):
-        shape = (node.max() + 1, n_candidates, n_bins, 2)
-        candidates = random.random((shape[0], n_features)).argsort(axis=1)[:, :n_candidates]
-        values = bins[row[:, None], candidates[node]]
-        cell = np.ravel_multi_index(
-            (node[:, None], np.arange(n_candidates), values, label[:, None]), shape
-        )
-        counts = np.bincount(cell.ravel(), copies.repeat(n_candidates), np.prod(shape))
+        n_nodes = node.max() + 1
+        shape = (2, n_nodes, n_candidates, n_bins)
+        candidates = random.random((n_nodes, n_features)).argsort(axis=1).T[:n_candidates]
+        values = bins[row, candidates[:, node]]
+        cell = np.ravel_multi_index((label, node, np.arange(n_candidates)[:, None], values), shape)
+        counts = np.bincount(cell.ravel(), np.tile(copies, n_candidates), np.prod(shape))
         chosen, last_bin = _best_splits(
             counts.reshape(shape), class_weights, settings.min_leaf_rows
         )
-        goes_right = values[np.arange(len(node)), chosen[node]] > last_bin[node]
-        node = np.unique(2 * node + goes_right, return_inverse=True)[1]
+        child = 2 * node + (values[chosen[node], np.arange(len(node))] > last_bin[node])
+        node = (np.bincount(child) > 0).cumsum()[child] - 1
 
     weight = copies * class_weights[label]
     leaf_probability = np.bincount(node, weight * label) / np.bincount(node, weight)

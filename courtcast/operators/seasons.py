@@ -24,6 +24,7 @@ def target_season(rows: DataFrame) -> str | None:
 
 
 def in_season(season: str | None) -> Column:
+    """Whether a row is of ``season``. Never null, so it can be negated."""
     return F.col("season").eqNullSafe(season)
 
 
@@ -48,6 +49,7 @@ def mark_auxiliary_rows(regular: DataFrame) -> DataFrame:
 
 
 def is_auxiliary() -> Column:
+    """Whether a row came from ``mark_auxiliary_rows``."""
     return F.col("playoff_stage") == UNKNOWN_STAGE
 
 

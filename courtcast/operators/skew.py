@@ -58,6 +58,7 @@ def deal_evenly(rows: DataFrame, partitions: int) -> DataFrame:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -103,6 +103,7 @@ def process_files(files: DataFrame, workspace: Workspace, always: Sequence[str]
         ["shelf"],
         rebalance=False,
     )
+    # Only names come back here: each dataset is a table of its own, and needs its own write.
     found, rejected = concurrently(
         workspace.spark,
         [

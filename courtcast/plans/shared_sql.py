@@ -83,6 +83,7 @@ CURRENT_ADVANCED = latest(PLAYOFF_ADVANCED, "player_id, team_id, season")
 
 
 def merged_players(base: str, advanced: str) -> str:
+    """The per-game rows, each with the added columns of its matching advanced rows."""
     return f"""
     SELECT b.* EXCLUDE (gp_rank, pts_rank), a.off_rating, a.def_rating, a.net_rating,
         a.ast_pct, a.reb_pct, a.ts_pct, a.usg_pct, a.pace

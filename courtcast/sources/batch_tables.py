@@ -46,6 +46,7 @@ class BatchTable:
         return self.read_batches(self.batches(before))
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of these complete batches."""
         spark = self.folder.spark
         schema = StructType(list(self.schema)).add(self.BATCH, "long")
         if not batches:

@@ -31,6 +31,7 @@ DATASET_TYPES = {
 
 
 def raw_file_name(dataset: str, suffix: str = YEARS_SUFFIX) -> str:
+    """The name under which a dataset is delivered."""
     return f"{dataset}{suffix}{EXTENSION}"
 
 

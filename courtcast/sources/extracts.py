@@ -56,12 +56,15 @@ class ExtractStore:
     folder: Folder
 
     def store_player_stats(self, rows: DataFrame, measure: str) -> None:
+        """File player seasons of the measure 'Base' or 'Advanced'."""
         self._players(measure).store(rows)
 
     def store_team_stats(self, rows: DataFrame) -> None:
+        """File team seasons."""
         self._teams().store(rows)
 
     def store_game_logs(self, rows: DataFrame, level: str) -> None:
+        """File box scores of players (level 'P') or of teams ('T')."""
         self._logs(level).store(rows)
 
     def player_stats(

@@ -31,10 +31,14 @@ class Folder:
     def name(self) -> str:
         return self._hadoop_path.getName()
 
+    @property
+    def absolute_path(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def parent(self) -> "Folder":
-        qualified = self._file_system.makeQualified(self._hadoop_path)
-        return Folder(self.spark, qualified.getParent().toString())
+        absolute = Folder(self.spark, self.absolute_path)
+        return Folder(self.spark, absolute._hadoop_path.getParent().toString())
 
     @property
     def _hadoop_path(self):

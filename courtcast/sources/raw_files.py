@@ -21,11 +21,15 @@ REJECTS_SCHEMA = "file_id long, file_name string, reason string, line_no long, r
 
 
 def read_raw_files(folder: Folder) -> DataFrame:
-    """The files directly inside a folder, in the shape of the table ``raw_files``."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The files under a folder, in the shape of the table ``raw_files``.
+
+    The part files that Spark writes into a folder all go by that folder's name.
+    """
+    relative = F.substr(F.col("path"), F.lit(len(folder.absolute_path) + 2))
+    name = F.regexp_replace(relative, r"/part-[^/]*\z", "")
     return (
         folder.spark.read.format("binaryFile")
-        .load(folder.path)
+        .load(folder.path, recursiveFileLookup=True)
         .select(
             F.xxhash64("path").alias("file_id"),
             name.alias("file_name"),

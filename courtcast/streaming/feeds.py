@@ -40,6 +40,7 @@ def weekly_health(lines: DataFrame) -> DataFrame:
 
 
 def weekly_health_writer(lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Keep ``table`` equal to the ``weekly_health`` of all lines so far."""
     return upsert_writer(weekly_health(lines), table)
 
 
@@ -85,6 +86,7 @@ def latest_merged_players(base: DataFrame, advanced: DataFrame) -> DataFrame:
 def merged_players_writer(
     base: DataFrame, advanced: DataFrame, table: KeyedTable
 ) -> DataStreamWriter:
+    """Keep ``table`` equal to the ``latest_merged_players`` of both feeds so far."""
     return upsert_writer(latest_merged_players(base, advanced), table)
 
 

@@ -21,6 +21,7 @@ from courtcast.streaming.replay import DELIVERIES, replay
 
 
 def landed_lines_table(folder: Folder) -> BatchTable:
+    """Every distinct fetch of a box score line, in folders by batch and season."""
     return BatchTable(folder, PLAYER_GAME_LOGS, ["season"])
 
 
@@ -61,6 +62,7 @@ def stream_land_game_logs(
 
 
 def file_features_table(folder: Folder) -> BatchTable:
+    """The regular-season modeling dataset, with the file that each row came from."""
     return BatchTable(folder, StructType([RAW_FILES["file_id"], *REGULAR_FEATURES]))
 
 

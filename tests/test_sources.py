@@ -198,14 +198,17 @@ def test_foreign_csv_has_declared_types_and_infers_the_rest(spark, tmp_path, max
 
 
 def test_a_folder_on_disk_as_catalog_and_as_delivered_files(spark, tmp_path):
-    names = ["a_2015_2025.csv", "b c+d.csv", "e.CSV", "notes.txt"]
+    names = ["a_2015_2025.csv", "b c+d.csv", "e.CSV", "notes.txt", "old/f.csv"]
     (tmp_path / "old").mkdir()
-    for name in [*names, "old/f.csv"]:
+    for name in names:
         (tmp_path / name).write_text("N\n1\n")
     folder = Folder(spark, str(tmp_path))
-    catalog = read_csv_catalog(folder)
-    assert {name: rows_of(rows) for name, rows in catalog.items()} == {"a": [(1,)], "b c+d": [(1,)]}
+    for _ in range(2):
+        write_csv(spark.range(1, 2, numPartitions=1).toDF("N"), folder / "parts.csv")
+
+    catalog = {name: rows_of(rows) for name, rows in read_csv_catalog(folder).items()}
+    assert catalog == dict.fromkeys(["a", "b c+d", "parts"], [(1,)])
     delivered = rows_of(read_raw_files(folder), "file_name", "file_text")
-    assert delivered == [(name, "N\n1\n") for name in names]
+    assert delivered == [(name, "N\n1\n") for name in [*names, "parts.csv"]]
     with pytest.raises(FileNotFoundError):
         read_csv_catalog(folder / "missing")
