@@ -50,8 +50,7 @@ def _latest_entries(parsed: DataFrame) -> DataFrame:
     fault = F.when(F.col("cells").isNull(), "entry_not_a_list").when(
         F.size("cells") != F.col("width"), "wrong_entry_length"
     )
-    cells = _list_at("entry", "$", "string").alias("cells")
-    return computed_once(entries, cells).withColumn("fault", fault)
+    return computed_once(entries, _list_at("entry", "$").alias("cells")).withColumn("fault", fault)
 
 
 def result_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -62,15 +61,15 @@ def result_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
     """
 
     def cell(position: Column, data_type: DataType) -> Column:
-        text = F.get("cells", position)
+        text = F.get("texts", position)
         if isinstance(data_type, StringType):
-            json_type = F.schema_of_variant(F.get(_list_at("entry", "$"), position))
-            return F.when(json_type == "STRING", text)
+            return F.when(F.schema_of_variant(F.get("cells", position)) == "STRING", text)
         return parse_value(text, data_type)
 
     entries = _latest_entries(locate_columns(parsed, "headers", schema))
     sound = entries.where(F.col("fault").isNull())
-    return bind_columns(sound, schema, cell, ["response_id", *REQUEST])
+    as_text = computed_once(sound, _list_at("entry", "$", "string").alias("texts"))
+    return bind_columns(as_text, schema, cell, ["response_id", *REQUEST])
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
