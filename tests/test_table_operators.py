@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtcast.execution import use_idle_cores
 from courtcast.operators import columns, seasons
 from courtcast.operators.merge import merge_left_wins
 from courtcast.operators.ranking import best_team_first, first_rows, latest_per_key, unseen_rows
@@ -117,6 +118,13 @@ def test_latest_regular_season_trains_but_is_never_the_target(spark):
     assert rows_of(test) == [("2023-24", "Champion", 2.0)]
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=splits) for splits in (1, cores))
+    assert use_idle_cores(narrow).rdd.getNumPartitions() > 1
+    assert use_idle_cores(wide) is wide
+
+
 def test_dealing_ignores_the_input_layout_and_spreads_copies(spark):
     rows = spark.range(300_000).select(F.least("id", F.lit(100_000)).alias("value"))
     layouts = [
