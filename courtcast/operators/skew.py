@@ -1,8 +1,8 @@
 """Keeping oversized groups out of single tasks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import materialize
@@ -35,6 +35,29 @@ def by_group_size(
     return ordinary.unionByName(split(join_null_safe(rows, oversized, group, "left_semi")))
 
 
+def with_group_aggregates(
+    rows: DataFrame,
+    group: Sequence[str],
+    aggregates: Mapping[str, Column],
+    salt_by: str,
+    having: Column | None = None,
+) -> DataFrame:
+    """Give each row the ``aggregates`` of its group, keeping the groups that meet ``having``.
+
+    Unlike a window, this gathers no group in one task. Aggregates are combined before the shuffle
+    and handed back under a salt of ``salt_by``, a column that varies within a group. Each group's
+    result is copied only for the salts that it uses. Keys must not be null.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(shuffle_partitions(rows))))
+    groups = salted.groupBy(*group).agg(
+        F.collect_set("_salt").alias("_salt"),
+        *(value.alias(name) for name, value in aggregates.items()),
+    )
+    kept = groups if having is None else groups.where(having)
+    by_salt = kept.withColumn("_salt", F.explode("_salt"))
+    return salted.join(by_salt, [*group, "_salt"]).drop("_salt")
+
+
 def deal_evenly(rows: DataFrame, partitions: int) -> DataFrame:
     """Checkpoint rows in a layout that depends only on their values, numbering equal rows.
 

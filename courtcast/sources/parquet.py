@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from courtcast.execution import session_setting
 from courtcast.sources.folders import Folder, scratch_folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def restore_empty_text(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Undo that folder names store empty text as null. Partition columns are never null here."""
@@ -53,3 +56,16 @@ def store_for_reuse(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table tells the planner its true size and can be read column by column.
     """
     return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def store_step(rows: DataFrame) -> DataFrame:
+    """Like ``store_for_reuse``, for one step of a long job that must be sparing with disk.
+
+    The table is compressed harder, and Spark releases the step's shuffle files once it is written.
+    The job then needs room for its largest step, and not for all steps together.
+    """
+    spark = rows.sparkSession
+    table = scratch_folder(spark, "step")
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(table.path, compression="zstd")
+    return read_parquet(table, rows.schema)
