@@ -25,7 +25,7 @@ from courtcast.llm.batches import list_array, list_lengths, slices_by_weight, te
 
 ship_with_tasks(__name__)
 
-# The pre-tokens of the common byte-level vocabularies: contractions, letters, digits, signs, spaces.
+# The pre-tokens of common byte-level vocabularies: contractions, letters, digits, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b is spelled as the letter U+0100 + b, which sentencepiece gives no special meaning.
@@ -155,8 +155,9 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def decode_bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
-                for part in slices_by_weight(list_lengths(lists), _SLICE_SIZE):
-                    pieces = list_array(tokens.take(lists[part].flatten()), list_lengths(lists[part]))
+                lengths = list_lengths(lists)
+                for part in slices_by_weight(lengths, _SLICE_SIZE):
+                    pieces = list_array(tokens.take(lists[part].flatten()), lengths[part])
                     yield pc.if_else(lists[part].is_valid(), pc.binary_join(pieces, b""), None)
 
         return decode_bpe(ids)

@@ -63,7 +63,8 @@ def _merge_adjacent(turns: Column) -> Column:
         last, own = F.try_element_at(blocks, F.lit(-1)), F.array(turn["text"])
         earlier = F.slice(blocks, 1, F.size(blocks) - 1)
         extended = F.concat(earlier, block(F.concat(last["texts"], own)))
-        return F.when(last["role"] == turn["role"], extended).otherwise(F.concat(blocks, block(own)))
+        begun = F.concat(blocks, block(own))
+        return F.when(last["role"] == turn["role"], extended).otherwise(begun)
 
     return F.aggregate(turns, F.array().cast(_NO_BLOCKS), add)
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by greedy search on a ``NeighborGraph``.
 
-A query keeps a beam of the best nodes that it has met. It follows the links of the best of them that
-it has not followed yet, until the beam holds no such node. The queries of a block take their steps
-together, as array operations. Every shard is searched, and Spark merges their results.
+A query keeps a beam of the best nodes that it has met. It follows the links of the best of them
+that it has not followed yet, until the beam holds no such node. The queries of a block take their
+steps together, as array operations. Every shard is searched, and Spark merges their results.
 """
 
 import numpy as np
@@ -51,8 +51,9 @@ def beam_search(
         is_fresh = ~met[rows, reached] & (np.diff(reached, prepend=-1) != 0)
         asking, fresh, counts = np.nonzero(is_fresh)[0], reached[is_fresh], is_fresh.sum(axis=1)
         met[asking, fresh] = True
+        fresh_scores = scores_of(asking, fresh)
         beam = np.hstack([beam, padded(fresh, counts, counts.max(), len(vectors))])
-        scores = np.hstack([scores, padded(scores_of(asking, fresh), counts, counts.max(), -np.inf)])
+        scores = np.hstack([scores, padded(fresh_scores, counts, counts.max(), -np.inf)])
 
 
 def _search_shard(asked: pa.Table, shard: pa.Table, count: int, beam_width: int) -> pa.Table:
@@ -84,10 +85,10 @@ def search_graph(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found per query.
 
-    The score is the exact inner product, in double precision, and the smaller id wins a tie. A query
-    gets all rows if there are fewer than ``k``. A wider beam finds more of the true neighbours, at
-    more cost. Queries are held to the rules of ``build_neighbor_graph``; those that take no part,
-    like any query on an empty index, get no rows.
+    The score is the exact inner product, in double precision, and the smaller id wins a tie. A
+    query gets all rows if there are fewer than ``k``. A wider beam finds more of the true
+    neighbours, at more cost. Queries are held to the rules of ``build_neighbor_graph``; those that
+    take no part, like any query on an empty index, get no rows.
     """
     if k > index.settings.max_k:
         raise ValueError(f"This index was built for at most {index.settings.max_k} neighbours.")
@@ -100,5 +101,5 @@ def search_graph(
     shards = stack([index.nodes, index.edges.select("part", "slot", "links")])
     schema = from_arrow_schema(_HITS).toDDL()
     nodes = search_in_tiles(usable, shards, index.n_shards, block_queries, search, schema)
-    hits = nodes.select("query_id", F.explode(F.slice("vec_ids", 1, count)).alias("vec_id"), "score")
+    hits = nodes.withColumn("vec_id", F.explode(F.slice("vec_ids", 1, count)))
     return merge_hits(hits, k, exclude_own_id)

@@ -1,9 +1,9 @@
 """The corpus operators as jobs over a folder of tables, with the settings used in production.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as ``<name>.parquet``.
-Where an operator's output is text or files, its job reports sizes and digests per document, by which
-two runs can be compared. Tokenizer files come from the folder that ``TOKENIZER_DIR`` names, unless
-one is given.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each as
+``<name>.parquet``. Where an operator's output is text or files, its job reports sizes and digests
+per document, by which two runs can be compared. Tokenizer files come from the folder that
+``TOKENIZER_DIR`` names, unless one is given.
 """
 
 import os
@@ -148,7 +148,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of earlier ones, and a digest of the rest."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeated_passages(documents)
     kept = _sha256(single_spaced(text_of("text"))).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", kept)
 

@@ -129,7 +129,9 @@ def _random_graph(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
     return sizes.groupBy("part").applyInArrow(start, _GRAPH)
 
 
-def _descend(nodes: DataFrame, graph: DataFrame, settings: GraphSettings, round_no: int) -> DataFrame:
+def _descend(
+    nodes: DataFrame, graph: DataFrame, settings: GraphSettings, round_no: int
+) -> DataFrame:
     """One round: offer each node the links of its sampled links, and keep its best neighbours."""
 
     def improve(offers: pa.Table, shard: pa.Table) -> pa.Table:

@@ -22,7 +22,7 @@ from courtcast.sources.parquet import store_step
 
 ship_with_tasks(__name__)
 
-MANIFEST = "_manifest"
+_MANIFEST = "_manifest/files"
 _PENDING = "_pending"
 _MANIFEST_SCHEMA = "file string, n_items long"
 _BUFFER_BYTES = 1 << 20
@@ -74,17 +74,17 @@ def _publish(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def write_shards(
     rows: DataFrame, path: str, shards_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Shard]]
 ) -> None:
-    """Fill a new folder with the files that ``shards_of`` makes of each partition, and list them."""
+    """Fill a new folder with the files that ``shards_of`` makes of each partition."""
     folder = Folder(rows.sparkSession, path)
     write = partial(_write_pending, folder.absolute_path, shards_of)
     accepted = store_step(rows.mapInArrow(write, f"{_MANIFEST_SCHEMA}, pending string"))
     published = accepted.mapInArrow(partial(_publish, folder.absolute_path), _MANIFEST_SCHEMA)
-    published.write.parquet((folder / MANIFEST / "files").path)
+    published.write.parquet(f"{folder.path}/{_MANIFEST}")
 
 
 def list_shards(folder: Folder) -> DataFrame:
     """``file``, ``n_items`` and ``path`` of each file that ``write_shards`` put into a folder."""
-    manifest = folder.spark.read.schema(_MANIFEST_SCHEMA).parquet((folder / MANIFEST / "files").path)
+    manifest = folder.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder.path}/{_MANIFEST}")
     return manifest.withColumn("path", F.concat(F.lit(f"{folder.absolute_path}/"), "file"))
 
 

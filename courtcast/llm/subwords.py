@@ -1,4 +1,4 @@
-"""Texts as bags of hashed character n-grams, in which a misspelt word keeps most of its features."""
+"""Texts as bags of hashed character n-grams, most of which survive a misspelling."""
 
 import string
 from dataclasses import dataclass
@@ -65,7 +65,8 @@ class SubwordBags:
     def text_counts(self, chosen: np.ndarray, n_buckets: int) -> np.ndarray:
         """For each bucket, how many of the ``chosen`` texts hold it."""
         n_subwords = np.bincount(self.spelled_word, minlength=self.words.max(initial=0) + 1)
-        spellings = list_array(self.buckets[np.argsort(self.spelled_word, kind="stable")], n_subwords)
+        by_word = np.argsort(self.spelled_word, kind="stable")
+        spellings = list_array(self.buckets[by_word], n_subwords)
         counts = np.zeros(n_buckets, np.int32)
         for words in list_array(self.words, self.words_per_text).filter(chosen):
             counts[spellings.take(words.values).flatten().to_numpy()] += 1

@@ -58,7 +58,9 @@ def maximal_repeats(suffixes: pa.RecordBatch, min_words: int) -> tuple[np.ndarra
     occurrences of one repeat, and all but those in its first document count. Each suffix gets the
     start and stop of one range of words, as wide as any such nodes reach, or else empty.
     """
-    doc_ids, positions, before = (suffixes[n].to_numpy() for n in ("doc_id", "position", "n_before"))
+    doc_ids, positions, before = (
+        suffixes[name].to_numpy() for name in ("doc_id", "position", "n_before")
+    )
     words = pc.split_pattern(suffixes["passage"], " ")
     codes, lengths = words.flatten().dictionary_encode().indices.to_numpy(), list_lengths(words)
     starts, after = (offsets_of(lengths)[:-1] + before).astype(np.int32), lengths - before

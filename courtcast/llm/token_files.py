@@ -89,7 +89,9 @@ def _frequency_ranks(tokenized: DataFrame, n_ids: int, id_type: np.dtype) -> pa.
     return ranked.add_column(0, "rank", pa.array(np.arange(ranked.num_rows)))
 
 
-def _frame(documents: pa.RecordBatch, rank_of_id: np.ndarray, id_type: np.dtype) -> tuple[bytes, int]:
+def _frame(
+    documents: pa.RecordBatch, rank_of_id: np.ndarray, id_type: np.dtype
+) -> tuple[bytes, int]:
     ids, lengths = _unpack(documents["ids"], id_type)
     entries = np.empty(len(lengths), _ENTRY)
     entries["doc_id"] = documents["doc_id"].fill_null(0)
@@ -102,7 +104,7 @@ def _frame(documents: pa.RecordBatch, rank_of_id: np.ndarray, id_type: np.dtype)
 
 
 def _consecutive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """A frame's worth of documents at a time, with the position at which their unbroken run began."""
+    """A frame's worth of documents at a time, with the first position of their unbroken run."""
     run_start = expected = None
     for batch in filter(len, batches):
         positions = batch["position"].to_numpy()
@@ -186,10 +188,11 @@ def _read_files(
         with open_shard(file["path"]) as stream:
             for entries, ranks in read_frames(stream):
                 ids, lengths = id_of_rank[ranks], entries["n_tokens"].astype(np.int64)
+                doc_ids = pa.array(entries["doc_id"].copy(), mask=entries["is_null"].copy())
                 offsets = offsets_of(lengths)
                 yield pa.record_batch(
                     {
-                        "doc_id": pa.array(entries["doc_id"].copy(), mask=entries["is_null"].copy()),
+                        "doc_id": doc_ids,
                         "start": start + offsets[:-1],
                         "n_tokens": lengths,
                         "ids": [ids[first:end].tobytes() for first, end in pairwise(offsets)],

@@ -65,7 +65,8 @@ class TextEncoder:
             codes = list_array(coded.indices, list_lengths(words))
             for few in slices_by_weight(list_lengths(codes), _SLICE_WORDS):
                 ids = word_ids.take(codes[few].flatten())
-                yield list_array(ids.flatten(), run_sums(list_lengths(ids), list_lengths(codes[few])))
+                ids_per_text = run_sums(list_lengths(ids), list_lengths(codes[few]))
+                yield list_array(ids.flatten(), ids_per_text)
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
@@ -79,9 +80,9 @@ class TextEncoder:
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._words) + np.arange(len(new))
-        new_ids = [self._encode_joined(new[few].to_pylist()) for few in text_slices(new, _CALL_BYTES)]
+        calls = (new[few].to_pylist() for few in text_slices(new, _CALL_BYTES))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_joined, calls)])
         return self._word_ids.take(places)
 
     def _encode_joined(self, words: list[str]) -> pa.ListArray:
@@ -94,5 +95,6 @@ class TextEncoder:
         return self._encode_each(words)
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        ids = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         return list_array(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))

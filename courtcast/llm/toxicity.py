@@ -1,8 +1,9 @@
 """A toxicity classifier on averaged subword embeddings (Joulin et al., "Bag of Tricks", 2017).
 
-Every character n-gram has a vector. A text is the mean of its n-grams' vectors, and a linear softmax
-turns that into the probability of being toxic. Vectors and softmax are trained together with numpy,
-on a bounded sample of labelled texts. Scoring covers every word of every text, and needs no shuffle.
+Every character n-gram has a vector. A text is the mean of its n-grams' vectors, and a linear
+softmax turns that into the probability of being toxic. Vectors and softmax are trained together
+with numpy, on a bounded sample of labelled texts. Scoring covers every word of every text, and
+needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -97,7 +98,8 @@ class _Adam:
     def descend(self, gradient: np.ndarray, pace: float) -> None:
         self._steps += 1
         self._mean += (1 - _MOMENTUM) * (gradient - self._mean)
-        self._square += (1 - _VARIANCE_DECAY) * ((gradient**2).sum(-1, keepdims=True) - self._square)
+        square = (gradient**2).sum(axis=-1, keepdims=True)
+        self._square += (1 - _VARIANCE_DECAY) * (square - self._square)
         unbias = (1 - _VARIANCE_DECAY**self._steps) ** 0.5 / (1 - _MOMENTUM**self._steps)
         self._parameters -= pace * unbias * self._rate / (np.sqrt(self._square) + 1e-9) * self._mean
 
@@ -139,7 +141,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> To
 def _sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
     """Distinct labelled texts, taken in the order of a hash until one of the bounds is reached."""
     one_each = labels.dropna().groupBy("doc_id").agg(F.max("is_toxic").alias("is_toxic"))
-    drawn = one_each.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id")).limit(settings.max_examples)
+    shuffled = one_each.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"))
+    drawn = shuffled.limit(settings.max_examples)
     examples = (
         texts.join(F.broadcast(drawn), "doc_id")
         .select("text", "is_toxic", F.octet_length("text").alias("bytes"))

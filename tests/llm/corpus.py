@@ -21,7 +21,7 @@ AWKWARD_TEXTS = [
 
 
 def prose(n_words: int, seed: int, vocabulary: int = 50_000) -> list[str]:
-    return [f"w{number}" for number in np.random.default_rng(seed).integers(vocabulary, size=n_words)]
+    return [f"w{n}" for n in np.random.default_rng(seed).integers(vocabulary, size=n_words)]
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:

@@ -32,7 +32,8 @@ def test_job_matches_tiktoken(spark, small_dir):
     encode, expected = library_encoder(jobs.byte_tokenizer()), []
     for row in stored_rows(small_dir, "documents"):
         ids = encode(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"]))
+        digested = " ".join(map(str, ids)), row["text"]
+        digests = (sha256(text.encode()).hexdigest() for text in digested)
         expected.append((row["doc_id"], len(ids), *digests))
     assert rows_of(jobs.byte_bpe_round_trip(spark, small_dir)) == sorted(expected)
 
@@ -40,7 +41,8 @@ def test_job_matches_tiktoken(spark, small_dir):
 def test_odd_texts_match_tiktoken_and_decode_exactly(spark):
     tokenizer, random = jobs.byte_tokenizer(), np.random.default_rng(0)
     alphabet = sorted(set("".join(AWKWARD_TEXTS)))
-    noise = ["".join(alphabet[n] for n in random.integers(len(alphabet), size=60)) for _ in range(300)]
+    draws = random.integers(len(alphabet), size=(300, 60))
+    noise = ["".join(alphabet[n] for n in draw) for draw in draws]
     texts = [None, *AWKWARD_TEXTS, *AWKWARD_TEXTS, *noise, " ".join(prose(400_000, 0))]
     encode = library_encoder(tokenizer)
     expected = [(encode(text or ""), (text or "").encode()) for text in texts]

@@ -40,10 +40,10 @@ def test_hostile_texts_and_roles_come_back_exactly(spark, template):
     def hostile() -> str:
         return "".join(random.choice(pieces, random.integers(6)))
 
-    chats = [
-        [(str(random.choice(["assistant", "user", hostile()])), hostile()) for _ in range(1 + n % 7)]
-        for n in range(300)
-    ]
+    def any_role() -> str:
+        return str(random.choice(["assistant", "user", hostile()]))
+
+    chats = [[(any_role(), hostile()) for _ in range(1 + n % 7)] for n in range(300)]
     rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     formatted = format_chats(spark.createDataFrame(rows[::-1], TURNS), template)
     assert read_back(formatted, template) == [
@@ -54,7 +54,7 @@ def test_hostile_texts_and_roles_come_back_exactly(spark, template):
 
 def test_odd_rows(spark):
     long = "long " * 400_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), *((1, 0, "user", text) for text in "baa")]
     rows += [(1, 5, None, None), (None, 0, "assistant", long)]
     turns = spark.createDataFrame(rows, TURNS)
     turns = turns.withColumns(dict.fromkeys(["turns", "segment", "formatted"], F.lit("clash")))

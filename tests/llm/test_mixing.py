@@ -40,7 +40,8 @@ def test_job_reports_sizes_and_targets(spark, small_dir):
 
 
 def test_capped_sources_are_reshared_and_the_mix_comes_near(spark, many_partitions):
-    counts = {"hot": 9000, "a": 30, "B": 700, "é": 800, "🙂": 1500, "\uffee": 5, "": 1000, None: 1100}
+    counts = {"hot": 9000, "a": 30, "B": 700, "é": 800, "🙂": 1500, "\uffee": 5}
+    counts |= {"": 1000, None: 1100}
     sources = [source for source, count in counts.items() for _ in range(count)]
     documents = spark.createDataFrame([(n, "a\tb", s) for n, s in enumerate(sources)], SOURCED)
     targets = reshared_targets({source: 2 * count for source, count in counts.items()})
@@ -72,5 +73,6 @@ def test_odd_rows(spark):
     ]
     mixed = mix_sources(documents, mixture)
     assert mixed.columns == documents.columns
-    assert rows_of(mixed, "doc_id", "copies") == [(n, "clash") for n in (None, None, 3, 3, 3, 3, 4, 4)]
+    taken = (None, None, 3, 3, 3, 3, 4, 4)
+    assert rows_of(mixed, "doc_id", "copies") == [(doc_id, "clash") for doc_id in taken]
     assert mix_sources(documents.limit(0), jobs.MIXTURE).isEmpty()

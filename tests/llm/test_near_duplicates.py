@@ -68,7 +68,8 @@ def test_sketches_notice_order_and_repetition():
     search = OrderMinHash(n_sketches=400)
 
     def agreement(one: list[str], other: list[str]) -> float:
-        return np.mean(np.equal(*(sketch(codes(w), search, search.multipliers()) for w in (one, other))))
+        sketches = (sketch(codes(words), search, search.multipliers()) for words in (one, other))
+        return np.mean(np.equal(*sketches))
 
     first, second = prose(500, 1), prose(500, 2)
     assert agreement(first + second, first + second) == 1

@@ -43,7 +43,8 @@ def test_coding_of_known_values():
 
 @given(st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1))))
 def test_coding_round_trip(values):
-    assert stream_vbyte.decode(*stream_vbyte.encode(np.array(values)), len(values)).tolist() == values
+    control, data = stream_vbyte.encode(np.array(values))
+    assert stream_vbyte.decode(control, data, len(values)).tolist() == values
 
 
 @pytest.mark.parametrize("memory", [0, 1 << 20])
@@ -61,7 +62,9 @@ def test_job_matches_the_tokenizer(spark, small_dir):
     assert rows_of(jobs.export_token_ids(spark, small_dir)) == expected
 
 
-@pytest.mark.parametrize("name, by_words", [(jobs.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_words", [(jobs.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_come_back_in_order(spark, tmp_path, name, by_words):
     spec, folder = spec_of(name, by_words), tmp_path / "tokens"
     rows = [(-5, None), *enumerate(AWKWARD_TEXTS), (8, "twice"), (8, "twice")]

@@ -46,7 +46,8 @@ def test_held_out_accuracy_and_no_use_of_held_out_labels(spark, medium_dir, tmp_
 def test_unseen_misspellings_are_caught(spark, model):
     words = ["blunderhaed", "BLUNDERRHEAD!", "blund3rhead", "pleasent", "unrelated"]
     texts = [(n, text_with(word, 500 + n)) for n, word in enumerate(words)]
-    assert rows_of(drop_toxic(spark.createDataFrame(texts, DOCUMENTS), model), "doc_id") == [(3,), (4,)]
+    kept = drop_toxic(spark.createDataFrame(texts, DOCUMENTS), model)
+    assert rows_of(kept, "doc_id") == [(3,), (4,)]
 
 
 def test_odd_rows(spark, model):
