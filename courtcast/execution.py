@@ -2,17 +2,24 @@
 
 import sys
 import tempfile
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENCY_SETTING = "spark.courtcast.concurrentJobs"
 CONCURRENT_JOBS = 12
 _MAX_TASKS_PER_SPLIT = 6
 
+_SWITCH_LOCK = Lock()
+# For each session and setting, the value that each open block found.
+_switch_holders = defaultdict(list)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names.
@@ -38,14 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting this value for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Make a setting true for a block. Of overlapping blocks, the last to end sets it back."""
+    with _SWITCH_LOCK:
+        holders = _switch_holders[spark, name]
+        holders.append(spark.conf.get(name))
+        spark.conf.set(name, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _SWITCH_LOCK:
+            spark.conf.set(name, holders.pop())
+            if not holders:
+                del _switch_holders[spark, name]
 
 
 def use_idle_cores(scanned: DataFrame) -> DataFrame:
@@ -59,8 +71,12 @@ def use_idle_cores(scanned: DataFrame) -> DataFrame:
 
 
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together, and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    """Submit independent Spark actions together, and return their results in order.
+
+    ``spark.courtcast.concurrentJobs`` limits how many run at once.
+    """
+    at_once = int(spark.conf.get(CONCURRENCY_SETTING, str(CONCURRENT_JOBS)))
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from courtcast.execution import session_setting
+from courtcast.execution import switched_on
 from courtcast.sources.folders import Folder, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -66,6 +66,6 @@ def store_step(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = scratch_folder(spark, "step")
-    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+    with switched_on(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(table.path, compression="zstd")
     return read_parquet(table, rows.schema)
