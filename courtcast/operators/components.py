@@ -1,54 +1,48 @@
 """Connected components of a graph of any size and diameter.
 
-Rounds of the large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-and Beyond", 2014) turn every component into a star around its least node. A round halves long
-chains and never adds edges. Each step is an aggregate and a join, so no node's neighbours are ever
-gathered in one task.
+Edges point from the greater node to the lesser, and a node's *parent* is its least neighbour. Each
+round hangs a node and its other lesser neighbours on the node's grandparent. That combines the
+small-star step of Kiveris et al. ("Connected Components in MapReduce and Beyond", 2014) with
+pointer jumping: it halves long chains, never adds edges, and ends with a star around each
+component's least node. A round is one aggregate and two joins, so no node's neighbours are gathered
+in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.operators.skew import with_group_aggregates
+from courtcast.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from courtcast.sources.parquet import store_step
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lesser end on to that end's own least neighbour."""
-    onward = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    moved = edges.withColumnRenamed("root", "via").join(onward, "via", "left")
-    return moved.select("node", F.coalesce("least", "via").alias("root"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and all its lesser neighbours to the least of them."""
-    marked = with_group_aggregates(edges, ["node"], {"least": F.min("root")}, salt_by="root")
-    linked = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return marked.select(linked.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_greater", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_greater").alias("hangs"), F.count("*").alias("n"))
-    return degrees.where((F.col("hangs") == 1) & (F.col("n") > 1)).isEmpty()
+def _rehang(edges: DataFrame, n_edges: int) -> DataFrame:
+    """The edges after one round, and whether each has ``moved``."""
+    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+    # Spark splits a join's hot keys only against a stored table, not against a running aggregate.
+    parents = F.broadcast(parents) if n_edges <= MAX_BROADCAST_ROWS else store_step(parents)
+    hung = edges.join(parents, "node").join(parents.toDF("parent", "grandparent"), "parent", "left")
+    node = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root"))
+    root = F.coalesce("grandparent", "parent")
+    moved = F.bool_or(root != F.col("root")).alias("moved")
+    return hung.groupBy(node.alias("node"), root.alias("root")).agg(moved)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, from a table of two node columns.
 
     Roots themselves are not listed: a node that is missing from the result is its own root. Links
-    with a null end are ignored.
+    with a null end are ignored. ``links`` is read several times, so it should be a stored table.
     """
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    downward = ends.select(F.greatest("one", "other"), F.least("one", "other"))
-    edges = store_step(downward.toDF("node", "root").distinct())
-    while not _are_stars(edges):
-        edges = store_step(_small_star(_large_star(edges)))
-    return edges
+    edges = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("node", "root")
+    n_edges = n_moved = edges.count()
+    while n_moved:
+        edges = store_step(_rehang(edges, n_edges))
+        n_edges, n_moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+    return edges.drop("moved")
 
 
 def with_roots(rows: DataFrame, node: str, components: DataFrame, output: str) -> DataFrame:
-    """Add column ``output``, the root that ``components`` gives the node in column ``node``."""
-    roots = components.select(F.col("node").alias(node), F.col("root").alias(output))
+    """Add ``output``, the root that stored ``components`` give the node in column ``node``."""
+    roots = broadcast_if_small(components.toDF(node, output), components.count())
     return rows.join(roots, node, "left").withColumn(output, F.coalesce(output, node))

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from courtcast.operators import components
@@ -11,7 +12,11 @@ def links_of(spark, pairs):
     return spark.createDataFrame(pairs, "a long, b long")
 
 
-def test_components_match_repeated_relabelling(spark, many_partitions):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_components_match_repeated_relabelling(
+    spark, many_partitions, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr(components, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     pairs = np.random.default_rng(0).integers(0, 150, (110, 2)).tolist()
     expected = list(range(150))
     for _ in expected:
@@ -23,11 +28,12 @@ def test_components_match_repeated_relabelling(spark, many_partitions):
 
 def test_a_long_chain_takes_logarithmic_rounds(spark, monkeypatch):
     rounds = []
-    step = components._large_star
-    monkeypatch.setattr(components, "_large_star", lambda edges: rounds.append(1) or step(edges))
+    step = components._rehang
+    monkeypatch.setattr(components, "_rehang", lambda *edges: rounds.append(1) or step(*edges))
     found = connected_components(spark.range(999).select("id", F.col("id") + 1))
     assert rows_of(found) == [(node, 0) for node in range(1, 1000)]
-    assert len(rounds) <= 10
+    # Ten rounds halve the chain, and one more finds that nothing moves.
+    assert len(rounds) <= 11
 
 
 def test_no_links_give_no_components(spark):
