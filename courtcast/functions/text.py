@@ -16,6 +16,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Spark's cast alone would also take Java literals, such as '12f' and '0x1p3'.
+_DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d{1,4}+)?+\s*+\z"
 
 
 def clean_header(name: Column) -> Column:
@@ -40,15 +42,32 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def csv_width(record: Column) -> Column:
+    """The number of ``csv_fields``, without taking them apart."""
+
+    def n_fields(unquoted: Column) -> Column:
+        return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
+    return F.when(~record.contains('"'), n_fields(record)).when(
+        record.rlike(_RECORD), n_fields(F.regexp_replace(record, '"[^"]*+"', ""))
+    )
+
+
+def is_number(text: Column) -> Column:
+    """Whether text is a decimal number or a spelling of infinity."""
+    return text.rlike(_DECIMAL) | text.rlike(r"(?i)\A\s*[+-]?inf(inity)?\s*\z")
+
+
 def parse_value(text: Column, data_type: DataType) -> Column:
     """Text as ``data_type``; null if it marks a missing value, is infinite or does not parse."""
     match data_type:
         case DoubleType():
-            value = finite(text.try_cast("double"))
+            value = F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
         case LongType():
-            # Exporters often write a column of integers with gaps as '12.0'.
-            whole = F.when(text.contains("."), F.regexp_replace(text, r"(?<=\d)\.0+\z", ""))
-            value = whole.otherwise(text).try_cast("bigint")
+            # Exporters often write a column of integers with gaps as '12.0', or even '1.2E10'.
+            exact = F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,19)"))
+            is_whole = (exact % 1 == 0) & ((exact != 0) | (text.try_cast("double") == 0))
+            value = F.coalesce(text.try_cast("bigint"), F.when(is_whole, exact.try_cast("bigint")))
         case DateType():
             value = F.when(text.rlike(r"\A\s*\d{4}-\d\d-\d\d\s*\z"), text.try_cast("date"))
         case _:

@@ -6,7 +6,9 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from courtcast import schemas
 from courtcast.execution import concurrently, use_idle_cores
 from courtcast.functions.literals import constant_list
 from courtcast.functions.numeric import finite
@@ -18,10 +20,17 @@ from courtcast.sources.extracts import ExtractStore, select_request
 from courtcast.sources.folders import Folder
 from courtcast.sources.parquet import read_parquet, replace_partitions, write_parquet
 from courtcast.sources.progress import Progress
+from courtcast.sources.responses import REQUEST
 from courtcast.sources.tables import Tables, per_game
 from courtcast.sources.workspace import Workspace
 
 MAX_ATTEMPTS = 5
+# A player response holds the columns of its table that come before the season.
+PLAYER_RESPONSES = {
+    "player_base": schemas.PLAYER_BASE_STATS,
+    "player_advanced": schemas.PLAYER_ADVANCED_STATS,
+    "game_logs": schemas.PLAYER_GAME_LOGS,
+}
 
 _PLAYOFF_AVERAGES = {"season_type": PLAYOFFS, "per_mode": PER_GAME}
 _REGULAR_AVERAGES = {"season_type": REGULAR_SEASON, "per_mode": PER_GAME}
@@ -37,9 +46,9 @@ _TABLE_OF_LEVEL = {"P": "player_game_logs", "T": "team_game_logs"}
 
 
 def write_raw_datasets(
-    tables: Tables, raw: Folder, seasons: Sequence[str] = SEASONS
+    tables: Tables, raw: Folder, seasons: Sequence[str] | None = SEASONS
 ) -> dict[str, DataFrame]:
-    """Write the five raw datasets as CSV, and return them as read back."""
+    """Write the five raw datasets as CSV, and return them as read back. None takes all seasons."""
 
     def write(dataset: str) -> DataFrame:
         table, request = _RAW_DATASETS[dataset]
@@ -129,6 +138,49 @@ def collect_resume_after_stop(
     return runs.join(totals, "season", "left").fillna(0)
 
 
+def ingest_responses(
+    landed: DataFrame,
+    dataset: str,
+    schema: StructType,
+    workspace: Workspace,
+    keep: Sequence[str],
+    latest_of: Sequence[str] = (),
+    quarantine: str = "stat_responses",
+) -> DataFrame:
+    """Store the entries of responses as a typed table by season, and quarantine what is skipped.
+
+    The arguments are those of ``responses.read_entries``; ``keep`` must include the season.
+    """
+    entries, skipped = responses.read_entries(landed, schema, keep, latest_of)
+    writes = [
+        partial(write_parquet, entries, workspace.tables / dataset, ["season"]),
+        partial(workspace.quarantine.write, quarantine, skipped),
+    ]
+    return concurrently(workspace.spark, writes)[0]
+
+
+def ingest_player_datasets(landed: DataFrame, workspace: Workspace) -> dict[str, DataFrame]:
+    """Turn player responses into the three typed raw datasets, every good response counting.
+
+    ``landed`` has the request columns, ``fetched_at``, ``http_status``, ``payload``, and
+    ``dataset``: 'player_base', 'player_advanced' or 'game_logs'.
+    """
+
+    def ingest(dataset: str) -> DataFrame:
+        table = PLAYER_RESPONSES[dataset]
+        return ingest_responses(
+            landed.where(F.col("dataset") == dataset),
+            dataset,
+            table[: table.names.index("season")],
+            workspace,
+            keep=[*REQUEST, "fetched_at"],
+            quarantine=f"{dataset}_responses",
+        )
+
+    stored = concurrently(workspace.spark, (partial(ingest, name) for name in PLAYER_RESPONSES))
+    return dict(zip(PLAYER_RESPONSES, stored))
+
+
 def ingest_stat_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -137,16 +189,9 @@ def ingest_stat_responses(
     Failed responses and entries of the wrong length go to the quarantine.
     """
     workspace = Workspace(spark, output_dir)
-    parsed = responses.with_result_set(Tables(spark, data_dir).read("stat_responses"))
-    teams = responses.result_rows(parsed, TEAM_STATISTICS)
-    stored, _ = concurrently(
-        spark,
-        [
-            partial(write_parquet, teams, workspace.tables / "team_stats", ["season"]),
-            partial(workspace.quarantine.write, "stat_responses", responses.rejects(parsed)),
-        ],
-    )
-    return stored
+    landed = Tables(spark, data_dir).read("stat_responses")
+    keep = ["response_id", *REQUEST]
+    return ingest_responses(landed, "team_stats", TEAM_STATISTICS, workspace, keep, REQUEST)
 
 
 def collection_coverage(
@@ -162,8 +207,8 @@ def collection_coverage(
         .withColumn("season_type", F.explode(F.lit([PLAYOFFS, REGULAR_SEASON])))
     )
 
-    good = F.col("fault").isNull()
-    latest_size = F.max_by(F.size("entries"), F.when(good, F.struct("fetched_at", "response_id")))
+    good = F.col("reason").isNull()
+    latest_size = F.max_by("n_entries", F.when(good, F.struct("fetched_at", "response_id")))
     gave_up = (F.col("attempt") >= MAX_ATTEMPTS) & F.col("http_status").isNull()
     outcome = (
         F.when(latest_size > 0, "complete")
@@ -172,7 +217,7 @@ def collection_coverage(
         .otherwise("failed")
     )
     asked = (
-        responses.with_result_set(select_request(per_game(landed), seasons))
+        responses.judge_responses(select_request(per_game(landed), seasons))
         .groupBy(*key)
         .agg(
             F.count("*").alias("n_attempts"),

@@ -28,9 +28,10 @@ from courtcast.sources.workspace import Workspace
 Stages = Mapping[str, Callable[[Workspace], object]]
 
 
-def process_raw_layer(workspace: Workspace) -> dict[str, DataFrame]:
-    """Clean and store every well-formed CSV dataset in the workspace's raw folder."""
-    return write_processed(read_csv_catalog(workspace.raw), workspace.processed)
+def process_raw_layer(workspace: Workspace, line_breaks: bool = True) -> dict[str, DataFrame]:
+    """Clean and store every CSV dataset of the raw folder, as ``read_clean_csv`` reads it."""
+    cleaned = read_csv_catalog(workspace.raw, line_breaks=line_breaks)
+    return write_processed(cleaned, workspace.processed)
 
 
 def forecast_from_feature_layer(
@@ -109,10 +110,13 @@ def landed_tables_to_forecast(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    seasons: Sequence[str] = SEASONS,
+    seasons: Sequence[str] | None = None,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Collect the raw CSV datasets, process them, derive features and rank the latest teams."""
+    """Collect the raw CSV datasets, process them, derive features and rank the latest teams.
+
+    Every landed season counts, unless ``seasons`` lists some.
+    """
     stages = {
         "collect": lambda at: write_raw_datasets(Tables(spark, data_dir), at.raw, seasons),
         "process": process_raw_layer,

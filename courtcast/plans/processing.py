@@ -5,28 +5,38 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from courtcast import schemas
 from courtcast.execution import concurrently
 from courtcast.functions.text import RANK_SUFFIX
-from courtcast.operators.columns import drop_rank_columns
+from courtcast.operators.columns import constant_rows, drop_rank_columns, stack
 from courtcast.operators.merge import merge_left_wins
 from courtcast.schemas import PLAYER_SEASON_KEY, PLAYOFFS
 from courtcast.sources import datasets
-from courtcast.sources.folders import scratch_folder
-from courtcast.sources.parquet import write_parquet
-from courtcast.sources.raw_files import rejects, split_into_blocks, typed_records, with_headers
+from courtcast.sources.folders import Folder, scratch_folder
+from courtcast.sources.parquet import store_for_reuse, write_parquet
+from courtcast.sources.raw_files import (
+    REJECT_COLUMNS,
+    judged_records,
+    read_blocks,
+    records_in_block,
+    rejects,
+    split_into_blocks,
+    typed_records,
+    with_headers,
+)
 from courtcast.sources.tables import Tables, per_game
 from courtcast.sources.workspace import Layer, Workspace
 
 PLAYER_STATS = "player_stats"
 REJECTS = "raw_files"
+MAX_DATASETS = 10_000
 
 _TEAM_FILE = schemas.pick(schemas.TEAM_SEASON_STATS, [*schemas.TEAM_STATISTICS.names, "season"])
-_GAME_LOG_FILE = schemas.PLAYER_GAME_LOGS[: schemas.PLAYER_GAME_LOGS.names.index("season") + 1]
+GAME_LOG_FILE = schemas.PLAYER_GAME_LOGS[: schemas.PLAYER_GAME_LOGS.names.index("season") + 1]
 
 
 def table_name(dataset: str) -> str:
@@ -35,28 +45,48 @@ def table_name(dataset: str) -> str:
     return escaped or "%00"
 
 
-def write_processed(cleaned: Mapping[str, DataFrame], processed: Layer) -> dict[str, DataFrame]:
-    """Store the cleaned datasets and, if both player datasets are among them, their merge."""
+def write_processed(
+    cleaned: Mapping[str, DataFrame], processed: Layer, unusable: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Store the cleaned datasets and, if both player datasets are among them, their merge.
+
+    What earlier runs stored of the ``unusable`` datasets is set aside, and so is an earlier merge
+    that new player data has made stale.
+    """
     writes = (partial(processed.write, table_name(name), rows) for name, rows in cleaned.items())
     stored = dict(zip(cleaned, concurrently(processed.folder.spark, writes)))
-    sides = [stored.get(datasets.PLAYER_PER_GAME), stored.get(datasets.PLAYER_ADVANCED)]
+    for name in unusable:
+        processed.withdraw(table_name(name))
+    players = [datasets.PLAYER_PER_GAME, datasets.PLAYER_ADVANCED]
+    sides = [stored.get(name) for name in players]
     if all(side is not None and set(PLAYER_SEASON_KEY) <= set(side.columns) for side in sides):
         merged = merge_left_wins(*sides, PLAYER_SEASON_KEY)
         stored[PLAYER_STATS] = processed.write(PLAYER_STATS, merged)
+    elif PLAYER_STATS not in stored and not {*stored, *unusable}.isdisjoint(players):
+        processed.withdraw(PLAYER_STATS)
     return stored
 
 
-def _dataset_columns(blocks: DataFrame) -> DataFrame:
-    """The kept ``columns`` of each dataset that has any, in the usual order of its files."""
-    return (
-        blocks.where((F.col("first_line_no") == 1) & F.col("file_fault").isNull())
-        .select("dataset", F.posexplode("names").alias("position", "name"))
-        .where(~F.col("name").endswith(RANK_SUFFIX))
+def _inventory(blocks: DataFrame) -> list[Row]:
+    """Each ``dataset`` with its kept ``columns``, in the usual order of its files.
+
+    Every dataset is a table with a write of its own, so these names have to reach this process.
+    """
+    kept = F.filter("names", lambda name: ~name.endswith(RANK_SUFFIX))
+    names = F.posexplode_outer(F.when(F.col("file_fault").isNull(), kept)).alias("position", "name")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "name")))["name"]
+    found = (
+        blocks.where(F.col("first_line_no") == 1)
+        .select("dataset", names)
         .groupBy("dataset", "name")
         .agg(F.avg("position").alias("position"))
         .groupBy("dataset")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "name")))["name"].alias("columns"))
+        .agg(F.array_compact(in_order).alias("columns"))
+        .take(MAX_DATASETS + 1)
     )
+    if len(found) > MAX_DATASETS:
+        raise ValueError(f"Over {MAX_DATASETS} datasets: the pieces of one must share a file name.")
+    return found
 
 
 def _dataset_schema(dataset: str, columns: Sequence[str]) -> StructType:
@@ -65,66 +95,62 @@ def _dataset_schema(dataset: str, columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, declared.get(name, StringType())) for name in columns])
 
 
-def _catalog(blocks: DataFrame, rejected: DataFrame) -> DataFrame:
+def _catalog(blocks: DataFrame, rejected: DataFrame, inventory: Sequence[Row]) -> DataFrame:
     is_file = F.col("first_line_no") == 1
-    sizes = blocks.groupBy("dataset").agg(
-        F.count_if(is_file).alias("n_files"),
-        F.count("file_fault").alias("n_rejected_files"),
-        F.sum(F.array_size(F.array_remove("lines", ""))).alias("n_lines"),
-    )
-    quarantined = rejected.groupBy(datasets.dataset_of(F.col("file_name")).alias("dataset")).agg(
-        F.count("line_no").alias("n_quarantined")
-    )
-    n_headers = F.col("n_files") - F.col("n_rejected_files")
+    listed = ((dataset, ",".join(sorted(columns))) for dataset, columns in inventory)
+    facts = [
+        blocks.select("dataset", "first_line_no", "file_fault", "n_records"),
+        rejected.select(datasets.dataset_of(F.col("file_name")).alias("dataset"), "line_no"),
+        constant_rows(blocks.sparkSession, "dataset string, column_names string", listed),
+    ]
     return (
-        sizes.join(quarantined, "dataset", "left")
-        .join(_dataset_columns(blocks), "dataset", "left")
-        .fillna(0)
-        .select(
-            "dataset",
-            "n_files",
-            "n_rejected_files",
-            (F.col("n_lines") - n_headers - F.col("n_quarantined")).alias("n_rows"),
-            "n_quarantined",
-            F.concat_ws(",", F.sort_array("columns")).alias("column_names"),
+        stack(facts)
+        .groupBy("dataset")
+        .agg(
+            F.count_if(is_file).alias("n_files"),
+            F.count("file_fault").alias("n_rejected_files"),
+            (F.zeroifnull(F.sum("n_records")) - F.count("line_no")).alias("n_rows"),
+            F.count("line_no").alias("n_quarantined"),
+            F.max("column_names").alias("column_names"),
         )
     )
 
 
-def process_files(files: DataFrame, workspace: Workspace, always: Sequence[str] = ()) -> DataFrame:
-    """Clean and store every ``dataset`` among delivered ``files``, and return their catalog.
+def process_blocks(
+    blocks: DataFrame, workspace: Workspace, always: Sequence[str] = ()
+) -> DataFrame:
+    """Clean and store every ``dataset`` among the blocks of some files, and return their catalog.
 
     The datasets in ``always`` are stored even if no usable file belongs to them.
     """
     # With the blocks filed by dataset, each dataset's write reads only its own.
     blocks = write_parquet(
-        split_into_blocks(files).withColumn("shelf", F.xxhash64("dataset")),
+        blocks.withColumns({"n_records": records_in_block(), "shelf": F.xxhash64("dataset")}),
         scratch_folder(workspace.spark, "blocks"),
         ["shelf"],
         rebalance=False,
     )
-    # Only names come back here: each dataset is a table of its own, and needs its own write.
-    found, rejected = concurrently(
+    inventory, rejected = concurrently(
         workspace.spark,
-        [
-            _dataset_columns(blocks).collect,
-            partial(workspace.quarantine.write, REJECTS, rejects(blocks)),
-        ],
+        [partial(_inventory, blocks), lambda: workspace.quarantine.write(REJECTS, rejects(blocks))],
     )
 
-    def cleaned(dataset: str, columns: Sequence[str]) -> DataFrame:
+    def cleaned(dataset: str) -> DataFrame:
         own = (F.col("shelf") == F.xxhash64(F.lit(dataset))) & (F.col("dataset") == dataset)
-        return typed_records(blocks.where(own), _dataset_schema(dataset, columns))
+        return typed_records(blocks.where(own), _dataset_schema(dataset, layouts[dataset]))
 
-    layouts = dict.fromkeys(always, ["season"]) | dict(found)
-    write_processed({name: cleaned(name, layouts[name]) for name in layouts}, workspace.processed)
-    return _catalog(blocks, rejected)
+    layouts = dict.fromkeys(always, ["season"]) | {name: kept for name, kept in inventory if kept}
+    unusable = [name for name, _ in inventory if name not in layouts]
+    tables = concurrently(workspace.spark, (partial(cleaned, name) for name in layouts))
+    write_processed(dict(zip(layouts, tables)), workspace.processed, unusable)
+    return _catalog(blocks, rejected, inventory)
 
 
 def process_team_files(tables: Tables, workspace: Workspace) -> None:
     """Process just the two team datasets, which are all that features and forecasts need."""
     teams = (datasets.PLAYOFF_TEAMS, datasets.REGULAR_TEAMS)
-    process_files(datasets.files_of(tables.read("raw_files"), *teams), workspace, always=teams)
+    files = datasets.files_of(tables.read("raw_files"), *teams)
+    process_blocks(split_into_blocks(files), workspace, always=teams)
 
 
 def process_raw_folder(
@@ -135,7 +161,7 @@ def process_raw_folder(
     Returns the catalog: each dataset's files, kept and quarantined records, and columns.
     """
     files = datasets.csv_files(Tables(spark, data_dir).read("raw_files"))
-    return process_files(files, Workspace(spark, output_dir))
+    return process_blocks(split_into_blocks(files), Workspace(spark, output_dir))
 
 
 def clean_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +182,41 @@ def clean_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _judge_and_quarantine(
+    blocks: DataFrame, schema: StructType, keep: Sequence[str], workspace: Workspace
+) -> DataFrame:
+    """All ``judged_records``, from one pass; the skipped ones also go to the quarantine."""
+    traced = sorted({*keep, *REJECT_COLUMNS} - {"reason"})
+    judged = store_for_reuse(judged_records(blocks, schema, traced))
+    workspace.quarantine.write(REJECTS, judged.dropna(subset="reason").select(*REJECT_COLUMNS))
+    return judged
+
+
 def _scan(
     files: DataFrame, schema: StructType, keep: Sequence[str], workspace: Workspace
 ) -> DataFrame:
-    blocks = split_into_blocks(files)
-    workspace.quarantine.write(REJECTS, rejects(blocks))
-    return typed_records(blocks, schema, keep)
+    judged = _judge_and_quarantine(split_into_blocks(files), schema, keep, workspace)
+    return judged.where(F.col("reason").isNull()).select(*keep, *schema.names)
+
+
+def process_game_log_files(folder: Folder, workspace: Workspace) -> DataFrame:
+    """Process game log CSV files on disk, of any size, without stopping at damaged records.
+
+    Sound records are stored as the processed game logs, short ones padded with nulls. The others go
+    to the quarantine. Returns every record with its ``outcome``: 'ok', 'padded', 'overlong' or
+    'bad_quotes'. The last two have no values.
+    """
+    judged = _judge_and_quarantine(read_blocks(folder), GAME_LOG_FILE, ["is_short"], workspace)
+    reason = F.col("reason")
+    sound = judged.where(reason.isNull()).select(*GAME_LOG_FILE.names)
+    workspace.processed.write(datasets.GAME_LOGS, sound)
+    outcome = (
+        F.when(reason == "badly_quoted_record", "bad_quotes")
+        .when(reason == "overlong_record", "overlong")
+        .when(F.col("is_short"), "padded")
+        .otherwise("ok")
+    )
+    return judged.dropna(subset="line_no").select(outcome.alias("outcome"), *GAME_LOG_FILE.names)
 
 
 def scan_team_stats_csv(
@@ -178,7 +233,7 @@ def scan_game_log_csv(
 ) -> DataFrame:
     """All delivered game log files as one typed table, each line traceable to its place."""
     files = datasets.files_of(Tables(spark, data_dir).read("raw_files"), datasets.GAME_LOGS)
-    return _scan(files, _GAME_LOG_FILE, ["file_id", "line_no"], Workspace(spark, output_dir))
+    return _scan(files, GAME_LOG_FILE, ["file_id", "line_no"], Workspace(spark, output_dir))
 
 
 def merge_player_stats(

@@ -1,10 +1,12 @@
 """Headed CSV files, for interchange with other tools."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from courtcast.functions.text import BYTE_ORDER_MARK, parse_value
+from courtcast.functions.text import BYTE_ORDER_MARK, csv_width, is_number, parse_value
 from courtcast.operators.binding import text_cells, typed_columns
 from courtcast.operators.columns import (
     computed_once,
@@ -13,6 +15,7 @@ from courtcast.operators.columns import (
     normalize_column_names,
 )
 from courtcast.sources.folders import Folder
+from courtcast.sources.raw_files import judged_records, read_blocks
 
 # Quoting as in RFC 4180, and text exactly as it is. Spark's defaults trim and use backslashes.
 _DIALECT = {
@@ -31,6 +34,7 @@ _WRITING = {
     "maxRecordsPerFile": 1_000_000,
 }
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_IRREGULAR = "_irregular_record"
 
 
 def read_csv(source: Folder, schema: StructType) -> DataFrame:
@@ -56,7 +60,7 @@ def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, DataType]:
         value = parse_value(named(name), StringType())
         width = (
             F.when(value.try_cast("bigint").isNotNull(), 0)
-            .when(value.try_cast("double").isNotNull(), 1)
+            .when(is_number(value), 1)
             .when(value.isNotNull(), 2)
         )
         widths.append(F.coalesce(F.max(width), F.lit(2)))
@@ -64,27 +68,65 @@ def _infer_types(texts: DataFrame, names: list[str]) -> dict[str, DataType]:
     return {name: types[width] for name, width in zip(names, texts.agg(*widths).first())}
 
 
+def _all_text(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _or_fail(rows: DataFrame, is_sound: Column, record: Column, source: Folder) -> DataFrame:
+    complaint = F.concat(F.lit(f"Overlong or badly quoted record in {source.path}: "), record)
+    return rows.where(F.assert_true(is_sound, complaint).isNull())
+
+
+def _texts_by_file(source: Folder) -> DataFrame:
+    """All fields as text. Each file is read by one task, so a quoted field may span lines."""
+    reader = source.spark.read.options(**_READING)
+    header = reader.csv(source.path, header=False, mode="PERMISSIVE").first()
+    if header is None:
+        raise ValueError(f"No CSV header in {source.path}")
+    schema = _all_text([*(name or "" for name in header), _IRREGULAR])
+    records = reader.csv(
+        source.path,
+        schema,
+        header=True,
+        columnNameOfCorruptRecord=_IRREGULAR,
+        unescapedQuoteHandling="RAISE_ERROR",
+    )
+    # Spark pads or cuts a record of the wrong width. It tells of that only if it reads all columns.
+    fields = F.array(*map(named, schema.names))
+    whole = records.select(F.explode(F.array(fields)).alias("fields"))
+    irregular = F.get("fields", len(header))
+    fits = csv_width(F.btrim(irregular, F.lit("\r\n"))) <= len(header)
+    sound = _or_fail(whole, irregular.isNull() | fits, irregular, source)
+    unmarked = (name.removeprefix(BYTE_ORDER_MARK) for name in schema.names[:-1])
+    texts = (F.get("fields", place).alias(name) for place, name in enumerate(unmarked))
+    return normalize_column_names(sound.select(*texts))
+
+
+def _texts_by_line(source: Folder) -> DataFrame:
+    """All fields as text. Files are split between tasks, so every line must be a whole record."""
+    blocks = read_blocks(source)
+    headers = blocks.select("names", "file_fault").distinct().take(2)
+    if len(headers) != 1 or headers[0].file_fault:
+        raise ValueError(f"Expected one usable CSV header in {source.path}, but found {headers}")
+    records = judged_records(blocks, _all_text(headers[0].names), ["record"])
+    numbered = records.toDF("record", "reason", *map(str, range(len(headers[0].names))))
+    sound = _or_fail(numbered, F.col("reason").isNull(), F.col("record"), source)
+    return sound.drop("record", "reason").toDF(*headers[0].names)
+
+
 def read_clean_csv(
-    source: Folder, declared: StructType | None = None, max_unsplit_bytes: int = 2**30
+    source: Folder, declared: StructType | None = None, line_breaks: bool = True
 ) -> DataFrame:
-    """Read a well-formed CSV file of any origin, or a folder of such files with one header.
+    """Read a CSV file of any origin, or a folder of such files with one header.
 
     Names are cleaned and rank columns dropped. Columns take their ``declared`` type, which keeps
-    seasons and padded ids as text; only the types of the others are inferred.
+    seasons and padded ids as text; only the types of the others are inferred. A short record is
+    padded with nulls, and an overlong or badly quoted one fails the read.
 
-    Files above ``max_unsplit_bytes`` are split between tasks at line ends, so reading them fails if
-    a field holds a line break.
+    ``line_breaks`` allows them in quoted fields, at the price of one task per file. Without it,
+    files are read in splits, and such a field fails the read. A file's size decides nothing.
     """
-    unsplit = source.largest_file_bytes() <= max_unsplit_bytes
-    reader = source.spark.read.options(**_READING).option("multiLine", unsplit)
-    header = reader.csv(source.path, header=False).first()
-    if header is None:
-        raise ValueError(f"No CSV header in {source.path}")
-    as_text = StructType([StructField(name or "", StringType()) for name in header])
-    texts = reader.csv(source.path, as_text, header=True)
-    unmarked = texts.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in texts.columns))
-    texts = drop_rank_columns(normalize_column_names(unmarked))
-
+    texts = drop_rank_columns((_texts_by_file if line_breaks else _texts_by_line)(source))
     types = {field.name: field.dataType for field in declared or ()}
     types |= _infer_types(texts, [name for name in texts.columns if name not in types])
     schema = StructType([StructField(name, types[name]) for name in texts.columns])

@@ -53,8 +53,10 @@ def files_of(files: DataFrame, *datasets: str) -> DataFrame:
     return csv_files(files.where(F.col("file_name").isin(*map(raw_file_name, datasets))))
 
 
-def read_csv_catalog(folder: Folder, suffix: str = YEARS_SUFFIX) -> dict[str, DataFrame]:
-    """Every well-formed ``*.csv`` file or folder inside ``folder``, cleaned, by dataset name."""
+def read_csv_catalog(
+    folder: Folder, suffix: str = YEARS_SUFFIX, line_breaks: bool = True
+) -> dict[str, DataFrame]:
+    """Every ``*.csv`` file or folder inside ``folder``, by ``read_clean_csv``, by dataset name."""
     if not folder.exists():
         raise FileNotFoundError(f"No raw folder at {folder.path}")
     pieces = defaultdict(list)
@@ -62,6 +64,7 @@ def read_csv_catalog(folder: Folder, suffix: str = YEARS_SUFFIX) -> dict[str, Da
         pieces[name.removesuffix(EXTENSION).replace(suffix, "")].append(folder / name)
 
     def read(dataset: str) -> DataFrame:
-        return stack(read_clean_csv(piece, DATASET_TYPES.get(dataset)) for piece in pieces[dataset])
+        declared = DATASET_TYPES.get(dataset)
+        return stack(read_clean_csv(piece, declared, line_breaks) for piece in pieces[dataset])
 
     return dict(zip(pieces, concurrently(folder.spark, (partial(read, name) for name in pieces))))

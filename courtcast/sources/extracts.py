@@ -1,6 +1,6 @@
 """Landed extracts of the statistics service, kept in folders by the request they answer."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast import schemas
-from courtcast.operators.columns import nans_to_nulls, stack
+from courtcast.operators.columns import nans_to_nulls
 from courtcast.schemas import PER_GAME, PLAYOFFS
 from courtcast.sources.folders import Folder
 from courtcast.sources.parquet import read_parquet, replace_partitions
@@ -17,19 +17,14 @@ PLAYER_MEASURES = {"Base": schemas.PLAYER_BASE_STATS, "Advanced": schemas.PLAYER
 LOG_LEVELS = {"P": schemas.PLAYER_GAME_LOGS, "T": schemas.TEAM_GAME_LOGS}
 
 
-def select_request(rows: DataFrame, seasons: Sequence[str], **parameters: str) -> DataFrame:
-    """The rows of the listed seasons whose other request columns equal ``parameters``."""
-    wanted = F.col("season").isin(list(seasons))
+def select_request(rows: DataFrame, seasons: Sequence[str] | None, **parameters: str) -> DataFrame:
+    """The rows of these seasons (None: all) whose other request columns equal ``parameters``."""
+    wanted = F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
     for name, value in parameters.items():
         wanted &= F.col(name) == value
     return rows.where(wanted)
 
 
-def stack_seasons(extracts: Mapping[str, DataFrame]) -> DataFrame:
-    """Tag single-season extracts with their season, and stack them by column name."""
-    return stack(rows.withColumn("season", F.lit(season)) for season, rows in extracts.items())
-
-
 @dataclass(frozen=True)
 class _Shelf:
     """Extracts that share their columns."""

@@ -60,11 +60,6 @@ class Folder:
         paths = (status.getPath().toString() for status in matches or ())
         return sorted(tuple(path.split("/")[-depth:]) for path in paths)
 
-    def largest_file_bytes(self) -> int:
-        """The size of this file, or of the largest file directly in this folder."""
-        statuses = self._file_system.listStatus(self._hadoop_path)
-        return max((status.getLen() for status in statuses), default=0)
-
     def mark(self, name: str) -> None:
         """Leave an empty file of this name in the folder."""
         self._file_system.create((self / name)._hadoop_path).close()

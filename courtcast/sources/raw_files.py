@@ -1,116 +1,192 @@
-"""Reading delivered CSV files, each with a header of its own, out of a table of their texts.
+"""Reading delivered CSV files, each with a header of its own and one record per line.
 
 Spark's CSV reader binds all files of a read to one header by position, so it cannot stack files
 whose columns differ. Here each file is cut into *blocks* of lines that carry the file's cleaned
-header with them; a block can then be checked and bound by name anywhere.
+header with them; a block can then be checked and bound by name anywhere. Blocks come from a table
+of whole texts (``split_into_blocks``) or from files of any size on disk (``read_blocks``).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtcast.functions.text import BYTE_ORDER_MARK, clean_header, csv_fields
+from courtcast.functions.numeric import floor_divide
+from courtcast.functions.text import BYTE_ORDER_MARK, clean_header, csv_fields, csv_width
 from courtcast.operators.binding import bind_columns, locate_columns, text_cells
 from courtcast.operators.columns import computed_once
+from courtcast.operators.joins import broadcast_if_small
+from courtcast.operators.ordered import running_totals
+from courtcast.operators.skew import spread_groups, with_group_aggregates
 from courtcast.sources.folders import Folder
+from courtcast.sources.parquet import store_for_reuse
 
 LINES_PER_BLOCK = 2000
 REJECTS_SCHEMA = "file_id long, file_name string, reason string, line_no long, record string"
+REJECT_COLUMNS = ("file_id", "file_name", "reason", "line_no", "record")
 
 
-def read_raw_files(folder: Folder) -> DataFrame:
-    """The files under a folder, in the shape of the table ``raw_files``.
-
-    The part files that Spark writes into a folder all go by that folder's name.
-    """
-    relative = F.substr(F.col("path"), F.lit(len(folder.absolute_path) + 2))
-    name = F.regexp_replace(relative, r"/part-[^/]*\z", "")
-    return (
-        folder.spark.read.format("binaryFile")
-        .load(folder.path, recursiveFileLookup=True)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            name.alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-    )
-
-
-def with_headers(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by its ``lines`` and what the first non-empty one, the header, says.
-
-    That is ``header_no``, ``raw_names``, cleaned ``names``, and ``file_fault`` if it is unusable.
-    """
-    text, names = F.col("file_text"), F.col("names")
-    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def _describe_header(rows: DataFrame) -> DataFrame:
+    """Replace the line ``header`` by ``raw_names``, cleaned ``names`` and any ``file_fault``."""
+    names = F.col("names")
     fault = (
-        F.when(F.col("_header").isNull(), "missing_header")
+        F.when(F.col("header").isNull(), "missing_header")
         .when(names.isNull(), "badly_quoted_header")
         .when(F.size(F.array_distinct(names)) < F.size(names), "colliding_names")
     )
     return (
-        files.withColumn("lines", F.split(F.coalesce(unmarked, F.lit("")), "\r?\n"))
-        .withColumn("_header", F.get(F.array_remove("lines", ""), 0))
-        .withColumn("header_no", F.array_position("lines", F.col("_header")))
-        .withColumn("raw_names", csv_fields(F.col("_header")))
+        rows.withColumn("raw_names", csv_fields(F.col("header")))
         .withColumn("names", F.transform("raw_names", clean_header))
         .withColumn("file_fault", fault)
-        .drop("file_text", "_header")
+        .drop("header")
     )
 
 
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add what the header, the first non-empty line of ``file_text``, says.
+
+    That is ``header_no``, ``raw_names``, cleaned ``names``, and ``file_fault`` if it is unusable.
+    """
+    start = rf"\A{BYTE_ORDER_MARK}?+((?:\r?\n)*+)((?:[^\r\n]++|\r(?!\n))*+)"
+    blank_lines, header = (F.regexp_extract("file_text", start, part) for part in (1, 2))
+    found = {
+        "header": F.nullif(header, F.lit("")),
+        "header_no": F.regexp_count(blank_lines, F.lit("\n")) + 1,
+    }
+    return _describe_header(files.withColumns(found))
+
+
 def split_into_blocks(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Cut every file into blocks of ``lines`` from ``first_line_no`` on, spread over the cluster.
 
     A file with a ``file_fault`` leaves one block without lines.
     """
-    usable = F.col("file_fault").isNull()
-    n_lines = F.when(usable, F.size("lines")).otherwise(1)
+    lines = F.when(F.col("file_fault").isNull(), F.split("file_text", "\r?\n"))
+    n_lines = F.coalesce(F.array_size("lines"), F.lit(1))
     starts = F.sequence(F.lit(1), n_lines, F.lit(lines_per_block))
     return (
         with_headers(files)
-        .drop("raw_names")
+        .withColumn("lines", lines)
+        .drop("file_text", "raw_names")
         .withColumn("first_line_no", F.explode(starts))
-        .withColumn("lines", F.when(usable, F.slice("lines", "first_line_no", lines_per_block)))
+        .withColumn("lines", F.slice("lines", "first_line_no", lines_per_block))
         .repartition("file_id", "first_line_no")
     )
 
 
-def _records(blocks: DataFrame) -> DataFrame:
-    """One row per ``record`` with its ``line_no`` and ``fields``, and one per unusable file.
+def _name_within(folder: Folder, uri: Column) -> Column:
+    """A file's path below ``folder``. Spark's part files go by their folder's name."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    relative = F.substr(path, F.lit(len(folder.absolute_path) + 2))
+    return F.regexp_replace(relative, r"/part-[^/]*\z", "")
+
 
-    ``reason`` says why a row is skipped, and is null for a sound record.
+def read_blocks(folder: Folder, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """The blocks of all files under a folder, as ``split_into_blocks`` gives them.
+
+    Files are read in splits, and no task holds one whole. A block learns its line numbers and its
+    file's header afterwards, from a table with one row per block.
     """
-    is_record = (F.col("record") != "") & (F.col("line_no") > F.col("header_no"))
-    records = (
+    block = ["uri", "split", "block_no"]
+    numbered = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("order"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    blocks = store_for_reuse(
+        numbered.withColumn("block_no", floor_divide(F.col("order"), lines_per_block))
+        .transform(spread_groups, block)
+        .groupBy(*block)
+        .agg(F.sort_array(F.collect_list(F.struct("order", "line")))["line"].alias("lines"))
+    )
+
+    first_text = F.get(F.array_remove("lines", ""), 0)
+    outlines = blocks.select(
+        *block,
+        F.size("lines").alias("n_lines"),
+        first_text.alias("first_text"),
+        F.array_position("lines", first_text).alias("text_place"),
+    )
+    text_no = F.col("first_line_no") + F.col("text_place") - 1
+    header = {"header": F.min_by("first_text", text_no), "header_no": F.min(text_no)}
+    placed = running_totals(store_for_reuse(outlines), ["uri"], block[1:], ["n_lines"]).withColumn(
+        "first_line_no", F.col("n_lines_so_far") - F.col("n_lines") + 1
+    )
+    headed = with_group_aggregates(placed, ["uri"], header, salt_by="first_line_no")
+    is_usable = F.col("file_fault").isNull()
+    return (
+        blocks.join(broadcast_if_small(headed.select(*block, "first_line_no", *header)), block)
+        .transform(_describe_header)
+        .where(is_usable | (F.col("first_line_no") == 1))
+        .withColumn("lines", F.when(is_usable, F.col("lines")))
+        .withColumn("file_id", F.xxhash64("uri"))
+        .withColumn("file_name", _name_within(folder, F.col("uri")))
+        .drop(*block, "raw_names")
+    )
+
+
+def _is_record(line: Column, offset: Column) -> Column:
+    return (line != "") & (F.col("first_line_no") + offset > F.col("header_no"))
+
+
+def records_in_block() -> Column:
+    """How many of a block's lines are records, sound or not; null for an unusable file."""
+    return F.array_size(F.filter("lines", _is_record))
+
+
+def _records(blocks: DataFrame) -> DataFrame:
+    """One row per ``record`` with its ``line_no``, and one per unusable file."""
+    return (
         blocks.withColumn("width", F.array_size("names"))
         .select("*", F.posexplode_outer("lines").alias("_offset", "record"))
+        .where(_is_record(F.col("record"), F.col("_offset")) | F.col("file_fault").isNotNull())
         .withColumn("line_no", F.col("first_line_no").cast("bigint") + F.col("_offset"))
-        .where(is_record | F.col("file_fault").isNotNull())
     )
-    reason = (
+
+
+def _reason(n_fields: Column) -> Column:
+    """Why a row of ``_records`` is skipped; null for a sound record."""
+    return (
         F.when(F.col("file_fault").isNotNull(), F.col("file_fault"))
-        .when(F.col("fields").isNull(), "badly_quoted_record")
-        .when(F.size("fields") > F.col("width"), "overlong_record")
+        .when(n_fields.isNull(), "badly_quoted_record")
+        .when(n_fields > F.col("width"), "overlong_record")
     )
-    split = computed_once(records, csv_fields(F.col("record")).alias("fields"))
-    return split.withColumn("reason", reason)
 
 
-def typed_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """The sound records as rows of ``schema``, bound by cleaned name, after the ``keep`` columns.
+def judged_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Every record and unusable file: the ``keep`` columns, ``reason``, and those of ``schema``.
 
-    ``keep`` may name ``line_no`` and columns of the files. A value is null if its file lacks the
-    column, its record is too short, or ``parse_value`` finds none.
+    ``keep`` may name ``line_no``, ``record``, ``is_short`` and columns of the files. Only a row
+    with a reason has its ``record``, and only one without has values. They are bound by cleaned
+    name, and are null if the file lacks the column, the record is too short, or ``parse_value``
+    finds none.
     """
     records = _records(locate_columns(blocks, "names", schema))
-    return bind_columns(records.where(F.col("reason").isNull()), schema, text_cells("fields"), keep)
+    n_fields, is_sound = F.array_size("fields"), F.col("reason").isNull()
+    judged = (
+        computed_once(records, csv_fields(F.col("record")).alias("fields"))
+        .withColumns({"reason": _reason(n_fields), "is_short": n_fields < F.col("width")})
+        .withColumn("record", F.when(~is_sound, F.col("record")))
+        .withColumn("fields", F.when(is_sound, F.col("fields")))
+    )
+    return bind_columns(judged, schema, text_cells("fields"), [*keep, "reason"])
+
+
+def typed_records(blocks: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The sound ``judged_records``, without the reason."""
+    records = _records(locate_columns(blocks, "names", schema))
+    split = computed_once(records, csv_fields(F.col("record")).alias("fields"))
+    sound = split.where(_reason(F.array_size("fields")).isNull())
+    return bind_columns(sound, schema, text_cells("fields"), keep)
 
 
 def rejects(blocks: DataFrame) -> DataFrame:
-    """The skipped files and records, each with its ``reason``. A file has no ``line_no``."""
-    skipped = _records(blocks).where(F.col("reason").isNotNull())
-    return skipped.select("file_id", "file_name", "reason", "line_no", "record")
+    """The skipped files and records, each with its ``reason``. A file has no ``line_no``.
+
+    Fields are only counted here, which costs a fraction of taking them apart.
+    """
+    counted = computed_once(_records(blocks), csv_width(F.col("record")).alias("n_fields"))
+    judged = counted.withColumn("reason", _reason(F.col("n_fields")))
+    return judged.dropna(subset="reason").select(*REJECT_COLUMNS)

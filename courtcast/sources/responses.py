@@ -1,33 +1,43 @@
-"""Reading the JSON responses of the statistics service."""
+"""Reading the JSON responses of the statistics service.
+
+Both readers parse each payload once, and store what they found before they return it.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from courtcast.execution import switched_on
 from courtcast.functions.text import parse_value
 from courtcast.operators.binding import bind_columns, locate_columns
 from courtcast.operators.columns import computed_once
 from courtcast.operators.ranking import first_row
+from courtcast.sources.parquet import store_for_reuse
 
 REQUEST = ("league_id", "season", "season_type", "per_mode")
 HTTP_OK = 200
 
+# JSON lets an object repeat a key, and the last value counts. By default Spark rejects the text.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def _list_at(document: Column | str, path: str, element_type: str = "variant") -> Column:
     """The JSON list at ``path``, or null if there is none."""
     return F.try_variant_get(document, path, f"array<{element_type}>")
 
 
-def with_result_set(responses: DataFrame) -> DataFrame:
+def _with_result_set(responses: DataFrame) -> DataFrame:
     """Replace ``payload`` by its first result set's ``headers``, in lower case, and ``entries``.
 
-    ``fault`` says why a response is no good, and is null for a good one.
+    ``reason`` says why a response is no good, and is null for a good one.
     """
     # The parser stops after one value. Inside a list, nothing can trail that value unnoticed.
     listed = _list_at(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]"))), "$")
     document = F.when(F.size("_listed") == 2, F.get("_listed", 0))
     headers = _list_at(document, "$.resultSets[0].headers", "string")
-    fault = (
+    reason = (
         F.when(F.col("http_status").isNull(), "connection_failed")
         .when(F.col("http_status") != HTTP_OK, "http_error")
         .when(document.isNull(), "invalid_json")
@@ -38,27 +48,24 @@ def with_result_set(responses: DataFrame) -> DataFrame:
         F.transform(headers, lambda header: F.lower(header)).alias("headers"),
         _list_at(document, "$.resultSets[0].rowSet").alias("entries"),
     )
-    return opened.withColumn("fault", fault).drop("payload", "_listed")
+    return opened.withColumn("reason", reason).drop("payload", "_listed")
 
 
-def _latest_entries(parsed: DataFrame) -> DataFrame:
-    """One row per ``entry`` of each request's latest good response, with any ``fault``."""
-    good = parsed.where(F.col("fault").isNull())
-    latest = first_row(good, REQUEST, [F.desc("fetched_at"), F.desc("response_id")])
-    sized = latest.withColumn("width", F.size("headers"))
-    entries = sized.withColumn("entry", F.explode("entries"))
-    fault = F.when(F.col("cells").isNull(), "entry_not_a_list").when(
-        F.size("cells") != F.col("width"), "wrong_entry_length"
-    )
-    return computed_once(entries, _list_at("entry", "$").alias("cells")).withColumn("fault", fault)
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Replace ``payload`` by ``n_entries``, and the ``reason`` if the response is no good."""
+    with switched_on(responses.sparkSession, _REPEATED_KEYS):
+        sized = _with_result_set(responses).withColumn("n_entries", F.array_size("entries"))
+        return store_for_reuse(sized.drop("headers", "entries"))
 
 
-def result_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """The entries of each request's latest good response, as rows of ``schema``.
+def _without_superseded(parsed: DataFrame, request: Sequence[str]) -> DataFrame:
+    """Each request's latest good response, and all responses that are no good."""
+    apart = parsed.withColumn("_failure", F.when(F.col("reason").isNotNull(), F.col("response_id")))
+    return first_row(apart, [*request, "_failure"], [F.desc("fetched_at"), F.desc("response_id")])
 
-    They are tagged with their response and request. Columns bind to headers by name, ignoring
-    case; a missing header or a value that does not fit the column's type gives null.
-    """
+
+def _typed_entries(parsed: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+    """One row per entry of a good response and one per other response, with any ``reason``."""
 
     def cell(position: Column, data_type: DataType) -> Column:
         text = F.get("texts", position)
@@ -66,15 +73,37 @@ def result_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
             return F.when(F.schema_of_variant(F.get("cells", position)) == "STRING", text)
         return parse_value(text, data_type)
 
-    entries = _latest_entries(locate_columns(parsed, "headers", schema))
-    sound = entries.where(F.col("fault").isNull())
-    as_text = computed_once(sound, _list_at("entry", "$", "string").alias("texts"))
-    return bind_columns(as_text, schema, cell, ["response_id", *REQUEST])
+    is_good = F.col("reason").isNull()
+    each = F.explode(F.when(is_good, F.col("entries")).otherwise(F.array(F.lit(None))))
+    reason = (
+        F.when(~is_good, F.col("reason"))
+        .when(F.col("cells").isNull(), "entry_not_a_list")
+        .when(F.size("cells") != F.col("width"), "wrong_entry_length")
+    )
+    located = locate_columns(parsed, "headers", schema).withColumn("width", F.size("headers"))
+    entries = computed_once(
+        located.withColumn("entry", each),
+        _list_at("entry", "$").alias("cells"),
+        _list_at("entry", "$", "string").alias("texts"),
+    )
+    judged = entries.withColumn("reason", reason)
+    quoted = judged.withColumn("entry", F.when(~is_good, F.to_json("entry")))
+    return bind_columns(quoted, schema, cell, [*keep, "reason", "entry"])
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """The responses that are no good and the entries that ``result_rows`` skips, with reasons."""
-    columns = ["response_id", *REQUEST, F.col("fault").alias("reason")]
-    entries = _latest_entries(parsed).select(*columns, F.to_json("entry").alias("entry"))
-    both = entries.unionByName(parsed.select(*columns), allowMissingColumns=True)
-    return both.where(F.col("reason").isNotNull())
+def read_entries(
+    responses: DataFrame, schema: StructType, keep: Sequence[str], latest_of: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of the good responses as rows of ``schema``, and what had to be skipped.
+
+    Both start with the responses' ``keep`` columns. Columns bind to headers by name, ignoring case;
+    a missing header or a value that does not fit the column's type gives null. Skipped responses
+    and entries have a ``reason``, and the latter their text as ``entry``. Among good responses that
+    agree in ``latest_of``, if given, only the latest counts.
+    """
+    with switched_on(responses.sparkSession, _REPEATED_KEYS):
+        parsed = _with_result_set(responses)
+        counting = _without_superseded(parsed, latest_of) if latest_of else parsed
+        entries = store_for_reuse(_typed_entries(counting, schema, keep))
+    sound = entries.where(F.col("reason").isNull()).drop("reason", "entry")
+    return sound, entries.dropna(subset="reason").drop(*schema.names)

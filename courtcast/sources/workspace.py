@@ -25,6 +25,11 @@ class Layer:
         """Store a table in place of any earlier one, and return it as stored."""
         return (write_csv if self.as_csv else write_parquet)(rows, self.location(name))
 
+    def withdraw(self, name: str) -> None:
+        """Set a table aside, if there is one, so that no reader takes it for current."""
+        if self.location(name).exists():
+            self.location(name).set_aside()
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The columns of ``schema``, found by name; those that the table lacks are null."""
         if self.as_csv:

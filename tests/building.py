@@ -1,5 +1,6 @@
 """Small landed tables for tests. All names and figures here are made up."""
 
+import re
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -98,15 +99,41 @@ def landed_rows(data_dir: str, table: str) -> list[dict]:
 
 
 _NEVER_NULL = {"player_id", "team_id", "game_id", "fetched_at", *_REQUEST}
+_JUNK_NUMBERS = ("12f", "3d", "0x1p3", "1.5.2", "1e", "-2.5e-1", "Infinity")
+
+
+def _damaged_copies(tables: dict[str, list[dict]], random: np.random.Generator) -> None:
+    """Deliver every file and response again, with junk for numbers, cut lines and repeated keys."""
+
+    def with_junk(text: str, form: str) -> str:
+        def spoil(number: re.Match) -> str:
+            is_spoilt = random.random() < 0.02
+            return form.format(random.choice(_JUNK_NUMBERS)) if is_spoilt else number[0]
+
+        return re.sub(r"(?<=[, ])\d+\.\d+(?=,)", spoil, text)
+
+    def cut(record: str) -> str:
+        return random.choice([record, record.rsplit(",", 4)[0], f'"{record}'], p=[0.9, 0.05, 0.05])
+
+    for file in [row for row in tables["raw_files"] if row["file_text"]]:
+        text = "\n".join(map(cut, with_junk(file["file_text"], "{}").split("\n")))
+        tables["raw_files"].append({**file, "file_id": -1 - file["file_id"], "file_text": text})
+    for old in [row for row in tables["stat_responses"] if row["payload"]]:
+        payload = with_junk(old["payload"], '"{}"').replace("{", '{"note": 1, "note": 2, ', 1)
+        changes = {"response_id": -1 - old["response_id"], "payload": payload}
+        changes["fetched_at"] = old["fetched_at"] + timedelta(1)
+        tables["stat_responses"].append(old | changes)
 
 
 def roughen(data_dir: str, folder: Path) -> str:
     """A copy of the tables with made-up faults: nulls, infinities, zeros, repeats and refetches.
 
-    Some refetched games even move to another season or season type.
+    Some refetched games even move to another season or season type, and files and responses are
+    damaged.
     """
     random = np.random.default_rng(7)
     tables = {name: landed_rows(data_dir, name) for name in TABLE_SCHEMAS}
+    _damaged_copies(tables, np.random.default_rng(8))
     for name, rows in tables.items():
         if name in ("stat_responses", "raw_files"):
             continue

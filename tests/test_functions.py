@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 from courtcast.functions.metrics import METRIC_INPUTS, efficiency_metrics
 from courtcast.functions.numeric import finite, offset_from, round_half_even
 from courtcast.functions.stages import deep_playoff_run, playoff_stage
-from courtcast.functions.text import clean_header, csv_fields, parse_value
+from courtcast.functions.text import clean_header, csv_fields, csv_width, parse_value
 from courtcast.operators.columns import clean_names
 from tests.building import team_season
 
@@ -109,13 +109,16 @@ def test_headers_are_cleaned_alike_as_data_and_as_column_names(spark):
 def test_csv_fields_undo_standard_quoting(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    assert evaluate(spark, csv_fields(F.col("x")), text.getvalue().splitlines()) == records
+    lines = text.getvalue().splitlines()
+    assert evaluate(spark, csv_fields(F.col("x")), lines) == records
+    assert evaluate(spark, csv_width(F.col("x")), lines) == list(map(len, records))
 
 
 def test_stray_and_open_quotes_are_bad_quoting(spark):
     # Corrupted on purpose.
     records = ['a"b,c', '"a"b,c', 'a,"b', 'a, "b"', '"a""']
     assert evaluate(spark, csv_fields(F.col("x")), records) == [None] * 5
+    assert evaluate(spark, csv_width(F.col("x")), records) == [None] * 5
 
 
 def test_a_very_long_record_is_read_whole(spark):
@@ -129,6 +132,8 @@ def test_a_very_long_record_is_read_whole(spark):
         (StringType(), {" a ": " a ", "007": "007", "NA": None, "na": "na", "": None}),
         (LongType(), {"007": 7, "-3": -3, "12.0": 12, "12.5": None, "9" * 20: None, "--": None}),
         (DoubleType(), {"1e2": 100.0, "-.5": -0.5, "inf": None, "nan": None, "tbd": None}),
+        (DoubleType(), {"12f": None, "3d": None, "0x1p3": None, " +5. ": 5.0, "1e999": None}),
+        (LongType(), {"1.0E10": 10**10, "1e-1": None, "1e-99": None, "1e19": None, "12f": None}),
         (DateType(), {"2020-02-29": date(2020, 2, 29), "2021-02-29": None, "2011-12": None}),
     ],
 )

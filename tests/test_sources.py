@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,13 +13,27 @@ from courtcast.schemas import PLAYER_GAME_LOGS
 from courtcast.sources.csv_files import read_clean_csv, read_csv, write_csv
 from courtcast.sources.datasets import read_csv_catalog
 from courtcast.sources.folders import Folder
-from courtcast.sources.raw_files import read_raw_files, split_into_blocks, typed_records
+from courtcast.sources.raw_files import read_blocks, rejects, split_into_blocks, typed_records
 from courtcast.sources.tables import Tables
+from courtcast.sources.workspace import Workspace
 from tests.building import land, line, moment, raw_file, response
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 LOGS = "game_logs_2015_2025.csv"
 MARK = "\N{BYTE ORDER MARK}"
+EITHER_WAY = pytest.mark.parametrize("line_breaks", [False, True], ids=["split", "whole"])
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def csv_on_disk(spark, folder, text: str) -> Folder:
+    (folder / "a.csv").write_bytes(text.encode())
+    return Folder(spark, str(folder))
 
 
 def test_game_log_files_bind_by_name_and_quarantine_the_rest(spark, tmp_path):
@@ -177,12 +191,12 @@ def test_reading_fails_on_a_header_that_does_not_match(spark, tmp_path):
         read_csv(folder, StructType.fromDDL("b int, a int")).collect()
 
 
-@pytest.mark.parametrize("max_unsplit_bytes", [1, 1000], ids=["split", "whole"])
-def test_foreign_csv_has_declared_types_and_infers_the_rest(spark, tmp_path, max_unsplit_bytes):
+@EITHER_WAY
+def test_foreign_csv_has_declared_types_and_infers_the_rest(spark, tmp_path, line_breaks):
     text = MARK + "SEASON,Game Id,PTS,W RANK,Seats,Share,Note\r\n2011-12,007,NA,1,5,0.5,5\r\n"
     (tmp_path / "a.csv").write_bytes((text + "2010-11,008,3,2,N/A,1,x\r\n").encode())
     source = Folder(spark, str(tmp_path)) / "a.csv"
-    rows = read_clean_csv(source, PLAYER_GAME_LOGS, max_unsplit_bytes)
+    rows = read_clean_csv(source, PLAYER_GAME_LOGS, line_breaks)
     assert rows.dtypes == [
         ("season", "string"),
         ("game_id", "string"),
@@ -208,7 +222,102 @@ def test_a_folder_on_disk_as_catalog_and_as_delivered_files(spark, tmp_path):
 
     catalog = {name: rows_of(rows) for name, rows in read_csv_catalog(folder).items()}
     assert catalog == dict.fromkeys(["a", "b c+d", "parts"], [(1,)])
-    delivered = rows_of(read_raw_files(folder), "file_name", "file_text")
-    assert delivered == [(name, "N\n1\n") for name in [*names, "parts.csv"]]
+    delivered = rows_of(read_blocks(folder), "file_name", "lines")
+    assert delivered == [(name, ["N", "1"]) for name in [*names, "parts.csv"]]
     with pytest.raises(FileNotFoundError):
         read_csv_catalog(folder / "missing")
+
+
+@pytest.mark.parametrize("n_records", [1, 200])
+def test_a_quoted_line_break_is_one_field_at_any_size(spark, tmp_path, tiny_splits, n_records):
+    source = csv_on_disk(spark, tmp_path, "id,name\n" + '1,"Smith\nJr, John"\n' * n_records)
+    assert rows_of(read_clean_csv(source)) == [(1, "Smith\nJr, John")] * n_records
+    with pytest.raises(Exception, match="badly quoted record"):
+        read_clean_csv(source, line_breaks=False).count()
+
+
+@EITHER_WAY
+def test_short_records_are_padded(spark, tmp_path, line_breaks):
+    source = csv_on_disk(spark, tmp_path, 'a,reason,c\n1\n\n2,"x,y,z"\r\n3,z,4\n5,')
+    assert rows_of(read_clean_csv(source, line_breaks=line_breaks)) == [
+        (1, None, None),
+        (2, "x,y,z", None),
+        (3, "z", 4),
+        (5, None, None),
+    ]
+
+
+@EITHER_WAY
+@pytest.mark.parametrize("record", ["1,2,3", "1,2,", '1,"a"b', '"1,2'])
+def test_overlong_and_badly_quoted_records_fail(spark, tmp_path, line_breaks, record):
+    source = csv_on_disk(spark, tmp_path, f"pts,w_rank\n1,2\n{record}\n")
+    with pytest.raises(Exception, match="badly quoted record|Unescaped quote"):
+        read_clean_csv(source, PLAYER_GAME_LOGS, line_breaks).count()
+
+
+def test_files_on_disk_are_read_in_splits_like_delivered_texts(spark, tmp_path, tiny_splits):
+    body = "\r\n".join(f'{n},"x' if n % 50 == 0 else f"{n},a\rb" for n in range(300))
+    text, schema = "\n" * 300 + f"N,Note\r\n{body}", StructType.fromDDL("n long, note string")
+    on_disk = read_blocks(csv_on_disk(spark, tmp_path, text), lines_per_block=20)
+    files = spark.createDataFrame([(1, "a.csv", text)], ["file_id", "file_name", "file_text"])
+    delivered = split_into_blocks(files)
+
+    assert on_disk.count() > 30
+    assert_same_rows(*(typed_records(way, schema, ["line_no"]) for way in (on_disk, delivered)))
+    assert rows_of(rejects(on_disk), "line_no") == [(302 + n,) for n in range(0, 300, 50)]
+
+
+def test_damaged_game_logs_on_disk_are_processed_or_quarantined(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "b.csv").write_text("pts,PTS\n1,2\n")
+    source = csv_on_disk(spark, raw, MARK + 'GAME ID,PTS\n007,1\n"008,2\n009\n010,3,x\n')
+    outcomes = processing.process_game_log_files(source, Workspace(spark, tmp_path))
+    assert rows_of(outcomes, "outcome", "game_id", "pts") == [
+        ("bad_quotes", None, None),
+        ("ok", "007", 1),
+        ("overlong", None, None),
+        ("padded", "009", None),
+    ]
+    processed = spark.read.parquet(str(tmp_path / "processed/game_logs"))
+    assert rows_of(processed, "game_id") == [("007",), ("009",)]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine/raw_files"))
+    assert rows_of(quarantine, "file_name", "record", "reason") == [
+        ("a.csv", '"008,2', "badly_quoted_record"),
+        ("a.csv", "010,3,x", "overlong_record"),
+        ("b.csv", None, "colliding_names"),
+    ]
+
+
+def test_a_fully_rejected_dataset_serves_no_old_rows(spark, tmp_path):
+    names = ["x.csv", "player_per_game_playoffs.csv", "player_advanced_playoffs.csv"]
+    for run, text in enumerate(["player_id,team_id,season\n1,1,a", "a,A\n1,2"]):
+        files = [raw_file(number, name, text) for number, name in enumerate(names)]
+        processing.process_raw_folder(spark, land(tmp_path / str(run), raw_files=files), tmp_path)
+        assert len(list(tmp_path.glob("processed/[!_]*"))) == (0 if run else 4)
+
+
+def test_a_payload_may_repeat_a_key(spark, tmp_path):
+    entries = '[[1e10, "12f", {"a": 1, "a": 2}]]'
+    result = f'{{"headers": ["TEAM_ID", "MIN", "X"], "rowSet": {entries}}}'
+    text = f'{{"resource": "a", "resource": "b", "resultSets": [{result}]}}'
+    data_dir = land(tmp_path, stat_responses=[response(1, text)])
+    teams = collection.ingest_stat_responses(spark, data_dir)
+    assert rows_of(teams, "team_id", "min") == [(10**10, None)]
+    asked = collection.collection_coverage(spark, data_dir).where("n_attempts > 0")
+    assert rows_of(asked, "outcome") == [("complete",)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_player_responses_become_three_datasets(spark, tmp_path):
+    logs = payload(["GAME_DATE", "GAME_ID", "PLAYER_NAME"], [["2021-05-01", "007", ""]])
+    landed = [response(1, logs), response(2, logs), response(3, logs[:-1])]
+    table = Tables(spark, land(tmp_path, stat_responses=landed)).read("stat_responses")
+    of_logs = table.selectExpr("*", "'game_logs' AS dataset")
+    stored = collection.ingest_player_datasets(of_logs, Workspace(spark, tmp_path))
+
+    expected = [("007", date(2021, 5, 1), "")] * 2
+    assert rows_of(stored.pop("game_logs"), "game_id", "game_date", "player_name") == expected
+    assert [rows.count() for rows in stored.values()] == [0, 0]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine/game_logs_responses"))
+    assert rows_of(quarantine, "reason") == [("invalid_json",)]

@@ -9,7 +9,6 @@ from courtcast.operators import columns, seasons
 from courtcast.operators.merge import merge_left_wins
 from courtcast.operators.ranking import best_team_first, first_rows, latest_per_key, unseen_rows
 from courtcast.operators.skew import deal_evenly
-from courtcast.sources.extracts import stack_seasons
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -49,12 +48,12 @@ def test_conform_orders_casts_and_fills(spark):
     assert rows_of(columns.conform(with_columns(spark, "a", "b"), schema)) == [(1.0, None)]
 
 
-def test_seasons_are_tagged_and_stacked_by_name(spark):
-    stacked = stack_seasons(
-        {
-            "2020-21": spark.createDataFrame([(1, 2)], "a int, b int"),
-            "2021-22": spark.createDataFrame([(3, 4)], "c int, a int"),
-        }
+def test_seasons_are_stacked_by_name(spark):
+    stacked = columns.stack(
+        [
+            spark.createDataFrame([("2020-21", 1, 2)], "season string, a int, b int"),
+            spark.createDataFrame([(3, 4, "2021-22")], "c int, a int, season string"),
+        ]
     )
     assert rows_of(stacked, "season", "a", "b", "c") == [
         ("2020-21", 1, 2, None),
