@@ -5,22 +5,32 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast import plans, streaming
-from courtcast.models.forest import ForestSettings
+from courtcast.models.forest import FULLY_GROWN, ForestSettings
 from courtcast.plans.collection import collect_raw_datasets
 from courtcast.plans.end_to_end import forecast_from_feature_layer, process_raw_layer
 from courtcast.plans.features import write_feature_layer
 from courtcast.plans.forecasts import forecast_reports
-from courtcast.plans.processing import process_files
+from courtcast.plans.processing import process_blocks
 from courtcast.schemas import SEASONS
 from courtcast.session import build_session
 from courtcast.sources.datasets import csv_files
-from courtcast.sources.raw_files import read_raw_files
+from courtcast.sources.raw_files import read_blocks
 from courtcast.sources.workspace import Workspace
 
+_TEXT_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    Sequence[str]: lambda text: text.split(","),
+    Sequence[str] | None: lambda text: text.split(","),
+    Sequence[int]: lambda text: [int(value) for value in text.split(",")],
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``plans`` and ``streaming`` that takes ``(spark, data_dir)``."""
@@ -45,26 +55,57 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> dict[str, Data
 def _process(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     workspace = Workspace(spark, options.output, options.csv)
     if options.quarantine:
-        return {"catalog": process_files(csv_files(read_raw_files(workspace.raw)), workspace)}
-    return process_raw_layer(workspace)
+        return {"catalog": process_blocks(csv_files(read_blocks(workspace.raw)), workspace)}
+    return process_raw_layer(workspace, line_breaks=not options.split)
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     return {"playoff dataset": write_feature_layer(Workspace(spark, options.output, options.csv))}
 
 
+def _forest_settings(options: argparse.Namespace, usual: ForestSettings) -> ForestSettings:
+    given = {field.name: getattr(options, field.name) for field in fields(ForestSettings)}
+    changes = {name: value for name, value in given.items() if value is not None}
+    return replace(FULLY_GROWN if options.fully_grown else usual, **changes)
+
+
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
-    settings = ForestSettings(options.trees, options.seed, options.max_depth)
+    settings = _forest_settings(options, ForestSettings())
     workspace = Workspace(spark, options.output, options.csv)
     return forecast_reports(forecast_from_feature_layer(workspace, settings))
 
 
+def _settable(job: Callable) -> dict[str, Callable[[str], object]]:
+    """The parameters of a job that ``--set`` can give, each with its way of reading text."""
+    return {
+        name: _TEXT_READERS[parameter.annotation]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.annotation in _TEXT_READERS and name != "data_dir"
+    }
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
     job = jobs()[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        return {options.job: job(spark, options.data, options.output)}
+    parameters, readers = inspect.signature(job).parameters, _settable(job)
+    given = dict(assignment.partition("=")[::2] for assignment in options.set)
+    if unknown := given.keys() - readers.keys():
+        raise SystemExit(f"{options.job} takes {sorted(readers)}, but not {sorted(unknown)}")
+    arguments = {name: readers[name](text) for name, text in given.items()}
+    if "settings" in parameters:
+        arguments["settings"] = _forest_settings(options, parameters["settings"].default)
+
+    if "output_dir" in parameters:
+        return {options.job: job(spark, options.data, options.output, **arguments)}
     results = Workspace(spark, options.output).scores
-    return {options.job: results.write(options.job, job(spark, options.data))}
+    return {options.job: results.write(options.job, job(spark, options.data, **arguments))}
+
+
+def _add_forest_options(command: argparse.ArgumentParser) -> None:
+    forest = command.add_argument_group("for jobs that grow a forest")
+    forest.add_argument("--fully-grown", action="store_true", help="split until leaves are pure")
+    forest.add_argument("--trees", dest="num_trees", type=int)
+    for option in ("--seed", "--max-depth", "--min-leaf-rows", "--max-bins"):
+        forest.add_argument(option, type=int)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,13 +130,21 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument(
         "--quarantine", action="store_true", help="set bad files and records aside, and go on"
     )
+    process.add_argument(
+        "--split", action="store_true", help="read files in pieces; no field may hold a line break"
+    )
     add("features", _features, "clean tables to modeling datasets")
-    forecast = add("forecast", _forecast, "modeling datasets to ranked predictions")
-    forecast.add_argument("--trees", type=int, default=ForestSettings.num_trees)
-    forecast.add_argument("--seed", type=int, default=ForestSettings.seed)
-    forecast.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    _add_forest_options(add("forecast", _forecast, "modeling datasets to ranked predictions"))
     run = add("run", _run, "run one job by name", reads_tables=True)
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job; commas separate the values of a list",
+    )
+    _add_forest_options(run)
     return parser
 
 

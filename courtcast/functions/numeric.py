@@ -1,10 +1,14 @@
 """Arithmetic in which a value that is not a usable number is null."""
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# P(X <= n) for a Poisson variable of mean 1, as far as a 32-bit hash can tell it from 1.
+_POISSON_LEVELS = tuple(accumulate(1 / (math.e * math.factorial(n)) for n in range(12)))
+
 
 def is_finite(number: Column) -> Column:
     """Whether a double is neither NaN, which Spark orders above infinity, nor infinite."""
@@ -47,3 +51,10 @@ def offset_from(value: Column, origin: Column) -> Column:
 def without_noise(value: Column | str) -> Column:
     """Round to nine decimals, so that ratios which are equal on paper compare as equal."""
     return F.round(value, 9)
+
+
+def poisson_draw(*seeds: Column | str) -> Column:
+    """A Poisson count of mean 1 that depends only on the seeds' values."""
+    hashed = F.hash(*seeds)
+    cases = (F.when(hashed < round((p - 0.5) * 2**32), n) for n, p in enumerate(_POISSON_LEVELS))
+    return F.coalesce(*cases, F.lit(len(_POISSON_LEVELS)))

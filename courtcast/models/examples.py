@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.execution import materialize
 from courtcast.functions.metrics import DESCRIPTIVE_METRICS, MODEL_FEATURES, efficiency_metrics
 from courtcast.functions.numeric import finite
 from courtcast.functions.stages import deep_playoff_run, playoff_stage
@@ -29,11 +28,10 @@ def combine_datasets(playoffs: DataFrame, regular: DataFrame | None = None) -> D
     """The examples of the main forecast, from the two modeling datasets.
 
     The latest regular season, if given, is added with every team labelled 0. A row with any value
-    missing is dropped, even if the model ignores that value. Every user reads the result several
-    times, so it comes checkpointed.
+    missing is dropped, even if the model ignores that value.
     """
     combined = playoffs if regular is None else append_latest_regular(playoffs, regular)
-    return materialize(label_complete_rows(combined).drop(*DESCRIPTIVE_METRICS))
+    return label_complete_rows(combined).drop(*DESCRIPTIVE_METRICS)
 
 
 def forecast_examples(tables: Tables, keep: Sequence[str] = TEAM_IDENTIFIERS) -> DataFrame:

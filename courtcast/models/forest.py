@@ -23,6 +23,8 @@ _MIN_ROWS_PER_TASK = 1_000
 _TASKS_FOR_SMALL_DATA = 8
 # Each task sends split statistics to every other, which limits how many are worth having.
 _MAX_TASKS = 8192
+# In deeper trees, remembering each row's node beats walking down from the root at every level.
+_DEEP = 12
 
 # Weights on a binary grid add up exactly, so the order in which tasks finish cannot tip a split.
 _WEIGHT_GRID = 2.0**16
@@ -59,6 +61,10 @@ class ForestSettings:
     max_bins: int = 32
 
 
+# Trees that split until their leaves are pure, as far as Spark lets them. They grow with the data.
+FULLY_GROWN = ForestSettings(max_depth=30, max_bins=256)
+
+
 def features_per_split(n_features: int) -> int:
     """The square root, rounded down. Spark's own 'sqrt' rounds up."""
     return math.isqrt(n_features)
@@ -99,6 +105,8 @@ class TrainingSet:
 
     A forest depends only on its training rows' values, not on their order or partitioning. With a
     ``fold`` column, a fit names the folds it trains on; rows with a null fold are in every fit.
+    ``rows`` is the layout: ``fold``, ``label``, the features and the ``keep`` columns. A caller
+    that has the number of rows per fold and label at hand may pass these ``counts``.
     """
 
     def __init__(
@@ -108,16 +116,19 @@ class TrainingSet:
         n_classes: int = 2,
         fold: str | None = None,
         features: Sequence[str] = MODEL_FEATURES,
+        keep: Sequence[str] = (),
+        counts: Sequence[tuple] | None = None,
     ):
         fold_column = F.col(fold) if fold else F.lit(None).cast("string")
         labelled = examples.where(F.col(label).isNotNull())
-        rows = labelled.select(fold_column.alias("fold"), F.col(label).alias("label"), *features)
+        roles = fold_column.alias("fold"), F.col(label).alias("label")
+        rows = labelled.select(*roles, *features, *keep)
         self._features = features
         self._n_classes = n_classes
-        self._counts = rows.groupBy("fold", "label").count().collect()
+        self._counts = counts or rows.groupBy("fold", "label").count().collect()
         self.folds = sorted({fold for fold, _, _ in self._counts if fold is not None})
         n_rows = sum(n for _, _, n in self._counts)
-        self._rows = deal_evenly(rows, training_partitions(n_rows, max(1, len(self.folds) // 2)))
+        self.rows = deal_evenly(rows, training_partitions(n_rows, max(1, len(self.folds) // 2)))
 
     def class_counts(self, folds: Collection = ()) -> Counter:
         """The number of training rows of each class."""
@@ -149,7 +160,7 @@ class TrainingSet:
         if not weights:
             raise ValueError("There are no rows to train on.")
         classes = {"ml_attr": {"type": "nominal", "num_vals": self._n_classes}}
-        rows = self._rows.where(F.col("fold").isNull() | F.col("fold").isin(*folds)).select(
+        rows = self.rows.where(F.col("fold").isNull() | F.col("fold").isin(*folds)).select(
             feature_vector(self._features),
             F.col("label").cast("double").alias("label", metadata=classes),
             weight_of("label", weights).alias("weight"),
@@ -162,6 +173,7 @@ class TrainingSet:
             maxBins=settings.max_bins,
             featureSubsetStrategy=str(features_per_split(len(self._features))),
             weightCol="weight",
+            cacheNodeIds=settings.max_depth > _DEEP,
         )
         return learner.fit(rows)
 

@@ -1,28 +1,49 @@
 """The latest season held out, and everything else to train on."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.models.forest import Forest, ForestSettings, TrainingSet
-from courtcast.operators.seasons import in_season, is_auxiliary, max_season
+from courtcast.operators.seasons import in_season, is_auxiliary
+
+
+@dataclass(frozen=True)
+class Holdout:
+    """The rows to ``train`` on with their number per label, and the rows to ``test`` on."""
+
+    train: DataFrame
+    test: DataFrame
+    label: str
+    counts: list[tuple]
+
+    def training_set(self, n_classes: int = 2) -> TrainingSet:
+        return TrainingSet(self.train, self.label, n_classes, counts=self.counts)
 
 
-def split_latest_season(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the held-out rows. Fails if no season can be held out.
+def split_latest_season(
+    examples: DataFrame, label: str = "actual", testable: Column | None = None
+) -> Holdout:
+    """Hold out the greatest season of the ``testable`` rows. Fails if there is none.
 
-    Among examples that have a stage, the auxiliary ones always train.
+    By default, of examples that have a stage the auxiliary ones always train. One aggregate gives
+    both the season and the counts.
     """
-    testable = ~is_auxiliary() if "playoff_stage" in examples.columns else F.lit(True)
-    season = max_season(examples.where(testable))
-    if season is None:
+    if testable is None:
+        testable = ~is_auxiliary() if "playoff_stage" in examples.columns else F.lit(True)
+    sizes = examples.groupBy(F.when(testable, F.col("season")), label).count().collect()
+    latest = max((season for season, _, _ in sizes if season is not None), default=None)
+    if latest is None:
         raise ValueError("There is no season with complete rows to hold out.")
-    held_out = testable & in_season(season)
-    return examples.where(~held_out), examples.where(held_out)
+    held_out = testable & in_season(latest)
+    counts = [(None, own, n) for season, own, n in sizes if season != latest and own is not None]
+    return Holdout(examples.where(~held_out), examples.where(held_out), label, counts)
 
 
 def fit_for_latest_season(
     examples: DataFrame, settings: ForestSettings = ForestSettings()
 ) -> tuple[Forest, DataFrame]:
     """A deep-run forest that has not seen the latest season, and that season's rows."""
-    train, held_out = split_latest_season(examples)
-    return TrainingSet(train).require_contrast().fit(settings), held_out
+    holdout = split_latest_season(examples)
+    return holdout.training_set().require_contrast().fit(settings), holdout.test

@@ -1,143 +1,182 @@
-"""A forest of its own for every league.
+"""A forest of its own for every league, all grown together.
 
-Leagues are many and mostly small, and a Spark ML fit for each would mean a job per league and tree
-level. So a small league's forest is grown inside one task, all leagues in a single pass. Only the
-oversized leagues get a distributed fit each.
+A Spark ML fit per league would mean a job per league and tree level. Here one level of every tree
+of every league is one aggregate, of class counts by node, feature and bin, and one join, which
+sends the rows on to the children. No league has to fit in a task.
+
+Bootstrap counts and candidate features are hashes of the seed and the rows' own values, and splits
+are chosen from integer counts. So a league's scores depend on neither the partitioning nor any
+other league.
 """
 
-from functools import partial
+from itertools import combinations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.execution import concurrently, ship_with_tasks
+from courtcast.execution import materialize
 from courtcast.functions.literals import bigint
 from courtcast.functions.metrics import MODEL_FEATURES
-from courtcast.models import forest
-from courtcast.models.forest import ForestSettings, TrainingSet, features_per_split, score
-from courtcast.operators.skew import by_group_size, spread_groups
-from courtcast.sources.batch_tables import BatchTable
-from courtcast.sources.folders import scratch_folder
-from courtcast.sources.parquet import write_parquet
+from courtcast.functions.numeric import floor_divide, poisson_draw
+from courtcast.models.forest import ForestSettings, features_per_split
+from courtcast.operators.columns import stack
+from courtcast.operators.joins import broadcast_if_small
+from courtcast.operators.ordered import running_totals
+from courtcast.operators.ranking import first_row
+from courtcast.operators.skew import deal_evenly, shuffle_partitions, spread_groups
+from courtcast.sources.parquet import store_for_reuse
+
+_NODE = ["league_id", "tree", "node"]
+_CLASSES = ("negative", "positive")
+_FEATURES = range(len(MODEL_FEATURES))
+
+
+def _leagues(training: DataFrame, max_bins: int) -> DataFrame:
+    """Each league's rows by class, and per feature the ``cuts`` between bins of like size."""
+    values = (
+        training.select("*", F.posexplode(F.array(*MODEL_FEATURES)).alias("feature", "value"))
+        .groupBy("league_id", "feature", "value")
+        .agg(F.count("*").alias("n_train"), F.sum("actual").alias("n_positive"))
+    )
+    sizes = [F.sum(name).alias(name) for name in ("n_train", "n_positive")]
+    twice_mid_rank = 2 * F.col("n_train_so_far") - F.col("n_train")
+    bin_no = floor_divide(twice_mid_rank * max_bins, 2 * F.col("n_train_total"))
+    bins = F.sort_array(F.collect_list(F.struct("low", "high")))
+    halfway = F.zip_with(
+        bins, F.slice(bins, 2, max_bins), lambda lower, upper: lower["high"] / 2 + upper["low"] / 2
+    )
+    return (
+        running_totals(values, ["league_id", "feature"], ["value"], ["n_train"])
+        .groupBy("league_id", "feature", bin_no)
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), *sizes)
+        .groupBy("league_id", "feature")
+        .agg(F.array_compact(halfway).alias("cuts"), *sizes)
+        .groupBy("league_id", "n_train", "n_positive")
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "cuts")))["cuts"].alias("cuts"))
+    )
+
+
+def _binned(examples: DataFrame, max_bins: int) -> DataFrame:
+    """The examples with ``bins``, ``n_train`` and ``balance``, the weight of a positive row.
+
+    A negative row weighs 1. The balance is null in a league that lacks a class.
+    """
+    rows = deal_evenly(examples, shuffle_partitions(examples))
+    leagues = _leagues(rows.where(~F.col("held_out")), max_bins)
+    bins = F.zip_with(
+        F.array(*MODEL_FEATURES),
+        "cuts",
+        lambda value, cuts: F.size(F.filter(cuts, lambda cut: cut < value)),
+    )
+    balance = F.try_divide(F.nullifzero(F.col("n_train") - F.col("n_positive")), "n_positive")
+    return rows.join(leagues, "league_id", "left").select(
+        *rows.columns,
+        bins.alias("bins"),
+        balance.alias("balance"),
+        F.zeroifnull("n_train").alias("n_train"),
+    )
+
 
-ship_with_tasks(__name__)
-ship_with_tasks(forest.__name__)
+def _at_roots(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Each row once per ``tree``. The children of ``node`` n are 2n and 2n + 1."""
+    trees = F.explode(F.sequence(F.lit(1), F.lit(settings.num_trees)))
+    return rows.withColumn("tree", trees).withColumn("node", bigint(1))
 
-MAX_LEAGUE_ROWS_PER_TASK = 20_000
 
-_FORECASTS = (
-    "league_id long, team_id long, season string, n_train long, "
-    "predicted_probability double, actual int"
-)
+def _bootstrap_samples(training: DataFrame, settings: ForestSettings) -> DataFrame:
+    """How often each tree has drawn each row, in the column of the row's class."""
+    draws = poisson_draw(F.lit(settings.seed), "tree", "copy_no", "actual", *MODEL_FEATURES)
+    drawn = _at_roots(training, settings).withColumn("draws", draws).where(F.col("draws") > 0)
+    positive = F.col("draws") * F.col("actual")
+    by_class = [(F.col("draws") - positive).alias("negative"), positive.alias("positive")]
+    return drawn.select(*_NODE, "bins", "balance", *by_class)
 
 
-def _best_splits(
-    counts: np.ndarray, class_weights: np.ndarray, min_leaf_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For row counts by class, node, candidate feature and bin: each node's best split by Gini.
+def _best_splits(samples: DataFrame, settings: ForestSettings) -> DataFrame:
+    """For each node that has both classes and can be split, the split with the least Gini impurity.
 
-    Returns the candidate and the last bin to go left. In a node that has only one class, or no
-    split with enough rows on both sides, all bins go left.
+    Rows whose ``feature`` is above ``last_bin`` go right. ``left`` and ``right`` are the children's
+    weighted shares of positive rows.
     """
+    subsets = [list(each) for each in combinations(_FEATURES, features_per_split(len(_FEATURES)))]
+    subset_no = F.pmod(F.hash(F.lit(settings.seed), "tree", "node"), F.lit(len(subsets)))
+    histograms = (
+        samples.withColumn("feature", F.explode(F.get(F.lit(subsets), subset_no)))
+        .groupBy(*_NODE, "balance", "feature", F.get("bins", "feature").alias("last_bin"))
+        .agg(*(F.sum(name).alias(name) for name in _CLASSES))
+    )
+    by_bin = Window.partitionBy(*_NODE, "feature").orderBy("last_bin")
+    all_bins = by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = [F.sum(name).over(all_bins) for name in _CLASSES]
+    left = [F.sum(name).over(by_bin) for name in _CLASSES]
+    right = [total - part for total, part in zip(whole, left)]
+
+    def share(negative: Column, positive: Column) -> Column:
+        return F.try_divide(positive * F.col("balance"), negative + positive * F.col("balance"))
+
+    is_allowed = (F.least(*whole) > 0) & (F.least(sum(left), sum(right)) >= settings.min_leaf_rows)
+    impurity = left[0] * share(*left) + right[0] * share(*right)
+    splits = histograms.select(
+        *_NODE,
+        "feature",
+        "last_bin",
+        share(*left).alias("left"),
+        share(*right).alias("right"),
+        F.when(is_allowed, impurity).alias("impurity"),
+    )
+    best_first = ["impurity", "feature", "last_bin"]
+    return first_row(splits.dropna(subset="impurity"), _NODE, best_first).drop("impurity")
+
+
+def _to_children(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """Move rows down one level, noting their new node's ``share``. Rows in leaves drop out."""
+    goes_right = F.get("bins", "feature") > F.col("last_bin")
+    moved = {
+        "node": 2 * F.col("node") + goes_right.cast("int"),
+        "share": F.when(goes_right, F.col("right")).otherwise(F.col("left")),
+    }
+    return rows.join(splits, _NODE).withColumns(moved).drop("feature", "last_bin", "left", "right")
+
 
-    def purity(side: np.ndarray) -> np.ndarray:
-        negative, positive = side[0] * class_weights[0], side[1] * class_weights[1]
-        allowed, ruled_out = side[0] + side[1] >= min_leaf_rows, np.full(negative.shape, -np.inf)
-        return np.divide(negative**2 + positive**2, negative + positive, ruled_out, where=allowed)
-
-    _, n_nodes, _, n_bins = counts.shape
-    left = counts.cumsum(axis=3)
-    merit = (purity(left) + purity(left[..., -1:] - left)).reshape(n_nodes, -1)
-    candidate, last_bin = np.divmod(merit.argmax(axis=1), n_bins)
-    is_mixed = left[:, :, 0, -1].all(axis=0)
-    return candidate, np.where(is_mixed & (merit.max(axis=1) > 0), last_bin, n_bins)
-
-
-def _grow_and_score(
-    train: np.ndarray, labels: np.ndarray, test: np.ndarray, settings: ForestSettings
-) -> np.ndarray:
-    """Grow all trees together, level by level. Test rows ride along without any weight."""
-    random = np.random.default_rng(settings.seed)
-    (n_train, n_features), n_bins = train.shape, settings.max_bins
-    n_candidates = features_per_split(n_features)
-    class_weights = n_train / (2 * np.bincount(labels))
-    cuts = np.quantile(train, np.arange(1, n_bins) / n_bins, axis=0)
-    bins = (np.vstack([train, test])[:, None, :] > cuts).sum(axis=1)
-
-    draws = random.multinomial(n_train, np.full(n_train, 1 / n_train), settings.num_trees)
-    # One entry per tree and row in it: the rows of its bootstrap sample, and all test rows.
-    tree, row = np.nonzero(np.pad(draws, [(0, 0), (0, len(test))], constant_values=1))
-    copies = np.pad(draws, [(0, 0), (0, len(test))])[tree, row]
-    label = np.pad(labels, (0, len(test)))[row]
-
-    node = tree
+def _probabilities(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The ``predicted_probability`` for each league and ``bins`` among the held-out rows.
+
+    Those ride down the trees beside the samples, without counts, while the trees grow.
+    """
+    samples = _bootstrap_samples(rows.where(~F.col("held_out")), settings)
+    riders = _at_roots(rows.where("held_out").select("league_id", "bins").distinct(), settings)
+    weight = F.col("positive") * F.col("balance")
+    root_share = (F.sum(weight) / F.sum(weight + F.col("negative"))).alias("share")
+    visits = [riders.join(samples.groupBy(*_NODE).agg(root_share), _NODE)]
+
+    level, is_rider = stack([samples, riders]), F.col("positive").isNull()
     for _ in range(settings.max_depth):
-        n_nodes = node.max() + 1
-        shape = (2, n_nodes, n_candidates, n_bins)
-        candidates = random.random((n_nodes, n_features)).argsort(axis=1).T[:n_candidates]
-        values = bins[row, candidates[:, node]]
-        cell = np.ravel_multi_index((label, node, np.arange(n_candidates)[:, None], values), shape)
-        counts = np.bincount(cell.ravel(), np.tile(copies, n_candidates), np.prod(shape))
-        chosen, last_bin = _best_splits(
-            counts.reshape(shape), class_weights, settings.min_leaf_rows
-        )
-        child = 2 * node + (values[chosen[node], np.arange(len(node))] > last_bin[node])
-        node = (np.bincount(child) > 0).cumsum()[child] - 1
-
-    weight = copies * class_weights[label]
-    leaf_probability = np.bincount(node, weight * label) / np.bincount(node, weight)
-    return leaf_probability[node[row >= n_train]].reshape(settings.num_trees, -1).mean(axis=0)
-
-
-def _forecast_in_tasks(examples: DataFrame, settings: ForestSettings) -> DataFrame:
-    features = list(MODEL_FEATURES)
-
-    def forecast(league: pd.DataFrame) -> pd.DataFrame:
-        train = league[~league["held_out"]].sort_values([*features, "actual"])
-        test = league[league["held_out"]]
-        probability = np.nan
-        if len(test) and train["actual"].nunique() == 2:
-            arrays = map(np.asarray, (train[features], train["actual"], test[features]))
-            probability = _grow_and_score(*arrays, settings)
-        teams = test[["league_id", "team_id", "season", "actual"]]
-        return teams.assign(n_train=len(train), predicted_probability=probability)
-
-    leagues = spread_groups(examples, ["league_id"]).groupBy("league_id")
-    return leagues.applyInPandas(forecast, _FORECASTS)
-
-
-def _forecast_across_tasks(examples: DataFrame, settings: ForestSettings) -> DataFrame:
-    scratch = scratch_folder(examples.sparkSession, "leagues")
-    examples = write_parquet(examples, scratch / "examples", ["league_id"])
-    forecasts = BatchTable(scratch / "forecasts", _FORECASTS)
-
-    def forecast(number: int, league_id: int) -> None:
-        league = examples.where(F.col("league_id") == league_id)
-        training = TrainingSet(league.where(~F.col("held_out")))
-        scores = score(training.fit_if_possible(settings), league.where("held_out"))
-        n_train = training.class_counts().total()
-        forecasts.write(scores.withColumn("n_train", bigint(n_train)), number)
-
-    leagues = enumerate(examples.select("league_id").distinct().toLocalIterator())
-    concurrently(examples.sparkSession, (partial(forecast, n, *league) for n, league in leagues))
-    return forecasts.read().drop(BatchTable.BATCH)
+        splits = store_for_reuse(_best_splits(level.where(~is_rider), settings))
+        n_splits = splits.count()
+        if not n_splits:
+            break
+        moved = _to_children(level, broadcast_if_small(splits, n_splits))
+        level = store_for_reuse(moved.where(is_rider | ~F.col("share").isin(0, 1)))
+        visits.append(level.where(is_rider))
+    return (
+        stack(visits)
+        .groupBy("league_id", "bins", "tree")
+        .agg(F.max_by("share", "node").alias("leaf_share"))
+        .groupBy("league_id", "bins")
+        .agg(F.avg("leaf_share").alias("predicted_probability"))
+    )
 
 
 def forecast_each_league(
-    examples: DataFrame,
-    settings: ForestSettings = ForestSettings(),
-    max_league_rows: int = MAX_LEAGUE_ROWS_PER_TASK,
+    examples: DataFrame, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Score the rows that are ``held_out`` with a forest of their league's other rows.
+    """Score the rows that are ``held_out`` with a class-balanced forest of their league's others.
 
     ``predicted_probability`` is null in a league whose ``n_train`` training rows lack a class.
     """
-    return by_group_size(
-        examples.select("league_id", "team_id", "season", "actual", "held_out", *MODEL_FEATURES),
-        ["league_id"],
-        partial(_forecast_in_tasks, settings=settings),
-        partial(_forecast_across_tasks, settings=settings),
-        max_league_rows,
-    )
+    identifiers = ["league_id", "team_id", "season"]
+    used = examples.select(*identifiers, "actual", "held_out", *MODEL_FEATURES)
+    rows = materialize(spread_groups(_binned(used, settings.max_bins), [*identifiers, "copy_no"]))
+    scores = _probabilities(rows.where(F.col("balance").isNotNull()), settings)
+    scored = rows.where("held_out").join(scores, ["league_id", "bins"], "left")
+    return scored.select(*identifiers, "n_train", "predicted_probability", "actual")

@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.execution import concurrently, materialize
+from courtcast.execution import concurrently
 from courtcast.functions.literals import bigint, constant_list
 from courtcast.functions.metrics import MODEL_FEATURES
-from courtcast.models.forest import ForestSettings, TrainingSet, score, training_partitions
-from courtcast.operators.columns import stack
+from courtcast.models.forest import Forest, ForestSettings, TrainingSet, score, training_partitions
 from courtcast.operators.skew import deal_evenly
+from courtcast.sources.folders import Folder
+from courtcast.sources.parquet import read_parquet
 
 
 @dataclass(frozen=True)
@@ -34,28 +35,29 @@ def walk_forward(folds: Sequence, settings: ForestSettings = ForestSettings()) -
     return [Trial(folds[position], folds[:position], settings) for position in range(1, len(folds))]
 
 
-def score_trials(
-    examples: DataFrame, fold: str, training: TrainingSet, trials: Sequence[Trial]
-) -> DataFrame:
-    """Each trial's test rows, with ``trial_no``, ``n_train`` and ``predicted_probability``.
+def score_trials(training: TrainingSet, trials: Sequence[Trial], table: Folder) -> DataFrame:
+    """Store each trial's test rows, with ``trial_no``, ``n_train`` and ``predicted_probability``.
 
-    The fits are distributed and run side by side. A trial whose training rows lack a class has null
-    probabilities. ``examples`` is read once per trial, so it should be materialized.
+    The fits are distributed and run side by side, and each writes its own part of the table. A
+    trial whose training rows lack a class has null probabilities.
     """
+    examples = training.rows.withColumnRenamed("label", "actual").drop("copy_no")
 
-    def tagged(scores: DataFrame, trial_no: int, n_train: int) -> DataFrame:
-        return scores.withColumns({"trial_no": F.lit(trial_no), "n_train": bigint(n_train)})
+    def scored(forest: Forest | None, rows: DataFrame, n_train: int) -> DataFrame:
+        return score(forest, rows.drop("fold")).withColumn("n_train", bigint(n_train))
 
-    def run(trial_no: int, trial: Trial) -> DataFrame:
+    def run(path: str, trial_no: int, trial: Trial) -> None:
         forest = training.fit_if_possible(trial.settings, trial.trained_on)
-        scores = score(forest, examples.where(F.col(fold) == trial.tested))
         n_train = training.class_counts(trial.trained_on).total()
-        # Storing the scores here keeps later tasks from carrying every trial's forest.
-        return materialize(tagged(scores, trial_no, n_train))
+        tested = examples.where(F.col("fold") == trial.tested)
+        scored(forest, tested, n_train).write.parquet(f"{path}/trial_no={trial_no}")
+
+    def run_all(path: str) -> None:
+        concurrently(table.spark, (partial(run, path, *numbered) for numbered in enumerate(trials)))
+        Folder(table.spark, path).mark("_SUCCESS")
 
-    runs = (partial(run, trial_no, trial) for trial_no, trial in enumerate(trials))
-    no_scores = tagged(score(None, examples.limit(0)), 0, 0)
-    return stack([no_scores, *concurrently(examples.sparkSession, runs)])
+    table.replace(run_all)
+    return read_parquet(table, scored(None, examples, 0).withColumn("trial_no", F.lit(0)).schema)
 
 
 def shuffle_each_feature(

@@ -7,7 +7,7 @@ from courtcast.execution import materialize
 from courtcast.functions.literals import bigint
 from courtcast.functions.metrics import MODEL_FEATURES
 from courtcast.models.examples import forecast_examples
-from courtcast.models.forest import ForestSettings, TrainingSet, save_forest, score
+from courtcast.models.forest import ForestSettings, save_forest, score
 from courtcast.models.holdout import fit_for_latest_season, split_latest_season
 from courtcast.models.trees import feature_contributions, read_nodes
 from courtcast.models.validation import shuffle_each_feature
@@ -25,8 +25,7 @@ def feature_importances(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Each feature's share of the Gini impurity that the forest's splits remove."""
-    train, _ = split_latest_season(forecast_examples(Tables(spark, data_dir)))
-    training = TrainingSet(train)
+    training = split_latest_season(forecast_examples(Tables(spark, data_dir))).training_set()
     shares = training.require_contrast().fit(settings).featureImportances.toArray().tolist()
     report = constant_rows(spark, "feature string, importance double", zip(MODEL_FEATURES, shares))
     return report.withColumn("n_train", bigint(training.class_counts().total()))
@@ -39,9 +38,9 @@ def permutation_importances(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """How much held-out ROC-AUC is lost, on average, when one feature is shuffled among teams."""
-    train, held_out = split_latest_season(forecast_examples(Tables(spark, data_dir)))
-    forest = TrainingSet(train).fit_if_possible(settings)
-    held_out = materialize(held_out.select("actual", *MODEL_FEATURES))
+    holdout = split_latest_season(forecast_examples(Tables(spark, data_dir)))
+    forest = holdout.training_set().fit_if_possible(settings)
+    held_out = materialize(holdout.test.select("actual", *MODEL_FEATURES))
     n_test = held_out.count()
 
     variants = stack([shuffle_each_feature(held_out, n_test, repeats, settings.seed), held_out])

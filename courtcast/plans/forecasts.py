@@ -17,7 +17,6 @@ from courtcast.models.examples import (
 )
 from courtcast.models.forest import (
     ForestSettings,
-    TrainingSet,
     balanced_weights,
     count_classes,
     score,
@@ -25,7 +24,7 @@ from courtcast.models.forest import (
     with_class_probabilities,
 )
 from courtcast.models.holdout import fit_for_latest_season, split_latest_season
-from courtcast.models.league_forests import MAX_LEAGUE_ROWS_PER_TASK, forecast_each_league
+from courtcast.models.league_forests import forecast_each_league
 from courtcast.operators.features import playoff_features, regular_features
 from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.ranking import best_team_first
@@ -97,7 +96,7 @@ def forecast_latest_season(
 
 def holdout_training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``forecast_latest_season`` with their label, split and class weight."""
-    examples = forecast_examples(Tables(spark, data_dir))
+    examples = materialize(forecast_examples(Tables(spark, data_dir)))
     held_out = in_season(target_season(examples))
     weights = balanced_weights(count_classes(examples.where(~held_out)))
     return examples.select(
@@ -138,10 +137,7 @@ def _with_latest_of_league(rows: DataFrame) -> DataFrame:
 
 
 def league_forecasts(
-    spark: SparkSession,
-    data_dir: str,
-    settings: ForestSettings = ForestSettings(),
-    max_league_rows: int = MAX_LEAGUE_ROWS_PER_TASK,
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """``forecast_latest_season`` within each league, by a forest that knows no other league."""
     tables = Tables(spark, data_dir)
@@ -154,7 +150,7 @@ def league_forecasts(
         .withColumnRenamed("is_latest", "held_out")
         .unionByName(auxiliary.withColumn("held_out", F.lit(False)))
     )
-    return forecast_each_league(examples, settings, max_league_rows)
+    return forecast_each_league(examples, settings)
 
 
 def predict_playoff_stage(
@@ -164,12 +160,11 @@ def predict_playoff_stage(
     stages = constant_list(STAGES)
     stage_no = (F.array_position(stages, F.col("playoff_stage")) - 1).alias("stage_no")
     examples = playoff_examples(Tables(spark, data_dir).current_team_seasons(PLAYOFFS))
-    train, held_out = split_latest_season(
-        materialize(examples.select(*TEAM_SEASON_KEY, stage_no, *MODEL_FEATURES))
-    )
-    forest = TrainingSet(train, label="stage_no", n_classes=len(STAGES)).fit(settings)
+    staged = materialize(examples.select(*TEAM_SEASON_KEY, stage_no, *MODEL_FEATURES))
+    holdout = split_latest_season(staged, "stage_no")
+    forest = holdout.training_set(n_classes=len(STAGES)).fit(settings)
     return (
-        with_class_probabilities(forest, held_out)
+        with_class_probabilities(forest, holdout.test)
         .select("*", F.posexplode_outer("probabilities").alias("position", "predicted_probability"))
         .select(
             *TEAM_SEASON_KEY,

@@ -11,13 +11,14 @@ from courtcast.execution import materialize
 from courtcast.functions.literals import bigint, constant_list
 from courtcast.functions.metrics import MODEL_FEATURES
 from courtcast.models.examples import forecast_examples, playoff_examples, regular_season_examples
-from courtcast.models.forest import ForestSettings, TrainingSet, score
-from courtcast.models.holdout import fit_for_latest_season
+from courtcast.models.forest import FULLY_GROWN, ForestSettings, TrainingSet, score
+from courtcast.models.holdout import fit_for_latest_season, split_latest_season
 from courtcast.models.validation import Trial, leave_each_out, score_trials, walk_forward
 from courtcast.operators.columns import constant_rows, stack, with_overall
 from courtcast.operators.roc import roc_auc
-from courtcast.operators.seasons import distinct_seasons, is_auxiliary
-from courtcast.schemas import PLAYOFFS, TEAM_IDENTIFIERS
+from courtcast.operators.seasons import AUXILIARY_SUFFIX, distinct_seasons, is_auxiliary
+from courtcast.schemas import PLAYOFFS, REGULAR_SEASON, TEAM_IDENTIFIERS
+from courtcast.sources.folders import Folder, scratch_folder
 from courtcast.sources.parquet import store_for_reuse
 from courtcast.sources.tables import Tables
 from courtcast.sources.workspace import Workspace
@@ -33,13 +34,10 @@ def _score_seasons(
     fold: Column,
     plan: Callable[[Sequence, ForestSettings], list[Trial]],
     settings: ForestSettings,
+    table: Folder,
 ) -> DataFrame:
-    folded = store_for_reuse(
-        examples.select(*TEAM_IDENTIFIERS, *MODEL_FEATURES, "actual", fold.alias("fold"))
-    )
-    training = TrainingSet(folded, fold="fold")
-    scores = score_trials(folded, "fold", training, plan(training.folds, settings))
-    return scores.drop("fold", "trial_no")
+    training = TrainingSet(examples.withColumn("fold", fold), fold="fold", keep=TEAM_IDENTIFIERS)
+    return score_trials(training, plan(training.folds, settings), table)
 
 
 def _season_sizes(scores: DataFrame) -> DataFrame:
@@ -81,8 +79,8 @@ def leave_one_season_out(
     Folds also learn from later seasons, which ``walk_forward_backtest`` does not allow.
     """
     examples = forecast_examples(Tables(spark, data_dir))
-    scores = _score_seasons(examples, _playoff_season(), leave_each_out, settings)
-    scores = Workspace(spark, output_dir).scores.write("held_out_season_scores", scores)
+    table = Workspace(spark, output_dir).scores.location("held_out_season_scores")
+    scores = _score_seasons(examples, _playoff_season(), leave_each_out, settings, table)
     aucs = roc_auc(scores, ["season"], "predicted_probability").select("season", "auc")
     seasons = materialize(_season_sizes(scores).join(aucs, "season"))
     return with_overall(seasons, {"mean_auc": F.avg("auc"), "n_folds": F.count("auc")})
@@ -98,9 +96,10 @@ def walk_forward_backtest(
 
     ``baseline_auc`` is what the point differential alone achieves on the same teams.
     """
-    examples = regular_season_examples(Tables(spark, data_dir)).where(F.col("actual").isNotNull())
-    scores = _score_seasons(examples, F.col("season"), walk_forward, settings)
-    scores = Workspace(spark, output_dir).scores.write("walk_forward_scores", scores)
+    labelled = regular_season_examples(Tables(spark, data_dir)).where(F.col("actual").isNotNull())
+    examples = store_for_reuse(labelled)
+    table = Workspace(spark, output_dir).scores.location("walk_forward_scores")
+    scores = _score_seasons(examples, F.col("season"), walk_forward, settings, table)
     scorers = {"auc": "predicted_probability", "baseline_auc": "net_rating_proxy"}
     scored = scores.where(F.col("predicted_probability").isNotNull()).unpivot(
         ["season", "actual"], list(scorers.values()), "scorer", "score"
@@ -113,6 +112,38 @@ def walk_forward_backtest(
     return _season_sizes(scores).join(aucs, "season", "left")
 
 
+def fully_grown_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForestSettings = FULLY_GROWN,
+) -> DataFrame:
+    """Score training and held-out rows alike with fully grown trees, to show how much they overfit.
+
+    The rows are those of ``holdout_training_frame``. The ROC-AUC of each ``split`` is stored as a
+    report.
+    """
+    workspace = Workspace(spark, output_dir)
+    examples = forecast_examples(Tables(spark, data_dir))
+    holdout = split_latest_season(examples, testable=~F.col("season").contains(AUXILIARY_SUFFIX))
+    forest = holdout.training_set().require_contrast().fit(settings)
+
+    splits = {"train": holdout.train, "test": holdout.test}
+    rows = stack(part.withColumn("split", F.lit(name)) for name, part in splits.items())
+    unmarked = F.left("season", F.length("season") - len(AUXILIARY_SUFFIX))
+    scored = score(forest, rows).select(
+        "team_id",
+        F.when(is_auxiliary(), unmarked).otherwise(F.col("season")).alias("season"),
+        F.when(is_auxiliary(), REGULAR_SEASON).otherwise(PLAYOFFS).alias("season_type"),
+        "split",
+        "actual",
+        "predicted_probability",
+    )
+    scores = workspace.scores.write("fully_grown_scores", scored)
+    workspace.reports.write("fully_grown_auc", roc_auc(scores, ["split"], "predicted_probability"))
+    return scores
+
+
 def tune_forest(
     spark: SparkSession,
     data_dir: str,
@@ -145,7 +176,7 @@ def tune_forest(
         "trial_no int, max_depth int, min_leaf_rows int",
         ((no, t.settings.max_depth, t.settings.min_leaf_rows) for no, t in enumerate(trials)),
     )
-    scores = score_trials(folded, "fold", training, trials)
+    scores = score_trials(training, trials, scratch_folder(spark, "trials"))
     results = materialize(
         tried.join(roc_auc(scores, ["trial_no"], "predicted_probability"), "trial_no", "left")
         .groupBy("max_depth", "min_leaf_rows")

@@ -1,6 +1,9 @@
 import pandas as pd
+import pytest
 
 from courtcast.cli import jobs, main
+from courtcast.models.forest import load_forest
+from courtcast.sources.folders import Folder
 from tests.comparing import read_report
 
 
@@ -25,3 +28,30 @@ def test_the_four_stages_with_csv_layers(spark, small_dir, tmp_path):
 def test_a_report_job_is_stored_under_its_name(spark, small_dir, tmp_path):
     main(["run", "season_roc_auc", "--data", small_dir, "--output", str(tmp_path)])
     assert pd.read_parquet(tmp_path / "results/season_roc_auc")["auc"].between(0, 1).all()
+
+
+def test_a_job_takes_its_parameters_from_the_command_line(spark, small_dir, tmp_path, capsys):
+    run = ["run", "load_team_stats", "--data", small_dir, "--output", str(tmp_path)]
+    request = ["--set", "seasons=2016-17,2017-18", "--set", "season_type=Playoffs"]
+    main([*run, *request, "--show", "999"])
+    shown = capsys.readouterr().out
+    assert all(value in shown for value in ("2016-17", "2017-18", "Playoffs"))
+    assert not any(value in shown for value in ("2024-25", "Regular Season"))
+    with pytest.raises(SystemExit, match="per_mode"):
+        main([*run, "--set", "mode=Totals"])
+
+
+def test_a_job_takes_forest_settings_from_the_command_line(spark, small_dir, tmp_path):
+    forest = ["--fully-grown", "--trees", "3", "--max-depth", "1", "--max-bins", "8"]
+    main(["run", "train_and_save_forest", "--data", small_dir, "--output", str(tmp_path), *forest])
+    stored = load_forest(Folder(spark, str(tmp_path / "models/deep_run_forest")))
+    assert (stored.getNumTrees, stored.getMaxDepth(), stored.getMaxBins()) == (3, 1, 8)
+
+
+def test_processing_with_quarantine_goes_on_after_a_bad_record(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    # Corrupted on purpose.
+    (tmp_path / "raw/arenas_2015_2025.csv").write_text('Name,Seats\nHall\n"Dome,5\n')
+    main(["process", "--quarantine", "--output", str(tmp_path)])
+    assert pd.read_parquet(tmp_path / "processed/arenas").values.tolist() == [["Hall", None]]
+    assert pd.read_parquet(tmp_path / "quarantine/raw_files")["line_no"].tolist() == [3]

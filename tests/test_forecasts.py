@@ -6,10 +6,10 @@ import pytest
 
 from courtcast.functions.stages import DEEP_STAGES
 from courtcast.models.forest import ForestSettings
-from courtcast.plans import end_to_end, forecasts
+from courtcast.plans import end_to_end, forecasts, validation
 from courtcast.plans.shared_sql import FORECAST_EXAMPLES
 from courtcast.sources.workspace import Workspace
-from tests.building import land, landed_rows, league_history, team_season
+from tests.building import land, landed_rows, league_history, team_season, uncoalesced
 from tests.comparing import assert_same_rows, pairwise_auc, read_report, rows_of, sql_frame
 
 QUICK = ForestSettings(num_trees=10, max_depth=3)
@@ -96,16 +96,14 @@ def test_league_forests_are_accurate_on_landed_leagues(spark, medium_dir):
     assert auc_of(scores) >= auc_of(held_out, "plus_minus") - 0.1
 
 
-@pytest.mark.parametrize("max_league_rows", [10_000, 100], ids=["in tasks", "across tasks"])
-def test_each_league_learns_its_own_rule_alone(spark, tmp_path, max_league_rows):
+def test_each_league_learns_its_own_rule_alone(spark, tmp_path):
     contrary = [{**row, "plus_minus": -row["plus_minus"]} for row in league_history(2)]
     one_class = [team_season(1, league_id=3, season=season) for season in "ab"]
-    alone, together = (
-        forecasts.league_forecasts(
-            spark, land(tmp_path / name, team_season_stats=rows), max_league_rows=max_league_rows
-        )
-        for name, rows in (("alone", contrary), ("all", league_history(1) + contrary + one_class))
-    )
+    alone = forecasts.league_forecasts(spark, land(tmp_path / "alone", team_season_stats=contrary))
+    all_leagues = league_history(1) + contrary[::-1] + one_class
+    everyone = land(tmp_path / "all", team_season_stats=all_leagues)
+    with uncoalesced(spark):
+        together = forecasts.league_forecasts(spark, everyone)
     leagues = together.toPandas().groupby("league_id")
     assert auc_of(leagues.get_group(1)) > 0.9 and auc_of(leagues.get_group(2)) > 0.9
     assert leagues["n_train"].max().to_dict() == {1: 160, 2: 160, 3: 1}
@@ -137,8 +135,26 @@ def test_forecast_from_delivered_files(spark, medium_dir, tmp_path):
 
 
 def test_the_way_through_csv_layers_changes_no_score(spark, tmp_path):
-    data_dir = land(tmp_path, team_season_stats=league_history(1))
+    unusual = {"2021-22": "2011-12", LATEST: "2031-32"}
+    history = [
+        row | {"season": unusual.get(row["season"], row["season"])} for row in league_history(1)
+    ]
+    data_dir = land(tmp_path, team_season_stats=history)
     assert_same_rows(
         end_to_end.landed_tables_to_forecast(spark, data_dir, settings=QUICK),
         forecasts.forecast_latest_season(spark, data_dir, settings=QUICK),
     )
+
+
+def test_fully_grown_trees_fit_even_noise(spark, tmp_path):
+    random = np.random.default_rng(0)
+    noise = [{**row, "plus_minus": random.normal()} for row in league_history(1)]
+    data_dir = land(tmp_path, team_season_stats=noise)
+    scores = validation.fully_grown_forest(spark, data_dir, tmp_path / "out").toPandas()
+
+    parts = scores.groupby(["split", "season_type"])["season"].agg(["size", "max"])
+    assert parts.values.tolist() == [[40, LATEST], [120, "2023-24"], [40, LATEST]]
+    aucs = {split: auc_of(rows) for split, rows in scores.groupby("split")}
+    assert aucs["train"] > 0.99 and aucs["test"] < 0.8
+    reported = read_report(tmp_path / "out", "fully_grown_auc")
+    assert dict(zip(reported["split"], reported["auc"])) == pytest.approx(aucs)

@@ -39,6 +39,7 @@ NEED_A_FOREST = {
     "forecast_calibration",
     "forecast_from_regular_season",
     "forecast_latest_season",
+    "fully_grown_forest",
     "landed_tables_to_forecast",
     "permutation_importances",
     "predict_playoff_stage",
