@@ -30,18 +30,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def matching_rows(
-    stored: DataFrame, arrived: DataFrame, key: Sequence[str], skip_by: str | None = None
-) -> DataFrame:
+def matching_rows(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large ``stored`` table whose ``key`` is among the ``arrived`` rows.
 
-    ``skip_by`` names a key column that tends to grow with time. Its range among the arrived rows is
-    pushed into the scan, which then skips the files of other times. While the arrived keys are few,
-    Spark filters the rest without a shuffle.
+    While the arrived keys are few, Spark filters the stored rows without shuffling them.
     """
-    if skip_by:
-        # Only literals reach the Parquet reader; as text, they are safe from time zone shifts.
-        ends = arrived.agg(F.min(skip_by).cast("string"), F.max(skip_by).cast("string")).first()
-        least, greatest = (F.lit(end).cast(stored.schema[skip_by].dataType) for end in ends)
-        stored = stored.where(F.col(skip_by).between(least, greatest))
     return join_null_safe(stored, arrived.select(*key).distinct(), key, "left_semi")

@@ -36,18 +36,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str = "fetched_
 
 
 def unseen_rows(
-    arrived: DataFrame,
-    stored: DataFrame,
-    key: Sequence[str],
-    version: str | None = None,
-    skip_by: str | None = None,
+    arrived: DataFrame, stored: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:
     """One arrived row for each key that ``stored`` lacks, or has only in an earlier ``version``.
 
     An anti-join would shuffle all of ``stored``; this shuffles only its ``matching_rows``.
     """
     versions = [version] if version else []
-    known = matching_rows(stored, arrived, key, skip_by)
+    known = matching_rows(stored, arrived, key)
     contenders = stack([arrived, known.select(*key, *versions, F.lit(True).alias("_stored"))])
     winners = first_row(contenders, key, [F.desc(name) for name in (*versions, "_stored")])
     return winners.where(F.col("_stored").isNull()).drop("_stored")

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.functions.literals import constant_list
 from courtcast.functions.metrics import METRIC_INPUTS, METRICS
 from courtcast.operators.features import regular_features
 from courtcast.operators.history import version_history
-from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.ranking import latest_per_key
 from courtcast.schemas import LINE_KEY, TEAM_PHASE_KEY
-from courtcast.sources.batch_tables import KeyedTable
+from courtcast.sources.batch_tables import BUCKETS, Buckets, KeyedTable
 from courtcast.sources.folders import Folder
 from courtcast.sources.parquet import read_parquet, replace_partitions, write_parquet
 from courtcast.sources.tables import Tables
@@ -27,14 +27,15 @@ def upsert_player_game_logs(
     data_dir: str,
     output_dir: str | None = None,
     delivery_days: Sequence[tuple[int, int]] = _DELIVERY_DAYS,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge batches of box score lines into a stored table that keeps each line's latest fetch."""
     lines = Tables(spark, data_dir).read("player_game_logs")
     folder = Workspace(spark, output_dir).tables / "current_lines"
-    table = KeyedTable(folder, lines.schema, LINE_KEY)
+    table = KeyedTable(folder, lines.schema, LINE_KEY, Buckets("game_id", buckets))
     for first_day, last_day in delivery_days:
         batch = lines.where(F.dayofmonth("fetched_at").between(first_day, last_day))
-        table.merge_newer(batch, skip_by="game_id")
+        table.merge_newer(batch)
     return table.read()
 
 
@@ -54,8 +55,10 @@ def refresh_team_features(fetches: DataFrame, table: Folder) -> DataFrame:
     Returns the whole table, in which ``rewritten`` marks the slices refreshed since it was built.
     """
     arrived = _feature_rows(fetches).withColumn("rewritten", F.lit(True))
-    slices = broadcast_if_small(arrived.select(*_SLICE).distinct())
-    stored = read_parquet(table, arrived.schema, _SLICE).join(slices, _SLICE, "left_semi")
+    # Only literals are sure to prune folders. There is one for each folder that will be replaced.
+    slices = constant_list(fetches.select(*_SLICE).distinct().collect(), "array<string>")
+    is_touched = F.array_contains(slices, F.array(*_SLICE))
+    stored = read_parquet(table, arrived.schema, _SLICE).where(is_touched)
     current = latest_per_key(stored.unionByName(arrived), TEAM_PHASE_KEY)
     replace_partitions(current.withColumn("rewritten", F.lit(True)), table, _SLICE)
     return read_parquet(table, arrived.schema, _SLICE)

@@ -6,8 +6,9 @@ that ``foreachBatch`` asks of a sink. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,8 @@ from courtcast.operators.ranking import latest_per_key, unseen_rows
 from courtcast.sources.folders import Folder
 from courtcast.sources.parquet import restore_empty_text, write_parquet
 
+BUCKETS = 32
+
 
 class BatchTable:
     """An append-only table. Rows come back with their batch number in column ``BATCH``."""
@@ -29,11 +32,14 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
         marked = self.folder.find(f"{self.BATCH}=*/{self._MARKER}")
-        numbers = (int(name.removeprefix(f"{self.BATCH}=")) for name, _ in marked)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(int(name.removeprefix(f"{self.BATCH}=")) for name, _ in marked)
+
+    def has(self, batch: int) -> bool:
+        """Whether this batch is complete."""
+        return (self._folder_of(batch) / self._MARKER).exists()
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch, in place of any earlier attempt at it, and return it as stored."""
@@ -41,9 +47,9 @@ class BatchTable:
         self._folder_of(batch).mark(self._MARKER)
         return self.read_batches([batch])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The whole table, or the table as it stood before a batch."""
-        return self.read_batches(self.batches(before))
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self.read_batches(self.batches())
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of these complete batches."""
@@ -59,6 +65,21 @@ class BatchTable:
         return self.folder / f"{self.BATCH}={batch}"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Folders by a hash of one key ``column``, so that a lookup opens only those of its own values.
+
+    A lookup of v values reads about v / ``count`` of a table, so a large table wants many more
+    buckets than a batch has values. They cannot change once the table has rows.
+    """
+
+    column: str
+    count: int = BUCKETS
+
+    def number(self) -> Column:
+        return F.pmod(F.hash(self.column), F.lit(self.count))
+
+
 class KeyedTable:
     """A table with one row per key, stored as the changes that each batch made.
 
@@ -67,49 +88,81 @@ class KeyedTable:
     """
 
     WITHDRAWN = "is_withdrawn"
+    _BUCKET = "bucket"
 
     def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str], snapshot_every: int = 32
+        self,
+        folder: Folder,
+        schema: StructType,
+        key: Sequence[str],
+        buckets: Buckets | None = None,
+        snapshot_every: int = 32,
     ):
         self.key = list(key)
         self.schema = schema
+        self.buckets = buckets
         self.snapshot_every = snapshot_every
-        stored = StructType(list(schema)).add(self.WITHDRAWN, "boolean")
-        self.changes = BatchTable(folder / "changes", stored)
-        self.snapshots = BatchTable(folder / "snapshots", stored)
+        stored, partition_by = StructType(list(schema)).add(self.WITHDRAWN, "boolean"), []
+        if buckets:
+            stored, partition_by = stored.add(self._BUCKET, "integer"), [self._BUCKET]
+            layout = f"_BUCKETS_{buckets.column}_{buckets.count}"
+            if not folder.find("_BUCKETS_*"):
+                folder.mark(layout)
+            elif not (folder / layout).exists():
+                raise ValueError(f"{folder.path} was not written with {buckets}.")
+        self.changes = BatchTable(folder / "changes", stored, partition_by)
+        self.snapshots = BatchTable(folder / "snapshots", stored, partition_by)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch.
 
-        ``matching`` has some of the key columns, and narrows the read ahead of its shuffle.
+        ``matching`` has some of the key columns, the buckets' among them, and narrows the read.
         """
-        versions = self._versions(before)
+        versions = self._versions(self._next_batch() if before is None else before, matching)
         if matching is not None:
             versions = matching_rows(versions, matching, matching.columns)
         latest = latest_per_key(versions, self.key, BatchTable.BATCH)
         return latest.where(~F.col(self.WITHDRAWN)).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace rows, one per key. A true ``WITHDRAWN`` column takes the key out."""
-        standing = {self.WITHDRAWN: F.lit(False)}
-        flagged = rows if self.WITHDRAWN in rows.columns else rows.withColumns(standing)
-        self.changes.write(flagged, batch)
+    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Insert or replace rows, one per key, and return them as stored.
+
+        A true ``WITHDRAWN`` column takes the key out.
+        """
+        stored = self.changes.write(self._as_stored(rows), batch)
         if (batch + 1) % self.snapshot_every == 0:
-            self.snapshots.write(self.read(batch + 1).withColumns(standing), batch)
+            self.snapshots.write(self._as_stored(self.read(batch + 1)), batch)
+        return stored
+
+    def unseen(self, rows: DataFrame, before: int, version: str | None = None) -> DataFrame:
+        """One of ``rows`` for each key that the table lacks, or has in an earlier ``version``."""
+        return unseen_rows(rows, self._versions(before, rows), self.key, version)
+
+    def merge_newer(self, rows: DataFrame, version: str = "fetched_at") -> None:
+        """As the next batch, store the rows whose ``version`` is the latest yet for their key."""
+        batch = self._next_batch()
+        self.upsert(self.unseen(rows, batch, version), batch)
+
+    def _next_batch(self) -> int:
+        return max(self.changes.batches(), default=-1) + 1
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if self.WITHDRAWN not in rows.columns:
+            rows = rows.withColumn(self.WITHDRAWN, F.lit(False))
+        return rows.withColumn(self._BUCKET, self.buckets.number()) if self.buckets else rows
 
-    def merge_newer(
-        self, rows: DataFrame, version: str = "fetched_at", skip_by: str | None = None
-    ) -> None:
-        """As the next batch, store the rows whose ``version`` is the latest yet for their key.
+    def _versions(self, before: int, wanted: DataFrame | None) -> DataFrame:
+        """The last snapshot and all changes since, in the buckets of the ``wanted`` rows.
 
-        ``skip_by`` speeds up the lookup of stored keys, as in ``matching_rows``.
+        They are found by counting back, so the work does not grow with the table's age.
         """
-        batch = max(self.changes.batches(), default=-1) + 1
-        self.upsert(unseen_rows(rows, self._versions(batch), self.key, version, skip_by), batch)
-
-    def _versions(self, before: int | None) -> DataFrame:
-        """The last snapshot and all changes since."""
-        snapshot = self.snapshots.batches(before)[-1:]
-        later = [n for n in self.changes.batches(before) if n > max(snapshot, default=-1)]
-        changes = self.changes.read_batches(later)
-        return changes.unionByName(self.snapshots.read_batches(snapshot)) if snapshot else changes
+        due = range(self.snapshot_every - 1, before, self.snapshot_every)
+        snapshot = next(filter(self.snapshots.has, reversed(due)), -1)
+        since = [batch for batch in range(snapshot + 1, before) if self.changes.has(batch)]
+        versions = self.changes.read_batches(since)
+        if snapshot >= 0:
+            versions = versions.unionByName(self.snapshots.read_batches([snapshot]))
+        if before and self.buckets and wanted is not None:
+            touched = wanted.agg(F.collect_set(self.buckets.number())).first()[0]
+            versions = versions.where(F.col(self._BUCKET).isin(touched))
+        return versions

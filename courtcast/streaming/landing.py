@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from courtcast.execution import concurrently
 from courtcast.operators.features import FEATURE_INPUTS, REGULAR_FEATURES, regular_features
-from courtcast.operators.ranking import unseen_rows
-from courtcast.schemas import LINE_KEY, PLAYER_GAME_LOGS, RAW_FILES, TEAM_IDENTIFIERS
+from courtcast.schemas import LINE_KEY, PLAYER_GAME_LOGS, RAW_FILES, TEAM_IDENTIFIERS, pick
 from courtcast.sources import datasets
-from courtcast.sources.batch_tables import BatchTable
+from courtcast.sources.batch_tables import BUCKETS, BatchTable, Buckets, KeyedTable
 from courtcast.sources.folders import Folder
 from courtcast.sources.raw_files import REJECTS_SCHEMA, rejects, split_into_blocks, typed_records
 from courtcast.sources.tables import Tables
@@ -25,29 +24,37 @@ def landed_lines_table(folder: Folder) -> BatchTable:
     return BatchTable(folder, PLAYER_GAME_LOGS, ["season"])
 
 
-def landed_lines_writer(lines: DataFrame, table: BatchTable) -> DataStreamWriter:
+def landed_lines_writer(
+    lines: DataFrame, table: BatchTable, buckets: int = BUCKETS
+) -> DataStreamWriter:
     """Append each fetch of a line once, however late its copies come.
 
-    The table itself is the memory of what has landed, so no state grows beside it. Copies share
-    their fetch time, which lets the lookup skip stored files from outside the batch's time span.
+    An index beside the table remembers what has landed, in ``buckets`` by the day of the fetch.
+    Copies share that day, so a batch looks up only its own days, and never reads the table itself.
     """
-    fetch = [*LINE_KEY, "fetched_at"]
+    fetch = pick(PLAYER_GAME_LOGS, [*LINE_KEY, "fetched_at"]).add("fetch_day", "date")
+    index = KeyedTable(table.folder / "index", fetch, fetch.names, Buckets("fetch_day", buckets))
+    fetch_day = {"fetch_day": F.col("fetched_at").cast("date")}
 
     def land(batch: DataFrame, number: int) -> None:
-        stored = table.read(before=number)
-        table.write(unseen_rows(batch, stored, fetch, skip_by="fetched_at"), number)
+        landed = table.write(index.unseen(batch.withColumns(fetch_day), number), number)
+        index.upsert(landed.withColumns(fetch_day), number)
 
     return lines.writeStream.foreachBatch(land)
 
 
 def stream_land_game_logs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Land the feed of player box scores without repeats, and total it by league and season."""
     workspace = Workspace(spark, output_dir)
     table = landed_lines_table(workspace.tables / "landed_lines")
     lines = Tables(spark, data_dir).read("player_game_logs")
-    writer = partial(landed_lines_writer, table=table)
+    writer = partial(landed_lines_writer, table=table, buckets=buckets)
     replay([lines], writer, workspace.streams / "landed_lines", deliveries)
     return (
         table.read()

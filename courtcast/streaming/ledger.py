@@ -5,43 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.operators.columns import stack
-from courtcast.operators.joins import matching_rows
+from courtcast.operators.ranking import latest_per_key
 from courtcast.schemas import TEAM_GAME_KEY, TEAM_GAME_LOGS, pick
-from courtcast.sources.batch_tables import BatchTable
+from courtcast.sources.batch_tables import Buckets, KeyedTable
 from courtcast.sources.folders import Folder
 
 
 class GameLedger:
-    """Signed entries that add up to the latest fetch of each team's game.
+    """The latest fetch of each team's game, with the ``columns`` that matter downstream.
 
-    A row that comes to count is entered with ``sign`` 1, and the row it supersedes once more with
-    -1. Repeats and outdated fetches leave no entry. Whatever is a sum over the games that count can
-    thus be kept current from the new entries alone, even if a game moves to another season.
+    Posting a batch gives signed entries: a row that comes to count has ``sign`` 1, and the row it
+    supersedes -1. Repeats and outdated fetches give none. Whatever is a sum over the games that
+    count can thus be kept current from the entries alone, even if a game moves to another season.
     """
 
-    def __init__(self, folder: Folder, columns: Sequence[str]):
-        self._values = ["fetched_at", *columns]
-        self.columns = [*TEAM_GAME_KEY, *self._values]
-        self.entries = BatchTable(folder, pick(TEAM_GAME_LOGS, self.columns).add("sign", "integer"))
+    def __init__(self, folder: Folder, columns: Sequence[str], buckets: Buckets):
+        self._values = [name for name in columns if name not in TEAM_GAME_KEY]
+        schema = pick(TEAM_GAME_LOGS, columns).add("former", pick(TEAM_GAME_LOGS, self._values))
+        self.games = KeyedTable(folder, schema, TEAM_GAME_KEY, buckets)
 
     def post(self, fetches: DataFrame, batch: int) -> DataFrame:
-        """Store and return the entries that a batch of fetches calls for."""
-        key = list(TEAM_GAME_KEY)
-        counted = self.entries.read(before=batch).where(F.col("sign") == 1)
-        entered = matching_rows(counted, fetches, key, skip_by="game_id")
-        values = F.struct(*self._values)
-        former, latest = F.col("former"), F.col("latest")
-        signed = F.array(latest.withField("sign", F.lit(1)), former.withField("sign", F.lit(-1)))
-        entries = (
-            stack([entered, fetches.select(*self.columns)])
-            .groupBy(*key)
-            .agg(
-                F.max_by(values, F.when(F.col("sign") == 1, F.col("fetched_at"))).alias("former"),
-                F.max_by(values, "fetched_at").alias("latest"),
-            )
-            .where(~former["fetched_at"].eqNullSafe(latest["fetched_at"]))
-            .select(*key, F.inline(signed))
-            .where(F.col("sign").isNotNull())
+        """Store the fetches that come to count, and return the entries that they call for."""
+        key, values, former = list(TEAM_GAME_KEY), F.struct(*self._values), F.col("former")
+        counted = self.games.read(before=batch, matching=fetches.select(*key))
+        newer = (
+            latest_per_key(fetches, key)
+            .join(counted.select(*key, values.alias("former")), key, "left")
+            .where(former.isNull() | (F.col("fetched_at") > former["fetched_at"]))
         )
-        return self.entries.write(entries, batch)
+        signed = F.array(values.withField("sign", F.lit(1)), former.withField("sign", F.lit(-1)))
+        return self.games.upsert(newer, batch).select(*key, F.inline(signed)).dropna(subset="sign")

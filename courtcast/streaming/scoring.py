@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from courtcast.functions.metrics import MODEL_FEATURES, efficiency_metrics
+from courtcast.functions.metrics import METRIC_INPUTS, MODEL_FEATURES, efficiency_metrics
 from courtcast.functions.numeric import finite
 from courtcast.models.examples import playoff_examples
 from courtcast.models.forest import (
@@ -64,6 +64,7 @@ def stream_score_teams(
     def writer(arrivals: DataFrame) -> DataStreamWriter:
         return team_scores_writer(per_game(arrivals, PLAYOFFS).where(is_latest), forest, table)
 
-    feed = tables.read("team_season_stats")
+    used = [*_IDENTIFIERS, "per_mode", "season_type", *METRIC_INPUTS]
+    feed = tables.read("team_season_stats").select(*used)
     replay([feed], writer, workspace.streams / "live_scores", deliveries)
     return spark.read.parquet(table.path)

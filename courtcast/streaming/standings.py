@@ -1,4 +1,7 @@
-"""Streams that keep each team's standing current as results and corrections arrive."""
+"""Streams that keep each team's standing current as results and corrections arrive.
+
+Tables and ledgers are kept in buckets by team, so a batch reads only those of the teams in it.
+"""
 
 from functools import partial
 
@@ -13,32 +16,41 @@ from courtcast.functions.stages import (
     playoff_stage,
     stage_if_playoffs,
 )
-from courtcast.operators.joins import matching_rows
 from courtcast.operators.ranking import first_rows
-from courtcast.schemas import PLAYOFFS, TEAM_GAME_LOGS, TEAM_PHASE_KEY, TEAM_SEASON_KEY, pick
-from courtcast.sources.batch_tables import KeyedTable
+from courtcast.schemas import (
+    PLAYOFFS,
+    TEAM_GAME_KEY,
+    TEAM_GAME_LOGS,
+    TEAM_PHASE_KEY,
+    TEAM_SEASON_KEY,
+    pick,
+)
+from courtcast.sources.batch_tables import BUCKETS, Buckets, KeyedTable
 from courtcast.sources.folders import Folder
 from courtcast.sources.tables import Tables
 from courtcast.sources.workspace import Workspace
 from courtcast.streaming.ledger import GameLedger
 from courtcast.streaming.replay import DELIVERIES, replay
 
+_RESULT = (*TEAM_GAME_KEY, "fetched_at", "season", "season_type", "wl")
+_FEATURE_COLUMNS = (*_RESULT, *METRIC_INPUTS)
+_ALERT_COLUMNS = (*_RESULT, "game_date")
 _TOTALS = ("gp", "w", *METRIC_INPUTS, *(f"n_{name}" for name in METRIC_INPUTS))
 _ALERT_KEY = (*TEAM_SEASON_KEY, "playoff_stage")
 _ADVANCING_WINS = [fewest for fewest, _ in STAGE_WINS.values() if fewest]
 
 
-def team_features_table(folder: Folder) -> KeyedTable:
+def team_features_table(folder: Folder, buckets: int = BUCKETS) -> KeyedTable:
     """Each team's stage and metrics, with the running totals that they come from."""
     schema = pick(TEAM_GAME_LOGS, TEAM_PHASE_KEY).add("playoff_stage", "string")
     for name in (*METRICS, *_TOTALS):
         schema.add(name, "double" if name in METRICS else "long")
-    return KeyedTable(folder, schema, TEAM_PHASE_KEY)
+    return KeyedTable(folder, schema, TEAM_PHASE_KEY, Buckets("team_id", buckets))
 
 
 def team_features_writer(games: DataFrame, table: KeyedTable, state: Folder) -> DataStreamWriter:
     """Add each batch's ledger entries to the totals of their teams, and upsert those teams."""
-    ledger = GameLedger(state, ["season", "season_type", "wl", *METRIC_INPUTS])
+    ledger = GameLedger(state, _FEATURE_COLUMNS, table.buckets)
     sign = F.col("sign")
     amounts = [
         sign.alias("gp"),
@@ -64,26 +76,31 @@ def team_features_writer(games: DataFrame, table: KeyedTable, state: Folder) ->
         )
         table.upsert(totals.select("*", *derived), number)
 
-    return games.select(*ledger.columns).writeStream.foreachBatch(update)
+    return games.select(*_FEATURE_COLUMNS).writeStream.foreachBatch(update)
 
 
 def stream_team_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep every team's season-to-date metrics and stage current from the feed of team games."""
     workspace = Workspace(spark, output_dir)
-    table = team_features_table(workspace.tables / "live_team_features")
+    table = team_features_table(workspace.tables / "live_team_features", buckets)
     folder = workspace.streams / "live_team_features"
     writer = partial(team_features_writer, table=table, state=folder / "ledger")
-    replay([Tables(spark, data_dir).read("team_game_logs")], writer, folder, deliveries)
+    games = Tables(spark, data_dir).read("team_game_logs").select(*_FEATURE_COLUMNS)
+    replay([games], writer, folder, deliveries)
     return table.read().drop(*_TOTALS)
 
 
-def stage_alerts_table(folder: Folder) -> KeyedTable:
+def stage_alerts_table(folder: Folder, buckets: int = BUCKETS) -> KeyedTable:
     """The alerts that stand. Its ``changes`` are the announcements, amendments and withdrawals."""
     schema = pick(TEAM_GAME_LOGS, TEAM_SEASON_KEY).add("playoff_stage", "string")
     schema.add("game_id", "string").add("game_date", "date").add("deep_playoff_run", "integer")
-    return KeyedTable(folder, schema, _ALERT_KEY)
+    return KeyedTable(folder, schema, _ALERT_KEY, Buckets("team_id", buckets))
 
 
 def advancing_wins(wins: DataFrame) -> DataFrame:
@@ -97,25 +114,18 @@ def advancing_wins(wins: DataFrame) -> DataFrame:
 
 def stage_alerts_writer(games: DataFrame, table: KeyedTable, state: Folder) -> DataStreamWriter:
     """Recount the teams whose wins a batch changes, and store the alerts that now differ."""
-    ledger = GameLedger(state, ["season", "season_type", "wl", "game_date"])
-    team = list(TEAM_SEASON_KEY)
+    ledger = GameLedger(state, _ALERT_COLUMNS, table.buckets)
     is_win = (
         (F.col("season_type") == PLAYOFFS) & (F.col("wl") == "W") & F.col("game_date").isNotNull()
     )
     game = F.struct("game_id", "game_date")
 
     def update(batch: DataFrame, number: int) -> None:
-        affected = ledger.post(batch, number).where(is_win).select(*team)
-        all_wins = ledger.entries.read(before=number + 1).where(is_win)
-        wins = (
-            matching_rows(all_wins, affected, team, skip_by="season")
-            .groupBy(*team, "game_id", "game_date")
-            .agg(F.sum("sign").alias("counts"))
-            .where(F.col("counts") > 0)
-        )
+        affected = ledger.post(batch, number).where(is_win).select("team_id")
+        wins = ledger.games.read(before=number + 1, matching=affected)
         standing = table.read(before=number, matching=affected)
         changes = (
-            advancing_wins(wins)
+            advancing_wins(wins.where(is_win))
             .join(standing.select(*_ALERT_KEY, game.alias("announced")), list(_ALERT_KEY), "full")
             .where(~game.eqNullSafe(F.col("announced")))
             .withColumn("deep_playoff_run", deep_playoff_run(F.col("playoff_stage")))
@@ -123,16 +133,21 @@ def stage_alerts_writer(games: DataFrame, table: KeyedTable, state: Folder) -> D
         )
         table.upsert(changes, number)
 
-    return games.select(*ledger.columns).writeStream.foreachBatch(update)
+    return games.select(*_ALERT_COLUMNS).writeStream.foreachBatch(update)
 
 
 def stream_stage_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Announce the wins that take teams to a new playoff stage; returns the alerts that stand."""
     workspace = Workspace(spark, output_dir)
-    table = stage_alerts_table(workspace.tables / "stage_alerts")
+    table = stage_alerts_table(workspace.tables / "stage_alerts", buckets)
     folder = workspace.streams / "stage_alerts"
     writer = partial(stage_alerts_writer, table=table, state=folder / "ledger")
-    replay([Tables(spark, data_dir).read("team_game_logs")], writer, folder, deliveries)
+    games = Tables(spark, data_dir).read("team_game_logs").select(*_ALERT_COLUMNS)
+    replay([games], writer, folder, deliveries)
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from courtcast.execution import CHECKPOINT_SETTING, checkpoint_root
 from courtcast.plans import collection, features, maintenance, quality
-from courtcast.sources.batch_tables import KeyedTable
+from courtcast.sources.batch_tables import Buckets, KeyedTable
 from courtcast.sources.extracts import ExtractStore
 from courtcast.sources.folders import Folder, scratch_folder
 from courtcast.sources.parquet import read_parquet, write_parquet
@@ -82,8 +82,9 @@ def test_a_rerun_leaves_the_same_rows(spark, small_dir, tmp_path, job):
     assert_same_rows(job(spark, small_dir, tmp_path), first)
 
 
-def test_keyed_table_keeps_the_latest_fetch_through_stops_and_snapshots(spark, folder):
-    table = KeyedTable(folder / "table", VERSIONED, ["key"], snapshot_every=2)
+@pytest.mark.parametrize("buckets", [None, Buckets("key", 3)])
+def test_keyed_table_keeps_the_latest_fetch_through_stops_and_snapshots(spark, folder, buckets):
+    table = KeyedTable(folder / "table", VERSIONED, ["key"], buckets, snapshot_every=2)
 
     def batch(*rows):
         return spark.createDataFrame(rows, VERSIONED)
@@ -102,6 +103,13 @@ def test_keyed_table_keeps_the_latest_fetch_through_stops_and_snapshots(spark, f
     assert rows_of(table.read(before=1), "value") == [("first",), ("first",)]
 
 
+def test_a_table_cannot_be_opened_with_other_buckets(folder):
+    for _ in range(2):
+        KeyedTable(folder / "table", VERSIONED, ["key"], Buckets("key", 3))
+    with pytest.raises(ValueError, match="not written with"):
+        KeyedTable(folder / "table", VERSIONED, ["key"], Buckets("key", 4))
+
+
 def test_files_of_an_unfinished_batch_do_not_count(spark, folder):
     table = KeyedTable(folder / "table", VERSIONED, ["key"])
     partial = spark.createDataFrame([(1, 1, "partial", False)], table.changes.schema)
