@@ -6,8 +6,10 @@ oversized league is broken into its connected pools, and a pool that is still to
 in consecutive stretches of bounded size, with the ratings checkpointed in between.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from courtcast.execution import materialize, ship_with_tasks
 from courtcast.functions.numeric import floor_divide
 from courtcast.operators.columns import stack
+from courtcast.operators.components import connected_components, with_roots
 from courtcast.operators.joins import matching_rows
 from courtcast.operators.ordered import with_places
 from courtcast.operators.ranking import first_row
@@ -38,21 +41,45 @@ _PHASES = (
 )
 
 
+def _independent_runs(sides: np.ndarray) -> Iterator[slice]:
+    """Cut games, given as rows of two teams, into runs in which no team plays twice."""
+    by_team = np.argsort(sides.ravel(), kind="stable")
+    plays_again = np.diff(sides.ravel()[by_team]) == 0
+    next_game = np.full(sides.size, len(sides))
+    next_game[by_team[:-1][plays_again]] = by_team[1:][plays_again] // 2
+    run_ends = np.minimum.accumulate(next_game[::-1])[::-2]
+    start = 0
+    while start < len(sides):
+        yield slice(start, start := run_ends[start])
+
+
 def _play(pool: tuple, games: pd.DataFrame, carried: pd.DataFrame | None = None) -> pd.DataFrame:
     """Replay one stretch of a pool's games, starting from the ``carried`` ratings."""
-    ratings = {} if carried is None else dict(zip(carried["team_id"], carried["end_rating"]))
     games = games.sort_values(list(_PLAY_ORDER))
-    columns = (games[name].tolist() for name in ("season", "season_type", "a", "b", "outcome"))
-    phases = {}
-    for turn, (season, season_type, a, b, outcome) in enumerate(zip(*columns)):
-        rating_a, rating_b = ratings.get(a, INITIAL_RATING), ratings.get(b, INITIAL_RATING)
-        expected = 1 / (1 + 10 ** ((rating_b - rating_a) / POINTS_PER_TENFOLD_ODDS))
-        gain = K_FACTOR * (outcome - expected)
-        ratings[a], ratings[b] = rating_a + gain, rating_b - gain
-        for team, before in ((a, rating_a), (b, rating_b)):
-            played, start, _, _ = phases.get((team, season, season_type), (0, before, 0, 0))
-            phases[team, season, season_type] = (played + 1, start, ratings[team], turn)
-    return pd.DataFrame([(*pool, *phase, *figures) for phase, figures in phases.items()])
+    teams, sides = np.unique(games[["a", "b"]].to_numpy(), return_inverse=True)
+    ratings = np.full(len(teams), INITIAL_RATING)
+    if carried is not None:
+        ratings[np.searchsorted(teams, carried["team_id"])] = carried["end_rating"]
+
+    outcomes, (before, after) = games["outcome"].to_numpy(), np.empty((2, *sides.shape))
+    for run in _independent_runs(sides):
+        before[run] = ratings[sides[run]]
+        expected = 1 / (1 + 10 ** ((before[run, 1] - before[run, 0]) / POINTS_PER_TENFOLD_ODDS))
+        after[run] = before[run] + (outcomes[run] - expected)[:, None] * (K_FACTOR, -K_FACTOR)
+        ratings[sides[run]] = after[run]
+
+    turns = np.arange(len(games)).repeat(2)
+    played = games[["season", "season_type"]].iloc[turns]
+    played = played.assign(
+        team_id=teams[sides.ravel()], turn=turns, before=before.ravel(), after=after.ravel()
+    )
+    phases = played.groupby(["team_id", "season", "season_type"], as_index=False).agg(
+        n_games=("turn", "size"),
+        start_rating=("before", "first"),
+        end_rating=("after", "last"),
+        last_turn=("turn", "last"),
+    )
+    return phases.assign(**dict(zip(_POOL, pool)))
 
 
 def _replay_whole(games: DataFrame) -> DataFrame:
@@ -61,28 +88,17 @@ def _replay_whole(games: DataFrame) -> DataFrame:
     return phases.drop("pool", "last_turn")
 
 
-def _pools(games: DataFrame) -> DataFrame:
-    """Each team ``a`` with its ``pool``: the least id that a chain of league games leads to."""
-    meetings = games.select("league_id", "a", "b")
-    links = materialize(meetings.union(meetings.select("league_id", "b", "a")).distinct())
-    pools = materialize(links.groupBy("league_id", "a").agg(F.min(F.least("a", "b")).alias("pool")))
-    while True:
-        offers = links.join(pools, ["league_id", "a"]).select(
-            "league_id", F.col("b").alias("a"), "pool"
-        )
-        pools = materialize(
-            stack([offers, pools.withColumn("former", F.col("pool"))])
-            .groupBy("league_id", "a")
-            .agg(F.min("pool").alias("pool"), F.min("former").alias("former"))
-        )
-        if pools.where(F.col("pool") < F.col("former")).isEmpty():
-            return pools.drop("former")
+def _with_pools(games: DataFrame) -> DataFrame:
+    """Add each game's ``pool``: the least team id that a chain of league games leads to."""
+    a, b = (F.struct("league_id", F.col(side).alias("team_id")) for side in "ab")
+    pools = connected_components(games.select(a, b))
+    pooled = with_roots(games.withColumn("team", a), "team", pools, "pool")
+    return pooled.select(*games.columns, F.col("pool.team_id").alias("pool"))
 
 
 def _replay_in_stretches(games: DataFrame, max_games: int) -> DataFrame:
     scratch = scratch_folder(games.sparkSession, "elo")
-    games = materialize(games)
-    placed = with_places(games.join(_pools(games), ["league_id", "a"]), _POOL, _PLAY_ORDER)
+    placed = with_places(_with_pools(games), _POOL, _PLAY_ORDER)
     stretch = floor_divide(F.col("place") - 1, max_games).alias("stretch")
     numbered = placed.select(*games.columns, "pool", stretch)
     games = write_parquet(numbered, scratch / "games", ["stretch"])

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.execution import materialize
 from courtcast.functions.literals import bigint
 from courtcast.operators.columns import named, stack
 from courtcast.operators.joins import broadcast_if_small, join_null_safe
@@ -58,11 +59,11 @@ def merge_left_wins(
     are salted on both sides, into tiles of about ``max_matches`` matches.
     """
     right = drop_overlapping_columns(right, left, key)
-    hot = _hot_keys(left, right, key, max_matches)
+    hot = materialize(_hot_keys(left, right, key, max_matches))
     if hot.isEmpty():
         return join_null_safe(left, right, key)
 
-    hot = broadcast_if_small(hot)
+    hot = broadcast_if_small(hot, hot.count())
     ordinary = (join_null_safe(side, hot, key, "left_anti") for side in (left, right))
     tiles = join_null_safe(
         _salted(join_null_safe(left, hot, key), key, *_SALTS),

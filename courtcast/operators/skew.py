@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.execution import materialize
 from courtcast.operators.columns import named
 from courtcast.operators.joins import broadcast_if_small, join_null_safe
+from courtcast.sources.parquet import store_for_reuse
 
 MAX_GROUP_ROWS = 250_000
 COPIES_PER_CHUNK = 4096
@@ -27,10 +28,11 @@ def by_group_size(
     are measured on ``sized_by`` if given: a cheaper table with at least as many rows per group.
     """
     sizes = (rows if sized_by is None else sized_by).groupBy(*group).count()
-    oversized = sizes.where(F.col("count") > max_group_rows).drop("count")
+    oversized = materialize(sizes.where(F.col("count") > max_group_rows).drop("count"))
     if oversized.isEmpty():
         return whole(rows)
-    oversized = broadcast_if_small(oversized)
+    oversized = broadcast_if_small(oversized, oversized.count())
+    rows = store_for_reuse(rows)
     ordinary = whole(join_null_safe(rows, oversized, group, "left_anti"))
     return ordinary.unionByName(split(join_null_safe(rows, oversized, group, "left_semi")))
 

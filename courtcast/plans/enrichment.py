@@ -13,8 +13,9 @@ from courtcast.models.forest import ForestSettings, TrainingSet, score
 from courtcast.operators.columns import drop_incomplete_rows, stack, with_overall
 from courtcast.operators.roc import roc_auc
 from courtcast.operators.seasons import distinct_seasons
-from courtcast.plans.teams import defensive_rating_splits, elo_ratings, late_season_momentum
+from courtcast.plans.teams import defense_of, elo_of, momentum_of
 from courtcast.schemas import REGULAR_SEASON, TEAM_SEASON_KEY
+from courtcast.sources.parquet import store_for_reuse
 from courtcast.sources.tables import Tables
 from courtcast.sources.workspace import Workspace
 
@@ -31,20 +32,21 @@ def pre_playoff_features(
 ) -> DataFrame:
     """Store all that is known of each team when its regular season ends, with the outcome.
 
-    Defense, momentum and Elo rating are null for a team without game logs.
+    Defense, momentum and Elo rating are null for a team without game logs. The rating is the one in
+    the league of the team's season row.
     """
-    key = list(TEAM_SEASON_KEY)
+    tables, key = Tables(spark, data_dir), list(TEAM_SEASON_KEY)
+    games = store_for_reuse(tables.current_team_games())
     is_regular = F.col("season_type") == REGULAR_SEASON
-    elo = elo_ratings(spark, data_dir).where(is_regular)
-    defense = defensive_rating_splits(spark, data_dir).where(is_regular)
+    elo = elo_of(games).where(is_regular).withColumnRenamed("end_rating", "elo_rating")
     sources = {
-        "defense": defense.where(F.col("venue") == "all"),
-        "momentum": late_season_momentum(spark, data_dir),
-        "elo": elo.withColumnRenamed("end_rating", "elo_rating"),
+        "defense": (defense_of(games).where(is_regular & (F.col("venue") == "all")), key),
+        "momentum": (momentum_of(games), key),
+        "elo": (elo, [*key, "league_id"]),
     }
-    teams = regular_season_examples(Tables(spark, data_dir))
-    for name, features in LOG_FEATURES.items():
-        teams = teams.join(sources[name].select(*key, *features), key, "left")
+    teams = regular_season_examples(tables)
+    for name, (source, source_key) in sources.items():
+        teams = teams.join(source.select(*source_key, *LOG_FEATURES[name]), source_key, "left")
     return Workspace(spark, output_dir).features.write("pre_playoff_features", teams)
 
 

@@ -17,13 +17,14 @@ from courtcast.sources.tables import Tables
 
 WINS_PER_SERIES = 4
 AVERAGE_RATING = 100.0
+LATE_GAMES = 10
 
 _ALLOWED_STATS = ("pts", "fgm", "fga", "fg3m", "fta", "oreb", "tov")
 
 
-def _scored_games(tables: Tables, game: Sequence[str]) -> DataFrame:
+def _scored_games(team_games: DataFrame, game: Sequence[str]) -> DataFrame:
     """The games in which both teams' points are known."""
-    games = pair_teams(tables.current_team_games(), game, ["pts"])
+    games = pair_teams(team_games, game, ["pts"])
     return games.where(F.col("a.pts").isNotNull() & F.col("b.pts").isNotNull())
 
 
@@ -49,8 +50,13 @@ def playoff_series_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defensive_rating_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points allowed per 100 possessions and the opponents' shooting, by venue and overall."""
+    return defense_of(Tables(spark, data_dir).current_team_games())
+
+
+def defense_of(team_games: DataFrame) -> DataFrame:
+    """``defensive_rating_splits`` of one box score per team and game."""
     columns = ["season", "season_type", "matchup", *_ALLOWED_STATS]
-    games = pair_teams(Tables(spark, data_dir).current_team_games(), ["game_id"], columns)
+    games = pair_teams(team_games, ["game_id"], columns)
     matchup = F.col("own.matchup")
     venue = F.when(matchup.contains(" vs. "), "home").when(matchup.contains(" @ "), "away")
     allowed = from_both_sides(games).select(
@@ -71,13 +77,26 @@ def defensive_rating_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_season_momentum(
-    spark: SparkSession, data_dir: str, late_games: int = 10, max_group_rows: int = MAX_GROUP_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    late_games: int = LATE_GAMES,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Wins, margin and winning streak at the end of each regular season, against its whole."""
     tables = Tables(spark, data_dir)
+    fetches = tables.read("team_game_logs")
+    return momentum_of(tables.current_team_games(), late_games, max_group_rows, sized_by=fetches)
+
+
+def momentum_of(
+    team_games: DataFrame,
+    late_games: int = LATE_GAMES,
+    max_group_rows: int = MAX_GROUP_ROWS,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """``late_season_momentum`` of one box score per team and game."""
     games = (
-        tables.current_team_games()
-        .where(F.col("season_type") == REGULAR_SEASON)
+        team_games.where(F.col("season_type") == REGULAR_SEASON)
         .dropna(subset=["game_date", "plus_minus"])
         .select(
             *TEAM_SEASON_KEY,
@@ -95,9 +114,8 @@ def late_season_momentum(
 
     is_late = F.col("games_so_far") <= late_games
     late_margin = F.avg(F.when(is_late, F.col("plus_minus")))
-    fetches = tables.read("team_game_logs")
     return (
-        slice_hot_groups(games, TEAM_SEASON_KEY, counted_backwards, max_group_rows, fetches)
+        slice_hot_groups(games, TEAM_SEASON_KEY, counted_backwards, max_group_rows, sized_by)
         .groupBy(*TEAM_SEASON_KEY)
         .agg(
             F.count("*").alias("n_games"),
@@ -114,7 +132,7 @@ def opponent_adjusted_ratings(
 ) -> DataFrame:
     """Each team's margin corrected for whom it played, on a scale where 100 is league average."""
     tables = Tables(spark, data_dir)
-    games = _scored_games(tables, ["league_id", "season", "game_id"])
+    games = _scored_games(tables.current_team_games(), ["league_id", "season", "game_id"])
     return adjusted_strengths(games, max_matchups, tables.read("team_game_logs")).select(
         "league_id",
         "season",
@@ -130,6 +148,13 @@ def elo_ratings(
 ) -> DataFrame:
     """Each team's Elo rating before and after every regular season and every playoffs."""
     tables = Tables(spark, data_dir)
-    games = _scored_games(tables, ["game_id", "league_id", "season", "season_type", "game_date"])
-    dated = games.where(F.col("game_date").isNotNull())
-    return elo_by_phase(dated, max_games, tables.read("team_game_logs"))
+    return elo_of(tables.current_team_games(), max_games, sized_by=tables.read("team_game_logs"))
+
+
+def elo_of(
+    team_games: DataFrame, max_games: int = MAX_GAMES_PER_TASK, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """``elo_ratings`` of one box score per team and game."""
+    game = ["game_id", "league_id", "season", "season_type", "game_date"]
+    dated = _scored_games(team_games, game).where(F.col("game_date").isNotNull())
+    return elo_by_phase(dated, max_games, team_games if sized_by is None else sized_by)

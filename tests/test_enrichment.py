@@ -40,3 +40,13 @@ def test_comparison_credits_the_features_that_carry_the_signal(spark, tmp_path):
     assert gains["none"] == 0 and min(gains["defense"], gains["all"]) > 0.3
     assert max(gains["momentum"], gains["elo"]) < 0.15
     assert set(rows_of(compared, "n_positive", "n_negative")) == {(30, 90)}
+
+
+def test_a_team_with_games_in_two_leagues_has_one_row(spark, tmp_path):
+    games = [
+        team_game(league, team, league_id=league, pts=100 + (team == league), **REGULAR)
+        for league in (1, 2)
+        for team in (1, 2)
+    ]
+    data_dir = land(tmp_path, team_season_stats=[team_season(1, **REGULAR)], team_game_logs=games)
+    assert rows_of(pre_playoff_features(spark, data_dir), "team_id", "elo_rating") == [(1, 1510.0)]
