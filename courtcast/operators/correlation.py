@@ -1,8 +1,8 @@
 """Pearson and Spearman correlations among many columns, in one pass.
 
-Each task reduces its rows to one set of co-moments per pair of columns, and Spark merges those
-(Chan et al., 1979). The tasks use numpy because hundreds of ``corr`` aggregates are too wide for
-Spark's code generation, and because ``corr`` fails on a constant column.
+The matrix of a few columns uses Spark's regression aggregates. For hundreds of pairs, each task
+reduces its rows to co-moments with a few matrix products, and Spark merges those (Chan et al.,
+1979). Neither uses ``corr``, which fails on a constant column.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,14 +17,13 @@ from pyspark.sql.types import LongType
 
 from courtcast.execution import materialize, ship_with_tasks
 from courtcast.functions.literals import constant_list
-from courtcast.functions.numeric import offset_from, round_half_even
+from courtcast.functions.numeric import finite, offset_from, round_half_even
 from courtcast.operators.columns import (
     columns_of_type,
     constant_rows,
     drop_incomplete_rows,
     numeric_columns,
     stack,
-    with_overall,
 )
 from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.ordered import running_totals
@@ -35,6 +34,7 @@ _PAIR = ("feature_a", "feature_b")
 _PAIR_SCHEMA = "feature_a string, feature_b string"
 # The weight of the rows, the two means, and the sums of products of deviations from the means.
 _MOMENTS = ("n", "x", "y", "xx", "yy", "xy")
+_FAR = 1e-4
 
 
 def _moments(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple:
@@ -56,18 +56,34 @@ def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.vstack([n, left[1:3] + gaps * share, left[3:] + right[3:] + between])
 
 
+def _batch_moments(
+    values: np.ndarray, weights: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> np.ndarray:
+    """The moments of the pairs of rows ``a`` and ``b`` of ``values``, where both are finite."""
+    usable = np.isfinite(values)
+    first_usable = values[np.arange(len(values)), usable.argmax(axis=1)]
+    origins = np.where(usable.any(axis=1), first_usable, 0)
+    offsets, present = np.where(usable, values - origins[:, None], 0), (usable * weights).T
+    n, sums, squares = (usable @ present)[a, b], offsets @ present, offsets**2 @ present
+    x, y = sums[a, b] / np.maximum(n, 1), sums[b, a] / np.maximum(n, 1)
+    xx, yy = squares[a, b] - n * x * x, squares[b, a] - n * y * y
+    xy = ((offsets * weights) @ offsets.T)[a, b] - n * x * y
+    found = np.array([n, origins[a] + x, origins[b] + y, xx, yy, xy])
+    # A pair whose values lie far from a column's origin has lost digits, and is measured by itself.
+    for pair in np.flatnonzero((xx < _FAR * squares[a, b]) | (yy < _FAR * squares[b, a])):
+        both = usable[a[pair]] & usable[b[pair]]
+        found[:, pair] = _moments(values[a[pair], both], values[b[pair], both], weights[both])
+    return found
+
+
 def _task_moments(
     batches: Iterator[pa.RecordBatch], pairs: Sequence[tuple[str, str]]
 ) -> Iterator[pa.RecordBatch]:
     total = np.zeros((len(_MOMENTS), len(pairs)))
-    for batch in batches:
-        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
-        usable = {name: np.isfinite(column) for name, column in values.items()}
-        found = []
-        for a, b in pairs:
-            both = usable[a] & usable[b]
-            found.append(_moments(values[a][both], values[b][both], values["_copies"][both]))
-        total = _merged(total, np.array(found).T)
+    for batch in filter(len, batches):
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        a, b = np.vectorize(batch.schema.get_field_index)(pairs).T
+        total = _merged(total, _batch_moments(values[:-1], values[-1], a, b))
     yield pa.record_batch([*map(list, zip(*pairs)), *total], names=[*_PAIR, *_MOMENTS])
 
 
@@ -120,22 +136,41 @@ def pearson_matrix(
 ) -> DataFrame:
     """The rounded square matrix of ``columns`` (default: all numeric), labelled by ``feature``."""
     columns = list(columns or numeric_columns(rows))
-    if integers := columns_of_type(rows.select(*columns), LongType):
-        rows = with_overall(rows, {f"_least_{name}": F.min(name) for name in integers}).withColumns(
-            {name: offset_from(F.col(name), F.col(f"_least_{name}")) for name in integers}
-        )
-    half = _correlate(rows, combinations_with_replacement(columns, 2))
-    mirrored = F.array(
-        F.struct(F.col("feature_a").alias("feature"), F.col("feature_b").alias("other")),
-        F.struct(F.col("feature_b").alias("feature"), F.col("feature_a").alias("other")),
+    integers = columns_of_type(rows, LongType)
+
+    def as_double(name: str) -> Column:
+        """Large ids keep their low digits when they are measured from any one of them."""
+        if name not in integers:
+            return finite(name)
+        return offset_from(F.col(name), rows.select(name).dropna().limit(1).scalar())
+
+    places = range(len(columns))
+    pairs = ({"a": a, "b": b} for a, b in combinations_with_replacement(places, 2))
+    x, y = F.col("x"), F.col("y")
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
+    half = (
+        rows.select(F.array(*map(as_double, columns)).alias("values"))
+        .select("values", F.inline(constant_list(pairs, "struct<a: int, b: int>")))
+        .select("a", "b", F.get("values", "a").alias("x"), F.get("values", "b").alias("y"))
+        .dropna()
+        .groupBy("a", "b")
+        .agg(F.when(varies, pearson).alias("correlation"))
     )
+    every_row = constant_rows(rows.sparkSession, "a int, b int", zip(places, places))
+    mirrored = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     value = round_half_even(F.col("correlation"), decimals)
     return (
-        half.select(F.inline(mirrored), "correlation")
-        .groupBy("feature")
-        .agg(*(F.max(F.when(F.col("other") == name, value)).alias(name) for name in columns))
+        stack([half, every_row])
         .repartition(1)
-        .sortWithinPartitions(F.array_position(constant_list(columns), F.col("feature")))
+        .select(F.inline(mirrored), "correlation")
+        .groupBy("a")
+        .agg(F.array(*(F.max(F.when(F.col("b") == n, value)) for n in places)).alias("r"))
+        .sortWithinPartitions("a")
+        .select(
+            F.get(constant_list(columns), "a").alias("feature"),
+            *(F.get("r", place).alias(name) for place, name in enumerate(columns)),
+        )
     )
 
 

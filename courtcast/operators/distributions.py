@@ -4,54 +4,69 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from courtcast.execution import materialize
-from courtcast.functions.literals import constant_list
+from courtcast.functions.literals import bigint
 from courtcast.functions.numeric import floor_divide, offset_from, weighted_mean
-from courtcast.operators.columns import numeric_columns
+from courtcast.operators.columns import columns_of_type, named, numeric_columns
 from courtcast.operators.joins import broadcast_if_small, join_null_safe
 from courtcast.operators.ordered import running_totals
 
 # A sketch of this accuracy errs by a thousandth of the ranks, so the middle lies in the bracket.
 _MEDIAN_BRACKET = [0.495, 0.505]
 _BRACKET_ACCURACY = 1000
+_DECIMAL_LIMIT = 1e37
+
+
+def _column_sums(name: str, origin: Column, is_integer: bool) -> Column:
+    """Aggregate: all that the profile needs of one column, with values measured from ``origin``."""
+    value = named(name)
+    rough = offset_from(value, origin)
+    exact = (value if is_integer else F.lit(None)).cast("decimal(19,0)") - origin
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count(value).alias("n_values"),
+        (F.count("*") - F.count(value)).alias("n_null"),
+        F.count_if(value == 0).alias("n_zero"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        origin.cast("decimal(19,0)").alias("_origin"),
+        F.sum(exact).alias("_sum"),
+        F.try_sum(F.try_multiply(exact, exact)).alias("_squares"),
+        F.avg(rough).alias("_rough_mean"),
+        F.stddev_samp(rough).alias("_rough_std"),
+    )
 
 
 def profile_numeric_columns(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Counts, range, mean and sample deviation of every numeric column, one row each per group.
 
-    The table is read once, to count how often each value occurs; the rest follows from the counts.
+    This is one wide aggregate, of which only the small result is turned into rows. Values are
+    measured from the table's first row, and integers are summed as decimals, so that large ids
+    which lie close together keep their spread. Doubles serve only where the squares outgrow the
+    decimals.
     """
     columns = [name for name in numeric_columns(rows) if name not in group]
-    profiled = [*group, "_position"]
-    cells = rows.select(*group, F.posexplode(F.array(*columns)).alias("_position", "_value"))
-    histogram = materialize(cells.groupBy(*profiled, "_value").count())
-
-    value, count, n_values = F.col("_value"), F.col("count"), F.col("n_values")
-    rough_mean = F.rint(weighted_mean(value.cast("double"), count))
-    ranges = histogram.groupBy(*profiled).agg(
-        F.sum(F.when(value.isNotNull(), count).otherwise(0)).alias("n_values"),
-        F.sum(F.when(value.isNull(), count).otherwise(0)).alias("n_null"),
-        F.sum(F.when(value == 0, count).otherwise(0)).alias("n_zero"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        rough_mean.try_cast(cells.schema["_value"].dataType).alias("_rough_mean"),
-    )
-    # Measured from zero, large ids that lie close together would lose their spread to rounding.
-    origin = F.least(F.greatest("_rough_mean", "min_value"), "max_value")
-    offset = offset_from(value, origin)
-    mean_offset = weighted_mean(offset, count)
-    squares = F.sum(count * offset * offset) - n_values * mean_offset * mean_offset
-    return (
-        join_null_safe(histogram, broadcast_if_small(ranges), profiled)
-        .groupBy(*ranges.columns)
-        .agg(
-            (origin + mean_offset).alias("mean_value"),
-            F.sqrt(F.try_divide(squares, n_values - 1)).alias("std_value"),
-        )
-        .withColumn("_position", F.get(constant_list(columns), "_position"))
-        .withColumnRenamed("_position", "column_name")
-        .drop("_rough_mean")
+    integers = columns_of_type(rows, IntegralType)
+    first = rows.select(*map(named, integers)).first()
+    origins = {name: first[name] or 0 for name in integers} if first else {}
+    sums = (_column_sums(name, bigint(origins.get(name, 0)), name in integers) for name in columns)
+    by_column = rows.groupBy(*group).agg(F.array(*sums).alias("_columns"))
+
+    n, total = F.col("n_values"), F.col("_sum")
+    # With total = n * whole + rest, the squares about ``whole`` are integers, and so exact.
+    whole, rest = floor_divide(total, F.nullifzero(n)), F.try_mod(total, n)
+    about_whole = F.col("_squares") - F.try_multiply(whole, total + rest)
+    about_mean = about_whole.cast("double") - F.try_divide(F.pow(rest, 2), n)
+    reach = F.greatest(F.col("max_value") - F.col("_origin"), F.col("_origin") - F.col("min_value"))
+    squares_fit = n * F.pow(reach, 2) < _DECIMAL_LIMIT
+    exact_std = F.when(squares_fit, F.sqrt(F.try_divide(about_mean, n - 1)))
+    exact_mean = F.try_divide((total + n * F.col("_origin")).cast("double"), n)
+    return by_column.select(*group, F.inline("_columns")).select(
+        *group,
+        *("column_name", "n_values", "n_null", "n_zero", "min_value", "max_value"),
+        F.coalesce(exact_mean, "_rough_mean").alias("mean_value"),
+        F.coalesce(exact_std, "_rough_std").alias("std_value"),
     )
 
 

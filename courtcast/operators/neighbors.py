@@ -42,7 +42,7 @@ def _plan_cuts(features: Sequence[str], max_cells: int) -> list[_Cut]:
         if parts > 1:
             cuts.append(_Cut(feature, tiles, parts))
             tiles *= parts
-    return cuts
+    return cuts or [_Cut(features[0], 1, 1)]
 
 
 def _coordinate(feature: str) -> Column:
@@ -62,8 +62,6 @@ def _tile(points: DataFrame, n_points: int, cuts: Sequence[_Cut], key: list[Colu
 
 def _parts_by_tile(points: DataFrame, cuts: Sequence[_Cut]) -> list[DataFrame]:
     """For each cut, every ``_tile`` with the list of its ``_parts`` and the extent of each."""
-    if not cuts:
-        return []
     n_cells = cuts[-1].tiles * cuts[-1].parts
     memberships = (
         F.struct(
@@ -81,12 +79,14 @@ def _parts_by_tile(points: DataFrame, cuts: Sequence[_Cut]) -> list[DataFrame]:
         .groupBy("level", F.col("tile").alias("_tile"))
         .agg(F.collect_list(F.struct("part", "low", "high")).alias("_parts"))
     )
-    return [
-        broadcast_if_small(
-            tiles.where(F.col("level") == level).drop("level"), cut.tiles * cut.parts
-        )
-        for level, cut in enumerate(cuts)
-    ]
+    return [tiles.where(F.col("level") == level).drop("level") for level in range(len(cuts))]
+
+
+def _with_parts(searches: DataFrame, cut: _Cut, parts: DataFrame) -> DataFrame:
+    """Add the ``_parts`` of each search's ``_tile``. A single tile needs no join."""
+    if cut.tiles == 1:
+        return searches.withColumn("_parts", parts.select("_parts").scalar())
+    return searches.join(broadcast_if_small(parts, cut.tiles * cut.parts), "_tile")
 
 
 def _squared_gap(feature: str, part: Column) -> Column:
@@ -127,18 +127,17 @@ def nearest_neighbors(
 
     gaps = [F.col(name) - _coordinate(name) for name in features]
     squared = sum(gap * gap for gap in gaps)
-    # The checkpoint keeps the root tile a join key, where a literal would be folded away.
-    root = bigint(0).alias("_root")
-    homing = materialize(queries.select(*key, *features, root)).withColumn("_tile", F.col("_root"))
+    # Queries in the very same spot share one search.
+    homing = queries.select(*features).distinct()
     for cut, parts in levels:
-        homing = homing.join(parts, "_tile").withColumn("_tile", _closest_part(cut.feature))
+        homing = _with_parts(homing, cut, parts).withColumn("_tile", _closest_part(cut.feature))
         homing = homing.drop("_parts")
     closest_at_home = F.slice(F.sort_array(F.collect_list(squared)), 1, count)
     visits = (
         homing.join(points, "_tile")
-        .groupBy(*key, *features, "_root")
+        .groupBy(*features)
         .agg(F.min("_tile").alias("_home"), F.array_max(closest_at_home).alias("_radius"))
-        .withColumns({"_tile": F.col("_root"), "_gap": F.lit(0.0)})
+        .withColumn("_gap", F.lit(0.0))
     )
 
     for cut, parts in levels:
@@ -148,7 +147,7 @@ def nearest_neighbors(
             "_gap": F.col("_gap") + _squared_gap(cut.feature, F.col("_part")),
         }
         visits = (
-            visits.join(parts, "_tile")
+            _with_parts(visits, cut, parts)
             .withColumn("_part", F.explode("_parts"))
             .withColumns(step)
             .where((F.col("_gap") < F.col("_radius")) | (F.col("_tile") == home_part))
@@ -157,6 +156,7 @@ def nearest_neighbors(
     in_reach = (
         visits.join(points, "_tile")
         .where(squared <= F.col("_radius"))
-        .select(*key, "neighbor", F.sqrt(squared).alias("distance"))
+        .select(*features, "neighbor", F.sqrt(squared).alias("distance"))
     )
-    return first_rows(in_reach, key, ["distance", *point_key], count)
+    nearest = first_rows(in_reach, features, ["distance", *point_key], count)
+    return queries.select(*key, *features).join(nearest, list(features)).drop(*features)

@@ -5,8 +5,12 @@ import re
 import pytest
 
 from courtcast.cli import jobs
+from courtcast.operators.correlation import pearson_matrix
 from courtcast.operators.features import playoff_features
-from courtcast.operators.joins import matching_rows
+from courtcast.plans import processing
+from courtcast.sources import responses
+from courtcast.sources.parquet import store_for_reuse
+from courtcast.sources.raw_files import rejects, split_into_blocks
 from courtcast.sources.tables import Tables
 
 
@@ -33,16 +37,46 @@ def test_loading_a_request_prunes_folders(spark, small_dir, capsys):
     assert all(value in pruning for value in ("PerGame", "Regular Season", "2011-12"))
 
 
-def test_a_lookup_skips_stored_files_from_other_times(spark, tmp_path):
-    spark.range(100_000, numPartitions=10).write.parquet(str(tmp_path / "stored"))
-    stored = spark.read.parquet(str(tmp_path / "stored"))
-    found = matching_rows(stored, spark.range(99_990, 100_010), ["id"], skip_by="id")
-    assert len(found.collect()) == 10
+def test_the_profile_is_one_aggregate_of_unexploded_rows(spark, small_dir):
+    plan = plan_of(jobs()["numeric_column_profile"](spark, small_dir))
+    steps = re.findall("Generate|Exchange|Join|FileScan", plan)
+    assert steps == ["Generate", "Exchange", "FileScan"]
 
-    final_plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
-    scan = final_plan.collectLeaves().head()
-    assert "parquet" in scan.nodeName()
-    assert scan.metrics().apply("numOutputRows").value() <= 10_000
+
+def test_the_correlation_matrix_stays_in_the_jvm(spark, small_dir):
+    playoffs = playoff_features(Tables(spark, small_dir).team_seasons("Playoffs"))
+    assert not re.search("Python|Arrow|Window", plan_of(pearson_matrix(playoffs)))
+
+
+def test_headers_are_read_without_splitting_their_files(spark, small_dir):
+    assert "split(file_text" not in plan_of(jobs()["clean_csv_headers"](spark, small_dir))
+
+
+def test_rejects_are_found_without_taking_records_apart(spark, small_dir):
+    plan = plan_of(rejects(split_into_blocks(Tables(spark, small_dir).read("raw_files"))))
+    assert "split(file_text" in plan and "split(record" not in plan
+
+
+@pytest.mark.parametrize(
+    "name, reader",
+    [
+        ("ingest_stat_responses", responses),
+        ("scan_team_stats_csv", processing),
+        ("scan_game_log_csv", processing),
+    ],
+)
+def test_text_is_parsed_once(spark, small_dir, tmp_path, monkeypatch, name, reader):
+    """The input goes out of reach as soon as the first pass over it is stored."""
+    (tmp_path / "in").symlink_to(small_dir)
+
+    def store_and_cut_off(rows):
+        stored = store_for_reuse(rows)
+        (tmp_path / "in").unlink()
+        return stored
+
+    monkeypatch.setattr(reader, "store_for_reuse", store_and_cut_off)
+    assert jobs()[name](spark, str(tmp_path / "in")).count() > 0
+    assert not (tmp_path / "in").exists()
 
 
 @pytest.mark.parametrize(
