@@ -1,6 +1,6 @@
 """Folders on any file system that Spark can reach.
 
-Nothing here deletes. Output that a rerun replaces moves to a ``_replaced`` folder beside it, which
+No output is ever deleted. What a rerun replaces moves to a ``_replaced`` folder beside it, which
 Spark's readers ignore; how long to keep that is a matter for the storage's retention rules.
 """
 
@@ -90,6 +90,14 @@ class Folder:
             write(self.path)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+class ScratchFolder(Folder):
+    """A folder that this run has made up for itself, and so the only kind that it may delete."""
+
+    def discard(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """A new folder under the cluster's shared checkpoint folder."""
-    return Folder(spark, checkpoint_root(spark)) / "courtcast" / f"{label}-{uuid4().hex}"
+    unused = Folder(spark, checkpoint_root(spark)) / "courtcast" / f"{label}-{uuid4().hex}"
+    return ScratchFolder(spark, unused.path)

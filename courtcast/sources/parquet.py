@@ -1,6 +1,8 @@
 """Parquet tables, plain or in folders by column."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from operator import truediv
 
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from courtcast.execution import switched_on
-from courtcast.sources.folders import Folder, scratch_folder
+from courtcast.sources.folders import Folder, ScratchFolder, scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_temporary_tables: ContextVar[list[ScratchFolder]] = ContextVar("temporary_tables")
 
 
 def restore_empty_text(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -58,14 +61,29 @@ def store_for_reuse(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
-def store_step(rows: DataFrame) -> DataFrame:
+def store_step(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Like ``store_for_reuse``, for one step of a long job that must be sparing with disk.
 
     The table is compressed harder, and Spark releases the step's shuffle files once it is written.
-    The job then needs room for its largest step, and not for all steps together.
+    Within ``temporary_steps`` the table itself goes at the end, unless it is ``lasting``.
     """
     spark = rows.sparkSession
     table = scratch_folder(spark, "step")
     with switched_on(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(table.path, compression="zstd")
+    if not lasting:
+        _temporary_tables.get([]).append(table)
     return read_parquet(table, rows.schema)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """At the end of the block, delete the scratch tables that ``store_step`` made within it."""
+    made = []
+    token = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for table in made:
+            table.discard()

@@ -12,7 +12,7 @@ from courtcast.plans import collection, features, maintenance, quality
 from courtcast.sources.batch_tables import Buckets, KeyedTable
 from courtcast.sources.extracts import ExtractStore
 from courtcast.sources.folders import Folder, scratch_folder
-from courtcast.sources.parquet import read_parquet, write_parquet
+from courtcast.sources.parquet import read_parquet, store_step, temporary_steps, write_parquet
 from courtcast.sources.tables import Tables
 from tests.building import land, line, moment, team_season
 from tests.comparing import assert_same_rows, rows_of
@@ -45,6 +45,15 @@ def test_scratch_lies_in_the_configured_folder(spark, tmp_path):
         spark.conf.set(CHECKPOINT_SETTING, former)
 
 
+def test_only_the_temporary_steps_of_a_block_are_deleted(spark):
+    earlier = store_step(spark.range(3))
+    with temporary_steps():
+        passing = store_step(earlier)
+        result = store_step(passing, lasting=True)
+    assert not any(Folder(spark, file).exists() for file in passing.inputFiles())
+    assert earlier.count() == result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
