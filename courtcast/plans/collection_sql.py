@@ -41,10 +41,13 @@ _JUDGED_RESPONSES = """
 def _cell(name: str, sql_type: str, json_types: str) -> str:
     cell = f"cells[list_position(headers, '{name}')]"
     typed = f"try_cast({cell} ->> '$' AS {sql_type})"
-    return f"CASE WHEN json_type({cell}) IN ({json_types}) THEN {typed} END AS {name}"
+    is_finite = f"isfinite({typed})" if sql_type == "DOUBLE" else "true"
+    fits = f"json_type({cell}) IN ({json_types}) AND {is_finite}"
+    return f"CASE WHEN {fits} THEN {typed} END AS {name}"
 
 
 _INTEGERS = "'BIGINT', 'UBIGINT'"
+_DECIMALS = f"{_INTEGERS}, 'DOUBLE', 'VARCHAR'"
 
 INGEST_STAT_RESPONSES = f"""
 WITH {_JUDGED_RESPONSES},
@@ -59,7 +62,7 @@ WITH {_JUDGED_RESPONSES},
 SELECT response_id, league_id, season, season_type, per_mode,
     {_cell("team_id", "BIGINT", _INTEGERS)}, {_cell("team_name", "VARCHAR", "'VARCHAR'")},
     {", ".join(_cell(name, "BIGINT", _INTEGERS) for name in ("gp", "w", "l"))},
-    {", ".join(_cell(name, "DOUBLE", _INTEGERS + ", 'DOUBLE'") for name in TEAM_AVERAGES)}
+    {", ".join(_cell(name, "DOUBLE", _DECIMALS) for name in TEAM_AVERAGES)}
 FROM (SELECT *, entry -> '$[*]' AS cells FROM entries)
 WHERE json_type(entry) = 'ARRAY' AND len(cells) = len(headers)"""
 
