@@ -29,7 +29,7 @@ from courtcast.llm.suffix_trees import maximal_repeats
 from courtcast.operators.columns import named, stack
 from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.skew import with_group_aggregates
-from courtcast.sources.parquet import store_step
+from courtcast.sources.parquet import store_step, temporary_steps
 
 ship_with_tasks(__name__)
 
@@ -245,9 +245,10 @@ def remove_repeated_passages(
         F.xxhash64(text).alias("text_hash"),
         text.alias("text"),
     )
-    repeats = _repeats(rows.drop("row").where(F.col("doc_id").isNotNull()), search)
     in_order = F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("repeats")
-    by_document = store_step(repeats.groupBy(*_DOCUMENT).agg(in_order))
+    with temporary_steps():
+        repeats = _repeats(rows.drop("row").where(F.col("doc_id").isNotNull()), search)
+        by_document = store_step(repeats.groupBy(*_DOCUMENT).agg(in_order), lasting=True)
 
     cut_texts = F.arrow_udf(_cut_texts, from_arrow_type(_CUT))
     cut = cut_texts(F.make_valid_utf8(F.col("row")[text_column]), "repeats")

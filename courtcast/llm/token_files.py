@@ -34,7 +34,7 @@ from courtcast.llm.tokenizing import TextEncoder, TokenizerSpec
 from courtcast.operators.columns import named
 from courtcast.operators.ordered import running_totals
 from courtcast.sources.folders import Folder
-from courtcast.sources.parquet import store_step
+from courtcast.sources.parquet import store_step, temporary_steps
 
 ship_with_tasks(__name__)
 
@@ -125,6 +125,7 @@ def _files(
         yield f"tokens-{run_start:016x}.svb", frames
 
 
+@temporary_steps()
 def write_token_files(
     documents: DataFrame,
     path: str,

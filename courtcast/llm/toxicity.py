@@ -20,7 +20,7 @@ from courtcast.llm.batches import text_slices
 from courtcast.llm.columns import text_of
 from courtcast.llm.subwords import SubwordBags
 from courtcast.operators.columns import named
-from courtcast.sources.parquet import store_step
+from courtcast.sources.parquet import store_step, temporary_steps
 
 ship_with_tasks(__name__)
 
@@ -37,7 +37,7 @@ class ToxicitySettings:
     """The model's shape and training.
 
     The sample has at most ``max_examples`` whole texts and ``max_example_bytes`` in all. These two
-    bound the memory that training needs, at about five times the bytes.
+    bound the memory that training needs, at about ten times the bytes.
     """
 
     gram_lengths: tuple[int, ...] = (3, 4, 5)
@@ -138,6 +138,7 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> To
     return model
 
 
+@temporary_steps()
 def _sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
     """Distinct labelled texts, taken in the order of a hash until one of the bounds is reached."""
     one_each = labels.dropna().groupBy("doc_id").agg(F.max("is_toxic").alias("is_toxic"))
