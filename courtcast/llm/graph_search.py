@@ -77,7 +77,7 @@ def search_graph(
     index: NeighborGraph,
     queries: DataFrame,
     k: int,
-    beam_width: int = 64,
+    beam_width: int = 128,
     exclude_own_id: bool = True,
     block_queries: int = 4_096,
     id_column: str = "vec_id",
