@@ -23,7 +23,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import ship_with_tasks, use_idle_cores
@@ -33,20 +33,23 @@ from courtcast.llm.columns import text_of, whole_row
 from courtcast.llm.hashing import STEP, gram_hashes, scramble, word_hashes
 from courtcast.operators.columns import named
 from courtcast.operators.components import connected_components, with_roots
+from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.ranking import first_row
 from courtcast.operators.skew import with_group_aggregates
-from courtcast.sources.parquet import store_step
+from courtcast.sources.parquet import store_step, temporary_steps
 
 ship_with_tasks(__name__)
 
 _WORD = np.dtype("<u4")
 _SKETCHED = "doc_id long, digest binary, words binary, buckets array<long>"
-_SIGNATURES = "doc_id long, n_words long, n_bits long, signature binary"
+_SIGNATURES = "doc_id long, n_words long, bucket_tags binary, n_bits long, signature binary"
 _PAIRS = "one long, other long"
 _TILE = ("bucket", "n_bits", "row_block", "column_block")
 _SLICE_BYTES = 1 << 22
 _MAX_CELLS = 1 << 20
-_BITS_PER_WORD = 4
+_BITS_PER_WORD = 16
+_LEAST_EXPONENT = 8
+_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,8 @@ def _sketch_texts(
     multipliers = settings.multipliers()
     for batch in batches:
         for part in text_slices(batch["text"], _SLICE_BYTES):
-            texts = [word_hashes(t.lower().encode().split()) for t in batch["text"][part].to_pylist()]
+            in_lower_case = (text.lower().encode() for text in batch["text"][part].to_pylist())
+            texts = [word_hashes(text.split()) for text in in_lower_case]
             buckets = [sketch(words, settings, multipliers) for words in texts]
             yield pa.record_batch(
                 {
@@ -126,9 +130,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: OrderMinHash) -> Dat
     ``one`` may be in very many pairs. It is joined last, when the pairs weigh what they cost, so
     that Spark splits its partition by that weight.
     """
-    pairs = pairs.distinct()
     for side in ("other", "one"):
-        pairs = pairs.join(texts.toDF(side, f"{side}_words"), side)
+        pairs = pairs.join(texts.select("doc_id", "words").toDF(side, f"{side}_words"), side)
     return pairs.mapInArrow(partial(_align, settings), _PAIRS)
 
 
@@ -139,48 +142,71 @@ def _sign(settings: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator
     """
 
     def exponent(n_words: int) -> int:
-        return max(int(n_words * _BITS_PER_WORD).bit_length(), 6)
+        return max(int(n_words * _BITS_PER_WORD).bit_length(), _LEAST_EXPONENT)
 
     for batch in filter(len, batches):
         rows = []
-        for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["words"]):
+        for doc_id, packed, buckets in zip(*batch.select(["doc_id", "words", "buckets"]).columns):
             words = scramble(with_occurrences(np.frombuffer(packed.as_buffer(), _WORD)))
             shortest = len(words) - settings.allowed_edits(len(words))
+            text = doc_id.as_py(), len(words), _tags(buckets.values.to_numpy()).tobytes()
             for size in range(exponent(shortest), exponent(len(words)) + 1):
                 bits = np.zeros(1 << size, bool)
                 bits[words % len(bits)] = True
-                rows.append((doc_id, len(words), len(bits), np.packbits(bits).tobytes()))
-        yield pa.record_batch(list(zip(*rows)), names=["doc_id", "n_words", "n_bits", "signature"])
+                rows.append((*text, len(bits), np.packbits(bits).tobytes()))
+        names = ["doc_id", "n_words", "bucket_tags", "n_bits", "signature"]
+        yield pa.record_batch(list(zip(*rows)), names=names)
+
+
+def _tags(buckets: np.ndarray) -> np.ndarray:
+    return (buckets >> 32).astype(np.int32)
+
+
+def _as_rows(packed: pa.Array, element: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), element).reshape(len(packed), -1)
 
 
 def _plausible_pairs(tile: pa.RecordBatch, settings: OrderMinHash) -> Iterator[np.ndarray]:
-    """The ids of a tile's rows and columns, of different classes, that signatures cannot tell apart.
+    """The pairs of a tile's rows and columns, of two classes, that signatures cannot rule out.
 
-    A bit that only one text has stands for a word that the other lacks, and so for an edit.
+    A bit that only one text has stands for a word that the other lacks, and so for an edit. Folded
+    signatures rule out most pairs cheaply. A pair that shares several buckets is left to the first.
     """
-    is_row, ids, classes, lengths = (
-        np.asarray(tile[name]) for name in ("is_row", "doc_id", "class_id", "n_words")
-    )
-    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
-    bits = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint64).reshape(len(tile), -1)
-    n_set, column_bits = np.bitwise_count(bits).sum(axis=1, dtype=np.int64), bits[columns]
-    at_once = max(_MAX_CELLS // column_bits.size, 1)
+    ids, classes, lengths = (tile[name].to_numpy() for name in ("doc_id", "class_id", "n_words"))
+    rows, columns = np.flatnonzero(tile["is_row"]), np.flatnonzero(tile["is_column"])
+    tags, own_tag = _as_rows(tile["bucket_tags"], np.int32), _tags(tile["bucket"].to_numpy()[0])
+    fine = _as_rows(tile["signature"], np.uint64)
+    folded = np.bitwise_or.reduce(fine.reshape(len(tile), _FOLDS, -1), axis=1)
+
+    def may_be_close(bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        in_a, in_b, in_both = (
+            np.bitwise_count(each).sum(axis=-1, dtype=np.int64)
+            for each in (bits[a], bits[b], bits[a] & bits[b])
+        )
+        matched = np.minimum(lengths[a] - in_a, lengths[b] - in_b) + in_both
+        longer = np.maximum(lengths[a], lengths[b])
+        return longer - matched <= settings.allowed_edits(longer)
+
+    at_once = max(_MAX_CELLS // (len(columns) * (folded.shape[1] + tags.shape[1])), 1)
     for first in range(0, len(rows), at_once):
         some = rows[first : first + at_once, None]
-        shared = np.bitwise_count(bits[some] & column_bits).sum(axis=2, dtype=np.int64)
-        matched = np.minimum((lengths - n_set)[some], (lengths - n_set)[columns]) + shared
-        longer = np.maximum(lengths[some], lengths[columns])
-        plausible = longer - matched <= settings.allowed_edits(longer)
-        row, column = np.nonzero(plausible & (classes[some] != classes[columns]))
-        yield np.sort([ids[some[row, 0]], ids[columns[column]]], axis=0)
+        # Two texts outside the largest class meet twice, as each is the other's column.
+        is_turn = (ids[some] < ids[columns]) | (classes[columns] == tile["largest"][0].as_py())
+        is_open = is_turn & (classes[some] != classes[columns])
+        is_open &= may_be_close(folded, some, columns)
+        a, b = (side[is_open] for side in np.broadcast_arrays(some, columns))
+        is_due = tags[a, (tags[a] == tags[b]).argmax(axis=1)] == own_tag
+        is_due[is_due] = may_be_close(fine, a[is_due], b[is_due])
+        yield np.sort([ids[a[is_due]], ids[b[is_due]]], axis=0)
 
 
 def _screen(settings: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, _TILE):
         starts = group_starts(tiles, _TILE)
-        has_pairs = np.ones(len(starts), bool)
-        for mixed in (np.asarray(tiles[name]) for name in ("is_row", "class_id")):
-            has_pairs &= np.minimum.reduceat(mixed, starts) != np.maximum.reduceat(mixed, starts)
+        classes = tiles["class_id"].to_numpy()
+        has_pairs = np.minimum.reduceat(classes, starts) < np.maximum.reduceat(classes, starts)
+        for role in ("is_row", "is_column"):
+            has_pairs &= np.logical_or.reduceat(np.asarray(tiles[role]), starts)
         found = [
             pairs
             for start, stop in compress(pairwise([*starts, len(tiles)]), has_pairs)
@@ -197,32 +223,36 @@ def _open_pairs(members: DataFrame, texts: DataFrame, settings: OrderMinHash) ->
     huge group of near copies with a few strangers in it costs a few rows.
     """
     classes = members.groupBy("bucket", "class_id").count()
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("count", "class_id")).alias("largest"), F.sum("count").alias("n_columns")
+    grids = classes.groupBy("bucket").agg(
+        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
+        F.sum("count").alias("n_columns"),
+        (F.sum("count") - F.max("count")).alias("n_rows"),
     )
-    grids = buckets.withColumn("n_rows", F.col("n_columns") - F.col("largest.count"))
     # The only pair in a bucket of two has been aligned already.
-    placed = members.join(grids.where((F.col("n_rows") > 0) & (F.col("n_columns") > 2)), "bucket")
-
-    def blocks(count: str, only_own: Column) -> Column:
-        n_blocks = F.ceil(F.col(count) / settings.tile_rows)
-        own = F.array(F.pmod(F.xxhash64("doc_id"), n_blocks))
-        return F.explode(F.when(only_own, own).otherwise(F.sequence(F.lit(0), n_blocks - 1)))
+    grids = store_step(grids.where((F.col("n_rows") > 0) & (F.col("n_columns") > 2)))
+    placed = members.join(broadcast_if_small(grids, grids.count()), "bucket")
 
-    is_outside = F.col("class_id") != F.col("largest.class_id")
+    n_row_blocks, n_column_blocks = (
+        F.ceil(F.col(count) / settings.tile_rows) for count in ("n_rows", "n_columns")
+    )
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), n) for n in (n_row_blocks, n_column_blocks))
+    is_row = (F.col("class_id") != F.col("largest")) & (F.col("row_block") == own_row)
+    whole_row_of_tiles = F.sequence(F.lit(0), n_column_blocks - 1)
+    across = F.when(is_row, whole_row_of_tiles).otherwise(F.array(own_column))
     tiles = (
-        placed.withColumn("is_row", F.explode(F.array_distinct(F.array(F.lit(False), is_outside))))
-        .withColumn("row_block", blocks("n_rows", F.col("is_row")))
-        .withColumn("column_block", blocks("n_columns", ~F.col("is_row")))
+        placed.withColumn("row_block", F.explode(F.sequence(F.lit(0), n_row_blocks - 1)))
+        .withColumn("column_block", F.explode(across))
+        .withColumns({"is_row": is_row, "is_column": F.col("column_block") == own_column})
         .join(texts.mapInArrow(partial(_sign, settings), _SIGNATURES), "doc_id")
-        .select(*_TILE, "is_row", "doc_id", "class_id", "n_words", "signature")
+        .drop("n_rows", "n_columns")
     )
     in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
     return in_order.mapInArrow(partial(_screen, settings), _PAIRS)
 
 
-def _components(texts: DataFrame, settings: OrderMinHash) -> DataFrame:
-    """The connected components of all links among rows of ``doc_id`` and ``text``."""
+@temporary_steps()
+def _links(texts: DataFrame, settings: OrderMinHash) -> DataFrame:
+    """Enough verified pairs to connect each class among rows of ``doc_id`` and ``text``."""
     identified = use_idle_cores(texts.where(F.col("doc_id").isNotNull()))
     sketched = store_step(identified.mapInArrow(partial(_sketch_texts, settings), _SKETCHED))
 
@@ -238,19 +268,21 @@ def _components(texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     in_buckets = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
     members = store_step(with_first(in_buckets, "bucket").drop("last"))
     candidates = sketched.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    words = store_step(candidates.select("doc_id", "words").distinct())
+    words = store_step(first_row(candidates, ["doc_id", "digest"], ["doc_id"]).drop("digest"))
 
-    found = connected_components(copies.union(_verified(to_first(members), words, settings)))
-    classed = store_step(with_roots(members.drop("first"), "doc_id", found, "class_id"))
-    further = store_step(_verified(_open_pairs(classed, words, settings), words, settings))
-    return found if further.isEmpty() else connected_components(found.union(further))
+    links = store_step(copies.union(_verified(to_first(members).distinct(), words, settings)))
+    found = connected_components(links)
+    classed = with_roots(members.drop("first"), "doc_id", found, "class_id")
+    further = _verified(_open_pairs(classed, words, settings), words, settings)
+    return store_step(found.union(further), lasting=True)
 
 
 def _rows_with_classes(
     documents: DataFrame, settings: OrderMinHash, id_column: str, text_column: str
 ) -> DataFrame:
     doc_id = named(id_column).cast("long").alias("doc_id")
-    found = _components(documents.select(doc_id, text_of(text_column).alias("text")), settings)
+    texts = documents.select(doc_id, text_of(text_column).alias("text"))
+    found = connected_components(_links(texts, settings))
     return with_roots(documents.select(doc_id, whole_row(documents)), "doc_id", found, "class_id")
 
 

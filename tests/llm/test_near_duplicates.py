@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from courtcast.llm import jobs
+from courtcast.llm import jobs, near_duplicates
 from courtcast.llm.alignment import banded_distance, unmatched_words, within_edits
 from courtcast.llm.hashing import word_hashes
 from courtcast.llm.near_duplicates import (
@@ -96,6 +96,18 @@ def test_links_behind_a_stranger_in_every_bucket_are_found(spark, many_partition
     assert rows_of(found) == brute_force_classes(texts)
 
 
+def test_no_link_is_lost_when_all_texts_crowd_the_same_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "sketch", lambda *_: np.array([1 << 40, 2 << 40]))
+    # Pairs of many lengths, on either side of the threshold.
+    words = [prose(5 + 3 * n, n, vocabulary=200) for n in range(60)]
+    words += [edited(text, len(text) // 5 + n % 3, n) for n, text in enumerate(words)]
+    texts = {n: " ".join(each) for n, each in enumerate(words)}
+    documents = spark.createDataFrame(list(texts.items()), DOCUMENTS)
+    expected = brute_force_classes(texts)
+    assert 70 < len({class_id for _, class_id in expected}) < 110
+    assert rows_of(near_duplicate_classes(documents, OrderMinHash(tile_rows=32))) == expected
+
+
 def test_odd_rows(spark):
     long, short = prose(60_000, 3), prose(50, 4)
     rows = [
