@@ -21,18 +21,26 @@ def documents(spark, small_dir):
     return jobs.read_table(spark, small_dir, "documents")
 
 
-def test_each_stage_takes_effect(spark, small_dir, documents):
-    *texts, encoded = stage_outputs(spark, documents, small_dir)
+def test_each_stage_takes_effect(spark, small_dir, documents, tmp_path):
+    # Two made-up documents that share just one passage.
+    sharing = {n: " ".join(prose(60, 0) + prose(100, n)) for n in (9001, 9002)}
+    planted = [(n, text, "en", "planted", len(text)) for n, text in sharing.items()]
+    corpus = documents.union(spark.createDataFrame(planted, documents.schema))
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "labels.parquet").symlink_to(f"{small_dir}/labels.parquet")
+
+    *texts, encoded = stage_outputs(spark, corpus, str(tmp_path))
     raw, clean, unique, cut, mixed = (rows_of(output, "doc_id", "text") for output in texts)
     assert set(raw) > set(clean) > set(unique)
     assert len({text for _, text in unique}) == len(unique)
-    assert dict(cut).keys() == dict(unique).keys() and cut != unique
+    assert dict(cut).keys() == dict(unique).keys()
+    assert (dict(cut)[9001], dict(cut)[9002].split()) == (sharing[9001], prose(100, 9002))
     assert texts[3].where(F.col("n_chars") != F.length("text")).isEmpty()
     assert set(mixed) < set(cut) and len(mixed) > len(set(mixed))
 
     decoded = jobs.byte_tokenizer().decode(F.col("token_ids")).cast("string")
     assert rows_of(encoded.select("doc_id", decoded)) == mixed
-    assert rows_of(corpus_pipeline.run(spark, small_dir)) == rows_of(encoded)
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(encoded)
 
 
 def test_odd_rows_pass_through_all_stages(spark, small_dir, documents):
