@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.execution import ship_with_tasks
-from courtcast.llm import stream_vbyte
 from courtcast.llm.batches import list_lengths, offsets_of, text_slices
 from courtcast.llm.columns import text_of
 from courtcast.llm.shards import Shard, list_shards, one_task_per_file, open_shard, write_shards
+from courtcast.llm.stream_vbyte import control_size, decode, encode
 from courtcast.llm.tokenizing import TextEncoder, TokenizerSpec
 from courtcast.operators.columns import named
 from courtcast.operators.ordered import running_totals
@@ -97,7 +97,7 @@ def _frame(
     entries["doc_id"] = documents["doc_id"].fill_null(0)
     entries["is_null"] = documents["doc_id"].is_null()
     entries["n_tokens"] = lengths
-    control, data = stream_vbyte.encode(rank_of_id[ids])
+    control, data = encode(rank_of_id[ids])
     body = entries.tobytes() + control + data
     header = struct.pack(_HEADER, _MAGIC, len(entries), len(ids), len(data), zlib.crc32(body))
     return header + body, len(ids)
@@ -173,11 +173,11 @@ def read_frames(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             raise ValueError("Expected the start of a token frame.")
         _, n_documents, n_tokens, n_data, checksum = struct.unpack(_HEADER, header)
         control_at = n_documents * _ENTRY.itemsize
-        data_at = control_at + stream_vbyte.control_size(n_tokens)
+        data_at = control_at + control_size(n_tokens)
         body = stream.read(data_at + n_data)
         if zlib.crc32(body) != checksum:
             raise ValueError("A token frame does not match its checksum.")
-        ranks = stream_vbyte.decode(body[control_at:data_at], body[data_at:], n_tokens)
+        ranks = decode(body[control_at:data_at], body[data_at:], n_tokens)
         yield np.frombuffer(body, _ENTRY, n_documents), ranks
 
 
