@@ -33,9 +33,9 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
-def list_array(values: np.ndarray, lengths: np.ndarray | Sequence[int]) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray | Sequence[int]) -> pa.ListArray:
     """``values`` cut into lists of these lengths."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
 def list_lengths(lists: pa.Array) -> np.ndarray:

@@ -15,7 +15,8 @@ from courtcast.llm.batches import list_array, list_lengths, run_sums, slices_by_
 
 ship_with_tasks(__name__)
 
-_CALL_BYTES = 1 << 11
+_JOINED_BYTES = 1 << 8
+_CALL_BYTES = 1 << 15
 _LOOKUP_BYTES = 1 << 24
 _SLICE_WORDS = 1 << 18
 _MAX_REMEMBERED_BYTES = 1 << 26
@@ -80,19 +81,21 @@ class TextEncoder:
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[few].to_pylist() for few in text_slices(new, _CALL_BYTES))
+        calls = (new[few] for few in text_slices(new, _CALL_BYTES))
         self._words = pa.concat_arrays([self._words, new])
         self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_joined, calls)])
         return self._word_ids.take(places)
 
-    def _encode_joined(self, words: list[str]) -> pa.ListArray:
-        """Encode words as one text, which is twice as fast, unless one looks like the separator."""
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as a few longer texts, which is faster, unless one holds the separator."""
         if len(self._separator_ids) == 1:
-            ids = self._encode_each([_SEPARATOR.join([*words, ""])]).flatten().to_numpy()
+            sizes = [few.stop - few.start for few in text_slices(words, _JOINED_BYTES)]
+            texts = pc.binary_join(list_array(words, sizes), _SEPARATOR).to_pylist()
+            ids = self._encode_each([text + _SEPARATOR for text in texts]).flatten().to_numpy()
             ends = np.flatnonzero(ids == self._separator_ids)
             if len(ends) == len(words):
                 return list_array(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-        return self._encode_each(words)
+        return self._encode_each(words.to_pylist())
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
