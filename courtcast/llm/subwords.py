@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from courtcast.execution import ship_with_tasks
-from courtcast.llm.batches import list_array, list_lengths, ranges, run_sums
+from courtcast.llm.batches import list_array, list_lengths, offsets_of, ranges, run_sums
 from courtcast.llm.hashing import STEP, gram_hashes, scramble
 
 ship_with_tasks(__name__)
@@ -24,50 +24,52 @@ class SubwordBags:
 
     words_per_text: np.ndarray
     words: np.ndarray
-    spelled_word: np.ndarray
+    subwords_per_word: np.ndarray
     buckets: np.ndarray
-    bag_sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, gram_lengths: tuple[int, ...], n_buckets: int) -> "SubwordBags":
         """A word's subwords are itself and its n-grams, in lower case, with its ends marked."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        bare = pc.utf8_lower(pc.ascii_trim(coded.dictionary, string.punctuation))
-        marked = "".join(f"<{word}>" for word in bare.to_pylist())
+        trimmed = pc.ascii_trim(coded.dictionary, string.punctuation)
+        bare = pc.utf8_lower(trimmed).dictionary_encode()
+        marked = "".join(f"<{word}>" for word in bare.dictionary.to_pylist())
         letters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-        lengths = pc.utf8_length(bare).to_numpy() + 2
-        owner = np.repeat(np.arange(len(bare), dtype=np.int32), lengths)
+        lengths = pc.utf8_length(bare.dictionary).to_numpy() + 2
 
         whole = run_sums(scramble(letters + ranges(0, lengths).astype(np.uint64) * STEP), lengths)
-        hashes, owners = [whole[lengths > 2]], [np.flatnonzero(lengths > 2).astype(np.int32)]
+        counts, hashes = [np.int32(lengths > 2)], [whole[lengths > 2]]
         for length in gram_lengths:
-            grams = gram_hashes(letters, length)
-            in_one_word = owner[: len(grams)] == owner[length - 1 :]
-            hashes.append(grams[in_one_word])
-            owners.append(owner[: len(grams)][in_one_word])
-        spelled_word, buckets = np.concatenate(owners), np.concatenate(hashes) % n_buckets
-        words, words_per_text = coded.indices.to_numpy(), list_lengths(split)
-        sizes = run_sums(np.bincount(spelled_word, minlength=len(bare))[words], words_per_text)
-        return cls(words_per_text, words, spelled_word, np.int32(buckets), np.maximum(sizes, 1))
+            counts.append(np.maximum(lengths - length + 1, 0))
+            within_words = ranges(offsets_of(lengths)[:-1], counts[-1])
+            hashes.append(gram_hashes(letters, length)[within_words])
+        next_free = offsets_of(sum(counts))
+        buckets = np.empty(next_free[-1], np.int32)
+        for count, hashed in zip(counts, hashes):
+            buckets[ranges(next_free[:-1], count)] = hashed % n_buckets
+            next_free[:-1] += count
+        words = bare.indices.to_numpy()[coded.indices.to_numpy()]
+        return cls(list_lengths(split), words, sum(counts), buckets)
 
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over its subwords; zero if it has none."""
-        n_words = self.words.max(initial=0) + 1
-        by_word = np.bincount(self.spelled_word, by_bucket[self.buckets], n_words)
-        return run_sums(by_word[self.words], self.words_per_text) / self.bag_sizes
+        by_word = run_sums(by_bucket[self.buckets], self.subwords_per_word)
+        return run_sums(by_word[self.words], self.words_per_text) / self._bag_sizes()
 
     def spread(self, by_text: np.ndarray, n_buckets: int) -> np.ndarray:
         """The transpose of ``average``: hand each text's value back to its subwords' buckets."""
-        by_word = np.bincount(self.words, np.repeat(by_text / self.bag_sizes, self.words_per_text))
-        return np.bincount(self.buckets, by_word[self.spelled_word], n_buckets)
+        by_place = np.repeat(by_text / self._bag_sizes(), self.words_per_text)
+        by_word = np.bincount(self.words, by_place)
+        return np.bincount(self.buckets, np.repeat(by_word, self.subwords_per_word), n_buckets)
 
     def text_counts(self, chosen: np.ndarray, n_buckets: int) -> np.ndarray:
         """For each bucket, how many of the ``chosen`` texts hold it."""
-        n_subwords = np.bincount(self.spelled_word, minlength=self.words.max(initial=0) + 1)
-        by_word = np.argsort(self.spelled_word, kind="stable")
-        spellings = list_array(self.buckets[by_word], n_subwords)
+        spellings = list_array(self.buckets, self.subwords_per_word)
         counts = np.zeros(n_buckets, np.int32)
         for words in list_array(self.words, self.words_per_text).filter(chosen):
             counts[spellings.take(words.values).flatten().to_numpy()] += 1
         return counts
+
+    def _bag_sizes(self) -> np.ndarray:
+        return np.maximum(run_sums(self.subwords_per_word[self.words], self.words_per_text), 1)
