@@ -122,7 +122,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         masked_text(formatted, F.col("loss_spans")).alias("loss"),
     )
     in_order = F.sort_array(F.collect_list(segment)).alias("segments")
-    whole = format_chats(conversations).groupBy("conv_id").agg(in_order)
+    # One shuffle by conversation serves both groupings.
+    whole = format_chats(conversations.repartition("conv_id")).groupBy("conv_id").agg(in_order)
     joined = {name: F.array_join(f"segments.{name}", "") for name in ("formatted", "loss")}
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return (
