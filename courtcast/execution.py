@@ -45,12 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
-    """Make a setting true for a block. Of overlapping blocks, the last to end sets it back."""
+def switched_on(spark: SparkSession, name: str, value: str = "true") -> Iterator[None]:
+    """Apply a setting for a block. Of overlapping blocks, the last to end sets it back."""
     with _SWITCH_LOCK:
         holders = _switch_holders[spark, name]
         holders.append(spark.conf.get(name))
-        spark.conf.set(name, "true")
+        spark.conf.set(name, value)
     try:
         yield
     finally:
