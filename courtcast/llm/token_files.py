@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.execution import ship_with_tasks
+from courtcast.execution import ship_with_tasks, switched_on
 from courtcast.llm.batches import list_lengths, offsets_of, text_slices
 from courtcast.llm.columns import text_of
 from courtcast.llm.shards import Shard, list_shards, one_task_per_file, open_shard, write_shards
@@ -40,11 +40,13 @@ ship_with_tasks(__name__)
 
 RANKS = "ranks"
 _RANKS_SCHEMA = "rank long, token_id long, occurrences long"
+_TOKENIZED = "position long, doc_id long, ids binary"
 _MAGIC = b"SVB1"
 _HEADER = "<4s4I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 _FRAME_BYTES = 1 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _POSITIONS_PER_PART = 1 << 36
 
 
@@ -154,7 +156,9 @@ def write_token_files(
     n_ids = max(end_id, *tokenizer.load().get_vocab().values()) + 1
     id_type = np.min_scalar_type(n_ids - 1)
     tokenize = partial(_tokenize, tokenizer, end_id, id_type)
-    tokenized = store_step(in_order.mapInArrow(tokenize, "position long, doc_id long, ids binary"))
+    # A batch of texts is buffered several times on its way to the tokenizer.
+    with switched_on(spark, _ARROW_BATCH_BYTES, "7m"):
+        tokenized = store_step(in_order.mapInArrow(tokenize, _TOKENIZED))
     ranks = _frequency_ranks(tokenized, n_ids, id_type)
     rank_of_id = np.zeros(n_ids, np.uint32)
     rank_of_id[ranks["token_id"].to_numpy()] = ranks["rank"].to_numpy()

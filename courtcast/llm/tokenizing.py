@@ -63,6 +63,8 @@ class TextEncoder:
             words = pc.ascii_split_whitespace(texts[part])
             coded = words.flatten().dictionary_encode()
             word_ids = self._look_up(coded.dictionary)
+            # Arrow would keep the memory of its hash tables for itself, out of numpy's reach.
+            pa.default_memory_pool().release_unused()
             codes = list_array(coded.indices, list_lengths(words))
             for few in slices_by_weight(list_lengths(codes), _SLICE_WORDS):
                 ids = word_ids.take(codes[few].flatten())
