@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # P(X <= n) for a Poisson variable of mean 1, as far as a 32-bit hash can tell it from 1.
 _POISSON_LEVELS = tuple(accumulate(1 / (math.e * math.factorial(n)) for n in range(12)))
+POISSON_BOUNDS = tuple(round((level - 0.5) * 2**32) for level in _POISSON_LEVELS)
 
 
 def is_finite(number: Column) -> Column:
@@ -56,5 +57,5 @@ def without_noise(value: Column | str) -> Column:
 def poisson_draw(*seeds: Column | str) -> Column:
     """A Poisson count of mean 1 that depends only on the seeds' values."""
     hashed = F.hash(*seeds)
-    cases = (F.when(hashed < round((p - 0.5) * 2**32), n) for n, p in enumerate(_POISSON_LEVELS))
-    return F.coalesce(*cases, F.lit(len(_POISSON_LEVELS)))
+    cases = (F.when(hashed < bound, n) for n, bound in enumerate(POISSON_BOUNDS))
+    return F.coalesce(*cases, F.lit(len(POISSON_BOUNDS)))

@@ -1,59 +1,51 @@
 """A forest of its own for every league, all grown together.
 
-A Spark ML fit per league would mean a job per league and tree level. Here one level of every tree
-of every league is one aggregate, of class counts by node, feature and bin, and one join, which
-sends the rows on to the children. No league has to fit in a task.
+A Spark ML fit per league would mean a job per league and tree level. Here the rows are shuffled by
+league, and a task grows the forests of its leagues. But no league has to fit in a task. For those
+that don't, one level of every tree is one aggregate, of class counts by node, feature and bin, and
+one join, which sends the rows on to the children. Both ways give the same trees.
 
 Bootstrap counts and candidate features are hashes of the seed and the rows' own values, and splits
 are chosen from integer counts. So a league's scores depend on neither the partitioning nor any
 other league.
 """
 
-from itertools import combinations
+from dataclasses import asdict
+from functools import partial
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.execution import materialize
+from courtcast.execution import materialize, ship_with_tasks
 from courtcast.functions.literals import bigint
 from courtcast.functions.metrics import MODEL_FEATURES
-from courtcast.functions.numeric import floor_divide, poisson_draw
-from courtcast.models.forest import ForestSettings, features_per_split
+from courtcast.functions.numeric import poisson_draw
+from courtcast.models.bins import bin_cuts
+from courtcast.models.forest import ForestSettings
+from courtcast.models.growth import FEATURE_SUBSETS, TreeGrower, mean_share
 from courtcast.operators.columns import stack
 from courtcast.operators.joins import broadcast_if_small
-from courtcast.operators.ordered import running_totals
 from courtcast.operators.ranking import first_row
-from courtcast.operators.skew import deal_evenly, shuffle_partitions, spread_groups
+from courtcast.operators.skew import (
+    MAX_GROUP_ROWS,
+    by_group_size,
+    deal_evenly,
+    shuffle_partitions,
+    spread_groups,
+)
 from courtcast.sources.parquet import store_for_reuse
 
+ship_with_tasks(__name__)
+
 _NODE = ["league_id", "tree", "node"]
 _CLASSES = ("negative", "positive")
-_FEATURES = range(len(MODEL_FEATURES))
-
-
-def _leagues(training: DataFrame, max_bins: int) -> DataFrame:
-    """Each league's rows by class, and per feature the ``cuts`` between bins of like size."""
-    values = (
-        training.select("*", F.posexplode(F.array(*MODEL_FEATURES)).alias("feature", "value"))
-        .groupBy("league_id", "feature", "value")
-        .agg(F.count("*").alias("n_train"), F.sum("actual").alias("n_positive"))
-    )
-    sizes = [F.sum(name).alias(name) for name in ("n_train", "n_positive")]
-    twice_mid_rank = 2 * F.col("n_train_so_far") - F.col("n_train")
-    bin_no = floor_divide(twice_mid_rank * max_bins, 2 * F.col("n_train_total"))
-    bins = F.sort_array(F.collect_list(F.struct("low", "high")))
-    halfway = F.zip_with(
-        bins, F.slice(bins, 2, max_bins), lambda lower, upper: lower["high"] / 2 + upper["low"] / 2
-    )
-    return (
-        running_totals(values, ["league_id", "feature"], ["value"], ["n_train"])
-        .groupBy("league_id", "feature", bin_no)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), *sizes)
-        .groupBy("league_id", "feature")
-        .agg(F.array_compact(halfway).alias("cuts"), *sizes)
-        .groupBy("league_id", "n_train", "n_positive")
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "cuts")))["cuts"].alias("cuts"))
-    )
+_IDENTITY = ("copy_no", "actual", *MODEL_FEATURES)
+_SCORES = "league_id long, bins array<int>, predicted_probability double"
+# How many rows times trees a task works on at once.
+_VISITS_AT_ONCE = 1 << 18
 
 
 def _binned(examples: DataFrame, max_bins: int) -> DataFrame:
@@ -62,14 +54,14 @@ def _binned(examples: DataFrame, max_bins: int) -> DataFrame:
     A negative row weighs 1. The balance is null in a league that lacks a class.
     """
     rows = deal_evenly(examples, shuffle_partitions(examples))
-    leagues = _leagues(rows.where(~F.col("held_out")), max_bins)
+    leagues = bin_cuts(rows.where(~F.col("held_out")), ["league_id"], max_bins)
     bins = F.zip_with(
         F.array(*MODEL_FEATURES),
         "cuts",
         lambda value, cuts: F.size(F.filter(cuts, lambda cut: cut < value)),
     )
     balance = F.try_divide(F.nullifzero(F.col("n_train") - F.col("n_positive")), "n_positive")
-    return rows.join(leagues, "league_id", "left").select(
+    return rows.join(leagues.hint("merge"), "league_id", "left").select(
         *rows.columns,
         bins.alias("bins"),
         balance.alias("balance"),
@@ -85,7 +77,7 @@ def _at_roots(rows: DataFrame, settings: ForestSettings) -> DataFrame:
 
 def _bootstrap_samples(training: DataFrame, settings: ForestSettings) -> DataFrame:
     """How often each tree has drawn each row, in the column of the row's class."""
-    draws = poisson_draw(F.lit(settings.seed), "tree", "copy_no", "actual", *MODEL_FEATURES)
+    draws = poisson_draw(F.lit(settings.seed), "tree", *_IDENTITY)
     drawn = _at_roots(training, settings).withColumn("draws", draws).where(F.col("draws") > 0)
     positive = F.col("draws") * F.col("actual")
     by_class = [(F.col("draws") - positive).alias("negative"), positive.alias("positive")]
@@ -98,7 +90,7 @@ def _best_splits(samples: DataFrame, settings: ForestSettings) -> DataFrame:
     Rows whose ``feature`` is above ``last_bin`` go right. ``left`` and ``right`` are the children's
     weighted shares of positive rows.
     """
-    subsets = [list(each) for each in combinations(_FEATURES, features_per_split(len(_FEATURES)))]
+    subsets = FEATURE_SUBSETS.tolist()
     subset_no = F.pmod(F.hash(F.lit(settings.seed), "tree", "node"), F.lit(len(subsets)))
     histograms = (
         samples.withColumn("feature", F.explode(F.get(F.lit(subsets), subset_no)))
@@ -138,7 +130,7 @@ def _to_children(rows: DataFrame, splits: DataFrame) -> DataFrame:
     return rows.join(splits, _NODE).withColumns(moved).drop("feature", "last_bin", "left", "right")
 
 
-def _probabilities(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+def _grow_by_levels(rows: DataFrame, settings: ForestSettings) -> DataFrame:
     """The ``predicted_probability`` for each league and ``bins`` among the held-out rows.
 
     Those ride down the trees beside the samples, without counts, while the trees grow.
@@ -147,7 +139,8 @@ def _probabilities(rows: DataFrame, settings: ForestSettings) -> DataFrame:
     riders = _at_roots(rows.where("held_out").select("league_id", "bins").distinct(), settings)
     weight = F.col("positive") * F.col("balance")
     root_share = (F.sum(weight) / F.sum(weight + F.col("negative"))).alias("share")
-    visits = [riders.join(samples.groupBy(*_NODE).agg(root_share), _NODE)]
+    # The planner's size estimates overlook the copy per tree, and would let it broadcast them all.
+    visits = [riders.hint("merge").join(samples.groupBy(*_NODE).agg(root_share), _NODE)]
 
     level, is_rider = stack([samples, riders]), F.col("positive").isNull()
     for _ in range(settings.max_depth):
@@ -155,7 +148,7 @@ def _probabilities(rows: DataFrame, settings: ForestSettings) -> DataFrame:
         n_splits = splits.count()
         if not n_splits:
             break
-        moved = _to_children(level, broadcast_if_small(splits, n_splits))
+        moved = _to_children(level.hint("merge"), broadcast_if_small(splits, n_splits))
         level = store_for_reuse(moved.where(is_rider | ~F.col("share").isin(0, 1)))
         visits.append(level.where(is_rider))
     return (
@@ -167,8 +160,36 @@ def _probabilities(rows: DataFrame, settings: ForestSettings) -> DataFrame:
     )
 
 
+def _grow_league(grower: TreeGrower, league: pa.Table) -> pa.Table:
+    held_out = league["held_out"].to_numpy()
+    training = league.filter(~held_out)
+    labels, balance = training["actual"].to_numpy(), league["balance"][0].as_py()
+    identity = [training[name].to_numpy() for name in _IDENTITY]
+    bins = league["bins"].combine_chunks().flatten().to_numpy().reshape(len(league), -1)
+    riders, firsts = np.unique(bins[held_out], axis=0, return_index=True)
+    bins = np.vstack([riders, bins[~held_out]])
+
+    def shares_in(trees: tuple[int, ...]) -> np.ndarray:
+        drawn = np.pad(grower.draw(trees, labels, *identity), [(0, 0), (len(riders), 0)])
+        return grower.leaf_shares(bins, drawn, trees, 1, balance)[:, : len(riders)]
+
+    groves = batched(range(1, grower.num_trees + 1), max(_VISITS_AT_ONCE // len(bins), 1))
+    scored = league.select(["league_id", "bins"]).filter(held_out).take(firsts)
+    return scored.append_column("predicted_probability", mean_share(map(shares_in, groves)))
+
+
+def _grow_in_tasks(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The result of ``_grow_by_levels``, for leagues that each fit in a task."""
+    grower = TreeGrower(**asdict(settings))
+    used = rows.select("league_id", "held_out", "balance", "bins", *_IDENTITY)
+    leagues = spread_groups(used, ["league_id"]).groupBy("league_id")
+    return leagues.applyInArrow(lambda league: _grow_league(grower, league), _SCORES)
+
+
 def forecast_each_league(
-    examples: DataFrame, settings: ForestSettings = ForestSettings()
+    examples: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Score the rows that are ``held_out`` with a class-balanced forest of their league's others.
 
@@ -177,6 +198,7 @@ def forecast_each_league(
     identifiers = ["league_id", "team_id", "season"]
     used = examples.select(*identifiers, "actual", "held_out", *MODEL_FEATURES)
     rows = materialize(spread_groups(_binned(used, settings.max_bins), [*identifiers, "copy_no"]))
-    scores = _probabilities(rows.where(F.col("balance").isNotNull()), settings)
-    scored = rows.where("held_out").join(scores, ["league_id", "bins"], "left")
+    ways = (partial(grow, settings=settings) for grow in (_grow_in_tasks, _grow_by_levels))
+    scores = by_group_size(rows.dropna(subset="balance"), ["league_id"], *ways, max_group_rows)
+    scored = rows.where("held_out").join(scores.hint("merge"), ["league_id", "bins"], "left")
     return scored.select(*identifiers, "n_train", "predicted_probability", "actual")

@@ -30,6 +30,7 @@ from courtcast.operators.joins import broadcast_if_small
 from courtcast.operators.ranking import best_team_first
 from courtcast.operators.roc import roc_auc
 from courtcast.operators.seasons import in_season, mark_auxiliary_rows, target_season
+from courtcast.operators.skew import MAX_GROUP_ROWS
 from courtcast.plans.baselines import CONFERENCE_FINALISTS
 from courtcast.schemas import (
     PLAYOFFS,
@@ -137,7 +138,10 @@ def _with_latest_of_league(rows: DataFrame) -> DataFrame:
 
 
 def league_forecasts(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForestSettings = ForestSettings(),
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """``forecast_latest_season`` within each league, by a forest that knows no other league."""
     tables = Tables(spark, data_dir)
@@ -150,7 +154,7 @@ def league_forecasts(
         .withColumnRenamed("is_latest", "held_out")
         .unionByName(auxiliary.withColumn("held_out", F.lit(False)))
     )
-    return forecast_each_league(examples, settings)
+    return forecast_each_league(examples, settings, max_group_rows)
 
 
 def predict_playoff_stage(
