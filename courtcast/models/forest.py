@@ -92,6 +92,14 @@ def count_classes(examples: DataFrame, label: str = "actual") -> dict[int, int]:
     return dict(examples.groupBy(label).count().collect())
 
 
+def require_contrast(class_counts: Mapping[int, int]) -> None:
+    """Fail, saying why, unless there are two classes to tell apart."""
+    if len(class_counts) < 2:
+        raise ValueError(
+            f"Training needs teams with and without a deep run; rows by label: {dict(class_counts)}"
+        )
+
+
 def training_partitions(n_rows: int, concurrent_fits: int = 1) -> int:
     """How many tasks to train in. The cluster's size plays no part, so results don't vary by it."""
     for_speed = min(_TASKS_FOR_SMALL_DATA / concurrent_fits, n_rows / _MIN_ROWS_PER_TASK)
@@ -144,11 +152,7 @@ class TrainingSet:
 
     def require_contrast(self) -> Self:
         """Fail, saying why, unless the rows that are in every fit have two classes."""
-        if not self.has_contrast():
-            raise ValueError(
-                "Training needs teams with and without a deep run; "
-                f"rows by label: {dict(self.class_counts())}"
-            )
+        require_contrast(self.class_counts())
         return self
 
     def fit(self, settings: ForestSettings = ForestSettings(), folds: Collection = ()) -> Forest:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courtcast.execution import materialize
 from courtcast.functions.literals import bigint, constant_list
 from courtcast.functions.metrics import MODEL_FEATURES
+from courtcast.models.deep_forest import score_while_growing
 from courtcast.models.examples import forecast_examples, playoff_examples, regular_season_examples
 from courtcast.models.forest import FULLY_GROWN, ForestSettings, TrainingSet, score
 from courtcast.models.holdout import fit_for_latest_season, split_latest_season
@@ -126,12 +127,11 @@ def fully_grown_forest(
     workspace = Workspace(spark, output_dir)
     examples = forecast_examples(Tables(spark, data_dir))
     holdout = split_latest_season(examples, testable=~F.col("season").contains(AUXILIARY_SUFFIX))
-    forest = holdout.training_set().require_contrast().fit(settings)
 
     splits = {"train": holdout.train, "test": holdout.test}
     rows = stack(part.withColumn("split", F.lit(name)) for name, part in splits.items())
     unmarked = F.left("season", F.length("season") - len(AUXILIARY_SUFFIX))
-    scored = score(forest, rows).select(
+    scored = score_while_growing(rows, F.col("split") == "train", settings).select(
         "team_id",
         F.when(is_auxiliary(), unmarked).otherwise(F.col("season")).alias("season"),
         F.when(is_auxiliary(), REGULAR_SEASON).otherwise(PLAYOFFS).alias("season_type"),
