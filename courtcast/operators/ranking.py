@@ -1,12 +1,18 @@
 """The first few rows of every group, however large the group."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.operators.columns import stack
-from courtcast.operators.joins import matching_rows
+from courtcast.operators.joins import MAX_BROADCAST_ROWS, matching_rows
+from courtcast.operators.skew import MAX_GROUP_ROWS, by_group_size
+
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 500_000
+_FILTER_WORDS = 1 << 19
 
 
 def first_rows(
@@ -35,6 +41,28 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str = "fetched_
     return first_row(rows, key, [F.desc(version)])
 
 
+def latest_of_few_repeats(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """``latest_per_key`` for a stored table in which most keys have just one row.
+
+    A bit set of fixed size marks the key hashes that occur twice. A row whose bit is clear is alone
+    with its key, and skips the shuffle. All others are compared by their real keys.
+    """
+
+    def word_and_bit(hashed: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), _FILTER_WORDS), bit
+
+    hashes = rows.select(F.xxhash64(*key).alias("hash")).repartition("hash")
+    repeated = hashes.groupBy("hash").count().where(F.col("count") > 1)
+    word, bit = word_and_bit(F.col("hash"))
+    bit_set = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = word_and_bit(F.xxhash64(*key))
+    marked = rows.join(F.broadcast(bit_set), word == F.col("_word"), "left")
+    is_alone = F.zeroifnull("_bits").bitwiseAND(bit) == 0
+    alone, others = (marked.where(part).drop("_word", "_bits") for part in (is_alone, ~is_alone))
+    return alone.union(latest_per_key(others, key, version))
+
+
 def unseen_rows(
     arrived: DataFrame, stored: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:
@@ -42,10 +70,58 @@ def unseen_rows(
 
     An anti-join would shuffle all of ``stored``; this shuffles only its ``matching_rows``.
     """
-    versions = [version] if version else []
     known = matching_rows(stored, arrived, key)
+    return _arrived_winners(arrived, known, key, version, first_row)
+
+
+def unseen_rows_together(
+    arrived: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    column: str,
+    version: str | None = None,
+    buckets: int = 1,
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """``unseen_rows`` from a single shuffle, by one key ``column``, and ready to be written.
+
+    Rows that share a value of it stay side by side, where they compress well. Tasks multiply with
+    the rows, and line up with so many hash ``buckets`` of the column. A value that has more than
+    ``max_group_rows`` is spread by the whole key instead.
+    """
+    values = stack([arrived.select(column, F.lit(1).alias("_arrived")), stored.select(column)])
+    sizes = values.groupBy(column).agg(F.count("_arrived").alias("new"), F.count("*").alias("all"))
+    totals = sizes.agg(F.sum("new"), F.sum("all"), F.max("all")).first()
+    n_arrived, n_rows, largest = (total or 0 for total in totals)
+    if n_arrived <= MAX_BROADCAST_ROWS:
+        stored, n_rows = matching_rows(stored, arrived, key), n_arrived
+    cores = arrived.sparkSession.sparkContext.defaultParallelism
+    least = math.ceil(max(1, min(cores, n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
+    tasks = next(n for n in range(least, least + buckets) if n % buckets == 0 or buckets % n == 0)
+
+    def first_together(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+        by_key = partial(first_row, group=list(dict.fromkeys([column, *group])), order=order)
+
+        def by_column(part: DataFrame) -> DataFrame:
+            return by_key(part.repartition(tasks, column))
+
+        if largest <= max_group_rows:
+            return by_column(rows)
+        return by_group_size(rows, [column], by_column, by_key, max_group_rows, values)
+
+    return _arrived_winners(arrived, stored, key, version, first_together)
+
+
+def _arrived_winners(
+    arrived: DataFrame,
+    known: DataFrame,
+    key: Sequence[str],
+    version: str | None,
+    first: Callable[..., DataFrame],
+) -> DataFrame:
+    versions = [version] if version else []
     contenders = stack([arrived, known.select(*key, *versions, F.lit(True).alias("_stored"))])
-    winners = first_row(contenders, key, [F.desc(name) for name in (*versions, "_stored")])
+    winners = first(contenders, key, [F.desc(name) for name in (*versions, "_stored")])
     return winners.where(F.col("_stored").isNull()).drop("_stored")
 
 

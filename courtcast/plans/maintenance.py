@@ -36,7 +36,7 @@ def upsert_player_game_logs(
     for first_day, last_day in delivery_days:
         batch = lines.where(F.dayofmonth("fetched_at").between(first_day, last_day))
         table.merge_newer(batch)
-    return table.read()
+    return table.read(seldom_replaced=True)
 
 
 def _feature_rows(fetches: DataFrame) -> DataFrame:

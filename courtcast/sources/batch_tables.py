@@ -14,7 +14,12 @@ from pyspark.sql.types import StructType
 
 from courtcast.operators.columns import conform
 from courtcast.operators.joins import matching_rows
-from courtcast.operators.ranking import latest_per_key, unseen_rows
+from courtcast.operators.ranking import (
+    latest_of_few_repeats,
+    latest_per_key,
+    unseen_rows,
+    unseen_rows_together,
+)
 from courtcast.sources.folders import Folder
 from courtcast.sources.parquet import restore_empty_text, write_parquet
 
@@ -22,15 +27,25 @@ BUCKETS = 32
 
 
 class BatchTable:
-    """An append-only table. Rows come back with their batch number in column ``BATCH``."""
+    """An append-only table. Rows come back with their batch number in column ``BATCH``.
+
+    Turn ``rebalance`` off if batches come laid out for writing, to spare them a shuffle.
+    """
 
     BATCH = "batch_no"
     _MARKER = "_COMPLETE"
 
-    def __init__(self, folder: Folder, schema: StructType | str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self.rebalance = rebalance
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
@@ -43,7 +58,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch, in place of any earlier attempt at it, and return it as stored."""
-        write_parquet(rows.select(*self.schema.names), self._folder_of(batch), self.partition_by)
+        rows = rows.select(*self.schema.names)
+        write_parquet(rows, self._folder_of(batch), self.partition_by, self.rebalance, "zstd")
         self._folder_of(batch).mark(self._MARKER)
         return self.read_batches([batch])
 
@@ -110,38 +126,58 @@ class KeyedTable:
                 folder.mark(layout)
             elif not (folder / layout).exists():
                 raise ValueError(f"{folder.path} was not written with {buckets}.")
-        self.changes = BatchTable(folder / "changes", stored, partition_by)
+        self.changes = BatchTable(folder / "changes", stored, partition_by, rebalance=False)
         self.snapshots = BatchTable(folder / "snapshots", stored, partition_by)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        seldom_replaced: bool = False,
+    ) -> DataFrame:
         """The current rows, or those before a batch.
 
         ``matching`` has some of the key columns, the buckets' among them, and narrows the read.
+        ``seldom_replaced`` shuffles far less if most keys were written only once.
         """
         versions = self._versions(self._next_batch() if before is None else before, matching)
         if matching is not None:
             versions = matching_rows(versions, matching, matching.columns)
-        latest = latest_per_key(versions, self.key, BatchTable.BATCH)
+        choose = latest_of_few_repeats if seldom_replaced else latest_per_key
+        latest = choose(versions, self.key, BatchTable.BATCH)
         return latest.where(~F.col(self.WITHDRAWN)).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch: int, rebalance: bool = True) -> DataFrame:
         """Insert or replace rows, one per key, and return them as stored.
 
-        A true ``WITHDRAWN`` column takes the key out.
+        A true ``WITHDRAWN`` column takes the key out. ``rebalance`` shuffles the rows by bucket.
         """
-        stored = self.changes.write(self._as_stored(rows), batch)
+        rows = self._as_stored(rows).select(*self.changes.schema.names)
+        if self.buckets and rebalance:
+            rows = rows.hint("rebalance", self._BUCKET)
+        stored = self.changes.write(rows, batch)
         if (batch + 1) % self.snapshot_every == 0:
             self.snapshots.write(self._as_stored(self.read(batch + 1)), batch)
         return stored
 
-    def unseen(self, rows: DataFrame, before: int, version: str | None = None) -> DataFrame:
-        """One of ``rows`` for each key that the table lacks, or has in an earlier ``version``."""
-        return unseen_rows(rows, self._versions(before, rows), self.key, version)
+    def unseen(
+        self, rows: DataFrame, before: int, version: str | None = None, together: str | None = None
+    ) -> DataFrame:
+        """One of ``rows`` for each key that the table lacks, or has in an earlier ``version``.
+
+        With ``together``, a key column, they come laid out by it and ready to be written.
+        """
+        stored = self._versions(before, rows)
+        if together is None:
+            return unseen_rows(rows, stored, self.key, version)
+        buckets = self.buckets.count if self.buckets and self.buckets.column == together else 1
+        return unseen_rows_together(rows, stored, self.key, together, version, buckets)
 
     def merge_newer(self, rows: DataFrame, version: str = "fetched_at") -> None:
         """As the next batch, store the rows whose ``version`` is the latest yet for their key."""
         batch = self._next_batch()
-        self.upsert(self.unseen(rows, batch, version), batch)
+        together = self.buckets.column if self.buckets else None
+        self.upsert(self.unseen(rows, batch, version, together), batch, rebalance=False)
 
     def _next_batch(self) -> int:
         return max(self.changes.batches(), default=-1) + 1

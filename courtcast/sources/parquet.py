@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import reduce
+from functools import partial, reduce
 from operator import truediv
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,11 @@ def read_parquet(table: Folder, schema: StructType, partition_by: Sequence[str]
 
 
 def write_parquet(
-    rows: DataFrame, table: Folder, partition_by: Sequence[str] = (), rebalance: bool = True
+    rows: DataFrame,
+    table: Folder,
+    partition_by: Sequence[str] = (),
+    rebalance: bool = True,
+    compression: str | None = None,
 ) -> DataFrame:
     """Store ``rows`` in place of any earlier table, and return the stored table.
 
@@ -38,7 +42,8 @@ def write_parquet(
     many writers.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
-    table.replace(balanced.write.partitionBy(*partition_by).parquet)
+    writer = balanced.write.partitionBy(*partition_by)
+    table.replace(partial(writer.parquet, compression=compression))
     return read_parquet(table, rows.schema, partition_by)
 
 
