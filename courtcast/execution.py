@@ -5,7 +5,7 @@ import tempfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENCY_SETTING = "spark.courtcast.concurrentJobs"
 CONCURRENT_JOBS = 12
 _MAX_TASKS_PER_SPLIT = 6
+# Rows of small numbers take some thirty times their Parquet bytes in memory.
+SPLIT_SETTING, SMALL_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
 
 _SWITCH_LOCK = Lock()
 # For each session and setting, the value that each open block found.
@@ -60,6 +62,11 @@ def switched_on(spark: SparkSession, name: str, value: str = "true") -> Iterator
                 del _switch_holders[spark, name]
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block, scan files in splits that suit work as heavy as sorting or parsing every row."""
+    return switched_on(spark, SPLIT_SETTING, SMALL_SPLIT)
+
+
 def use_idle_cores(scanned: DataFrame) -> DataFrame:
     """Spread a scan with few splits ahead of work that costs much more per row than a shuffle.
 

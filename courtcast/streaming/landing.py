@@ -21,7 +21,7 @@ from courtcast.streaming.replay import DELIVERIES, replay
 
 def landed_lines_table(folder: Folder) -> BatchTable:
     """Every distinct fetch of a box score line, in folders by batch and season."""
-    return BatchTable(folder, PLAYER_GAME_LOGS, ["season"])
+    return BatchTable(folder, PLAYER_GAME_LOGS, ["season"], rebalance=False)
 
 
 def landed_lines_writer(
@@ -37,7 +37,8 @@ def landed_lines_writer(
     fetch_day = {"fetch_day": F.col("fetched_at").cast("date")}
 
     def land(batch: DataFrame, number: int) -> None:
-        landed = table.write(index.unseen(batch.withColumns(fetch_day), number), number)
+        unseen = index.unseen(batch.withColumns(fetch_day), number, together="game_id")
+        landed = table.write(unseen, number)
         index.upsert(landed.withColumns(fetch_day), number)
 
     return lines.writeStream.foreachBatch(land)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from courtcast.execution import concurrently, use_idle_cores
+from courtcast.execution import concurrently, small_splits, use_idle_cores
 from courtcast.sources.folders import Folder
 from courtcast.sources.parquet import write_parquet
 
@@ -27,7 +27,9 @@ class Feed:
         if not (self._inbox / self._READY).exists():
             # Rows are dealt in turn, so copies and corrections arrive apart and out of order.
             dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-            write_parquet(use_idle_cores(dealt), self._pending, ["delivery"], rebalance=False)
+            with small_splits(folder.spark):
+                spread, by = use_idle_cores(dealt), ["delivery"]
+                write_parquet(spread, self._pending, by, rebalance=False, compression="zstd")
             self._inbox.mark(self._READY)
 
     def deliver(self, number: int) -> None:
