@@ -1,5 +1,7 @@
 """Help for tasks that work on Arrow batches with numpy."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,6 +14,13 @@ from courtcast.execution import ship_with_tasks
 ship_with_tasks(__name__)
 
 
+def release_freed_memory() -> None:
+    """Hand back to the system what Arrow's and the C library's allocators keep for later use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Where each of some runs starts when they are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

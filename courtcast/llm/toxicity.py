@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.execution import ship_with_tasks, use_idle_cores
-from courtcast.llm.batches import text_slices
+from courtcast.llm.batches import release_freed_memory, text_slices
 from courtcast.llm.columns import text_of
 from courtcast.llm.subwords import SubwordBags
 from courtcast.operators.columns import named
@@ -104,6 +104,19 @@ class _Adam:
         self._parameters -= pace * unbias * self._rate / (np.sqrt(self._square) + 1e-9) * self._mean
 
 
+def _focus(
+    batches: list[tuple[SubwordBags, np.ndarray]], n_buckets: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the texts use, and how surely the texts that hold each one are toxic."""
+    in_toxic, in_clean = np.zeros((2, n_buckets), np.float32)
+    for bags, labels in batches:
+        in_toxic += bags.text_counts(labels, n_buckets)
+        in_clean += bags.text_counts(~labels, n_buckets)
+    buckets = np.flatnonzero(in_toxic + in_clean)
+    sureness = in_toxic / (in_toxic + in_clean + _SUPPOSED_CLEAN_TEXTS)
+    return buckets, sureness[buckets, None] ** _FOCUS
+
+
 def fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
     """Minimise the cross-entropy over embeddings and output layer together, batch by batch.
 
@@ -111,16 +124,13 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> To
     an n-gram's vector learns the faster, the more surely the texts that hold it are toxic.
     """
     n_buckets = settings.n_buckets
-    batches = [
-        (SubwordBags.of(texts[part], settings.gram_lengths, n_buckets), is_toxic[part])
-        for part in text_slices(texts, _BATCH_BYTES)
-    ]
-    in_toxic, in_clean = np.zeros((2, n_buckets), np.float32)
-    for bags, labels in batches:
-        in_toxic += bags.text_counts(labels, n_buckets)
-        in_clean += bags.text_counts(~labels, n_buckets)
-    buckets = np.flatnonzero(in_toxic + in_clean)
-    focus = (in_toxic / (in_toxic + in_clean + _SUPPOSED_CLEAN_TEXTS))[buckets, None] ** _FOCUS
+    batches = []
+    for part in text_slices(texts, _BATCH_BYTES):
+        release_freed_memory()
+        bags = SubwordBags.of(texts[part], settings.gram_lengths, n_buckets)
+        batches.append((bags, is_toxic[part]))
+    buckets, focus = _focus(batches, n_buckets)
+    release_freed_memory()
 
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((len(buckets), settings.dimensions), np.float32)
@@ -135,6 +145,7 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> To
         gradients = by_bucket @ output.T, embeddings.T @ by_bucket, errors.sum(axis=0)
         for optimizer, gradient in zip(optimizers, gradients):
             optimizer.descend(gradient, pace=1 - step / settings.steps)
+        del by_bucket, gradients
     return model
 
 
@@ -174,7 +185,13 @@ def train_toxicity(
     texts = documents.select(doc_id, text_of(text_column).alias("text"))
     marks = labels.select(doc_id, named(label_column).cast("boolean").alias("is_toxic"))
     sample = _sample(texts, marks, settings)
-    return fit(sample["text"].combine_chunks(), sample["is_toxic"].to_numpy(), settings)
+    examples = sample["text"].combine_chunks(), sample["is_toxic"].to_numpy()
+    del sample
+    model = fit(*examples, settings)
+    # Training needs many times the model's size, which would stay with the driver for good.
+    del examples
+    release_freed_memory()
+    return model
 
 
 def score_toxicity(
