@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.execution import SMALL_SPLIT, SPLIT_SETTING
 from courtcast.operators.ranking import latest_per_key
 from courtcast.schemas import LINE_KEY, PER_GAME, TABLE_SCHEMAS, TEAM_GAME_KEY, TEAM_PHASE_KEY
 
@@ -31,6 +32,19 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def _read_in_small_splits(self, name: str) -> DataFrame:
+        """A table whose tasks can sort all that they read, however large it is.
+
+        A scan takes its split size from the session that opened it, and only when it runs. So a
+        sibling session opens the table, and a union hands it over to this one.
+        """
+        sibling = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items() - sibling.conf.getAll.items():
+            if not setting.startswith("spark.") or sibling.conf.isModifiable(setting):
+                sibling.conf.set(setting, value)
+        sibling.conf.set(SPLIT_SETTING, SMALL_SPLIT)
+        return self.read(name).limit(0).union(Tables(sibling, self.data_dir).read(name))
+
     def team_seasons(self, *season_types: str) -> DataFrame:
         """Every fetch of the teams' per-game season statistics."""
         return per_game(self.read("team_season_stats"), *season_types)
@@ -41,8 +55,8 @@ class Tables:
 
     def current_team_games(self) -> DataFrame:
         """One box score per team and game."""
-        return latest_per_key(self.read("team_game_logs"), TEAM_GAME_KEY)
+        return latest_per_key(self._read_in_small_splits("team_game_logs"), TEAM_GAME_KEY)
 
     def current_lines(self) -> DataFrame:
         """One box score line per player, team and game."""
-        return latest_per_key(self.read("player_game_logs"), LINE_KEY)
+        return latest_per_key(self._read_in_small_splits("player_game_logs"), LINE_KEY)
