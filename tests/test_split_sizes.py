@@ -13,6 +13,7 @@ FILES = 24
     "job",
     [
         players.player_career_efficiency,
+        players.team_features_from_player_logs,
     ],
 )
 def test_more_files_make_more_tasks(spark, tmp_path, job):
