@@ -15,10 +15,10 @@ def watch_rebalanced_columns(monkeypatch) -> set[str]:
     """A set that gains the columns of every batch that is shuffled just to be written."""
     columns = set()
 
-    def write(rows, table, partition_by, rebalance=True):
+    def write(rows, table, partition_by, rebalance=True, *options):
         if rebalance or "Rebalance" in rows._jdf.queryExecution().analyzed().toString():
             columns.update(rows.columns)
-        return write_parquet(rows, table, partition_by, rebalance)
+        return write_parquet(rows, table, partition_by, rebalance, *options)
 
     monkeypatch.setattr(batch_tables, "write_parquet", write)
     return columns
