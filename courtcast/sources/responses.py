@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from courtcast.execution import switched_on
+from courtcast.execution import small_splits, switched_on
 from courtcast.functions.text import parse_value
 from courtcast.operators.binding import bind_columns, locate_columns
 from courtcast.operators.columns import computed_once
@@ -64,14 +64,35 @@ def _without_superseded(parsed: DataFrame, request: Sequence[str]) -> DataFrame:
     return first_row(apart, [*request, "_failure"], [F.desc("fetched_at"), F.desc("response_id")])
 
 
+def _cells(entry: str, as_json: Column) -> Column:
+    """An entry's cells as text, or null if it is no list. Strings are in quotes, and unescaped.
+
+    Taking a variant apart costs a copy and a cast per cell, so that is left to the entries that
+    have escapes or nested values. The others are cut out of their compact JSON text.
+    """
+
+    def spelled(cell: Column) -> Column:
+        text, quote = cell.try_cast("string"), F.lit('"')
+        is_string = F.schema_of_variant(cell) == "STRING"
+        return F.when(is_string, F.concat(quote, text, quote)).otherwise(text)
+
+    # A number too large for a double is printed like the string 'Infinity'.
+    is_flat = as_json.rlike(r"\A\[[^\[{\\]*+\z") & ~as_json.contains("Infinity")
+    inner = F.substring(as_json, 2, F.length(as_json) - 2)
+    cut_out = F.regexp_extract_all(inner, F.lit('"[^"]*+"|[^,]++'), 0)
+    return F.when(is_flat, cut_out).otherwise(F.transform(_list_at(entry, "$"), spelled))
+
+
 def _typed_entries(parsed: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     """One row per entry of a good response and one per other response, with any ``reason``."""
 
     def cell(position: Column, data_type: DataType) -> Column:
-        text = F.get("texts", position)
+        text = F.get("cells", position)
+        is_string, unquoted = text.startswith('"'), F.substring(text, 2, F.length(text) - 2)
         if isinstance(data_type, StringType):
-            return F.when(F.schema_of_variant(F.get("cells", position)) == "STRING", text)
-        return parse_value(text, data_type)
+            return F.when(is_string, unquoted)
+        of_string, of_other = (parse_value(each, data_type) for each in (unquoted, text))
+        return F.when(is_string, of_string).otherwise(of_other)
 
     is_good = F.col("reason").isNull()
     each = F.explode(F.when(is_good, F.col("entries")).otherwise(F.array(F.lit(None))))
@@ -81,13 +102,10 @@ def _typed_entries(parsed: DataFrame, schema: StructType, keep: Sequence[str]) -
         .when(F.size("cells") != F.col("width"), "wrong_entry_length")
     )
     located = locate_columns(parsed, "headers", schema).withColumn("width", F.size("headers"))
-    entries = computed_once(
-        located.withColumn("entry", each),
-        _list_at("entry", "$").alias("cells"),
-        _list_at("entry", "$", "string").alias("texts"),
-    )
+    printed = computed_once(located.withColumn("entry", each), F.to_json("entry").alias("as_json"))
+    entries = computed_once(printed, _cells("entry", F.col("as_json")).alias("cells"))
     judged = entries.withColumn("reason", reason)
-    quoted = judged.withColumn("entry", F.when(~is_good, F.to_json("entry")))
+    quoted = judged.withColumn("entry", F.when(~is_good, F.col("as_json")))
     return bind_columns(quoted, schema, cell, [*keep, "reason", "entry"])
 
 
@@ -101,7 +119,8 @@ def read_entries(
     and entries have a ``reason``, and the latter their text as ``entry``. Among good responses that
     agree in ``latest_of``, if given, only the latest counts.
     """
-    with switched_on(responses.sparkSession, _REPEATED_KEYS):
+    spark = responses.sparkSession
+    with switched_on(spark, _REPEATED_KEYS), small_splits(spark):
         parsed = _with_result_set(responses)
         counting = _without_superseded(parsed, latest_of) if latest_of else parsed
         entries = store_for_reuse(_typed_entries(counting, schema, keep))
