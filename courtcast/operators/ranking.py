@@ -41,6 +41,33 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str = "fetched_
     return first_row(rows, key, [F.desc(version)])
 
 
+def latest_in_bounded_tasks(
+    rows: DataFrame, key: Sequence[str], version: str = "fetched_at", together: Sequence[str] = ()
+) -> DataFrame:
+    """``latest_per_key`` for a stored table of any size, in tasks that multiply with its rows.
+
+    Rows that agree in ``together``, a part of the key, share a task, so grouping them takes no
+    further shuffle. The load of each task is counted first, and the rows of overfull ones are dealt
+    again by the whole key. Only repeats of a key can overfill a task then, and ``latest_per_key``
+    drops those before its shuffle.
+    """
+    n_rows = rows.count()
+    if n_rows <= _MAX_ROWS_PER_TASK:
+        return latest_per_key(rows, key, version)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    dealt_by = together or key
+    task = F.pmod(F.hash(*dealt_by), F.lit(tasks))
+    loads = rows.groupBy(task.alias("task")).count()
+    overfull = [row.task for row in loads.where(F.col("count") > 2 * _MAX_ROWS_PER_TASK).collect()]
+    fitting = rows.where(~task.isin(overfull)) if overfull else rows
+    latest = latest_per_key(fitting.repartition(tasks, *dealt_by), key, version)
+    if not overfull:
+        return latest
+    choose = latest_in_bounded_tasks if together else latest_per_key
+    return latest.union(choose(rows.where(task.isin(overfull)), key, version))
+
+
 def latest_of_few_repeats(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """``latest_per_key`` for a stored table in which most keys have just one row.
 

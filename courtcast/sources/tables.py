@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.execution import SMALL_SPLIT, SPLIT_SETTING
-from courtcast.operators.ranking import latest_per_key
+from courtcast.operators.ranking import latest_in_bounded_tasks, latest_per_key
 from courtcast.schemas import LINE_KEY, PER_GAME, TABLE_SCHEMAS, TEAM_GAME_KEY, TEAM_PHASE_KEY
 
 
@@ -55,8 +55,9 @@ class Tables:
 
     def current_team_games(self) -> DataFrame:
         """One box score per team and game."""
-        return latest_per_key(self._read_in_small_splits("team_game_logs"), TEAM_GAME_KEY)
+        return latest_in_bounded_tasks(self._read_in_small_splits("team_game_logs"), TEAM_GAME_KEY)
 
     def current_lines(self) -> DataFrame:
         """One box score line per player, team and game."""
-        return latest_per_key(self._read_in_small_splits("player_game_logs"), LINE_KEY)
+        fetches = self._read_in_small_splits("player_game_logs")
+        return latest_in_bounded_tasks(fetches, LINE_KEY, together=["team_id"])
